@@ -7,14 +7,21 @@ fall into a daylight-saving gap, so casts and interval arithmetic are used in th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK_TIME = _DAY + r" \d\d:\d\d:\d\d\z"
+_CLOCK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _NANOS_PER_SECOND = 10**9
 
 
 def parse_day(text: Column) -> Column:
     """The date in the first ten characters, if they are a real ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY), F.substring(text, 1, 10).try_cast("date"))
+    # The cast also accepts signs, padding and short fields. This runs on every raw row, and
+    # checking four places rules those out in a fraction of the time that a pattern takes.
+    well_formed = (
+        (text >= "0001")
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+    )
+    return F.when(well_formed, text.substr(1, 10).try_cast("date"))
 
 
 def parse_clock_time(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Bringing raw rows of any vintage to one set of names and types."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -18,14 +19,28 @@ from candlemill.functions.dates import (
 )
 from candlemill.operators.ranking import first_per_group
 from candlemill.operators.versions import keyed_rows
-from candlemill.schemas import BAR_KEY, PRICES, REFINED_NAMES, VALUES, SchemaError, columns_of
+from candlemill.schemas import (
+    BAR_KEY,
+    PRICES,
+    REFINED_NAMES,
+    UNITED,
+    VALUES,
+    SchemaError,
+    columns_of,
+)
 
 REQUIRED_RAW_COLUMNS = ("date", *VALUES, "ticker", "data_extracao")
 
+# How pandas writes a two-level label to a file, such as "('Close', 'ZUVAQ3.SA')".
+_TWO_LEVEL_NAME = re.compile(r"\A\('([^']*)', '[^']*'\)\Z")
+
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Lower-case the column names and turn spaces into underscores; fail if two become equal."""
-    names = [name.lower().replace(" ", "_") for name in rows.columns]
+    """Lower-case the column names and turn spaces into underscores; fail if two become equal.
+
+    A two-level name keeps only its first level, the field.
+    """
+    names = [_TWO_LEVEL_NAME.sub(r"\1", name).lower().replace(" ", "_") for name in rows.columns]
     uses = Counter(names)
     clashing = [original for original, name in zip(rows.columns, names) if uses[name] > 1]
     if clashing:
@@ -77,8 +92,7 @@ def unite_raw(sources: Mapping[str, DataFrame]) -> DataFrame:
     if "adj_close" not in united.columns:
         united = united.withColumn("adj_close", F.lit(None).cast("double"))
     order = [F.desc("data_extracao"), F.asc("precedence"), F.desc("date")]
-    latest = first_per_group(keyed_rows(united), BAR_KEY, order)
-    return latest.select(*BAR_KEY, *PRICES, "adj_close", "volume", "data_extracao", "origin")
+    return first_per_group(keyed_rows(united), BAR_KEY, order).select(*UNITED.names)
 
 
 def type_text_rows(text_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.cells import evaluated_once, parse_price, parse_volume, ticker_of
 from candlemill.functions.dates import clock_text, day_text, parse_day
 from candlemill.operators.ranking import first_per_group
-from candlemill.schemas import LONG, PRICES, STRING, VALUES, schema_of
+from candlemill.schemas import BAR_KEY, LONG, PRICES, RAW, STRING, VALUES, schema_of
 
 EXTRACT_FIELDS = ("date", *PRICES, "adj_close", "volume")
 
@@ -48,6 +48,7 @@ def extract_rejects(files: DataFrame) -> DataFrame:
     """
     header = F.col("header")
     repeated = F.filter(header, lambda name, index: F.array_position(header, name) <= index)
+    clashing = F.array_join(F.sort_array(F.array_distinct(repeated)), ",")
     rejected = (
         _checked_files(files)
         .where(F.col("reason").isNotNull())
@@ -56,7 +57,7 @@ def extract_rejects(files: DataFrame) -> DataFrame:
             "fetched_at",
             "reason",
             F.get("lines", 0).alias("text"),
-            F.array_distinct(repeated).alias("clashing_columns"),
+            F.when(F.col("reason") == "clashing_columns", clashing).alias("clashing_columns"),
         )
     )
     skipped = (
@@ -73,10 +74,23 @@ def unpivot_wide(extracts: DataFrame) -> DataFrame:
     The first line names each column's field and the second its symbol. Where they repeat, the
     leftmost column counts. Days on which a symbol has no readable value give no row.
     """
+    return _wide_rows(extracts).drop("fetched_at")
+
+
+def wide_raw_rows(extracts: DataFrame) -> DataFrame:
+    """One raw row per day and ticker, from the last line of the last many-symbol file."""
+    order = [F.desc("fetched_at"), F.desc("extract_id"), F.desc("line_no")]
+    day = day_text(F.col("data_pregao"))
+    tags = {"date": day, "data_extracao": clock_text(F.col("fetched_at")), "data_particao": day}
+    latest = first_per_group(_wide_rows(extracts), BAR_KEY, order)
+    return latest.withColumns(tags).select(*RAW.names)
+
+
+def _wide_rows(extracts: DataFrame) -> DataFrame:
     files = (
-        extracts.select("extract_id", "content")
+        extracts.select("extract_id", "fetched_at", "content")
         .distinct()
-        .select("extract_id", evaluated_once(_lines()).alias("lines"))
+        .select("extract_id", "fetched_at", evaluated_once(_lines()).alias("lines"))
         .withColumns(
             {
                 "fields": _cells(F.lower(F.get("lines", 0))),
@@ -99,7 +113,7 @@ def unpivot_wide(extracts: DataFrame) -> DataFrame:
     return (
         dated_lines.withColumn("layout", F.explode("layouts"))
         .withColumn("values", evaluated_once(values))
-        .select("extract_id", "line_no", "layout.ticker", "data_pregao", "values.*")
+        .select("extract_id", "line_no", "layout.ticker", "data_pregao", "values.*", "fetched_at")
         .dropna(how="all", subset=list(VALUES))
     )
 

@@ -2,15 +2,21 @@
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import month_text
-from candlemill.operators.downloads import DOWNLOAD_DAYS, downloaded_rows, downloads_without_data
-from candlemill.operators.extracts import EXTRACTED, extract_rejects, extracted_rows
-from candlemill.operators.ranking import first_per_group
+from candlemill.operators.downloads import (
+    DOWNLOAD_DAYS,
+    downloaded_rows,
+    downloads_without_data,
+    run_day,
+)
+from candlemill.operators.extracts import EXTRACTED, extract_rejects, extracted_rows, wide_raw_rows
 from candlemill.operators.versions import latest_versions
+from candlemill.schemas import VALUES
 from candlemill.session import materialize
 from candlemill.sources.layers import RAW_KEY, day_levels, raw_layer
 from candlemill.sources.partitioned import PartitionedTable
@@ -47,15 +53,44 @@ def land_downloads(
 
 
 def land_run_day(
-    downloads: DataFrame, symbols: DataFrame, run_day: dt.date, raw_folder: str, **options
+    downloads: DataFrame, symbols: DataFrame, day: dt.date, raw_folder: str, **options
 ) -> DataFrame:
     """The nightly run: land the downloads made on one day. See ``land_downloads`` for options."""
-    start = F.lit(str(run_day)).cast("timestamp_ntz")
+    start = F.lit(str(day)).cast("timestamp_ntz")
     fetched_at = F.col("fetched_at")
     of_day = downloads.where((fetched_at >= start) & (fetched_at < start + dt.timedelta(days=1)))
     return land_downloads(of_day, symbols, raw_folder, **options)
 
 
+def land_each_run_day(
+    downloads: DataFrame, symbols: DataFrame, raw_folder: str, by_ticker: bool = False
+) -> DataFrame:
+    """Make up for missed nights: one run per day of ``downloads``, oldest first.
+
+    Returns the whole layer with what the runs did to each row: ``kept``, ``replaced`` or ``added``.
+    """
+    layer, key = raw_layer(downloads.sparkSession, raw_folder, by_ticker), list(RAW_KEY)
+    layer.recover()
+    nights = sorted(row[0] for row in downloads.select(run_day()).distinct().collect())
+    in_reach = {
+        str(night - dt.timedelta(days=back + 1)) for night in nights for back in range(DOWNLOAD_DAYS)
+    }
+    before = materialize(layer.read(in_reach).select(*key, F.lit("replaced").alias("action")))
+    runs = [
+        land_run_day(downloads, symbols, night, raw_folder, by_ticker=by_ticker) for night in nights
+    ]
+    landed = reduce(DataFrame.union, runs, layer.read([])).select(*key).distinct()
+    actions = landed.join(before, key, "left").fillna({"action": "added"})
+    # Days that no download can reach are kept whole and stay out of the join.
+    untouched = layer.read(set(layer.partitions()) - in_reach)
+    return (
+        layer.read(in_reach)
+        .join(actions, key, "left")
+        .unionByName(untouched, allowMissingColumns=True)
+        .select(*key, *VALUES, "data_extracao", F.coalesce("action", F.lit("kept")).alias("action"))
+    )
+
+
 def land_extract_files(
     files: DataFrame, raw_folder: str, rejects_folder: str, by_ticker: bool = False
 ) -> DataFrame:
@@ -67,9 +102,17 @@ def land_extract_files(
     layer = PartitionedTable(
         files.sparkSession, raw_folder, EXTRACTED, RAW_KEY, day_levels(by_ticker)
     )
-    rows = extracted_rows(files)
-    last_file = [F.desc("data_extracao"), F.desc("file_id")]
-    layer.merge(rows, lambda stored: first_per_group(stored.union(rows), RAW_KEY, last_file))
+    layer.upsert_newest(extracted_rows(files), ["data_extracao", "file_id"])
+    return layer.read()
+
+
+def land_wide_extracts(extracts: DataFrame, raw_folder: str, by_ticker: bool = False) -> DataFrame:
+    """Merge many-symbol CSV files into the raw layer and return that layer.
+
+    Saved files are often landed long after they were fetched, so newer stored rows stay.
+    """
+    layer = raw_layer(extracts.sparkSession, raw_folder, by_ticker)
+    layer.upsert_newest(wide_raw_rows(extracts), ["data_extracao"])
     return layer.read()
 
 

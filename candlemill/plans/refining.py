@@ -39,9 +39,12 @@ def run_daily_cycle(
 ) -> DataFrame:
     """Land the downloads, refine the raw layer once, publish it and return the monthly report."""
     spark = downloads.sparkSession
-    land_downloads(downloads, symbols, raw_folder, by_ticker=by_ticker)
+    raw = raw_layer(spark, raw_folder, by_ticker)
     refined = refined_layer(spark, refined_folder, by_ticker)
-    refined.overwrite(refine(raw_layer(spark, raw_folder, by_ticker).read()))
+    # A stopped landing must be finished even if this run has nothing to land.
+    raw.recover()
+    land_downloads(downloads, symbols, raw_folder, by_ticker=by_ticker)
+    refined.overwrite(refine(raw.read()))
     return month_end_report(publish(refined, table))
 
 
@@ -96,6 +99,21 @@ def merge_raw_rows(raw: DataFrame, versions: VersionStore, refined: PartitionedT
     return changes
 
 
+def drift(raw: DataFrame, refined: DataFrame) -> DataFrame:
+    """Per day on which stored refined rows differ from a rebuild, how many and in which way."""
+    action = F.col("action")
+    return (
+        changes_between(refined, refine(raw), BAR_KEY)
+        .groupBy("data_particao")
+        .agg(
+            F.count_if(action == "insert").alias("missing"),
+            F.count_if(action == "update").alias("outdated"),
+            F.count_if(action == "delete").alias("surplus"),
+        )
+        .orderBy("data_particao")
+    )
+
+
 def _bars_around(raw: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The bars that figures within a range depend on: its whole months and a lead-in."""
     near = min(first_day.replace(day=1), first_day - dt.timedelta(days=14))

@@ -1,4 +1,4 @@
-"""Upkeep of the raw layer. Each job writes new tables below a folder and leaves its source alone."""
+"""Upkeep of the raw layer. Each job writes its tables below a folder and spares its source."""
 
 from collections.abc import Mapping
 
@@ -9,7 +9,7 @@ from candlemill.functions.dates import month_text
 from candlemill.operators.conform import conform_raw, type_text_rows, unite_raw
 from candlemill.operators.history import revisions
 from candlemill.operators.versions import compacted_versions, has_key
-from candlemill.schemas import BAR_KEY, REFINED_NAMES, VALUES, SchemaError
+from candlemill.schemas import BAR_KEY, REFINED_NAMES, UNITED, VALUES, SchemaError
 from candlemill.sources.files import store
 from candlemill.sources.partitioned import PartitionedTable
 
@@ -39,7 +39,10 @@ def merge_schemas(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
             conformed[origin] = conform_raw(rows)
         except SchemaError as error:
             raise SchemaError(f"{origin}: {error}") from error
-    return _store_by_month(unite_raw(conformed), f"{folder}/united", BAR_KEY)
+    united = unite_raw(conformed)
+    table = PartitionedTable(united.sparkSession, f"{folder}/united", UNITED, BAR_KEY, ("ano_mes",))
+    table.overwrite(united)
+    return table.read().drop("date", "ano_mes")
 
 
 def type_and_quarantine(text_rows: DataFrame, folder: str) -> DataFrame:
@@ -61,11 +64,7 @@ def type_and_quarantine(text_rows: DataFrame, folder: str) -> DataFrame:
 
 def write_revision_history(raw: DataFrame, folder: str) -> DataFrame:
     """Write every state that each bar went through to ``revisions`` and return it."""
-    return _store_by_month(revisions(raw), f"{folder}/revisions", (*BAR_KEY, "revision"))
-
-
-def _store_by_month(rows: DataFrame, path: str, key: tuple[str, ...]) -> DataFrame:
-    dated = rows.withColumn("ano_mes", month_text(F.col("data_pregao")))
-    table = PartitionedTable.like(dated, path, key, "ano_mes")
-    table.overwrite(dated)
+    rows = revisions(raw).withColumn("ano_mes", month_text(F.col("data_pregao")))
+    table = PartitionedTable.like(rows, f"{folder}/revisions", (*BAR_KEY, "revision"), "ano_mes")
+    table.overwrite(rows)
     return table.read().drop("ano_mes")

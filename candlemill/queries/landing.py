@@ -1,17 +1,13 @@
 """Queries that land vendor data or tidy the raw layer."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlemill.operators.downloads import run_day
-from candlemill.operators.extracts import unpivot_wide
+from candlemill.operators.downloads import downloads_without_data
+from candlemill.operators.extracts import extract_rejects, unpivot_wide
 from candlemill.plans import landing, upkeep
 from candlemill.queries import inputs
-from candlemill.schemas import VALUES
-from candlemill.session import materialize, scratch_folder
-from candlemill.sources.layers import RAW_KEY, raw_layer
+from candlemill.session import scratch_folder
+from candlemill.sources.layers import raw_layer
 from candlemill.sources.tables import read_table, table_path
 
 
@@ -27,29 +23,18 @@ def land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_layer(spark, f"{folder}/raw").read()
 
 
+def skipped_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads of monitored symbols that land nothing, with the reason."""
+    downloads, symbols = inputs.downloads(spark, data_dir), inputs.symbols(spark, data_dir)
+    return downloads_without_data(downloads, symbols)
+
+
 def land_scheduled_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly landing for each download day; mark rows as kept, replaced or added."""
     folder = scratch_folder(spark, "nightly-raw")
-    layer = raw_layer(spark, folder)
     landing.import_history(inputs.raw(spark, data_dir), folder)
-    initial = materialize(layer.read().select(*RAW_KEY))
-
     downloads, symbols = inputs.downloads(spark, data_dir), inputs.symbols(spark, data_dir)
-    run_days = sorted(row[0] for row in downloads.select(run_day()).distinct().collect())
-    runs = [landing.land_run_day(downloads, symbols, day, folder) for day in run_days]
-    landed = reduce(DataFrame.union, runs, layer.read([])).select(*RAW_KEY).distinct()
-
-    action = (
-        F.when(F.col("landed").isNull(), "kept")
-        .when(F.col("initial").isNull(), "added")
-        .otherwise("replaced")
-    )
-    return (
-        layer.read()
-        .join(initial.withColumn("initial", F.lit(True)), list(RAW_KEY), "left")
-        .join(landed.withColumn("landed", F.lit(True)), list(RAW_KEY), "left")
-        .select(*RAW_KEY, *VALUES, "data_extracao", action.alias("action"))
-    )
+    return landing.land_each_run_day(downloads, symbols, folder)
 
 
 def land_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +44,22 @@ def land_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_extract_files(files, f"{folder}/raw", f"{folder}/rejects")
 
 
+def rejected_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single-symbol CSV files and lines that cannot be landed, with the reason."""
+    return extract_rejects(read_table(spark, data_dir, "extract_files"))
+
+
 def unpivot_wide_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's many-symbol CSV files as one typed row per line and ticker."""
     return unpivot_wide(read_table(spark, data_dir, "wide_extracts"))
 
 
+def land_wide_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the vendor's many-symbol CSV files as a new raw layer and read it back."""
+    extracts = read_table(spark, data_dir, "wide_extracts")
+    return landing.land_wide_extracts(extracts, scratch_folder(spark, "land-wide"))
+
+
 def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw rows into monthly files of last versions and read them back."""
     return upkeep.compact_raw(inputs.raw(spark, data_dir), scratch_folder(spark, "compact"))

@@ -18,7 +18,8 @@ def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table, kept current file by file."""
-    job = bars.RefinedRefresh(spark, scratch_folder(spark, "refresh"), inputs.scratch_table())
+    folder = scratch_folder(spark, "refresh")
+    job = bars.RefinedRefresh(spark, folder, f"{folder}/refined", inputs.scratch_table())
     return job.catch_up(stream_table(spark, data_dir, "raw_bars"))
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.plans import reporting
 from candlemill.queries import inputs
 from candlemill.reports import dashboard, summaries
 from candlemill.session import scratch_folder
-from candlemill.sources.export import read_daily_view, write_csv
+from candlemill.sources.export import read_daily_view
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +39,14 @@ def trailing_monitored_bars(
 
 def export_daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily view as sorted, quoted CSV and read it back."""
-    view = summaries.daily_view(inputs.refined(spark, data_dir))
-    return read_daily_view(spark, write_csv(view, scratch_folder(spark, "results"), "daily_view"))
+    return read_daily_view(spark, _export(spark, data_dir))
 
 
 def dashboard_from_export(
     spark: SparkSession, data_dir: str, ticker: str = dashboard.ALL_TICKERS
 ) -> DataFrame:
     """The dashboard's cards and charts, computed from the exported CSV."""
-    return dashboard.panels(export_daily_view(spark, data_dir), ticker)
+    return reporting.dashboard_from_export(spark, _export(spark, data_dir), ticker)
 
 
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,8 @@ def range_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's monthly mean close on one month axis, with explicit gaps."""
     return dashboard.monthly_grid(inputs.refined(spark, data_dir))
+
+
+def _export(spark: SparkSession, data_dir: str) -> str:
+    refined = inputs.refined(spark, data_dir)
+    return reporting.export_daily_view(refined, scratch_folder(spark, "results"))

@@ -58,6 +58,18 @@ RAW = schema_of(
     date=STRING, **_TYPED_VALUES, ticker=STRING, data_extracao=STRING, data_particao=STRING
 )
 
+# Raw rows of several vintages as one layer. It keeps ``date``, so it can be refined like any other.
+UNITED = schema_of(
+    ticker=STRING,
+    data_pregao=DATE,
+    **dict.fromkeys((*PRICES, "adj_close"), DOUBLE),
+    volume=LONG,
+    data_extracao=STRING,
+    origin=STRING,
+    date=STRING,
+    ano_mes=STRING,
+)
+
 MONTHLY_FIGURES = {
     "media_fechamento_mes": DOUBLE,
     "maximo_mes": DOUBLE,

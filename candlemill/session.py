@@ -1,5 +1,6 @@
 """Spark sessions and the shared scratch space that jobs use."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -17,6 +18,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Long-running streams checkpoint in every batch; let Spark clear what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and batches have most of their stages in common; let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On one machine, opening and listing files costs far less than Spark's defaults assume.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
@@ -24,10 +38,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Results are the same on any other session."""
-    builder = SparkSession.builder.appName("candlemill")
+    builder = SparkSession.builder.appName("candlemill").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager
@@ -49,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candlemill-"))
     return context.getCheckpointDir()
@@ -64,3 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _is_local(master: str) -> bool:
+    return master.startswith("local")

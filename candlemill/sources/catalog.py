@@ -21,7 +21,7 @@ def publish(layer: PartitionedTable, table: str) -> DataFrame:
     if not name:
         raise ValueError(f"not a table name of the form [database.]name: {table!r}")
     spark = layer.spark
-    location = Folder(spark, layer.path).location()
+    location = Folder(spark, layer.path).require().location()
     if name[1]:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name[1]}")
     spark.sql(

@@ -1,5 +1,8 @@
 """The CSV export that feeds the dashboard."""
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,12 @@ _PARSERS = {
 def write_csv(rows: DataFrame, results_folder: str, name: str) -> str:
     """Write a result as CSV with a header and every value quoted; return its folder.
 
-    The order of ``rows`` is kept within each file and across files in name order.
+    Each export gets a new folder below ``results_folder``, so earlier ones stay readable. The
+    order of ``rows`` is kept within each file and across files in name order.
     """
-    folder = f"{results_folder}/{name}"
-    rows.write.mode("overwrite").options(quoteAll=True, **_DIALECT).csv(folder)
+    started = dt.datetime.now(dt.UTC)
+    folder = f"{results_folder}/{name}-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows.write.options(quoteAll=True, **_DIALECT).csv(folder)
     return folder
 
 

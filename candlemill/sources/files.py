@@ -15,13 +15,21 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    rewritten: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files that arrive at any depth below ``folder``, and no others.
 
-    A backlog is worked off in batches of about ``batch_bytes``, at least one file each.
+    A backlog is worked off in batches of about ``batch_bytes``, at least one file each. Pass
+    ``rewritten`` for a layer that landing jobs merge into: a file that is gone by the time it is
+    read has been replaced by one that holds its rows, and is skipped.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, ignoreMissingFiles=rewritten
+    )
     in_folders = [name for name in ("data_particao", "ticker") if name in schema.names]
     return with_folder_values(reader.schema(schema).parquet(folder), *in_folders)
 

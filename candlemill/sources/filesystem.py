@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,16 @@ class Folder:
         """The absolute path with its scheme, the same however the folder was spelled."""
         return self._system.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def require(self) -> Self:
+        """This folder; fail if it does not exist."""
+        if not self._system.exists(self._hadoop_path(self.path)):
+            raise FileNotFoundError(f"no such folder: {self.path}")
+        return self
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead of a folder."""
+        return self._system.isFile(self._hadoop_path(self.path))
+
     def entries(self) -> dict[str, float]:
         """The names directly inside the folder, with their last change in epoch seconds."""
         path = self._hadoop_path(self.path)

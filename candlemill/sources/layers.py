@@ -1,7 +1,10 @@
 """The raw and the refined layer, both partitioned by trading day."""
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators.conform import conform_raw, normalize_columns
 from candlemill.schemas import BAR_KEY, RAW, REFINED, SchemaError
@@ -30,6 +33,11 @@ def refined_layer(spark: SparkSession, folder: str, by_ticker: bool = False) ->
     return PartitionedTable(spark, folder, REFINED, BAR_KEY, day_levels(by_ticker))
 
 
+def between_days(rows: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """A layer's rows within a range of days. Unlike a filter on the date, this prunes folders."""
+    return rows.where(F.col("data_particao").between(str(first_day), str(last_day)))
+
+
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every Parquet file at or below ``folder`` as typed raw rows.
 

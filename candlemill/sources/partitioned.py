@@ -1,15 +1,17 @@
 """Partitioned Parquet folders that are updated one partition at a time."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.operators.ranking import first_per_group
 from candlemill.schemas import check_schema
 from candlemill.session import setting
 from candlemill.sources.filesystem import Folder
@@ -101,6 +103,17 @@ class PartitionedTable:
 
         self.merge(touched, combine)
 
+    def upsert_newest(self, rows: DataFrame, version: Sequence[str]) -> None:
+        """Store ``rows`` except where the same key is stored with greater ``version`` columns."""
+        arrived = rows.select(*self.schema.names, F.lit(True).alias("arrived"))
+        order = [F.desc(name) for name in (*version, "arrived")]
+
+        def combine(stored: DataFrame) -> DataFrame:
+            both = arrived.unionByName(stored.withColumn("arrived", F.lit(False)))
+            return first_per_group(both, self.key, order)
+
+        self.merge(rows, combine)
+
     def append_new(self, rows: DataFrame) -> None:
         """Append those of the distinct ``rows`` whose key is not stored yet."""
         if self.partitions():

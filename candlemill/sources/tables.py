@@ -1,21 +1,66 @@
-"""The input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""Inputs under their declared schemas: tables, and folders of the vendor's CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.schemas import INPUT_TABLES
 from candlemill.sources.files import stream_files
+from candlemill.sources.filesystem import Folder
+
+# Tables of documents, which take far longer to parse than to read.
+_DOCUMENT_TABLES = ("extract_files", "wide_extracts", "arrival_events")
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies in a folder of tables. It may be a file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one table of a folder of input tables."""
+    return read_input(spark, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream of arriving files."""
-    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    """Read one table of a folder of input tables as a stream of arriving files."""
+    path = table_path(data_dir, name)
+    return _spread(stream_files(spark, path, INPUT_TABLES[name]), path, name)
+
+
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read rows with the schema of the input table ``name``.
+
+    A path ending in ``.csv`` is CSV with a header, one ending in ``.json`` or ``.jsonl`` is JSON
+    lines, and any other is Parquet. Text that does not fit the schema fails the read.
+    """
+    reader = spark.read.schema(INPUT_TABLES[name])
+    if path.endswith(".csv"):
+        rows = reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    elif path.endswith((".json", ".jsonl")):
+        rows = reader.json(path, mode="FAILFAST")
+    else:
+        rows = reader.parquet(path)
+    return _spread(rows, path, name)
+
+
+def read_vendor_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.csv`` files at any depth below ``folder``, as rows like those of ``extract_files``.
+
+    A file's name is its symbol, and its last change, in the session's zone, is when it was fetched.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    file = F.col("_metadata")
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64(file["file_path"], file["file_modification_time"]).alias("file_id"),
+        F.regexp_replace(file["file_name"], r"\.csv\z", "").alias("symbol"),
+        file["file_modification_time"].cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Hand the documents of a single file to all cores, as only one task may be able to read it."""
+    spark = rows.sparkSession
+    if name in _DOCUMENT_TABLES and Folder(spark, path).is_file():
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows

@@ -86,11 +86,18 @@ class TypedLog(StreamJob):
 class RefinedRefresh(StreamJob):
     """Keeps the refined layer and its catalog table equal to a full rebuild."""
 
-    def __init__(self, spark: SparkSession, folder: str, table_name: str, by_ticker: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        refined_folder: str,
+        table_name: str,
+        by_ticker: bool = False,
+    ):
         super().__init__(spark, folder)
         self.table_name = table_name
         self.versions = VersionStore(spark, f"{folder}/versions")
-        self.refined = refined_layer(spark, f"{folder}/refined", by_ticker)
+        self.refined = refined_layer(spark, refined_folder, by_ticker)
 
     def apply(self, batch: DataFrame) -> None:
         merge_raw_rows(batch, self.versions, self.refined)

@@ -37,8 +37,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             assert left.is_null().equals(right.is_null()), field.name
             np.testing.assert_allclose(left, right, rtol=1e-10, atol=1e-9, err_msg=field.name)
         else:
-            differing = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
-            assert differing[:5] == [], field.name
+            pairs = zip(left.to_pylist(), right.to_pylist())
+            assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], field.name
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -46,3 +46,16 @@ def values(rows: DataFrame, *columns: str) -> list:
     collected = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]
     collected.sort(key=lambda row: [(value is None, value) for value in row])
     return [row[0] if len(row) == 1 else row for row in collected]
+
+
+def stored_files(folder: str) -> dict[str, set[str]]:
+    """The names of the Parquet files in each partition, to tell which ones a job rewrote."""
+    return {
+        partition.name.partition("=")[2]: {file.name for file in partition.rglob("*.parquet")}
+        for partition in Path(folder).glob("*=*")
+    }
+
+
+def rewritten(before: dict[str, set[str]], folder: str) -> list[str]:
+    """The partitions whose files are no longer those of ``before``."""
+    return sorted(name for name, files in stored_files(folder).items() if files != before.get(name))

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from candlemill.queries.inputs import scratch_table
 from candlemill.session import build_session
+from tests.compare import defined_frame
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -14,6 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run many tiny jobs, for which Java's quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -31,6 +37,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sample_bars(sample_dir):
+    return defined_frame("bars", sample_dir).sort_values(["ticker", "data_pregao"])
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
@@ -48,3 +59,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def table():
+    return scratch_table()

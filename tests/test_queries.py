@@ -1,29 +1,12 @@
 """Every ready-made query against its SQL definition, on ordinary, awkward and empty tables."""
 
-import inspect
-from collections.abc import Callable
-
 import pytest
 
-from candlemill.queries import (
-    analytics,
-    arrivals,
-    landing,
-    live,
-    modeling,
-    monitoring,
-    refining,
-    reporting,
-)
 from candlemill.queries.definitions import has_definition
+from candlemill.queries.registry import all_queries
 from tests.compare import assert_same_rows, run_definition
 
-QUERIES: dict[str, Callable] = {
-    name: query
-    for module in (analytics, arrivals, landing, live, modeling, monitoring, refining, reporting)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
