@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlemill.models.saved import SavedModel
 from candlemill.operators.series import by_day
 from candlemill.schemas import BAR_KEY
+from candlemill.session import materialize
 
 FEATURES = ("change", "range", "gap", "volume")
 
@@ -47,9 +48,11 @@ def bar_features(bars: DataFrame) -> DataFrame:
 
 def ticker_baselines(features: DataFrame) -> DataFrame:
     """Each ticker's center and spread per feature. Short histories lean on the market's spread."""
-    quartiles = features.groupBy("ticker").agg(
-        F.count("*").alias("bars"),
-        *[F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in FEATURES],
+    quartiles = materialize(
+        features.groupBy("ticker").agg(
+            F.count("*").alias("bars"),
+            *[F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in FEATURES],
+        )
     )
     own = {name: (F.col(name)[2] - F.col(name)[0]) / _NORMAL_IQR for name in FEATURES}
     typical = F.struct(*[F.percentile_approx(own[name], 0.5).alias(name) for name in FEATURES])

@@ -28,7 +28,8 @@ def market_factors(bars: DataFrame, count: int = 3) -> DataFrame:
     """
     spark = bars.sparkSession
     bars = materialize(bars.select(*BAR_KEY, "open", "close"))
-    axis = np.sort([row[0] for row in market_days(bars).select(F.unix_date("data_pregao")).collect()])
+    days = market_days(bars).select(F.unix_date("data_pregao"))
+    axis = np.sort([row[0] for row in days.collect()])
     if len(axis) > MAX_DAYS:
         raise ValueError(f"{len(axis)} market days; fit factors on at most {MAX_DAYS} at a time")
     gram = _gram_matrix(move_vectors(bars), axis)

@@ -45,8 +45,8 @@ class CloseForecast(SavedModel):
     def features(bars: DataFrame) -> DataFrame:
         """One row per bar with a positive close and an earlier such bar."""
         level, anchor, scale = F.col("level"), F.col("anchor"), F.col("scale")
-        last, second, third = (F.lag(level, back).over(by_day()) for back in (1, 2, 3))
-        median = last + second + third - F.greatest(last, second, third) - F.least(last, second, third)
+        three = [F.lag(level, back).over(by_day()) for back in (1, 2, 3)]
+        last, median = three[0], sum(three) - F.greatest(*three) - F.least(*three)
         # A last close far from the two before it is most likely a unit error that won't repeat.
         trusted = F.when(F.abs(last - median) > 1, median).otherwise(last)
         recent = preceding_bars(20)
@@ -202,7 +202,8 @@ def _fit_weights(
 ) -> dict[str, float]:
     if training.isEmpty():
         return {}
-    model = estimator.fit(VectorAssembler(inputCols=names, outputCol="features").transform(training))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    model = estimator.fit(assembler.transform(training))
     return {_INTERCEPT: model.intercept, **dict(zip(names, model.coefficients.toArray().tolist()))}
 
 

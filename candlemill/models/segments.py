@@ -13,6 +13,9 @@ from candlemill.models.saved import SavedModel
 TRAITS = ("log_price", "log_volume", "mean_move")
 MIN_BARS = 20
 
+# A deviation this small is rounding noise in a trait that is the same for all.
+_NOISE = 1e-12
+
 
 def ticker_traits(bars: DataFrame) -> DataFrame:
     """Mean log close, log volume and absolute log move of tickers with enough traded bars."""
@@ -44,7 +47,8 @@ class Segments(SavedModel):
         means, deviations = traits.agg(
             F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
         ).first()
-        if None in means:
+        # Spark's k-means needs at least two different points.
+        if None in means or max(deviations) <= _NOISE:
             origin = [0.0] * len(TRAITS)
             return cls(origin, origin, [origin])
         points = array_to_vector(F.array(*_standardized(means, deviations))).alias("features")
@@ -65,8 +69,7 @@ class Segments(SavedModel):
 
 
 def _standardized(means: list[float], deviations: list[float]) -> list[Column]:
-    # A deviation this small is rounding noise in a trait that is the same for all.
     return [
-        (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (F.col(name) - mean) / deviation if deviation > _NOISE else F.lit(0.0)
         for name, mean, deviation in zip(TRAITS, means, deviations)
     ]

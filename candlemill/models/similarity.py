@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import evaluated_once
@@ -96,7 +96,8 @@ class _Search:
         """The pairs that share a bucket and pass the screen, except those with one known root."""
         entries = self.entries.join(broadcast_if_small(self.crowded), "bucket", "left")
         if known is None:
-            entries = entries.withColumns({"group_ticker": F.col("ticker"), "passive": F.lit(False)})
+            alone = {"group_ticker": F.col("ticker"), "passive": F.lit(False)}
+            entries = entries.withColumns(alone)
         else:
             entries = _with_largest_group_passive(_with_group(entries, known))
         strips = F.coalesce("strips", F.lit(1))

@@ -16,12 +16,13 @@ def move_vectors(bars: DataFrame) -> DataFrame:
     Vectors are sparse: ``days`` since 1970, and their ``values``. Tickers with too few moves, or
     only equal ones, have none.
     """
+    dated_move = F.struct(F.unix_date("data_pregao").alias("day"), "move")
     series = (
         daily_moves(bars)
         .repartition("ticker")
         .groupBy("ticker")
         .agg(
-            F.collect_list(F.struct(F.unix_date("data_pregao").alias("day"), "move")).alias("moves"),
+            F.collect_list(dated_move).alias("moves"),
             F.avg("move").alias("mean"),
             F.sqrt(F.var_pop("move") * F.count("*")).alias("length"),
         )

@@ -34,14 +34,24 @@ def market_calendar(bars: DataFrame) -> DataFrame:
     )
 
 
-def align(series: DataFrame, tickers: DataFrame, axis: DataFrame) -> DataFrame:
+def align(series: DataFrame, axis: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Give every ticker a row at every point of ``axis``, with nulls where ``series`` has none.
 
-    ``axis`` is a single column of days or months. It reaches the tasks as one array, which each
-    ticker unfolds where it lies.
+    ``axis`` is a single column of days or months that includes those of ``series``. ``tickers``
+    are by default those of ``series``. The axis reaches the tasks as one array and each ticker
+    adds its gaps where it lies, so the grid is never joined or shuffled.
     """
     (point,) = axis.columns
-    points = axis.agg(F.collect_set(point)).scalar()
-    slots = tickers.select("ticker", points.alias("points"))
-    grid = slots.select("ticker", F.explode("points").alias(point))
-    return grid.join(series, [point, "ticker"], "left")
+    values = [name for name in series.columns if name not in (point, "ticker")]
+    gathered = series.groupBy("ticker").agg(F.collect_list(F.struct(point, *values)).alias("own"))
+    if tickers is not None:
+        gathered = tickers.select("ticker").join(gathered, "ticker", "left")
+    own = F.coalesce("own", F.array())
+    points = F.concat(own[point], F.array_except("axis", own[point]))
+    # Zipping pads the values with nulls for the gaps that follow the ticker's own points.
+    rows = F.arrays_zip(points, *[own[name] for name in values])
+    return (
+        gathered.withColumn("axis", axis.agg(F.collect_set(point)).scalar())
+        .select("ticker", F.inline(rows).alias(point, *values))
+        .select(point, "ticker", *values)
+    )

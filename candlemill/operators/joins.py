@@ -27,7 +27,7 @@ def monitored_only(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
     Catalyst would move a semi join below the step that thins out hot tickers; an inner one stays.
     """
-    return rows.join(symbols.select("ticker"), "ticker")
+    return rows.join(symbols.select("ticker"), "ticker").select(*rows.columns)
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

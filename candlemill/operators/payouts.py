@@ -85,11 +85,15 @@ def _rescalings(raw: DataFrame) -> DataFrame:
     The middle two of the four prices' ratios must agree. That sees through a corrected close.
     """
     versions = all_versions(raw).dropna(subset=list(PRICES)).where(F.least(*PRICES) > 0)
-    ratios = F.sort_array(F.array(*[F.col(name) / F.col("previous")[name] for name in PRICES]))
-    lower, upper = F.col("ratios")[1], F.col("ratios")[2]
+    ratios = [F.col(name) / F.col("previous")[name] for name in PRICES]
+    halves = ratios[:2], ratios[2:]
+    middle = [
+        F.greatest(*[F.least(*half) for half in halves]),
+        F.least(*[F.greatest(*half) for half in halves]),
+    ]
+    lower, upper = F.least(*middle), F.greatest(*middle)
     return (
         with_previous_version(versions, "data_extracao", *PRICES)
-        .withColumn("ratios", ratios)
         .where(lower.between(1 / MAX_FACTOR, MAX_FACTOR) & (upper <= lower * (1 + RATIO_TOLERANCE)))
         .select(
             "ticker",

@@ -31,13 +31,7 @@ def keyed_rows(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumn("data_pregao", evaluated_once(parse_day(F.col("date"))))
         .where(F.col("ticker").isNotNull() & F.col("data_pregao").isNotNull())
-        .withColumns(
-            {
-                **{name: finite(F.col(name)) for name in PRICES},
-                "data_particao": day_text(F.col("date")),
-                "ano_mes": month_text(F.col("date")),
-            }
-        )
+        .withColumns({name: finite(F.col(name)) for name in PRICES} | _partition_labels())
     )
 
 
@@ -48,7 +42,9 @@ def newest_first() -> list[Column]:
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """The last version of each ticker and day, with or without a close."""
-    return first_per_group(keyed_rows(raw), BAR_KEY, newest_first())
+    latest = first_per_group(keyed_rows(raw), BAR_KEY, newest_first())
+    # Deriving the labels again here keeps them out of the shuffle.
+    return latest.withColumns(_partition_labels())
 
 
 def standing_bars(versions: DataFrame) -> DataFrame:
@@ -77,16 +73,18 @@ def landings(raw: DataFrame, since: dt.date) -> DataFrame:
 def compacted_versions(raw: DataFrame) -> DataFrame:
     """The last version of each ticker and day, with how many there were and when the first came."""
     key = ["ticker", "data_particao", "ano_mes"]
-    version = ["data_extracao", "date", *VALUES]
+    version = ["data_extracao", "date"]
     return (
         keyed_rows(raw)
-        .select(*key, *version)
-        .distinct()
         .groupBy(*key)
         .agg(
-            F.max(F.struct(*version)).alias("last"),
-            F.count("*").alias("versions"),
+            F.max(F.struct(*version, *VALUES)).alias("last"),
+            F.count_distinct(*version).alias("versions"),
             F.min("data_extracao").alias("first_extracao"),
         )
         .select(*key, "last.*", "versions", "first_extracao")
     )
+
+
+def _partition_labels() -> dict[str, Column]:
+    return {"data_particao": day_text(F.col("date")), "ano_mes": month_text(F.col("date"))}

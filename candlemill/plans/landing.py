@@ -72,9 +72,8 @@ def land_each_run_day(
     layer, key = raw_layer(downloads.sparkSession, raw_folder, by_ticker), list(RAW_KEY)
     layer.recover()
     nights = sorted(row[0] for row in downloads.select(run_day()).distinct().collect())
-    in_reach = {
-        str(night - dt.timedelta(days=back + 1)) for night in nights for back in range(DOWNLOAD_DAYS)
-    }
+    covered = [dt.timedelta(days=back + 1) for back in range(DOWNLOAD_DAYS)]
+    in_reach = {str(night - back) for night in nights for back in covered}
     before = materialize(layer.read(in_reach).select(*key, F.lit("replaced").alias("action")))
     runs = [
         land_run_day(downloads, symbols, night, raw_folder, by_ticker=by_ticker) for night in nights

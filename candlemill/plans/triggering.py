@@ -1,4 +1,4 @@
-"""Acting on storage notices: routing them, and starting the refine job for those that call for it."""
+"""Acting on storage notices: routing them, and starting the refine job when they call for it."""
 
 from collections.abc import Callable
 

@@ -47,7 +47,7 @@ def cluster_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with a score of how unusual it is, and what makes it so."""
     folder = scratch_folder(spark, "model")
-    features = anomalies.bar_features(inputs.bars(spark, data_dir))
+    features = materialize(anomalies.bar_features(inputs.bars(spark, data_dir)))
     baselines = store(anomalies.ticker_baselines(features), folder, "baselines")
     standardized = materialize(anomalies.standardize(features, baselines))
     anomalies.AnomalyModel.fit(standardized).save(spark, folder)

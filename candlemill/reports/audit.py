@@ -144,7 +144,7 @@ def download_health(
         .otherwise("ok")
     )
     run_days = downloads.select(run_day().alias("run_day")).distinct()
-    return align(outcomes, symbols, run_days).fillna(0).withColumn("status", status)
+    return align(outcomes, run_days, symbols).fillna(0).withColumn("status", status)
 
 
 def hourly_outcomes(classified: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def latest_rows_per_ticker(daily: DataFrame, count: int = TABLE_ROWS) -> DataFra
 def price_grid(daily: DataFrame) -> DataFrame:
     """Every ticker's close and moving average on every market day; null where it has no bar."""
     series = daily.select(*BAR_KEY, F.col("preco_fechamento").alias("close"), "media_movel_5d")
-    return align(series, _tickers(series), market_days(series))
+    return align(series, market_days(series))
 
 
 def price_columns(daily: DataFrame, tickers: Sequence[str]) -> DataFrame:
@@ -139,11 +139,13 @@ def price_columns(daily: DataFrame, tickers: Sequence[str]) -> DataFrame:
 
 def range_grid(daily: DataFrame, days: int = RANGE_CHART_DAYS) -> DataFrame:
     """Every ticker's high-low range on the last market days, labelled ``MM-dd``."""
-    series = materialize(daily.select(*BAR_KEY, "amplitude_diaria"))
-    shown = last_market_days(series, days)
-    recent = series.join(F.broadcast(shown), "data_pregao")
+    ranges = daily.select(*BAR_KEY, "amplitude_diaria")
+    # A ticker's bars on the market's last days are among its own last bars.
+    newest = materialize(top_per_group(ranges, ["ticker"], [F.desc("data_pregao")], days))
+    shown = last_market_days(newest, days)
+    recent = newest.join(F.broadcast(shown), "data_pregao").select(*ranges.columns)
     label = F.substring(day_text(F.col("data_pregao")), 6, 5)
-    return align(recent, _tickers(series), shown).select(
+    return align(recent, shown, newest.where(F.col("position") == 1)).select(
         "data_pregao", "ticker", label.alias("label"), "amplitude_diaria"
     )
 
@@ -151,7 +153,7 @@ def range_grid(daily: DataFrame, days: int = RANGE_CHART_DAYS) -> DataFrame:
 def monthly_grid(daily: DataFrame) -> DataFrame:
     """Every ticker's mean close in every month with bars; null where it has none."""
     series = materialize(_monthly_means(daily))
-    return align(series, _tickers(series), series.select("ano_mes").distinct())
+    return align(series, series.select("ano_mes").distinct())
 
 
 def panels(daily: DataFrame, ticker: str = ALL_TICKERS) -> DataFrame:
@@ -185,10 +187,6 @@ def panels(daily: DataFrame, ticker: str = ALL_TICKERS) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def _tickers(daily: DataFrame) -> DataFrame:
-    return daily.select("ticker").distinct()
-
-
 def _monthly_means(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*MONTH_KEY).agg(
         F.min_by("media_fechamento_mes", "data_pregao").alias("media_fechamento_mes")

@@ -3,7 +3,7 @@
 A day or month holds every ticker, so these reports aggregate or limit before they shuffle by it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.figures import (
@@ -69,7 +69,7 @@ def breadth(bars: DataFrame) -> DataFrame:
 
 
 def equal_weight_index(bars: DataFrame) -> DataFrame:
-    """An index from 100 that chains the mean return of tickers quoted on consecutive market days."""
+    """An index from 100, chaining the mean return of tickers quoted on consecutive market days."""
     close, previous = F.col("close"), F.col("previous_close")
     lower, higher = F.least(close, previous), F.greatest(close, previous)
     daily_return = F.when((lower > 0) & (higher <= MAX_DAILY_RATIO * lower), close / previous - 1)

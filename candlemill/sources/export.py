@@ -6,10 +6,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.cells import parse_price, parse_volume
+from candlemill.functions.cells import finite
 from candlemill.functions.dates import parse_day
 from candlemill.operators.conform import require_columns
-from candlemill.schemas import DAILY_VIEW, DATE, DOUBLE, LONG, STRING
+from candlemill.schemas import DAILY_VIEW, DATE, DOUBLE, LONG, STRING, schema_of
 
 # Quotes are doubled as in RFC 4180, and spaces are part of a value.
 _DIALECT = {
@@ -19,11 +19,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A quoted CSV cannot tell empty text from null; the view's text columns are never null.
-_PARSERS = {
+_NUMBERS = {field.name: field.dataType for field in DAILY_VIEW if field.dataType in (DOUBLE, LONG)}
+
+_CLEANERS = {
     DATE: parse_day,
-    DOUBLE: parse_price,
-    LONG: parse_volume,
+    DOUBLE: finite,
+    LONG: lambda number: number,
+    # A quoted CSV cannot tell empty text from null; the view's text columns are never null.
     STRING: lambda text: F.coalesce(text, F.lit("")),
 }
 
@@ -46,7 +48,9 @@ def read_daily_view(spark: SparkSession, folder: str) -> DataFrame:
     Unreadable numbers become null. Empty lines and rows without a date are dropped. Files whose
     headers disagree fail the read instead of being matched by position.
     """
-    cells = spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT).csv(folder)
-    require_columns(cells, DAILY_VIEW.names)
-    typed = [_PARSERS[field.dataType](F.col(field.name)).alias(field.name) for field in DAILY_VIEW]
-    return cells.select(*typed).where(F.col("data_pregao").isNotNull())
+    reader = spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
+    header = reader.csv(folder)
+    require_columns(header, DAILY_VIEW.names)
+    declared = schema_of(**{name: _NUMBERS.get(name, STRING) for name in header.columns})
+    columns = [_CLEANERS[each.dataType](F.col(each.name)).alias(each.name) for each in DAILY_VIEW]
+    return reader.schema(declared).csv(folder).select(*columns).dropna(subset="data_pregao")

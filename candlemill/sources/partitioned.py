@@ -20,6 +20,9 @@ _PENDING = "_pending.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
+# Enough that partitions rarely hash to the same bucket. Spark then joins or splits buckets by size.
+_WRITE_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -157,7 +160,7 @@ class PartitionedTable:
         within_file = [name for name in self.key if name not in self.partition_by]
         writer = (
             check_schema(rows, self.schema)
-            .hint("rebalance", *self.partition_by)
+            .hint("rebalance", _WRITE_BUCKETS, *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *within_file)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")

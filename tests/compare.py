@@ -22,10 +22,9 @@ def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
     return run_definition(name, data_dir).to_pandas()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order; doubles may differ in their last digits."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert found.num_rows == wanted.num_rows
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -59,3 +58,20 @@ def stored_files(folder: str) -> dict[str, set[str]]:
 def rewritten(before: dict[str, set[str]], folder: str) -> list[str]:
     """The partitions whose files are no longer those of ``before``."""
     return sorted(name for name, files in stored_files(folder).items() if files != before.get(name))
+
+
+def least_connected(links: list[tuple]) -> dict:
+    """For each linked node, the least node that it can reach."""
+    least = {node: node for link in links for node in link}
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -58,8 +58,8 @@ def odd_raw_rows(seed: int = 0, tickers: list[str] = TICKERS) -> list[dict]:
                     if chance.random() < 0.1:
                         prices[name] = chance.choice(ODD_PRICES)
                 volume = chance.choice([None, 0, -5, 5 * 10**9, *[100, 200, 300] * 5])
-                suffix = chance.choice(["", "", " 00:00:00", " 00:00:00-03:00"])
-                rows.append(raw_row(ticker, date + suffix, fetched=fetched, volume=volume, **prices))
+                dated = date + chance.choice(["", "", " 00:00:00", " 00:00:00-03:00"])
+                rows.append(raw_row(ticker, dated, fetched=fetched, volume=volume, **prices))
                 if chance.random() < 0.05:
                     rows.append(raw_row(ticker, f"{date} 17:00:00", 10.5, fetched))
     rows += chance.sample(rows, len(rows) // 10)
@@ -122,7 +122,8 @@ def _text_bars() -> list[dict]:
 def _legacy_bars() -> list[dict]:
     def row(ticker, nanos, close, volume):
         fetched = moment("2025-03-01 22:00:00.900")
-        return {**raw_row(ticker, None, close, fetched, volume=volume, adj_close=close), "date": nanos}
+        undated = raw_row(ticker, None, close, fetched, volume=volume, adj_close=close)
+        return undated | {"date": nanos}
 
     day = 86_400 * 10**9
     third_of_february = 20_122 * day
@@ -162,7 +163,8 @@ def _downloads() -> list[dict]:
 def _extract_files() -> list[dict]:
     contents = [
         "Date,Open,Close,Adj Close\r\n2025-02-03, 1 ,,n/d\r\n\r\n2025-02-04,1,2\r\nNaT,1,2,3\r\n",
-        "\nCLOSE,Lot Size,DATE\n5,1,2025-02-04 10:00\n6,1,2025-02-04\n7,1,2025-02-05,9\n8,1,2025-02-06\r",
+        "\nCLOSE,Lot Size,DATE\n5,1,2025-02-04 10:00\n6,1,2025-02-04\n"
+        "7,1,2025-02-05,9\n8,1,2025-02-06\r",
         "Date,Close,close\n2025-02-07,1,2",
         "Date,Adj Close,adj_close\n2025-02-07,1,2",
         "Dia,Close\n2025-02-07,1",

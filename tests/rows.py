@@ -36,6 +36,15 @@ def series(ticker: str, closes: list, first: str = "2025-01-06") -> list[dict]:
     return [raw_row(ticker, *bar) for bar in zip(weekdays(first, len(closes)), closes)]
 
 
+def moving_series(ticker: str, moves, first: str = "2024-01-02") -> list[dict]:
+    """Bars that all open at 10 and close the given fraction away from there."""
+    closes = [10 * (1 + move) for move in moves]
+    return [
+        row | {"open": 10.0, "high": max(row["close"], 10.0), "low": min(row["close"], 10.0)}
+        for row in series(ticker, closes, first)
+    ]
+
+
 def entry(date, close, **values) -> dict:
     prices = dict.fromkeys(("open", "high", "low", "close"), close)
     return {"date": date and moment(date), **prices, "volume": 100, **values}

@@ -31,9 +31,10 @@ def layers(folder, table):
 
 @pytest.fixture
 def vendor(tmp_path):
+    corrected_and_new = [entry("2025-01-06", 2.0), entry("2025-01-07", 4.0)]
     downloads = [
         download(1, "A3.SA", "2025-01-07 22:00", [entry("2025-01-06", 1.0)]),
-        download(2, "A3.SA", "2025-01-08 22:00", [entry("2025-01-06", 2.0), entry("2025-01-07", 4)]),
+        download(2, "A3.SA", "2025-01-08 22:00", corrected_and_new),
         download(3, "B3.SA", "2025-01-08 22:00", [entry("2025-01-06", 9.0)]),
     ]
     lines = [json.dumps(each, default=lambda time: time.isoformat()) for each in downloads]

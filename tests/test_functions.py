@@ -80,7 +80,7 @@ def test_times_in_a_daylight_saving_gap_are_not_shifted(spark):
     in_gap = moment("2025-03-09 02:30:00.75")
     texts = {in_gap: "2025-03-09 02:30:00", moment("2025-03-09"): "2025-03-09"}
     assert_maps(spark, dates.bar_date_text, texts, "timestamp_ntz")
-    hours = {in_gap: moment("2025-03-09 02:00"), moment("1969-12-31 23:01"): moment("1969-12-31 23")}
+    hours = {in_gap: moment("2025-03-09 02"), moment("1969-12-31 23:01"): moment("1969-12-31 23")}
     assert_maps(spark, lambda time: dates.floor_time(time, 3600), hours, "timestamp_ntz")
 
 

@@ -78,13 +78,14 @@ def test_wide_extracts_keep_newer_stored_rows(spark, folder):
     stored = [raw_row("A3", "2025-01-06", 1.0), raw_row("B3", "2025-01-06", 2.0, NIGHT)]
     landing.import_history(raw_frame(spark, stored), folder)
     content = "Price,Close,Close,Close\nTicker,A3.SA,B3.SA,C3.SA\n2025-01-06,7,8,9"
-    layer = landing.land_wide_extracts(frame(spark, "wide_extracts", [csv_file(1, content)]), folder)
+    extracts = frame(spark, "wide_extracts", [csv_file(1, content)])
+    layer = landing.land_wide_extracts(extracts, folder)
     assert values(layer, "ticker", "close") == [("A3", 1.0), ("B3", 8.0), ("C3", 9.0)]
 
 
 def test_compacted_layer_refines_like_its_source_and_loses_no_unkeyed_row(spark, folder):
-    unkeyed = [raw_row(None, "2025-02-03", 1.0), raw_row("A3", "NaT", 2.0), raw_row("A3", None, 3.0)]
-    raw = raw_frame(spark, odd_raw_rows() + unkeyed)
+    unkeyed = [(None, "2025-02-03", 1.0), ("A3", "NaT", 2.0), ("A3", None, 3.0)]
+    raw = raw_frame(spark, odd_raw_rows() + [raw_row(*row) for row in unkeyed])
     for _ in range(2):
         upkeep.compact_raw(raw, folder)
     assert {len(files) for files in stored_files(f"{folder}/compacted").values()} == {1}

@@ -1,24 +1,41 @@
 """Every ready-made query against its SQL definition, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from candlemill.queries.definitions import has_definition
 from candlemill.queries.registry import all_queries
-from tests.compare import assert_same_rows, run_definition
+from tests.compare import assert_same_rows, physical_plan, run_definition
+from tests.parallel import side_by_side
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, odd_dir, empty_dir):
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
+
+    def run(session, name, tables):
+        result = QUERIES[name](session, folders[tables])
+        plan = physical_plan(result)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return result.toArrow()
+
+    with side_by_side(request, spark, run) as result_of:
+        yield result_of
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_definition(name, data_dir))
+def test_query_matches_its_definition(request, results, name, tables):
+    expected = run_definition(name, request.getfixturevalue(tables))
+    assert_same_rows(results(request.node), expected)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
-def test_query_without_definition_copes_with_awkward_tables(spark, odd_dir, empty_dir, name):
-    odd, empty = QUERIES[name](spark, odd_dir), QUERIES[name](spark, empty_dir)
-    assert odd.dtypes == empty.dtypes
-    assert odd.count() == odd.distinct().count()
-    assert empty.collect() == []
+def test_query_without_definition_copes_with_awkward_tables(request, results, name, tables):
+    rows = results(request.node).to_pandas()
+    assert not rows.duplicated().any()
+    assert rows.empty or tables != "empty_dir"

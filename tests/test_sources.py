@@ -104,7 +104,7 @@ def test_publishing_refuses_wrong_folders_and_names(spark, folder, table):
 
 def test_standard_reports_run_as_sql_on_the_catalog_table(spark, folder, table):
     layer = refined_layer(spark, folder)
-    rows = [raw_row("A3", "2025-01-31", 11.0, open=10.0), raw_row("B3", "2025-02-03", 6.0, open=5.0)]
+    rows = [raw_row("A3", "2025-01-31", 11.0, open=10), raw_row("B3", "2025-02-03", 6.0, open=5)]
     layer.overwrite(refine(raw_frame(spark, rows)))
     publish(layer, table)
 
@@ -146,7 +146,7 @@ def test_edited_export_is_read_by_its_header(spark, tmp_path):
     lines = [names, [], good.values(), [], undated.values()]
     (tmp_path / "view.csv").write_text("\n".join(map(",".join, lines)))
     view = read_daily_view(spark, str(tmp_path))
-    assert values(view, "preco_abertura", "preco_fechamento", "volume_total_mes") == [(None, 1.0, 1)]
+    assert values(view, "preco_abertura", "preco_fechamento", "volume_total_mes") == [(None, 1, 1)]
 
 
 def test_materialized_rows_lie_in_the_configured_folder(spark):
