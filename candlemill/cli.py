@@ -33,6 +33,7 @@ _OPTIONS = {
     "run_day": {**_DAY, "help": "land only the downloads made on this day"},
     "first_day": {**_DAY, "help": "the first trading day"},
     "last_day": {**_DAY, "help": "the last trading day"},
+    "lock_seconds": {"type": int, "help": "when a run's lock expires (default: %(default)s)"},
     "every": {"help": "keep running at an interval such as '5 minutes'"},
     "ticker": {"help": "one ticker (default: %(default)s)"},
     "statement": {"help": "a Spark SQL statement"},

@@ -17,6 +17,7 @@ from candlemill.sources import catalog
 from candlemill.sources.files import stream_files
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.layers import between_days, read_raw_files, refined_layer
+from candlemill.sources.lock import LOCK_LIFETIME_SECONDS
 from candlemill.sources.tables import read_input, read_vendor_csv
 from candlemill.streaming.bars import RefinedRefresh
 
@@ -107,6 +108,7 @@ def trigger(
     raw: str,
     refined: str,
     table: str = TABLE,
+    lock_seconds: int = LOCK_LIFETIME_SECONDS,
     by_ticker: bool = False,
 ) -> DataFrame:
     """Refine once, under a lock, if storage notices announce new raw files."""
@@ -114,6 +116,7 @@ def trigger(
         read_input(spark, events, "arrival_events"),
         lambda: refine(spark, raw, refined, table, by_ticker),
         state,
+        lock_seconds,
     )
 
 

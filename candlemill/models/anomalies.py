@@ -26,6 +26,8 @@ _NORMAL_IQR = 1.349
 _PRIOR_BARS = 20
 # Bars further out than this in any feature are left out when usual bars are described.
 _USUAL_LIMIT = 6
+# A gap of this share of the mean of its two prices is more likely an error than a move.
+_BAD_QUOTE_GAP = 0.5
 _MIN_SPREAD = 1e-4
 _RIDGE = 0.05
 
@@ -37,11 +39,17 @@ def bar_features(bars: DataFrame) -> DataFrame:
         return F.when(start == end, 0.0).otherwise(2 * (end - start) / (F.abs(start) + F.abs(end)))
 
     volume = F.col("volume").cast("double")
-    return bars.withColumn("previous_close", F.lag("close").over(by_day())).select(
+    since_last, since_earlier = (
+        relative(F.col(name), F.coalesce("open", "close")) for name in ("last", "earlier")
+    )
+    # A bar that merely returns from the bad quote before it is not blamed for that gap.
+    returned = (F.abs(since_last) > _BAD_QUOTE_GAP) & (F.abs(since_earlier) < _BAD_QUOTE_GAP)
+    closes = {"last": F.lag("close").over(by_day()), "earlier": F.lag("close", 2).over(by_day())}
+    return bars.withColumns(closes).select(
         *BAR_KEY,
         relative(F.col("open"), F.col("close")).alias("change"),
         relative(F.col("low"), F.col("high")).alias("range"),
-        relative(F.col("previous_close"), F.coalesce("open", "close")).alias("gap"),
+        F.when(returned, since_earlier).otherwise(since_last).alias("gap"),
         (F.signum(volume) * F.log1p(F.abs(volume))).alias("volume"),
     )
 

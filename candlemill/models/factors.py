@@ -8,37 +8,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.models.vectors import as_matrix, move_vectors
-from candlemill.operators.calendar import market_days
+from candlemill.models.vectors import dense_blocks, move_vectors
 from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize
 
-# Twenty years of sessions; their day-by-day matrix takes 200 MB.
-MAX_DAYS = 5_000
+# Factors are sought among this many trial patterns at a time. They take 4 KB per market day.
+TRIAL_PATTERNS = 512
 
+_TOLERANCE = 1e-6
 _SCHEMA = "factor int, data_pregao date, weight double, explained double"
 
 
-def market_factors(bars: DataFrame, count: int = 3) -> DataFrame:
+def market_factors(bars: DataFrame, count: int = 3, trials: int = TRIAL_PATTERNS) -> DataFrame:
     """The leading uncentered principal components of the tickers' vectors, as weights per day.
 
-    ``explained`` is the share of a ticker's variance that a factor accounts for on average. Tasks
-    add up a day-by-day matrix, whose size is the same for any number of tickers; only that matrix
-    is decomposed in one place. Each factor is signed so that its weights add up to 0 or more.
+    ``explained`` is the share of a ticker's variance that a factor accounts for on average. Each
+    factor is signed so that its weights add up to 0 or more.
     """
     spark = bars.sparkSession
     bars = materialize(bars.select(*BAR_KEY, "open", "close"))
-    days = market_days(bars).select(F.unix_date("data_pregao"))
-    axis = np.sort([row[0] for row in days.collect()])
-    if len(axis) > MAX_DAYS:
-        raise ValueError(f"{len(axis)} market days; fit factors on at most {MAX_DAYS} at a time")
-    gram = _gram_matrix(move_vectors(bars), axis)
-    # Every vector has length 1, so the trace counts the tickers.
-    tickers = round(np.trace(gram))
+    axis = np.sort(bars.agg(F.collect_set(F.unix_date("data_pregao"))).first()[0])
+    vectors = materialize(move_vectors(bars))
+    tickers = vectors.count()
     if not tickers:
         return spark.createDataFrame([], _SCHEMA)
-    variances, components = np.linalg.eigh(gram)
-    variances, weights = variances[::-1][:count], components.T[::-1][:count]
+    variances, weights = _leading_components(vectors, axis, count, trials)
     weights = weights * np.where(weights.sum(axis=1, keepdims=True) < 0, -1, 1)
     factors = {
         "factor": np.repeat(np.arange(len(weights)) + 1, len(axis)),
@@ -49,14 +43,33 @@ def market_factors(bars: DataFrame, count: int = 3) -> DataFrame:
     return spark.createDataFrame(pa.table(factors), _SCHEMA)
 
 
-def _gram_matrix(vectors: DataFrame, axis: np.ndarray) -> np.ndarray:
-    """The sum of all vectors' outer products."""
+def _leading_components(
+    vectors: DataFrame, axis: np.ndarray, count: int, trials: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Subspace iteration: each pass over the vectors turns the trial patterns toward the factors.
+
+    Only the patterns leave the tasks, and their size is the same for any number of tickers. With
+    as many patterns as days, the first pass is already exact.
+    """
+    patterns = np.random.default_rng(0).standard_normal((len(axis), min(trials, len(axis))))
+    previous = np.inf
+    while True:
+        basis, _ = np.linalg.qr(patterns)
+        patterns = _project(vectors, axis, basis)
+        ascending, rotation = np.linalg.eigh(basis.T @ patterns)
+        variances = ascending[::-1][:count]
+        if trials >= len(axis) or np.allclose(previous, variances, rtol=_TOLERANCE):
+            return variances, (basis @ rotation[:, ::-1][:, :count]).T
+        previous = variances
+
+
+def _project(vectors: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """For each column of ``basis``, the sum of all vectors weighted by their product with it."""
 
     def add_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = np.zeros((len(axis), len(axis)))
-        for batch in batches:
-            matrix = as_matrix(batch, axis)
-            partial += matrix.T @ matrix
+        partial = np.zeros(basis.shape)
+        for _, matrix in dense_blocks(batches, axis):
+            partial += matrix.T @ (matrix @ basis)
         if partial.any():
             yield pd.DataFrame({"row": np.arange(len(axis)), "sums": list(partial)})
 
@@ -66,7 +79,5 @@ def _gram_matrix(vectors: DataFrame, axis: np.ndarray) -> np.ndarray:
     schema = "row int, sums array<double>"
     tasks = vectors.sparkSession.sparkContext.defaultParallelism
     partials = vectors.coalesce(tasks).mapInPandas(add_vectors, schema)
-    gram = np.zeros((len(axis), len(axis)))
-    for row, sums in partials.groupBy("row").applyInPandas(add_partials, schema).toLocalIterator():
-        gram[row] = sums
-    return gram
+    rows = partials.groupBy("row").applyInPandas(add_partials, schema).toArrow()
+    return np.stack(rows.sort_by("row")["sums"].to_numpy())

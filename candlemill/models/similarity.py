@@ -1,12 +1,14 @@
 """Finding tickers that move alike, without comparing every pair.
 
-Random hyperplanes turn each vector into bits, of which similar tickers share most (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", 2002). Tickers meet only if they agree
-on a whole band of bits. There a short sketch of further bits screens them, and the few pairs that
-pass get their exact cosine. So every reported pair is right, and a small, known share is missed.
+In each of several bands, a ticker falls into the bucket of the random direction that its vector is
+nearest to (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015). Tickers meet
+only inside a bucket. There a sketch of their sides of random hyperplanes screens them (Charikar,
+"Similarity Estimation Techniques from Rounding Algorithms", 2002), and the few pairs that pass get
+their exact cosine. So every reported pair is right, and a small, known share is missed.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import evaluated_once
-from candlemill.models.vectors import as_matrix, move_vectors
+from candlemill.models.vectors import dense_blocks, move_vectors
 from candlemill.operators.components import connected_components
 from candlemill.operators.joins import broadcast_if_small
 from candlemill.session import materialize
@@ -27,7 +29,9 @@ MISS_RATE = 0.01
 TILE_TICKERS = 1_000
 
 _BUCKET_TICKERS = 8
-_MIN_BAND_BITS = 8
+_MIN_BUCKETS = 64
+_MAX_DIRECTIONS = 512
+_SIMULATED_PAIRS = 5_000
 _SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 
@@ -64,11 +68,17 @@ def comovement_groups(
     return members.join(sizes, "group_ticker").select("ticker", "group_ticker", "group_size")
 
 
-def band_layout(tickers: int, min_cosine: float) -> tuple[int, int]:
-    """Bits per band, enough to keep buckets small, and the bands needed to meet ``MISS_RATE``."""
-    bits = max(_MIN_BAND_BITS, math.ceil(math.log2(max(tickers, 1) / _BUCKET_TICKERS)))
-    band_agrees = (1 - _bit_disagreement(min_cosine)) ** bits
-    return bits, math.ceil(-math.log(MISS_RATE) / band_agrees)
+def band_layout(tickers: int, min_cosine: float) -> tuple[int, int, int]:
+    """Directions per draw and draws per band to keep buckets small, and bands for ``MISS_RATE``."""
+    buckets = max(tickers / _BUCKET_TICKERS, _MIN_BUCKETS)
+    draws = math.ceil(math.log(buckets, 2 * _MAX_DIRECTIONS))
+    directions = math.ceil(buckets ** (1 / draws) / 2)
+    # The projections of two vectors on a random direction are normal, with their cosine as their
+    # correlation. How often both are nearest to the same direction has no closed form.
+    one, noise = np.random.default_rng(0).standard_normal((2, _SIMULATED_PAIRS, directions))
+    other = min_cosine * one + math.sqrt(1 - min_cosine**2) * noise
+    band_agrees = np.mean(_nearest(one) == _nearest(other)) ** draws
+    return directions, draws, math.ceil(-math.log(MISS_RATE) / band_agrees)
 
 
 @dataclass(frozen=True)
@@ -161,6 +171,11 @@ class _Search:
         )
 
 
+def _nearest(projections: np.ndarray) -> np.ndarray:
+    """Per row, the number of the nearest among the directions and their opposites."""
+    return np.hstack([projections, -projections]).argmax(axis=1)
+
+
 def _bit_disagreement(cosine: float) -> float:
     """The chance that a random hyperplane separates two vectors with this cosine."""
     return math.acos(cosine) / math.pi
@@ -192,20 +207,24 @@ def _signatures(vectors: DataFrame, min_cosine: float) -> DataFrame:
         .first()
     )
     axis = np.sort(days)
-    bits, bands = band_layout(tickers, min_cosine)
+    directions, draws, bands = band_layout(tickers, min_cosine)
 
-    def sign(batch: pd.DataFrame) -> pd.DataFrame:
-        matrix = as_matrix(batch, axis)
-        # The same seed gives every batch the same hyperplanes.
+    def sign(names: pd.Series, matrix: np.ndarray) -> pd.DataFrame:
+        # The same seed gives every block the same directions.
         random = np.random.default_rng(0)
 
-        def sides(count: int) -> np.ndarray:
-            return matrix @ random.standard_normal((len(axis), count)) > 0
+        def project(count: int) -> np.ndarray:
+            return matrix @ random.standard_normal((len(axis), count))
+
+        def bucket(band: int) -> np.ndarray:
+            nearest = [_nearest(project(directions)) for _ in range(draws)]
+            return band + bands * np.ravel_multi_index(nearest, [2 * directions] * draws)
+
+        sketches = np.packbits(project(_SKETCH_BITS) > 0, axis=1).view(np.int64)
+        buckets = np.stack([bucket(band) for band in range(bands)], axis=1)
+        return pd.DataFrame({"ticker": names, "sketch": list(sketches), "buckets": list(buckets)})
 
-        sketches = np.packbits(sides(_SKETCH_BITS), axis=1).view(np.int64)
-        place_values = 1 << np.arange(bits)
-        buckets = [(band << bits) + sides(bits) @ place_values for band in range(bands)]
-        return batch[["ticker"]].assign(sketch=list(sketches), buckets=list(np.stack(buckets, 1)))
+    def sign_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (sign(*block) for block in dense_blocks(batches, axis))
 
-    schema = "ticker string, sketch array<long>, buckets array<long>"
-    return vectors.mapInPandas(lambda batches: map(sign, batches), schema)
+    return vectors.mapInPandas(sign_all, "ticker string, sketch array<long>, buckets array<long>")

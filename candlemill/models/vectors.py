@@ -1,14 +1,20 @@
 """Each ticker's daily moves as a vector, for comparing tickers with each other."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.cells import finite
 from candlemill.operators.series import daily_moves
 
 MIN_DAYS = 60
 
+# A dense block of this many values takes 32 MB, however long the calendar is.
+_BLOCK_CELLS = 2**22
+
 
 def move_vectors(bars: DataFrame) -> DataFrame:
     """Per ticker, its moves less their mean, scaled to length 1; zero on days without a move.
@@ -26,16 +32,22 @@ def move_vectors(bars: DataFrame) -> DataFrame:
             F.avg("move").alias("mean"),
             F.sqrt(F.var_pop("move") * F.count("*")).alias("length"),
         )
-        .where((F.size("moves") >= MIN_DAYS) & (F.col("length") > 0))
+        .where((F.size("moves") >= MIN_DAYS) & (finite(F.col("length")) > 0))
     )
     values = F.transform("moves.move", lambda move: (move - F.col("mean")) / F.col("length"))
     return series.select("ticker", F.col("moves.day").alias("days"), values.alias("values"))
 
 
-def as_matrix(vectors: pd.DataFrame, axis: np.ndarray) -> np.ndarray:
-    """A batch of sparse vectors as dense rows over the sorted days in ``axis``."""
-    matrix = np.zeros((len(vectors), len(axis)))
-    rows = np.repeat(np.arange(len(vectors)), vectors["days"].map(len))
-    columns = np.searchsorted(axis, np.concatenate(vectors["days"].to_list()))
-    matrix[rows, columns] = np.concatenate(vectors["values"].to_list())
-    return matrix
+def dense_blocks(
+    batches: Iterator[pd.DataFrame], axis: np.ndarray
+) -> Iterator[tuple[pd.Series, np.ndarray]]:
+    """Sparse vectors as blocks of tickers and their dense rows over the sorted days in ``axis``."""
+    block_rows = max(1, _BLOCK_CELLS // max(1, len(axis)))
+    for batch in batches:
+        for start in range(0, len(batch), block_rows):
+            block = batch.iloc[start : start + block_rows]
+            matrix = np.zeros((len(block), len(axis)))
+            rows = np.repeat(np.arange(len(block)), block["days"].map(len))
+            columns = np.searchsorted(axis, np.concatenate(block["days"].to_list()))
+            matrix[rows, columns] = np.concatenate(block["values"].to_list())
+            yield block["ticker"], matrix

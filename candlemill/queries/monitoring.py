@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.queries import inputs
+from candlemill.queries.refining import back_adjust_history
 from candlemill.reports import audit, quality, sketches
 
 
@@ -33,6 +34,16 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.frozen_runs(inputs.bars(spark, data_dir))
 
 
+def unadjusted_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely splits that remain in the back-adjusted history, as no download restated them."""
+    return quality.suspected_splits(back_adjust_history(spark, data_dir))
+
+
+def repair_download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols and ranges to download again, to fill gaps and replace broken bars."""
+    return quality.repair_requests(inputs.bars(spark, data_dir), inputs.symbols(spark, data_dir))
+
+
 def raw_refined_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, how many rows were refined, superseded, repeated or dropped."""
     return audit.row_reconciliation(inputs.raw(spark, data_dir))

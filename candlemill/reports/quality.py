@@ -3,31 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.cells import VENDOR_SUFFIX
 from candlemill.functions.figures import total_volume
-from candlemill.operators.calendar import market_calendar
-from candlemill.operators.series import bars_so_far, by_day
+from candlemill.operators.calendar import align, market_calendar, market_days
+from candlemill.operators.payouts import MAX_FACTOR
+from candlemill.operators.series import bars_so_far, by_day, preceding_bars
 from candlemill.schemas import BAR_KEY, MONTH_KEY, PRICES, VALUES
+from candlemill.session import materialize
 
 
 def rule_violations(bars: DataFrame) -> DataFrame:
     """One row per bar and basic price or volume rule that it breaks."""
-    high, low = F.col("high"), F.col("low")
-
-    def outside_range(price: str) -> Column:
-        return (F.col(price) > high) | (F.col(price) < low)
-
-    rules = {
-        "missing_value": F.greatest(*[F.isnull(name) for name in VALUES]),
-        "non_positive_price": F.least(*PRICES) <= 0,
-        "high_below_low": high < low,
-        "open_outside_range": outside_range("open"),
-        "close_outside_range": outside_range("close"),
-        "negative_volume": F.col("volume") < 0,
-    }
-    broken = F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()])
-    return bars.select(*BAR_KEY, F.explode(broken).alias("rule"), "data_extracao").dropna(
-        subset="rule"
-    )
+    broken = F.array(*[F.when(breaks, rule) for rule, breaks in _broken_rules().items()])
+    checks = bars.select(*BAR_KEY, F.explode(broken).alias("rule"), "data_extracao")
+    return checks.dropna(subset="rule")
 
 
 def session_gaps(bars: DataFrame) -> DataFrame:
@@ -110,3 +99,69 @@ def frozen_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
         .where(F.col("bars") >= min_bars)
         .drop("run")
     )
+
+
+def suspected_splits(bars: DataFrame, lasting_bars: int = 3, tolerance: float = 0.05) -> DataFrame:
+    """Overnight jumps by a whole factor after which the price stays at its new level.
+
+    On back-adjusted bars, these are the splits that no download has restated yet.
+    """
+    next_bars = by_day().rowsBetween(Window.currentRow, lasting_bars - 1)
+    jump, level = F.col("jump"), F.log("close")
+    measured = bars.where(F.col("close") > 0).withColumns(
+        {
+            "previous_bar": F.lag("data_pregao").over(by_day()),
+            "jump": F.coalesce(F.log("open"), level) - F.lag(level).over(by_day()),
+            "rise": F.min(level).over(next_bars) - F.max(level).over(preceding_bars(lasting_bars)),
+            "fall": F.min(level).over(preceding_bars(lasting_bars)) - F.max(level).over(next_bars),
+        }
+    )
+    ratio = F.rint(F.exp(F.abs(jump)))
+    whole = ratio.between(2, MAX_FACTOR) & (F.abs(F.abs(jump) - F.log(ratio)) <= tolerance)
+    lasting = F.greatest("rise", "fall") > F.log(ratio) / 2
+    return measured.where(whole & lasting).select(
+        *BAR_KEY, "previous_bar", F.pow(ratio, F.signum(jump)).alias("factor")
+    )
+
+
+def repair_requests(bars: DataFrame, symbols: DataFrame, join_days: int = 7) -> DataFrame:
+    """The ranges to ask the vendor for again, so that monitored tickers miss no market day.
+
+    From a ticker's first bar on, a day needs repair if it has no bar or one that breaks a rule.
+    Such days share a request unless they lie more than ``join_days`` calendar days apart.
+    """
+    broken = F.greatest(*_broken_rules().values())
+    checked = materialize(bars.select(*BAR_KEY, broken.alias("broken")))
+    pause = F.datediff("data_pregao", F.lag("data_pregao").over(by_day()))
+    return (
+        align(checked, market_days(checked), symbols)
+        .withColumn("listed", F.count("broken").over(bars_so_far()) > 0)
+        .where(F.col("listed") & ~F.col("broken").eqNullSafe(False))
+        .withColumn("apart", pause > join_days)
+        .withColumn("request", F.count_if("apart").over(bars_so_far()))
+        .groupBy("ticker", "request")
+        .agg(
+            F.concat("ticker", F.lit(VENDOR_SUFFIX)).alias("symbol"),
+            F.min("data_pregao").alias("first_day"),
+            F.max("data_pregao").alias("last_day"),
+            F.count_if(F.isnull("broken")).alias("missing_bars"),
+            F.count_if("broken").alias("broken_bars"),
+        )
+        .drop("request")
+    )
+
+
+def _broken_rules() -> dict[str, Column]:
+    high, low = F.col("high"), F.col("low")
+
+    def outside_range(price: str) -> Column:
+        return (F.col(price) > high) | (F.col(price) < low)
+
+    return {
+        "missing_value": F.greatest(*[F.isnull(name) for name in VALUES]),
+        "non_positive_price": F.least(*PRICES) <= 0,
+        "high_below_low": high < low,
+        "open_outside_range": outside_range("open"),
+        "close_outside_range": outside_range("close"),
+        "negative_volume": F.col("volume") < 0,
+    }

@@ -118,9 +118,16 @@ class PartitionedTable:
         self.merge(rows, combine)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Append those of the distinct ``rows`` whose key is not stored yet."""
+        """Append those of the distinct ``rows`` whose key is not stored yet.
+
+        If the key's first column grows with time, Parquet skips the files of earlier appends.
+        """
         if self.partitions():
-            rows = rows.join(self.read(self.partitions_of(rows)), list(self.key), "left_anti")
+            lead = F.col(self.key[0])
+            reach = rows.agg(F.collect_set(self.partition_by[0]), F.min(lead), F.max(lead))
+            partitions, least, greatest = reach.first()
+            stored = self.read(partitions).where(lead.between(least, greatest))
+            rows = rows.join(stored, list(self.key), "left_anti")
         self._write(rows, "append")
 
     def recover(self) -> None:

@@ -72,7 +72,7 @@ class TypedLog(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.log = self.table("log", TYPED_LOG, ("ticker", "date", "data_extracao"), "ano_mes")
+        self.log = self.table("log", TYPED_LOG, ("data_extracao", "ticker", "date"), "ano_mes")
 
     def apply(self, batch: DataFrame) -> None:
         valid = keyed_rows(batch).where(F.col("close").isNotNull())
@@ -173,8 +173,9 @@ class LateCorrections(StreamJob):
             bars = stored.union(arrived).groupBy(*BAR_KEY, "ano_mes")
             return bars.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-        months = self.ends.partitions_of(arrived)
-        self.ends.merge(arrived, widen)
+        touched = materialize(arrived.select("ano_mes").distinct())
+        self.ends.merge(touched, widen)
+        months = self.ends.partitions_of(touched)
         self.corrections.overwrite(_flag_corrections(self.ends.read(months)), months)
 
     def result(self) -> DataFrame:

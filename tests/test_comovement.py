@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.models import similarity
-from candlemill.queries import modeling
+from candlemill.models import factors, similarity
+from candlemill.queries import inputs, modeling
 from tests.compare import least_connected, values
 from tests.rows import bar_frame, moving_series
 
@@ -67,8 +67,27 @@ def test_crowds_and_chains_are_found_whole(spark):
     assert values(groups) == [("CHAIN0", 6), ("CROWD00", 30), ("LONE3", 1), ("MIRROR3", 1)]
 
 
-def test_factors_are_the_leading_principal_components(spark, sample_dir, vectors):
-    found = modeling.market_factors(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("tickers", [10**3, 10**6, 10**9])
+def test_bands_grow_far_slower_than_the_market(tickers):
+    directions, draws, bands = similarity.band_layout(tickers, 0.8)
+    assert tickers / (2 * directions) ** draws <= 8
+    assert bands <= 4 * tickers**0.25
+
+
+def test_pairs_just_above_the_threshold_are_rarely_missed(spark):
+    random = np.random.default_rng(0)
+    rows = []
+    for number in range(200):
+        noise = random.normal(size=(60, 2))
+        (one, other), cosine = np.linalg.qr(noise - noise.mean(axis=0))[0].T / 10, 0.801
+        rows += moving_series(f"A{number}", one)
+        rows += moving_series(f"B{number}", cosine * one + np.sqrt(1 - cosine**2) * other)
+    assert 194 <= similarity.similar_pairs(bar_frame(spark, rows)).count() <= 200
+
+
+@pytest.mark.parametrize("trials", [factors.TRIAL_PATTERNS, 60], ids=["one pass", "iterated"])
+def test_factors_are_the_leading_principal_components(spark, sample_dir, vectors, trials):
+    found = factors.market_factors(inputs.bars(spark, sample_dir), trials=trials).toPandas()
     weights = found.pivot(index="data_pregao", columns="factor", values="weight")
     explained = found.groupby("factor").explained.first()
     pd.testing.assert_index_equal(weights.index, vectors.columns)

@@ -172,3 +172,8 @@ def test_planted_anomalies_score_highest_and_are_explained(spark):
     assert list(worst.data_pregao) == [day(rows[index]["date"]) for index in planted]
     assert list(worst.main_feature) == ["volume", "range", "change"]
     assert worst.flagged.all() and scored.flagged.mean() < 0.01
+
+
+def test_the_bar_after_a_bad_quote_is_not_blamed_for_it(spark):
+    features = anomalies.bar_features(bar_frame(spark, series("A3", [10.0, 10.0, 0.0, 10.0])))
+    assert [gap for _, gap in values(features, "data_pregao", "gap")] == [None, 0, -2, 0]

@@ -8,8 +8,9 @@ import pytest
 
 from candlemill.operators.payouts import back_adjust, find_payouts
 from candlemill.operators.versions import current_bars
+from candlemill.reports.quality import suspected_splits
 from tests.compare import values
-from tests.rows import day, raw_frame, raw_row, weekdays
+from tests.rows import bar_frame, day, raw_frame, raw_row, series, weekdays
 
 DAYS = weekdays("2024-01-02", 90)
 TRADED = {date: random.Random(date).uniform(20, 21) for date in DAYS}
@@ -65,3 +66,19 @@ def test_corrections_and_unit_errors_are_no_payouts(spark):
 
     closes = adjusted_closes(spark, [spoiled(row) for row in downloaded("A3", {}, DAYS)])
     assert closes == {("A3", date): TRADED[date] for date in DAYS[:-1]}
+
+
+def test_only_lasting_jumps_by_a_whole_factor_are_suspected_splits(spark):
+    histories = {
+        "SPLIT3": [20.0, 20.4, 20.2, 10.0, 0.0, 10.2, 10.1],
+        "MERGE3": [1.0, 1.1, None, 1.0, 10.2, 9.0, 11.0],
+        "BLIP3": [20.0, 20.4, 20.2, 10.0, 20.0, 20.1, 20.3],
+        "CRASH3": [20.0, 20.4, 20.2, 8.0, 8.1, 8.2, 8.0],
+        "CENTS3": [20.0, 20.4, 20.2, 2020.0, 2030.0, 2010.0],
+        "ONCE3": [5.0],
+    }
+    rows = [row for ticker, closes in histories.items() for row in series(ticker, closes)]
+    assert values(suspected_splits(bar_frame(spark, rows))) == [
+        ("MERGE3", day("2025-01-10"), day("2025-01-09"), 10.0),
+        ("SPLIT3", day("2025-01-09"), day("2025-01-08"), 0.5),
+    ]
