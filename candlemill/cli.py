@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from candlemill.commands import COMMANDS
@@ -13,6 +14,9 @@ from candlemill.queries.registry import all_queries
 from candlemill.session import build_session
 from candlemill.sources.export import write_csv
 
+# Wrong paths, columns, options and statements are reported without a stack trace.
+_INPUT_ERRORS = (AnalysisException, FileNotFoundError, ValueError)
+
 _DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # A parameter means the same in every command that has it.
@@ -51,8 +55,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     master, settings, output = (options.pop(name) for name in ("master", "conf", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("candlemill").setLevel(logging.INFO)
-    result = command(spark or build_session(master, dict(settings)), **options)
+    try:
+        result = command(spark or build_session(master, dict(settings)), **options)
+    except _INPUT_ERRORS as error:
+        raise SystemExit(f"candlemill: {error}") from error
     if result is None:
         return
     if output:

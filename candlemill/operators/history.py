@@ -6,7 +6,7 @@ day, which has at most one version per second, and then on what is left of each
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_text
@@ -14,20 +14,23 @@ from candlemill.functions.figures import rounded
 from candlemill.operators.ranking import first_per_group
 from candlemill.operators.refine import MOVING_AVERAGE_BARS
 from candlemill.operators.series import map_series
-from candlemill.operators.versions import keyed_rows, newest_first
+from candlemill.operators.versions import keyed_rows
 from candlemill.schemas import BAR_KEY, VALUES
+from candlemill.session import materialize
+
+_BAR_DAY = (*BAR_KEY, "landing_day")
 
 
 def all_versions(raw: DataFrame) -> DataFrame:
     """One row per bar and download. Of a day that a download holds twice, the later time counts."""
     versions = first_per_group(keyed_rows(raw), [*BAR_KEY, "data_extracao"], [F.desc("date")])
-    return _with_landing_day(versions)
+    return versions.withColumn("landing_day", day_text(F.col("data_extracao")))
 
 
 def with_previous_version(versions: DataFrame, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the bar's preceding version, if any."""
     state = F.struct(*columns)
-    same_day = Window.partitionBy(*BAR_KEY, "landing_day").orderBy("data_extracao")
+    same_day = Window.partitionBy(*_BAR_DAY).orderBy("data_extracao")
     linked = versions.withColumns(
         {"previous": F.lag(state).over(same_day), "_next": F.lead("data_extracao").over(same_day)}
     )
@@ -46,23 +49,33 @@ def revisions(raw: DataFrame) -> DataFrame:
 
     Consecutive equal versions form one revision; a return to earlier values starts a new one.
     """
-    versions = all_versions(raw).select(
-        *BAR_KEY,
-        *VALUES,
-        "landing_day",
-        F.col("data_extracao").alias("valid_from"),
-        F.lit(1).alias("downloads"),
-    )
-    per_day = _fold_repeats(versions, *BAR_KEY, "landing_day")
+    runs = materialize(_daily_runs(all_versions(raw)))
+    run, followed = F.col("run"), F.col("valid_to").isNotNull()
+    inside_day = (run > 1) & followed
+    # Only a landing day's first and last runs can continue on another day, so only they meet.
     in_order = Window.partitionBy(*BAR_KEY).orderBy("valid_from")
-    return _fold_repeats(per_day, *BAR_KEY).select(
-        *BAR_KEY,
-        F.row_number().over(in_order).alias("revision"),
-        *VALUES,
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        "downloads",
+    ends = (
+        runs.where(~inside_day)
+        .withColumns(
+            {
+                "new_states": F.when(run > 1, run - 1).otherwise(_changed(in_order).cast("int")),
+                "opens_day": followed,
+                "next_from": F.lead("valid_from").over(in_order),
+            }
+        )
+        .withColumn("revision", F.sum("new_states").over(in_order).cast("int"))
+    )
+    across_days = ends.groupBy(*BAR_KEY, "revision", *VALUES).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by(F.coalesce("valid_to", "next_from"), "valid_from").alias("valid_to"),
+        F.sum("downloads").alias("downloads"),
+    )
+    inside_days = (
+        runs.where(inside_day)
+        .join(ends.where("opens_day").select(*_BAR_DAY, "revision"), list(_BAR_DAY))
+        .withColumn("revision", F.col("revision") + run - 1)
     )
+    return across_days.unionByName(inside_days.select(*across_days.columns))
 
 
 def point_in_time_averages(raw: DataFrame) -> DataFrame:
@@ -77,49 +90,47 @@ def point_in_time_averages(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_landing_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("landing_day", day_text(F.col("data_extracao")))
+def _changed(in_order: WindowSpec) -> Column:
+    state = F.struct(*VALUES)
+    return ~state.eqNullSafe(F.lag(state).over(in_order))
 
 
-def _fold_repeats(states: DataFrame, *group: str) -> DataFrame:
-    """Keep the first of each run of equal states, with the ``downloads`` of the whole run."""
-    in_order = Window.partitionBy(*group).orderBy("valid_from")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = F.struct(*VALUES)
-    starts = states.withColumns(
-        {
-            "changed": ~state.eqNullSafe(F.lag(state).over(in_order)),
-            "before": F.sum("downloads").over(so_far) - F.col("downloads"),
-            "total": F.sum("downloads").over(whole),
-        }
-    ).where("changed")
-    run_end = F.coalesce(F.lead("before").over(in_order), "total")
-    return starts.withColumn("downloads", run_end - F.col("before")).select(*states.columns)
+def _daily_runs(versions: DataFrame) -> DataFrame:
+    """The runs of equal versions within each bar and landing day, numbered from 1 in ``run``."""
+    same_day = Window.partitionBy(*_BAR_DAY).orderBy("data_extracao")
+    whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    remaining = F.count("*").over(whole_day) - F.row_number().over(same_day) + 1
+    marked = versions.withColumns({"changed": _changed(same_day), "remaining": remaining})
+    return marked.where("changed").select(
+        *_BAR_DAY,
+        *VALUES,
+        F.row_number().over(same_day).alias("run"),
+        F.col("data_extracao").alias("valid_from"),
+        F.lead("data_extracao").over(same_day).alias("valid_to"),
+        (F.col("remaining") - F.lead("remaining", default=0).over(same_day)).alias("downloads"),
+    )
 
 
 def _visible_versions(raw: DataFrame) -> DataFrame:
-    """Drop the versions that were replaced before any of the ticker's bars first landed again.
+    """Keep the versions that can have been current when one of the ticker's bars first landed.
 
-    First landings cut a ticker's landing days into stretches, and only a bar's last version in
-    each stretch can matter. What remains per ticker is bounded by the calendar.
+    Those are a landing day's last ones, and those current at some bar's first download of that
+    day. What remains per ticker is bounded by the calendar.
     """
-    rows = keyed_rows(raw).select(*BAR_KEY, "data_extracao", "date", "close")
-    cuts = (
-        rows.groupBy(*BAR_KEY)
-        .agg(F.min("data_extracao").alias("data_extracao"))
-        .transform(_with_landing_day)
-        .groupBy("ticker", "landing_day")
-        .agg(F.collect_set("data_extracao").alias("cuts"))
-    )
-    cuts_passed = F.size(F.filter("cuts", lambda cut: cut < F.col("data_extracao")))
-    stretches = (
-        _with_landing_day(rows)
-        .join(cuts, ["ticker", "landing_day"], "left")
-        .withColumn("stretch", F.concat_ws("/", "landing_day", cuts_passed))
+    downloaded, replaced = F.col("data_extracao"), F.col("replaced")
+    ticker_day = Window.partitionBy("ticker", "landing_day")
+    bar_day = Window.partitionBy("ticker", "landing_day", "data_pregao").orderBy(downloaded)
+    seen = F.exists("firsts", lambda first: (downloaded <= first) & (first < replaced))
+    return (
+        all_versions(raw)
+        .repartition("ticker", "landing_day")
+        .withColumns(
+            {"first": F.min(downloaded).over(bar_day), "replaced": F.lead(downloaded).over(bar_day)}
+        )
+        .withColumn("firsts", F.collect_set("first").over(ticker_day))
+        .where(replaced.isNull() | seen)
+        .select(*BAR_KEY, "data_extracao", "close")
     )
-    visible = first_per_group(stretches, [*BAR_KEY, "stretch"], newest_first())
-    return visible.select(*BAR_KEY, "data_extracao", "close")
 
 
 def _replay(versions: pd.DataFrame) -> pd.DataFrame:

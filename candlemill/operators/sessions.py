@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import floor_time, seconds
+from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.notices import file_key
 from candlemill.session import materialize
 
@@ -27,8 +28,9 @@ def arrival_bursts(triggers: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         F.min(F.struct("event_time", "event_id")).alias("first_event"),
     )
     slots = materialize(_with_session(slots, "bucket", gap_seconds))
+    session_of_slot = broadcast_if_small(slots.select("bucket", "slot", "session"))
     files = (
-        slotted.join(slots.select("bucket", "slot", "session"), ["bucket", "slot"])
+        slotted.join(session_of_slot, ["bucket", "slot"])
         .groupBy("bucket", "session")
         .agg(F.count_distinct("file").alias("files"))
     )

@@ -14,7 +14,7 @@ from candlemill.functions.figures import (
     total_volume,
 )
 from candlemill.operators.calendar import along_calendar
-from candlemill.operators.joins import with_company
+from candlemill.operators.joins import broadcast_if_small, with_company
 from candlemill.operators.ranking import top_per_group, with_weight_before
 from candlemill.operators.refine import with_moving_average
 from candlemill.operators.series import by_day
@@ -119,7 +119,7 @@ def monthly_ranks(bars: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("ticker").orderBy("ano_mes")
     month = F.col("ano_mes").cast("date")
     consecutive = F.add_months(F.lag(month).over(by_month), 1) == month
-    return changes.join(levels, ["ano_mes", "change_pct"]).select(
+    return changes.join(broadcast_if_small(levels), ["ano_mes", "change_pct"]).select(
         *MONTH_KEY,
         "change_pct",
         (better + 1).alias("month_rank"),

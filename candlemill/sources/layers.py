@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.conform import conform_raw, normalize_columns
 from candlemill.schemas import BAR_KEY, RAW, REFINED, SchemaError
 from candlemill.sources.files import with_folder_values
+from candlemill.sources.filesystem import Folder
 from candlemill.sources.partitioned import PartitionedTable
 
 RAW_KEY = ("data_particao", "ticker")
@@ -44,6 +45,8 @@ def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     Folders may nest freely and files may differ in their extra columns. A file without a ticker
     takes it from its ``ticker=...`` folder.
     """
+    if not Folder(spark, folder).is_file() and raw_layer(spark, folder).pending_merge():
+        raise RuntimeError(f"a landing in {folder} is unfinished; wait for it or run it again")
     reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
     try:
         files = reader.parquet(folder)

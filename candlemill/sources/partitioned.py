@@ -132,14 +132,19 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish the merge that was staged last, unless it is finished already."""
+        if pending := self.pending_merge():
+            staged = f"{self.path}/{pending['staged']}/rows"
+            rows = self.spark.read.schema(self.schema).parquet(staged)
+            self._replace(rows, pending["partitions"])
+            self._folder.write_text(_PENDING, "")
+
+    def pending_merge(self) -> dict | None:
+        """The note of a merge that has not swapped all its partitions yet."""
         try:
-            pending = json.loads(self._folder.read_text(_PENDING))
+            return json.loads(self._folder.read_text(_PENDING))
         except json.JSONDecodeError:
             # An empty or half-written note means that no swap is under way.
-            return
-        staged = f"{self.path}/{pending['staged']}/rows"
-        self._replace(self.spark.read.schema(self.schema).parquet(staged), pending["partitions"])
-        self._folder.write_text(_PENDING, "")
+            return None
 
     @cached_property
     def _folder(self) -> Folder:

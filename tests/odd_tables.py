@@ -93,6 +93,7 @@ def write_empty_tables(folder: Path) -> None:
 def _raw_bars() -> list[dict]:
     return [
         *odd_raw_rows(),
+        *_restless_rows(),
         *[raw_row("ZUVAQ3", date, 1.0) for date in ODD_DATES],
         *series("FLAT3", [5.0] * 22, "2025-01-22"),
         raw_row(None, "2025-02-03", 1.0),
@@ -110,6 +111,18 @@ def _raw_bars() -> list[dict]:
     ]
 
 
+def _restless_rows() -> list[dict]:
+    """Bars that first land at all hours and then change back and forth many times a day."""
+    chance = random.Random(0)
+    times = [str(moment("2025-02-13") + dt.timedelta(hours=2 * step)) for step in range(48)]
+    return [
+        raw_row("FLIP3", date, chance.choice([1.0, 1.0, 1.0, 2.0, 4.0, None]), fetched)
+        for date in weekdays("2025-02-03", 8)
+        for fetched in times[chance.randrange(30) :]
+        if chance.random() < 0.7
+    ]
+
+
 def _text_bars() -> list[dict]:
     rows = [
         raw_row("TEXT3", date, cell, volume=cell)

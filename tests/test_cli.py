@@ -104,6 +104,11 @@ def test_queries_are_listed_and_run_by_name(run, odd_dir):
     assert "ZUVAQ3" in run("query", name="volume_share", tables=odd_dir)
 
 
+def test_a_mistyped_folder_is_reported_in_one_line(run, folder):
+    with pytest.raises(SystemExit, match="candlemill: no such folder: .*nowhere"):
+        run("export", refined=f"{folder}/nowhere", into=folder)
+
+
 @pytest.mark.parametrize("command", [each.__name__.replace("_", "-") for each in COMMANDS])
 def test_every_command_has_help_and_requires_its_paths(command):
     for arguments, status in (([command, "--help"], 0), ([command], 2)):

@@ -11,7 +11,7 @@ from candlemill.operators.refine import refine
 from candlemill.plans.reporting import export_daily_view
 from candlemill.reports import summaries
 from candlemill.schemas import DAILY_VIEW, SchemaError
-from candlemill.session import materialize, shared_folder
+from candlemill.session import materialize, setting, shared_folder
 from candlemill.sources.catalog import publish
 from candlemill.sources.export import read_daily_view
 from candlemill.sources.layers import raw_layer, read_raw_files, refined_layer
@@ -49,6 +49,15 @@ def test_upsert_rewrites_only_its_partitions(spark, folder, by_ticker):
     ]
 
 
+def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, folder):
+    rows = [raw_row(f"T{number}", "2025-01-06", float(number)) for number in range(20_000)]
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        spread = raw_frame(spark, rows + series("A3", [1.0] * 2)).repartition(8)
+        raw_layer(spark, folder).overwrite(spread)
+    files = stored_files(folder)
+    assert len(files["2025-01-06"]) > 2 and len(files["2025-01-07"]) == 1
+
+
 def test_merge_stopped_while_swapping_partitions_loses_no_row(spark, folder):
     layer = raw_layer(spark, folder)
     layer.overwrite(raw_frame(spark, series("A3", [1.0]) + series("B3", [2.0])))
@@ -56,8 +65,11 @@ def test_merge_stopped_while_swapping_partitions_loses_no_row(spark, folder):
         layer.upsert(raw_frame(spark, series("A3", [3.0])))
     # The worst moment: the old partition is gone and the new one is not there yet.
     shutil.rmtree(Path(folder, "data_particao=2025-01-06"))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        read_raw_files(spark, folder)
     layer.upsert(raw_frame(spark, series("C3", [4.0])))
-    assert values(layer.read(), "ticker", "close") == [("A3", 3.0), ("B3", 2.0), ("C3", 4.0)]
+    recovered = read_raw_files(spark, folder)
+    assert values(recovered, "ticker", "close") == [("A3", 3.0), ("B3", 2.0), ("C3", 4.0)]
 
 
 def test_raw_files_are_read_at_any_depth_and_with_extra_columns(spark, tmp_path):
