@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from candlemill.commands import COMMANDS
+from candlemill.plans.reporting import DASHBOARD_VIEWS
 from candlemill.queries.registry import all_queries
 from candlemill.session import build_session
 from candlemill.sources.export import write_csv
@@ -27,6 +28,7 @@ _OPTIONS = {
     "files": {"help": "a folder of CSV files"},
     "tables": {"help": "a folder of input tables"},
     "raw": {"help": "the raw layer's folder"},
+    "sources": {"nargs": "+", "help": "raw folders; in a tie, the one named first wins"},
     "refined": {"help": "the refined layer's folder"},
     "rejects": {"help": "a folder in which to list what could not be landed"},
     "state": {"help": "a folder in which the job remembers its progress"},
@@ -40,6 +42,7 @@ _OPTIONS = {
     "lock_seconds": {"type": int, "help": "when a run's lock expires (default: %(default)s)"},
     "every": {"help": "keep running at an interval such as '5 minutes'"},
     "ticker": {"help": "one ticker (default: %(default)s)"},
+    "view": {"choices": DASHBOARD_VIEWS, "help": "what to compute (default: %(default)s)"},
     "statement": {"help": "a Spark SQL statement"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see 'candlemill list'"},
 }
@@ -55,6 +58,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     master, settings, output = (options.pop(name) for name in ("master", "conf", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("candlemill").setLevel(logging.INFO)
     try:
         result = command(spark or build_session(master, dict(settings)), **options)
     except _INPUT_ERRORS as error:

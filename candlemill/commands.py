@@ -61,6 +61,11 @@ def compact(spark: SparkSession, raw: str, into: str) -> None:
     upkeep.compact_raw(read_raw_files(spark, raw), into)
 
 
+def unite(spark: SparkSession, sources: list[str], into: str) -> None:
+    """Write raw folders of different schemas as one typed layer."""
+    upkeep.merge_schemas({source: read_raw_files(spark, source) for source in sources}, into)
+
+
 def refine(
     spark: SparkSession, raw: str, refined: str, table: str = TABLE, by_ticker: bool = False
 ) -> None:
@@ -94,11 +99,12 @@ def cycle(
     raw: str,
     refined: str,
     table: str = TABLE,
+    rejects: str | None = None,
     by_ticker: bool = False,
 ) -> DataFrame:
     """Land, refine and publish, then report by ticker and month."""
     inputs = read_input(spark, downloads, "downloads"), read_input(spark, symbols, "symbols")
-    return refining.run_daily_cycle(*inputs, raw, refined, table, by_ticker)
+    return refining.run_daily_cycle(*inputs, raw, refined, table, by_ticker, rejects)
 
 
 def trigger(
@@ -160,9 +166,11 @@ def export(
     print(reporting.export_daily_view(rows, into))
 
 
-def dashboard(spark: SparkSession, files: str, ticker: str = ALL_TICKERS) -> DataFrame:
-    """Compute the dashboard's cards and charts from an export."""
-    return reporting.dashboard_from_export(spark, files, ticker)
+def dashboard(
+    spark: SparkSession, files: str, ticker: str = ALL_TICKERS, view: str = "panels"
+) -> DataFrame:
+    """Compute the dashboard's cards, charts or table from an export."""
+    return reporting.dashboard_from_export(spark, files, ticker, view)
 
 
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
@@ -176,7 +184,20 @@ def _read_refined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMANDS = (
-    *(land, land_csv, land_wide_csv, compact),
-    *(refine, backfill, publish, cycle, trigger, follow, drift),
-    *(sql, export, dashboard, query),
+    land,
+    land_csv,
+    land_wide_csv,
+    compact,
+    unite,
+    refine,
+    backfill,
+    publish,
+    cycle,
+    trigger,
+    follow,
+    drift,
+    sql,
+    export,
+    dashboard,
+    query,
 )

@@ -68,7 +68,8 @@ def _project(vectors: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.ndar
 
     def add_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         partial = np.zeros(basis.shape)
-        for _, matrix in dense_blocks(batches, axis):
+        for _, moves in dense_blocks(batches, axis):
+            matrix = np.nan_to_num(moves)
             partial += matrix.T @ (matrix @ basis)
         if partial.any():
             yield pd.DataFrame({"row": np.arange(len(axis)), "sums": list(partial)})

@@ -64,7 +64,10 @@ class CloseForecast(SavedModel):
             .withColumn("scale", mean_size)
             .select(
                 *BAR_KEY,
-                *("close", "previous_close", "anchor", "scale"),
+                "close",
+                "previous_close",
+                "anchor",
+                "scale",
                 (F.lag("step", default=0.0).over(by_day()) / scale).alias("last_step"),
                 (F.col("step") / scale).alias("label"),
             )
@@ -119,7 +122,9 @@ class VolumeForecast(SavedModel):
             .where(anchor.isNotNull())
             .select(
                 *BAR_KEY,
-                *("volume", "previous_volume", "anchor"),
+                "volume",
+                "previous_volume",
+                "anchor",
                 (F.log("previous_volume") - anchor).alias("last_day"),
                 (F.col("week") - anchor).alias("last_week"),
                 (level - anchor).alias("label"),

@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.cells import evaluated_once
 from candlemill.models.vectors import dense_blocks, move_vectors
 from candlemill.operators.components import connected_components
 from candlemill.operators.joins import broadcast_if_small
@@ -92,9 +91,8 @@ class _Search:
 
     @classmethod
     def over(cls, bars: DataFrame, min_cosine: float, tile_tickers: int) -> "_Search":
-        vectors = materialize(move_vectors(bars))
-        signatures = materialize(_signatures(vectors, min_cosine))
-        entries = signatures.select("ticker", "sketch", F.explode("buckets").alias("bucket"))
+        vectors = materialize(_signed(materialize(move_vectors(bars)), min_cosine))
+        entries = vectors.select("ticker", "sketch", F.explode("buckets").alias("bucket"))
         crowded = (
             entries.groupBy("bucket")
             .agg(F.ceil(F.count("*") / tile_tickers).alias("strips"))
@@ -138,22 +136,12 @@ class _Search:
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose exact cosine reaches the threshold, with their shared days."""
         for side in "ab":
-            vectors = self.vectors.select(
-                F.col("ticker").alias(f"ticker_{side}"),
-                F.map_from_arrays("days", "values").alias(side),
-            )
+            ticker, moves = F.col("ticker").alias(f"ticker_{side}"), F.col("moves").alias(side)
+            vectors = self.vectors.select(ticker, moves)
             candidates = candidates.join(vectors.hint("merge"), f"ticker_{side}")
-        products = F.array_compact(F.map_values(F.map_zip_with("a", "b", lambda _, x, y: x * y)))
-        return (
-            candidates.withColumn("products", evaluated_once(products))
-            .select(
-                "ticker_a",
-                "ticker_b",
-                F.aggregate("products", F.lit(0.0), lambda total, x: total + x).alias("similarity"),
-                F.size("products").cast("long").alias("shared_days"),
-            )
-            .where(F.col("similarity") >= self.min_cosine)
-        )
+        schema = "ticker_a string, ticker_b string, similarity double, shared_days long"
+        compared = candidates.mapInPandas(lambda batches: map(_compare, batches), schema)
+        return compared.where(F.col("similarity") >= self.min_cosine)
 
     def _screened(self, pairs: DataFrame) -> DataFrame:
         """Keep pairs whose sketches are within four standard errors of the threshold, once each."""
@@ -171,6 +159,15 @@ class _Search:
         )
 
 
+def _compare(pairs: pd.DataFrame) -> pd.DataFrame:
+    a, b = (np.frombuffer(b"".join(pairs[side])).reshape(len(pairs), -1) for side in "ab")
+    products = a * b
+    shared = ~np.isnan(products)
+    return pairs[["ticker_a", "ticker_b"]].assign(
+        similarity=products.sum(axis=1, where=shared), shared_days=shared.sum(axis=1)
+    )
+
+
 def _nearest(projections: np.ndarray) -> np.ndarray:
     """Per row, the number of the nearest among the directions and their opposites."""
     return np.hstack([projections, -projections]).argmax(axis=1)
@@ -199,8 +196,11 @@ def _with_largest_group_passive(entries: DataFrame) -> DataFrame:
     return entries.join(largest, "bucket", "left").withColumn("passive", passive)
 
 
-def _signatures(vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """Each ticker's sketch and its bucket in every band."""
+def _signed(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Each ticker's sketch, its bucket in every band, and its ``moves`` for the exact comparison.
+
+    The moves are packed doubles, NaN on days without one. Spark copies those as one block.
+    """
     tickers, days = (
         vectors.select(F.posexplode("days").alias("index", "day"))
         .agg(F.count_if(F.col("index") == 0), F.collect_set("day"))
@@ -209,7 +209,8 @@ def _signatures(vectors: DataFrame, min_cosine: float) -> DataFrame:
     axis = np.sort(days)
     directions, draws, bands = band_layout(tickers, min_cosine)
 
-    def sign(names: pd.Series, matrix: np.ndarray) -> pd.DataFrame:
+    def sign(names: pd.Series, moves: np.ndarray) -> pd.DataFrame:
+        matrix = np.nan_to_num(moves)
         # The same seed gives every block the same directions.
         random = np.random.default_rng(0)
 
@@ -222,9 +223,11 @@ def _signatures(vectors: DataFrame, min_cosine: float) -> DataFrame:
 
         sketches = np.packbits(project(_SKETCH_BITS) > 0, axis=1).view(np.int64)
         buckets = np.stack([bucket(band) for band in range(bands)], axis=1)
-        return pd.DataFrame({"ticker": names, "sketch": list(sketches), "buckets": list(buckets)})
+        packed = [row.tobytes() for row in moves]
+        return names.to_frame().assign(sketch=list(sketches), buckets=list(buckets), moves=packed)
 
     def sign_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (sign(*block) for block in dense_blocks(batches, axis))
 
-    return vectors.mapInPandas(sign_all, "ticker string, sketch array<long>, buckets array<long>")
+    schema = "ticker string, sketch array<long>, buckets array<long>, moves binary"
+    return vectors.mapInPandas(sign_all, schema)

@@ -41,12 +41,12 @@ def move_vectors(bars: DataFrame) -> DataFrame:
 def dense_blocks(
     batches: Iterator[pd.DataFrame], axis: np.ndarray
 ) -> Iterator[tuple[pd.Series, np.ndarray]]:
-    """Sparse vectors as blocks of tickers and their dense rows over the sorted days in ``axis``."""
+    """Blocks of tickers and their rows over the sorted days of ``axis``; NaN without a move."""
     block_rows = max(1, _BLOCK_CELLS // max(1, len(axis)))
     for batch in batches:
         for start in range(0, len(batch), block_rows):
             block = batch.iloc[start : start + block_rows]
-            matrix = np.zeros((len(block), len(axis)))
+            matrix = np.full((len(block), len(axis)), np.nan)
             rows = np.repeat(np.arange(len(block)), block["days"].map(len))
             columns = np.searchsorted(axis, np.concatenate(block["days"].to_list()))
             matrix[rows, columns] = np.concatenate(block["values"].to_list())

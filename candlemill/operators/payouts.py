@@ -8,6 +8,7 @@ jump. The bars that were fetched both before and after reveal the factor and whe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.cells import evaluated_once
 from candlemill.functions.dates import day_text
 from candlemill.operators.history import all_versions, with_previous_version
 from candlemill.operators.ranking import first_per_group
@@ -87,13 +88,14 @@ def _rescalings(raw: DataFrame) -> DataFrame:
     versions = all_versions(raw).dropna(subset=list(PRICES)).where(F.least(*PRICES) > 0)
     ratios = [F.col(name) / F.col("previous")[name] for name in PRICES]
     halves = ratios[:2], ratios[2:]
-    middle = [
-        F.greatest(*[F.least(*half) for half in halves]),
-        F.least(*[F.greatest(*half) for half in halves]),
-    ]
-    lower, upper = F.least(*middle), F.greatest(*middle)
+    middle = F.struct(
+        F.greatest(*[F.least(*half) for half in halves]).alias("one"),
+        F.least(*[F.greatest(*half) for half in halves]).alias("other"),
+    )
+    lower, upper = F.least("middle.one", "middle.other"), F.greatest("middle.one", "middle.other")
     return (
         with_previous_version(versions, "data_extracao", *PRICES)
+        .withColumn("middle", evaluated_once(middle))
         .where(lower.between(1 / MAX_FACTOR, MAX_FACTOR) & (upper <= lower * (1 + RATIO_TOLERANCE)))
         .select(
             "ticker",

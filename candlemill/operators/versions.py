@@ -74,6 +74,7 @@ def compacted_versions(raw: DataFrame) -> DataFrame:
     """The last version of each ticker and day, with how many there were and when the first came."""
     key = ["ticker", "data_particao", "ano_mes"]
     version = ["data_extracao", "date"]
+    last = [f"last.{name}" for name in ("date", *VALUES, "data_extracao")]
     return (
         keyed_rows(raw)
         .groupBy(*key)
@@ -82,7 +83,7 @@ def compacted_versions(raw: DataFrame) -> DataFrame:
             F.count_distinct(*version).alias("versions"),
             F.min("data_extracao").alias("first_extracao"),
         )
-        .select(*key, "last.*", "versions", "first_extracao")
+        .select(*key, *last, "versions", "first_extracao")
     )
 
 

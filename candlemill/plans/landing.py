@@ -45,10 +45,11 @@ def land_downloads(
     if skipped_folder:
         _set_aside(downloads_without_data(downloads, symbols, days), skipped_folder, "download_id")
     rows = materialize(downloaded_rows(downloads, symbols, days))
-    if rows.isEmpty():
-        logger.warning("No rows to land in %s", raw_folder)
-    else:
+    if count := rows.count():
         raw_layer(downloads.sparkSession, raw_folder, by_ticker).upsert(rows)
+        logger.info("Landed %d rows in %s", count, raw_folder)
+    else:
+        logger.warning("No rows to land in %s", raw_folder)
     return rows
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.downloads import DOWNLOAD_DAYS
 from candlemill.operators.joins import broadcast_if_small, changes_between
 from candlemill.operators.refine import MOVING_AVERAGE_BARS, refine, refine_bars
 from candlemill.operators.versions import current_bars, raw_between
@@ -36,6 +37,7 @@ def run_daily_cycle(
     refined_folder: str,
     table: str,
     by_ticker: bool = False,
+    skipped_folder: str | None = None,
 ) -> DataFrame:
     """Land the downloads, refine the raw layer once, publish it and return the monthly report."""
     spark = downloads.sparkSession
@@ -43,7 +45,7 @@ def run_daily_cycle(
     refined = refined_layer(spark, refined_folder, by_ticker)
     # A stopped landing must be finished even if this run has nothing to land.
     raw.recover()
-    land_downloads(downloads, symbols, raw_folder, by_ticker=by_ticker)
+    land_downloads(downloads, symbols, raw_folder, DOWNLOAD_DAYS, by_ticker, skipped_folder)
     refined.overwrite(refine(raw.read()))
     return month_end_report(publish(refined, table))
 

@@ -5,6 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.reports import dashboard, summaries
 from candlemill.sources.export import read_daily_view, write_csv
 
+DASHBOARD_VIEWS = {
+    "panels": dashboard.panels,
+    "cards": dashboard.ticker_cards,
+    "table": dashboard.latest_rows,
+    "prices": dashboard.price_grid,
+    "ranges": dashboard.range_grid,
+    "months": dashboard.monthly_grid,
+    "volumes": dashboard.volume_share,
+    "axes": dashboard.axes,
+}
+
 
 def export_daily_view(refined: DataFrame, results_folder: str) -> str:
     """Export the daily view as quoted CSV, sorted by ticker and day; return the export's folder."""
@@ -12,7 +23,11 @@ def export_daily_view(refined: DataFrame, results_folder: str) -> str:
 
 
 def dashboard_from_export(
-    spark: SparkSession, export_folder: str, ticker: str = dashboard.ALL_TICKERS
+    spark: SparkSession,
+    export_folder: str,
+    ticker: str = dashboard.ALL_TICKERS,
+    view: str = "panels",
 ) -> DataFrame:
-    """The numbers behind the dashboard's cards and charts, for one ticker or for ``ALL``."""
-    return dashboard.panels(read_daily_view(spark, export_folder), ticker)
+    """The numbers behind one of the ``DASHBOARD_VIEWS``, for one ticker or for ``ALL``."""
+    daily = dashboard.select_ticker(read_daily_view(spark, export_folder), ticker)
+    return DASHBOARD_VIEWS[view](daily)

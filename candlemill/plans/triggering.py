@@ -1,5 +1,6 @@
 """Acting on storage notices: routing them, and starting the refine job when they call for it."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from candlemill.session import materialize
 from candlemill.sources.lock import LOCK_LIFETIME_SECONDS, run_lock
 from candlemill.sources.partitioned import PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 DECISIONS = schema_of(
     event_id=LONG,
     event_time=TIMESTAMP,
@@ -63,7 +66,9 @@ def start_once(
         earliest = waiting.orderBy("event_time", "event_id").select("event_id")
         starter = earliest.first() if locked else None
         if starter is None:
+            logger.info("No run started: %s", "nothing waits" if locked else "another is going")
             return _decided(waiting, None).drop("event_day")
+        logger.info("Starting a run for event %d", starter.event_id)
         job()
         decisions = _decided(waiting, starter.event_id)
         served.append_new(decisions)

@@ -9,7 +9,7 @@ from candlemill.functions.dates import month_text
 from candlemill.operators.conform import conform_raw, type_text_rows, unite_raw
 from candlemill.operators.history import revisions
 from candlemill.operators.versions import compacted_versions, has_key
-from candlemill.schemas import BAR_KEY, REFINED_NAMES, UNITED, VALUES, SchemaError
+from candlemill.schemas import BAR_KEY, REFINED_NAMES, UNITED, SchemaError
 from candlemill.sources.files import store
 from candlemill.sources.partitioned import PartitionedTable
 
@@ -20,10 +20,7 @@ def compact_raw(raw: DataFrame, folder: str) -> DataFrame:
     Rows without a ticker or a day go to ``unkeyed`` as they are.
     """
     store(raw.where(~has_key()), folder, "unkeyed")
-    rows = compacted_versions(raw).select(
-        *("ticker", "data_particao", "ano_mes", "date", *VALUES),
-        *("data_extracao", "versions", "first_extracao"),
-    )
+    rows = compacted_versions(raw)
     table = PartitionedTable.like(
         rows, f"{folder}/compacted", ("ticker", "data_particao"), "ano_mes"
     )

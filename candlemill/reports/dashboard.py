@@ -156,12 +156,10 @@ def monthly_grid(daily: DataFrame) -> DataFrame:
     return align(series, series.select("ano_mes").distinct())
 
 
-def panels(daily: DataFrame, ticker: str = ALL_TICKERS) -> DataFrame:
+def panels(daily: DataFrame) -> DataFrame:
     """The cards and charts as one long table of ``panel``, ``ticker``, ``label`` and ``value``."""
     used = ["preco_fechamento", "amplitude_diaria", "variacao_diaria_pct", "volume_negociado"]
-    daily = materialize(
-        select_ticker(daily, ticker).select(*BAR_KEY, "ano_mes", "media_fechamento_mes", *used)
-    )
+    daily = materialize(daily.select(*BAR_KEY, "ano_mes", "media_fechamento_mes", *used))
 
     def chart(panel: str, rows: DataFrame, label: str, value: str) -> DataFrame:
         return rows.select(

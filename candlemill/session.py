@@ -37,7 +37,7 @@ LOCAL_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Results are the same on any other session."""
+    """A session with the recommended settings. Only files with nanosecond times require them."""
     builder = SparkSession.builder.appName("candlemill").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})

@@ -1,5 +1,6 @@
 """Publishing stored layers as catalog tables."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from candlemill.schemas import check_schema
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.partitioned import PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 _TABLE_NAME = re.compile(r"(?:(\w+)\.)?\w+", re.ASCII)
 
 
@@ -34,6 +37,7 @@ def publish(layer: PartitionedTable, table: str) -> DataFrame:
     )
     _check_location(spark, table, location)
     spark.catalog.recoverPartitions(table)
+    logger.info("Published %s as %s", location, table)
     return check_schema(spark.table(table), layer.schema)
 
 

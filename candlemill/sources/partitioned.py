@@ -1,6 +1,7 @@
 """Partitioned Parquet folders that are updated one partition at a time."""
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,8 @@ from candlemill.schemas import check_schema
 from candlemill.session import setting
 from candlemill.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 _PENDING = "_pending.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -137,6 +140,7 @@ class PartitionedTable:
             rows = self.spark.read.schema(self.schema).parquet(staged)
             self._replace(rows, pending["partitions"])
             self._folder.write_text(_PENDING, "")
+            logger.info("Rewrote %d stored partitions of %s", len(pending["partitions"]), self.path)
 
     def pending_merge(self) -> dict | None:
         """The note of a merge that has not swapped all its partitions yet."""

@@ -56,6 +56,9 @@ def test_cycle_then_sql_export_and_dashboard(run, folder, vendor, layers):
     export = run("export", refined=refined, into=folder)
     panels = saved_rows(run("dashboard", files=export, ticker="A3", output=folder))
     assert {"panel": "performance", "ticker": "A3", "label": "all", "value": "100.0"} in panels
+    (card,) = saved_rows(run("dashboard", files=export, view="cards", output=folder))
+    assert (card["last_close"], card["last_moving_average"]) == ("4.0", "3.0")
+    assert saved_rows(run("dashboard", files=export, view="table", ticker="B", output=folder)) == []
     last_day = saved_rows(run("export", refined=refined, into=folder, first_day="2025-01-07"))
     assert [row["media_movel_5d"] for row in last_day] == ["3.0"]
 
@@ -84,7 +87,7 @@ def test_trigger_then_drift_and_backfill(spark, run, folder, layers):
     assert values(spark.table(layers["table"]), "ticker") == ["A3", "B3"]
 
 
-def test_csv_files_are_landed_and_compacted(spark, run, tmp_path):
+def test_csv_files_are_landed_united_and_compacted(spark, run, tmp_path):
     contents = {
         "single/2025/A3.SA.csv": "Date,Close\r\n2025-01-06,1.5\r\n",
         "wide/all.csv": "Price,Close,Close\nTicker,B3.SA,C3.SA\nDate,,\n2025-01-06,2.5,\n",
@@ -94,9 +97,11 @@ def test_csv_files_are_landed_and_compacted(spark, run, tmp_path):
         (tmp_path / name).write_text(content)
     run("land-csv", files=tmp_path / "single", raw=tmp_path / "text", rejects=tmp_path / "rejects")
     run("land-wide-csv", files=tmp_path / "wide", raw=tmp_path / "typed")
-    run("compact", raw=tmp_path / "text", into=tmp_path)
-    for layer, bar in (("compacted", ("A3", 1.5)), ("typed", ("B3", 2.5))):
-        assert values(read_raw_files(spark, str(tmp_path / layer)), "ticker", "close") == [bar]
+    sources = [f"{tmp_path}/text", f"{tmp_path}/typed"]
+    main(["unite", "--sources", *sources, f"--into={tmp_path}"], spark)
+    run("compact", raw=tmp_path / "united", into=tmp_path)
+    compacted = read_raw_files(spark, f"{tmp_path}/compacted")
+    assert values(compacted, "ticker", "close") == [("A3", 1.5), ("B3", 2.5)]
 
 
 def test_queries_are_listed_and_run_by_name(run, odd_dir):

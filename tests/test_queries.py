@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL definition, on ordinary, awkward and empty tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -39,3 +40,8 @@ def test_query_without_definition_copes_with_awkward_tables(request, results, na
     rows = results(request.node).to_pandas()
     assert not rows.duplicated().any()
     assert rows.empty or tables != "empty_dir"
+
+
+def test_every_query_is_documented():
+    page = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert re.findall(r"^\| `(\w+)`", page.read_text(), re.MULTILINE) == list(QUERIES)

@@ -18,7 +18,7 @@ from candlemill.sources.layers import raw_layer, read_raw_files, refined_layer
 from candlemill.sources.partitioned import PartitionedTable
 from tests.compare import assert_same_rows, rewritten, stored_files, values
 from tests.faults import stopped_at
-from tests.rows import arrow_table, raw_frame, raw_row, series, write_file
+from tests.rows import arrow_table, moment, raw_frame, raw_row, series, write_file
 
 both_layouts = pytest.mark.parametrize("by_ticker", [False, True])
 
@@ -85,6 +85,13 @@ def test_raw_files_are_read_at_any_depth_and_with_extra_columns(spark, tmp_path)
     assert values(found, "ticker", "close") == [("A3", 1.0), ("B3", 1.0), ("C/3 +", 1.0)]
 
 
+def test_nanosecond_timestamps_written_by_pandas_keep_their_day(spark, tmp_path):
+    dates = pa.array([moment("2025-01-06")], pa.timestamp("ns"))
+    rows = arrow_table("raw_bars", series("A3", [1.0])).set_column(0, "date", dates)
+    write_file(tmp_path / "part.parquet", rows)
+    assert values(refine(read_raw_files(spark, str(tmp_path))), "data_particao") == ["2025-01-06"]
+
+
 def test_raw_file_with_clashing_columns_fails_clearly(spark, tmp_path):
     rows = arrow_table("raw_bars", series("A3", [1.0])).append_column("Close", pa.array([2.0]))
     write_file(tmp_path / "clash.parquet", rows)
