@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from candlemill.models.saved import SavedModel
 from candlemill.operators.series import by_day, preceding_bars
 from candlemill.schemas import BAR_KEY
+from candlemill.session import materialize
 
 # Log returns are clipped at this size, so that unit errors cannot steer a fit.
 MAX_RETURN = 0.1
@@ -194,6 +195,21 @@ class DirectionForecast(SavedModel):
         )
 
 
+Forecast = CloseForecast | VolumeForecast | DirectionForecast
+
+
+def upcoming(kind: type[Forecast], bars: DataFrame) -> DataFrame:
+    """Fit a model on all bars and forecast each ticker's next one, whenever that comes."""
+    # Features use earlier bars only, so a stand-in with any values gets those of the next bar.
+    one = F.lit(1)
+    values = {"data_pregao": F.lit(dt.date.max), "open": one, "close": one, "volume": one}
+    stand_ins = bars.select("ticker").distinct().withColumns(values)
+    features = materialize(kind.features(bars.unionByName(stand_ins, allowMissingColumns=True)))
+    model = kind.fit(features, dt.date.max)
+    forecasts = model.predict(features.where(F.col("data_pregao") == dt.date.max))
+    return forecasts.select("ticker", forecasts.colRegex("`(predicted|probability)_.*`"))
+
+
 def _before(features: DataFrame, cutoff: dt.date) -> DataFrame:
     return features.where(F.col("data_pregao") < cutoff)
 

@@ -9,23 +9,18 @@ from candlemill.functions.dates import month_text
 from candlemill.operators.conform import conform_raw, type_text_rows, unite_raw
 from candlemill.operators.history import revisions
 from candlemill.operators.versions import compacted_versions, has_key
-from candlemill.schemas import BAR_KEY, REFINED_NAMES, UNITED, SchemaError
-from candlemill.sources.files import store
+from candlemill.schemas import BAR_KEY, REFINED_NAMES, UNITED, SchemaError, check_schema
 from candlemill.sources.partitioned import PartitionedTable
 
 
 def compact_raw(raw: DataFrame, folder: str) -> DataFrame:
     """Write the last version of each bar to monthly files in ``compacted`` and return them.
 
-    Rows without a ticker or a day go to ``unkeyed`` as they are.
+    Rows without a ticker or a day go to ``unkeyed`` as they are, by ``reason``.
     """
-    store(raw.where(~has_key()), folder, "unkeyed")
-    rows = compacted_versions(raw)
-    table = PartitionedTable.like(
-        rows, f"{folder}/compacted", ("ticker", "data_particao"), "ano_mes"
-    )
-    table.overwrite(rows)
-    return table.read()
+    reason = F.when(F.col("ticker").isNull(), "no_ticker").otherwise("bad_date")
+    _store(raw.where(~has_key()).withColumn("reason", reason), f"{folder}/unkeyed", (), "reason")
+    return _store(compacted_versions(raw), f"{folder}/compacted", ("ticker", "date"), "ano_mes")
 
 
 def merge_schemas(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -36,10 +31,8 @@ def merge_schemas(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
             conformed[origin] = conform_raw(rows)
         except SchemaError as error:
             raise SchemaError(f"{origin}: {error}") from error
-    united = unite_raw(conformed)
-    table = PartitionedTable(united.sparkSession, f"{folder}/united", UNITED, BAR_KEY, ("ano_mes",))
-    table.overwrite(united)
-    return table.read().drop("date", "ano_mes")
+    united = check_schema(unite_raw(conformed), UNITED)
+    return _store(united, f"{folder}/united", BAR_KEY, "ano_mes").drop("date", "ano_mes")
 
 
 def type_and_quarantine(text_rows: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +43,8 @@ def type_and_quarantine(text_rows: DataFrame, folder: str) -> DataFrame:
     columns = ["data_pregao", "ticker", *REFINED_NAMES.values(), "data_extracao", "status"]
     checked = type_text_rows(text_rows)
     accepted = F.col("status") == "ok"
-    typed = store(checked.where(accepted).select(*columns), folder, "typed")
-    quarantined = store(checked.where(~accepted), folder, "quarantine")
+    typed = _store_by_month(checked.where(accepted).select(*columns), f"{folder}/typed", BAR_KEY)
+    quarantined = _store(checked.where(~accepted), f"{folder}/quarantine", (), "status")
     written = typed.union(quarantined.select(*columns))
     expected, found = text_rows.count(), written.count()
     if found != expected:
@@ -61,7 +54,16 @@ def type_and_quarantine(text_rows: DataFrame, folder: str) -> DataFrame:
 
 def write_revision_history(raw: DataFrame, folder: str) -> DataFrame:
     """Write every state that each bar went through to ``revisions`` and return it."""
-    rows = revisions(raw).withColumn("ano_mes", month_text(F.col("data_pregao")))
-    table = PartitionedTable.like(rows, f"{folder}/revisions", (*BAR_KEY, "revision"), "ano_mes")
+    return _store_by_month(revisions(raw), f"{folder}/revisions", (*BAR_KEY, "revision"))
+
+
+def _store(rows: DataFrame, path: str, order: tuple[str, ...], partition: str) -> DataFrame:
+    """Make ``rows`` the content of one of a job's tables and return them as read back."""
+    table = PartitionedTable.like(rows, path, order, partition)
     table.overwrite(rows)
-    return table.read().drop("ano_mes")
+    return table.read()
+
+
+def _store_by_month(rows: DataFrame, path: str, order: tuple[str, ...]) -> DataFrame:
+    dated = rows.withColumn("ano_mes", month_text(F.col("data_pregao")))
+    return _store(dated, path, order, "ano_mes").drop("ano_mes")

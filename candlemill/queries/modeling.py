@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.models import anomalies, factors, segments, similarity, volatility
-from candlemill.models.forecasts import CloseForecast, DirectionForecast, VolumeForecast
+from candlemill.models.forecasts import (
+    CloseForecast,
+    DirectionForecast,
+    Forecast,
+    VolumeForecast,
+    upcoming,
+)
 from candlemill.queries import inputs
+from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize, scratch_folder
-from candlemill.sources.files import store
 
 # Forecasts are fitted on the days before this one and judged on the days from it on.
 HOLDOUT_FROM = dt.date(2025, 1, 1)
@@ -36,6 +42,15 @@ def predict_move_direction(
     return _forecast(DirectionForecast, inputs.bars(spark, data_dir), cutoff)
 
 
+def next_bar_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's forecast close, range, volume and chance of rising for the bar yet to come."""
+    bars = materialize(inputs.bars(spark, data_dir).select(*BAR_KEY, "open", "close", "volume"))
+    close, volume, direction = (
+        upcoming(kind, bars) for kind in (CloseForecast, VolumeForecast, DirectionForecast)
+    )
+    return close.join(volume, "ticker", "full").join(direction, "ticker", "full")
+
+
 def cluster_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers in six segments by price level, liquidity and size of daily moves."""
     folder = scratch_folder(spark, "model")
@@ -48,7 +63,8 @@ def score_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with a score of how unusual it is, and what makes it so."""
     folder = scratch_folder(spark, "model")
     features = materialize(anomalies.bar_features(inputs.bars(spark, data_dir)))
-    baselines = store(anomalies.ticker_baselines(features), folder, "baselines")
+    anomalies.ticker_baselines(features).write.parquet(f"{folder}/baselines")
+    baselines = spark.read.parquet(f"{folder}/baselines")
     standardized = materialize(anomalies.standardize(features, baselines))
     anomalies.AnomalyModel.fit(standardized).save(spark, folder)
     return anomalies.AnomalyModel.load(spark, folder).score(standardized)
@@ -74,9 +90,7 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.comovement_groups(inputs.bars(spark, data_dir))
 
 
-def _forecast(
-    kind: type[CloseForecast | VolumeForecast | DirectionForecast], bars: DataFrame, cutoff: dt.date
-) -> DataFrame:
+def _forecast(kind: type[Forecast], bars: DataFrame, cutoff: dt.date) -> DataFrame:
     spark = bars.sparkSession
     folder = scratch_folder(spark, "model")
     features = materialize(kind.features(bars))

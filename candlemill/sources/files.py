@@ -1,4 +1,4 @@
-"""Plain folders of Parquet files: as job outputs and as streams."""
+"""Plain folders of Parquet files, nested to any depth."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,6 @@ from pyspark.sql.types import StructType
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the output ``name`` of a job's folder and return them as read back."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def stream_files(
     spark: SparkSession,
     folder: str,

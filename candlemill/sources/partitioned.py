@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.operators.ranking import first_per_group
-from candlemill.schemas import check_schema
+from candlemill.schemas import SchemaError, check_schema
 from candlemill.session import setting
 from candlemill.sources.filesystem import Folder
 
@@ -67,14 +67,14 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # By default Spark starts one listing task per folder, which takes longer than the listing.
         with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*paths)
-        return rows.select(*self.schema.names)
+            return reader.parquet(*paths).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions.
 
         For rows that can be computed again without this table; otherwise use ``merge``.
         """
+        self._check_stored()
         self.recover()
         self._replace(rows, partitions)
 
@@ -84,6 +84,7 @@ class PartitionedTable:
         Spark swaps partitions one by one, so a stop halfway could lose rows that exist nowhere
         else. The new content is therefore staged first, and ``recover`` finishes the swap.
         """
+        self._check_stored()
         self.recover()
         stored = set(self.partitions())
         at_risk = sorted(stored.intersection(self.partitions_of(touched))) if stored else []
@@ -154,22 +155,43 @@ class PartitionedTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _file_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.partition_by])
+
     def _no_rows(self) -> DataFrame:
         # The limit tells Catalyst that the frame is empty, so joins with it are optimized away.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _files(self, partitions: Collection[str] | None) -> set[str]:
+        """The data files in some partitions' folders. Any other file is not this table's."""
+        paths = map(unquote, self.read(partitions).inputFiles())
+        innermost = f"{self.partition_by[-1]}="
+        return {path for path in paths if path.split("/")[-2].startswith(innermost)}
+
+    def _check_stored(self) -> None:
+        """Refuse to replace the partitions of some other table, as after mixing up two paths."""
+        for path in self.read(self.partitions()[-1:]).inputFiles()[:1]:
+            folders = path.split("/")[-1 - len(self.partition_by) : -1]
+            if tuple(name.partition("=")[0] for name in folders) != self.partition_by:
+                levels = ", ".join(self.partition_by)
+                raise SchemaError(f"{self.path} is not partitioned by {levels}")
+            try:
+                check_schema(self.spark.read.parquet(unquote(path)), self._file_schema)
+            except SchemaError as error:
+                raise SchemaError(f"{self.path} holds another table: {error}") from error
+
     def _replace(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         """Write ``rows``, then blank the folders among ``partitions`` that received none."""
-        old_files = set(self.read(partitions).inputFiles())
+        old_files = self._files(partitions)
         self._write(rows, "overwrite")
-        leftovers = old_files and old_files.intersection(self.read(partitions).inputFiles())
+        leftovers = old_files and old_files & self._files(partitions)
         if not leftovers:
             return
-        blank = self._no_rows().drop(*self.partition_by)
-        outdated = self.spark.read.schema(blank.schema).parquet(*map(unquote, leftovers))
+        outdated = self.spark.read.schema(self._file_schema).parquet(*leftovers)
         files_with_rows = outdated.select("_metadata.file_path").distinct().collect()
         for folder in {unquote(row.file_path).rpartition("/")[0] for row in files_with_rows}:
-            blank.write.mode("overwrite").parquet(folder)
+            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""

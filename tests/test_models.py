@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.models import anomalies, segments, volatility
-from candlemill.models.forecasts import CloseForecast, DirectionForecast, VolumeForecast
+from candlemill.models.forecasts import CloseForecast, DirectionForecast, VolumeForecast, upcoming
 from candlemill.queries import modeling
 from candlemill.queries.modeling import HOLDOUT_FROM
 from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 from tests.rows import bar_frame, day, moving_series, raw_row, series
 
 KEY = list(BAR_KEY)
@@ -90,6 +90,20 @@ def test_forecast_ignores_its_own_and_later_bars(spark, folder, kind):
     pd.testing.assert_frame_equal(forecast(altered), expected)
 
 
+@pytest.mark.parametrize("kind", [CloseForecast, VolumeForecast, DirectionForecast])
+def test_outlook_equals_the_forecast_made_once_the_bar_has_come(spark, kind):
+    random = np.random.default_rng(1)
+    rows = moving_series("A3", random.normal(0, 0.02, 40))
+    rows = [row | {"volume": int(random.integers(1, 10**6))} for row in rows]
+    last_day, unusable = day(rows[-1]["date"]), raw_row("ZERO3", "2024-01-02", 0.0, volume=0)
+    features = materialize(kind.features(bar_frame(spark, rows)))
+    model = kind.fit(features, last_day)
+    expected = model.predict(features.where(F.col("data_pregao") == last_day))
+    outlook = upcoming(kind, bar_frame(spark, [*rows[:-1], unusable]))
+    assert len(outlook.columns) > 1
+    assert_same_rows(outlook, expected.select(*outlook.columns))
+
+
 def test_loading_a_model_that_was_never_saved_fails_clearly(spark, folder):
     with pytest.raises(FileNotFoundError, match="VolumeForecast"):
         VolumeForecast.load(spark, folder)

@@ -49,6 +49,25 @@ def test_upsert_rewrites_only_its_partitions(spark, folder, by_ticker):
     ]
 
 
+def test_overwrite_spares_files_outside_its_partitions(spark, tmp_path):
+    layer = raw_layer(spark, str(tmp_path))
+    write_file(tmp_path / "by_hand.parquet", arrow_table("raw_bars", series("B3", [9.0])))
+    for close in (1.0, 2.0):
+        layer.overwrite(raw_frame(spark, series("A3", [close])))
+    assert values(read_raw_files(spark, layer.path), "close") == [2.0, 9.0]
+
+
+def test_a_folder_with_other_columns_or_levels_is_not_written_to(spark, folder):
+    rows = raw_frame(spark, series("A3", [1.0]))
+    raw_layer(spark, folder).overwrite(rows)
+    before = stored_files(folder)
+    with pytest.raises(SchemaError, match="holds another table"):
+        refined_layer(spark, folder).overwrite(refine(rows))
+    with pytest.raises(SchemaError, match="not partitioned by data_particao, ticker"):
+        raw_layer(spark, folder, by_ticker=True).upsert(rows)
+    assert stored_files(folder) == before
+
+
 def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, folder):
     rows = [raw_row(f"T{number}", "2025-01-06", float(number)) for number in range(20_000)]
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
