@@ -31,22 +31,24 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._system.isFile(self._hadoop_path(self.path))
 
-    def entries(self) -> dict[str, float]:
-        """The names directly inside the folder, with their last change in epoch seconds."""
+    def contains(self, name: str) -> bool:
+        """Whether a file or folder of this name lies directly inside the folder."""
+        return self._system.exists(self._hadoop_path(self.path, name))
+
+    def names(self, prefix: str, changed_after: float | None = None) -> Iterator[str]:
+        """The names with a prefix inside the folder, or those changed after an epoch second."""
         path = self._hadoop_path(self.path)
-        if not self._system.exists(path):
-            return {}
-        return {
-            status.getPath().getName(): status.getModificationTime() / 1000
-            for status in self._system.listStatus(path)
-        }
+        for status in self._system.listStatus(path) if self._system.exists(path) else ():
+            name = status.getPath().getName()
+            recent = changed_after is None or status.getModificationTime() > 1000 * changed_after
+            if name.startswith(prefix) and recent:
+                yield name
 
     def read_text(self, name: str) -> str:
         """The content of a small file; empty if there is no such file."""
-        path = self._hadoop_path(self.path, name)
-        if not self._system.exists(path):
+        if not self.contains(name):
             return ""
-        stream = self._system.open(path)
+        stream = self._system.open(self._hadoop_path(self.path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -27,9 +27,7 @@ def run_lock(
     claims = Folder(spark, folder)
 
     def live_claims() -> set[str]:
-        oldest = time.time() - lifetime_seconds
-        made = claims.entries()
-        return {name for name in made if name.startswith(_CLAIM) and made[name] > oldest}
+        return set(claims.names(_CLAIM, changed_after=time.time() - lifetime_seconds))
 
     while not live_claims():
         with claims.temporary_entry(_CLAIM) as own:

@@ -2,9 +2,10 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import Self
 from urllib.parse import unquote
 
@@ -49,9 +50,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order."""
-        prefix = f"{self.partition_by[0]}="
-        names = self._folder.entries()
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sorted(self._listed())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall, in order."""
@@ -59,8 +58,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; other partitions are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else sorted(set(stored) & set(partitions))
+        wanted = self.partitions() if partitions is None else self._stored_among(partitions)
         if not wanted:
             return self._no_rows()
         paths = [f"{self.path}/{self.partition_by[0]}={value}" for value in wanted]
@@ -86,8 +84,7 @@ class PartitionedTable:
         """
         self._check_stored()
         self.recover()
-        stored = set(self.partitions())
-        at_risk = sorted(stored.intersection(self.partitions_of(touched))) if stored else []
+        at_risk = self._stored_among(self.partitions_of(touched)) if any(self._listed()) else []
         combined = check_schema(combine(self.read(at_risk)), self.schema)
         if not at_risk:
             self._write(combined, "overwrite")
@@ -126,7 +123,7 @@ class PartitionedTable:
 
         If the key's first column grows with time, Parquet skips the files of earlier appends.
         """
-        if self.partitions():
+        if any(self._listed()):
             lead = F.col(self.key[0])
             reach = rows.agg(F.collect_set(self.partition_by[0]), F.min(lead), F.max(lead))
             partitions, least, greatest = reach.first()
@@ -159,6 +156,14 @@ class PartitionedTable:
     def _file_schema(self) -> StructType:
         return StructType([field for field in self.schema if field.name not in self.partition_by])
 
+    def _listed(self) -> Iterator[str]:
+        prefix = f"{self.partition_by[0]}="
+        return (name.removeprefix(prefix) for name in self._folder.names(prefix))
+
+    def _stored_among(self, partitions: Collection[str]) -> list[str]:
+        column = self.partition_by[0]
+        return sorted({value for value in partitions if self._folder.contains(f"{column}={value}")})
+
     def _no_rows(self) -> DataFrame:
         # The limit tells Catalyst that the frame is empty, so joins with it are optimized away.
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -171,7 +176,7 @@ class PartitionedTable:
 
     def _check_stored(self) -> None:
         """Refuse to replace the partitions of some other table, as after mixing up two paths."""
-        for path in self.read(self.partitions()[-1:]).inputFiles()[:1]:
+        for path in self.read(list(islice(self._listed(), 1))).inputFiles()[:1]:
             folders = path.split("/")[-1 - len(self.partition_by) : -1]
             if tuple(name.partition("=")[0] for name in folders) != self.partition_by:
                 levels = ", ".join(self.partition_by)
