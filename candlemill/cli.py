@@ -26,6 +26,7 @@ _OPTIONS = {
     "symbols": {"help": "the monitored tickers and their companies, as Parquet or CSV"},
     "events": {"help": "storage notices, as Parquet or JSON lines"},
     "files": {"help": "a folder of CSV files"},
+    "history": {"help": "a Parquet file or folder of raw rows"},
     "tables": {"help": "a folder of input tables"},
     "raw": {"help": "the raw layer's folder"},
     "sources": {"nargs": "+", "help": "raw folders; in a tie, the one named first wins"},

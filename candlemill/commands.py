@@ -24,6 +24,11 @@ from candlemill.streaming.bars import RefinedRefresh
 TABLE = "market.refined_bars"
 
 
+def import_history(spark: SparkSession, history: str, raw: str, by_ticker: bool = False) -> None:
+    """Replace the raw layer by the last versions of rows landed in any other layout."""
+    landing.import_history(read_raw_files(spark, history), raw, by_ticker)
+
+
 def land(
     spark: SparkSession,
     downloads: str,
@@ -184,6 +189,7 @@ def _read_refined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMANDS = (
+    import_history,
     land,
     land_csv,
     land_wide_csv,

@@ -21,7 +21,11 @@ def stream_files(
     read has been replaced by one that holds its rows, and is skipped.
     """
     reader = spark.readStream.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, ignoreMissingFiles=rewritten
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=batch_bytes,
+        ignoreMissingFiles=rewritten,
+        # By default Spark ignores a file that is moved in more than a week after it was written.
+        maxFileAge="36500d",
     )
     in_folders = [name for name in ("data_particao", "ticker") if name in schema.names]
     return with_folder_values(reader.schema(schema).parquet(folder), *in_folders)

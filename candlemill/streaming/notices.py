@@ -21,6 +21,7 @@ from candlemill.operators.versions import current_bars, landings
 from candlemill.reports.audit import hourly_outcomes
 from candlemill.schemas import DOUBLE, LONG, MONTH_KEY, RAW, STRING, TIMESTAMP, schema_of
 from candlemill.session import materialize
+from candlemill.sources.files import with_folder_values
 from candlemill.streaming.job import StreamJob
 
 _EVENT = {"event_id": LONG, "event_time": TIMESTAMP}
@@ -120,7 +121,8 @@ class AnnouncedMonths(StreamJob):
 
     def _raw_of(self, months: list[str]) -> DataFrame:
         """The raw rows of some months, listed anew so that the announced files are among them."""
-        raw = self.spark.read.schema(RAW).parquet(self.raw_folder)
+        files = self.spark.read.schema(RAW).parquet(self.raw_folder, recursiveFileLookup=True)
+        raw = with_folder_values(files, "ticker")
         wanted = reduce(or_, [F.col("date").startswith(month) for month in months])
         return raw.where(wanted).withColumn("ano_mes", month_text(F.col("date")))
 

@@ -16,9 +16,9 @@ from tests.rows import arrow_table, download, entry, notice, series, write_file
 
 @pytest.fixture
 def run(spark, capsys):
-    def run_command(command, **options):
+    def run_command(*arguments, **options):
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        main([command, *flags], spark)
+        main([*arguments, *flags], spark)
         return capsys.readouterr().out.strip()
 
     return run_command
@@ -63,11 +63,13 @@ def test_cycle_then_sql_export_and_dashboard(run, folder, vendor, layers):
     assert [row["media_movel_5d"] for row in last_day] == ["3.0"]
 
 
-def test_follow_keeps_up_with_nightly_landings(spark, run, folder, vendor, layers):
+@pytest.mark.parametrize("layout", [[], ["--by-ticker"]], ids=["by day", "by day and ticker"])
+def test_follow_keeps_up_with_nightly_landings(spark, run, folder, vendor, layers, layout):
     for night, averages in (("2025-01-07", [1.0]), ("2025-01-08", [2.0, 3.0])):
-        run("land", **vendor, raw=layers["raw"], run_day=night)
-        run("follow", **layers, state=f"{folder}/state")
+        run("land", *layout, **vendor, raw=layers["raw"], run_day=night)
+        run("follow", *layout, **layers, state=f"{folder}/state")
         assert values(spark.table(layers["table"]), "media_movel_5d") == averages
+    assert "2025" not in run("drift", raw=layers["raw"], refined=layers["refined"])
 
 
 def test_trigger_then_drift_and_backfill(spark, run, folder, layers):
@@ -97,11 +99,12 @@ def test_csv_files_are_landed_united_and_compacted(spark, run, tmp_path):
         (tmp_path / name).write_text(content)
     run("land-csv", files=tmp_path / "single", raw=tmp_path / "text", rejects=tmp_path / "rejects")
     run("land-wide-csv", files=tmp_path / "wide", raw=tmp_path / "typed")
-    sources = [f"{tmp_path}/text", f"{tmp_path}/typed"]
-    main(["unite", "--sources", *sources, f"--into={tmp_path}"], spark)
+    run("unite", "--sources", f"{tmp_path}/text", f"{tmp_path}/typed", into=tmp_path)
     run("compact", raw=tmp_path / "united", into=tmp_path)
-    compacted = read_raw_files(spark, f"{tmp_path}/compacted")
-    assert values(compacted, "ticker", "close") == [("A3", 1.5), ("B3", 2.5)]
+    run("import-history", history=tmp_path / "compacted", raw=tmp_path / "raw")
+    for layer in ("compacted", "raw"):
+        rows = read_raw_files(spark, f"{tmp_path}/{layer}")
+        assert values(rows, "ticker", "close") == [("A3", 1.5), ("B3", 2.5)]
 
 
 def test_queries_are_listed_and_run_by_name(run, odd_dir):

@@ -13,15 +13,27 @@ from tests.parallel import side_by_side
 QUERIES = all_queries()
 
 
+def run_query(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    return result.toArrow()
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, sample_dir, odd_dir, empty_dir):
     folders = {"sample_dir": sample_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
 
     def run(session, name, tables):
-        result = QUERIES[name](session, folders[tables])
-        plan = physical_plan(result)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-        return result.toArrow()
+        return run_query(session, name, folders[tables])
+
+    with side_by_side(request, spark, run) as result_of:
+        yield result_of
+
+
+@pytest.fixture(scope="module")
+def odd_and_empty(request, spark, odd_dir, empty_dir):
+    def run(session, name):
+        return run_query(session, name, odd_dir), run_query(session, name, empty_dir)
 
     with side_by_side(request, spark, run) as result_of:
         yield result_of
@@ -34,12 +46,12 @@ def test_query_matches_its_definition(request, results, name, tables):
     assert_same_rows(results(request.node), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
-def test_query_without_definition_copes_with_awkward_tables(request, results, name, tables):
-    rows = results(request.node).to_pandas()
-    assert not rows.duplicated().any()
-    assert rows.empty or tables != "empty_dir"
+def test_query_without_definition_copes_with_awkward_tables(request, odd_and_empty, name):
+    odd, empty = odd_and_empty(request.node)
+    assert [(f.name, f.type) for f in odd.schema] == [(f.name, f.type) for f in empty.schema]
+    assert not odd.to_pandas().duplicated().any()
+    assert empty.num_rows == 0
 
 
 def test_every_query_is_documented():

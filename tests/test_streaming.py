@@ -1,6 +1,8 @@
 """Streaming jobs reach their defined result in any batches, across stops and restarts."""
 
+import os
 import random
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from candlemill.sources.tables import table_path
 from candlemill.streaming import bars, notices
 from tests.compare import assert_same_rows, run_definition, values
 from tests.faults import stopped_at
-from tests.rows import arrow_table, frame, notice, raw_frame, raw_row, series, write_file
+from tests.rows import arrow_table, frame, moment, notice, raw_frame, raw_row, series, write_file
 
 LATER = "2025-03-02 22:00:00"
 PARTS = 3
@@ -83,6 +85,22 @@ def test_only_new_files_inside_the_raw_folder_are_read(spark, folder):
         assert (had_input, values(log, "ticker")) == (expect_input, ["A3"])
 
 
+def test_a_running_job_picks_up_a_file_however_old_it_is(spark, tmp_path):
+    job = bars.TypedLog(spark, f"{tmp_path}/job")
+    write_file(tmp_path / "raw" / "new.parquet", arrow_table("raw_bars", series("A3", [1.0])))
+    write_file(tmp_path / "old.parquet", arrow_table("raw_bars", series("B3", [1.0])))
+    years_ago = moment("2020-01-01").timestamp()
+    os.utime(tmp_path / "old.parquet", (years_ago, years_ago))
+    query = job.start(stream_files(spark, f"{tmp_path}/raw", RAW), every="1 second")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "old.parquet").rename(tmp_path / "raw" / "old.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "ticker") == ["A3", "B3"]
+
+
 def test_catalog_table_shows_every_batch(spark, folder, table):
     job = bars.RefinedRefresh(spark, f"{folder}/job", f"{folder}/refined", table)
     batches = [
@@ -112,6 +130,21 @@ def test_month_that_loses_all_its_bars_leaves_the_summary(spark, folder):
     assert values(job.result(), "ano_mes", "maximo_mes") == [("2025-02", 2.0)]
 
 
+def test_only_announced_months_are_refreshed_from_files_at_any_depth(spark, folder):
+    job = notices.AnnouncedMonths(spark, f"{folder}/job", f"{folder}/raw")
+    steps = [
+        ("top.parquet", "2025-02-03", ["A3", "B3"], [("A3", 1), ("B3", 1)]),
+        ("2025/02/deep.parquet", "2025-02-04", ["A3"], [("A3", 2), ("B3", 1)]),
+    ]
+    numbers = count()
+    for name, date, announced, expected in steps:
+        rows = [raw_row(ticker, date, 1.0) for ticker in ("A3", "B3")]
+        write_file(f"{folder}/raw/{name}", arrow_table("raw_bars", rows))
+        events = [notice(next(numbers), LATER, ticker, date) for ticker in announced]
+        job.apply(frame(spark, "arrival_events", events))
+        assert values(job.result(), "ticker", "qtd_pregoes_mes") == expected
+
+
 def test_late_notice_joins_two_sessions_across_midnight(spark, folder):
     job = notices.UploadSessions(spark, folder)
     times = ["2025-02-04 23:52:00", "2025-02-04 23:56:00", "2025-02-05 00:06:00"]
