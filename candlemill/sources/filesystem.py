@@ -31,6 +31,10 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._system.isFile(self._hadoop_path(self.path))
 
+    def size(self) -> int:
+        """The bytes of all files at any depth inside the folder."""
+        return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of this name lies directly inside the folder."""
         return self._system.exists(self._hadoop_path(self.path, name))
