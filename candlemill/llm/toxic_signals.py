@@ -40,7 +40,7 @@ PATTERNS = {
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERM_LENGTH = 40
-_MIN_PRECISION = 0.6
+_MIN_USES, _MIN_PRECISION = 4, 0.6
 _SKETCH_BITS = 64
 _WITHOUT_PUNCTUATION = np.array(
     [byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8
@@ -68,21 +68,23 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 @dataclass(frozen=True)
 class Signals:
-    """What is counted in a text: words of lexicons, words that begin with a stem, and patterns."""
+    """What is counted in a text: words of each lexicon, mined terms, any of those, and patterns."""
 
     lexicons: Mapping[str, Collection[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
-    stems: Collection[str] = ()
+    mined_words: Collection[str] = ()
+    mined_stems: Collection[str] = ()
 
     @property
     def names(self) -> list[str]:
         """The signals in the order in which they are counted."""
-        return [*self.lexicons, "stem", "any_word", *self.patterns]
+        return [*self.lexicons, "mined", "any_word", *self.patterns]
 
     def count(self, texts: pa.Array, tokens: Tokens) -> np.ndarray:
         """The hits of each signal, with a row per text."""
         listed = [_among(tokens.vocabulary, words) for words in self.lexicons.values()]
-        listed.append(np.any([_among(s, self.stems) for s in _stems(tokens.vocabulary)], axis=0))
+        by_stem = [_among(stems, self.mined_stems) for stems in _stems(tokens.vocabulary)]
+        listed.append(np.any([_among(tokens.vocabulary, self.mined_words), *by_stem], axis=0))
         listed.append(np.any(listed, axis=0))
         hit = listed[-1][tokens.numbers]
         numbers, owner = tokens.numbers[hit], tokens.owner[hit]
@@ -106,8 +108,10 @@ def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]
     ]
     counted = map_texts(labeled.select("text", "label"), _count_terms, schema)
     terms = store(counted.groupBy("term", "is_stem").agg(*per_label), "terms")
-    tested, all_clean, all_toxic = terms.agg(F.count("*"), F.sum("uses_0"), F.sum("uses_1")).first()
-    if not all_clean or not all_toxic:
+    testable = F.col("uses_0") + F.col("uses_1") >= _MIN_USES
+    totals = terms.agg(F.count_if(testable), F.sum("uses_0"), F.sum("uses_1")).first()
+    tested, all_clean, all_toxic = totals
+    if not all(totals):
         return [], []
 
     base_rate = all_toxic / (all_clean + all_toxic)
@@ -118,7 +122,7 @@ def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]
     )
     chosen = (
         terms.where((F.col("texts_1") > 1) & (precision >= max(_MIN_PRECISION, base_rate)))
-        .where(evidence >= math.log(tested))
+        .where(testable & (evidence >= math.log(tested)))
         .orderBy(evidence.desc(), "term", "is_stem")
         .limit(max_terms)
         .collect()

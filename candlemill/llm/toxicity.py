@@ -49,7 +49,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs``, and from ``labels`` of ``doc_id`` and ``toxic`` if given.
 
-    Labels anchor the label model and add two signals: at most ``max_terms`` words and stems mined
+    Labels anchor the label model and add a signal: at most ``max_terms`` words and stems mined
     from all labeled texts. Labels other than 0 and 1 or without an id are ignored; of conflicting
     ones, 1 wins. Votes are counted over all rows, repeated or not. The classifier alone is fitted
     on a sample of at most ``sample_size`` rows. Without rows, every text scores about 0.05.
@@ -63,8 +63,7 @@ def train_toxicity(
         known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
         texts = attach(texts, {"doc_id": F.col("doc_id")}, known)
         words, stems = mine_terms(texts.where("label IS NOT NULL"), max_terms)
-        lexicons = {**signals.lexicons, "mined": words}
-        signals = replace(signals, lexicons=lexicons, stems=[*signals.stems, *stems])
+        signals = replace(signals, mined_words=words, mined_stems=stems)
 
     voters, total = _fit_voters(texts, signals)
     features, known_labels = _sample_features(texts, signals, sample_size, total)
