@@ -12,6 +12,7 @@ import numpy as np
 
 _PSEUDO_COUNT = 0.05
 _ROUNDS = 50
+_VOTE_TRUST, _ANCHORING = 0.3, 0.25
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,19 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit vote patterns that occurred ``counts`` times, with ``labels`` of 0, 1 or NaN (unknown)."""
-    beliefs = 1 - 0.7 ** votes.sum(axis=1)
+    """Fit vote patterns that occurred ``counts`` times, with ``labels`` of 0, 1 or NaN (unknown).
+
+    Either class could explain a rare pattern of dependent votes. Beliefs therefore stay partly
+    tied to the pattern's own labels or, failing those, to the number of its votes.
+    """
+    unknown, pattern = np.isnan(labels), np.unique(votes, axis=0, return_inverse=True)[1]
+    labeled, positive = (np.bincount(pattern, counts * part) for part in (~unknown, labels == 1))
+    by_votes = 1 - (1 - _VOTE_TRUST) ** votes.sum(axis=1)
+    beliefs = anchors = (positive[pattern] + by_votes) / (labeled[pattern] + 1)
     for _ in range(_ROUNDS):
-        beliefs = np.where(np.isnan(labels), beliefs, labels)
+        beliefs = np.where(unknown, beliefs, labels)
         model = _best_model(votes, counts * np.stack([1 - beliefs, beliefs]))
-        beliefs = model.posteriors(votes)
+        beliefs = _ANCHORING * anchors + (1 - _ANCHORING) * model.posteriors(votes)
     return model
 
 
