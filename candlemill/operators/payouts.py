@@ -5,31 +5,34 @@ After a payout or split, the vendor scales all earlier prices by one factor. Dow
 jump. The bars that were fetched both before and after reveal the factor and when it took effect.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import evaluated_once
-from candlemill.functions.dates import day_text
 from candlemill.operators.history import all_versions, with_previous_version
-from candlemill.operators.ranking import first_per_group
+from candlemill.operators.versions import current_bars
 from candlemill.schemas import BAR_KEY, PRICES
+from candlemill.session import materialize
 
 # Ratios closer than this are the same; single-precision prices differ by about 1e-7.
 RATIO_TOLERANCE = 1e-5
-# A bar that is scaled by more than this, up or down, was quoted in the wrong unit.
-MAX_FACTOR = 50
+# A factor explains a jump only if it leaves no more than an ordinary move, in log terms.
+_ORDINARY_MOVE = math.log(1.5)
 
 
-def find_payouts(raw: DataFrame) -> DataFrame:
+def find_payouts(raw: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     """The vendor's adjustments: a ``factor`` that came in after one download and by another.
 
     A download scales each bar by all payouts since that bar was last fetched. Ordered by that
-    earlier fetch, its ratios therefore climb toward 1 in steps, and each step is one payout.
+    earlier fetch, its ratios therefore climb toward 1 in steps, and each step is one payout, of any
+    size. Pass the current ``bars`` if they are at hand.
     """
     levels = (
-        _rescalings(raw)
+        _supported(_rescalings(raw), current_bars(raw) if bars is None else bars)
         .groupBy("ticker", "data_extracao", "absent_at")
-        .agg(F.median("ratio").alias("ratio"))
+        .agg(F.percentile_approx("ratio", 0.5).alias("ratio"))
     )
     by_earlier_fetch = Window.partitionBy("ticker", "data_extracao").orderBy("absent_at")
     steps = levels.select(
@@ -37,19 +40,18 @@ def find_payouts(raw: DataFrame) -> DataFrame:
         "absent_at",
         F.coalesce(F.lead("absent_at").over(by_earlier_fetch), "data_extracao").alias("applied_by"),
         (F.col("ratio") / F.lead("ratio", default=1.0).over(by_earlier_fetch)).alias("factor"),
-    ).where(F.abs(F.col("factor") - 1) > RATIO_TOLERANCE)
-    # Several downloads can reveal one payout. Their periods overlap, and the tightest is kept.
-    tightest = [F.asc("applied_by"), F.desc("absent_at"), F.asc("factor")]
-    daily = first_per_group(
-        steps.withColumn("day", day_text(F.col("applied_by"))), ["ticker", "day"], tightest
-    )
-    previous_end = F.lag("applied_by", default="").over(
-        Window.partitionBy("ticker").orderBy("applied_by")
-    )
+    ).where(~_same(F.col("factor"), F.lit(1)))
+    # Several downloads can reveal one payout, though each bar does so only once. A period that
+    # contains another says nothing new, nor does one that overlaps another with the same factor.
+    by_end = Window.partitionBy("ticker").orderBy("applied_by", F.desc("absent_at"), "factor")
+    latest_start = F.max("absent_at").over(by_end.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = F.col("absent_at") < F.lag("applied_by").over(by_end)
     return (
-        daily.withColumn("is_new", F.col("absent_at") >= previous_end)
-        .where("is_new")
-        .select(*steps.columns)
+        steps.withColumn("known", latest_start >= F.col("absent_at"))
+        .where("known IS NOT TRUE")
+        .withColumn("known", overlaps & _same(F.col("factor"), F.lag("factor").over(by_end)))
+        .where("known IS NOT TRUE")
+        .drop("known")
     )
 
 
@@ -80,6 +82,46 @@ def back_adjust(bars: DataFrame, payouts: DataFrame) -> DataFrame:
     )
 
 
+def _same(ratio: Column, other: Column) -> Column:
+    return F.abs(ratio - other) <= RATIO_TOLERANCE * other
+
+
+def _supported(rescalings: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ratios of downloads that rescaled anything, except those that one wrong quote explains.
+
+    A ratio needs another bar of the same download that moved alike. Failing that, it has to remove
+    a jump between the nearest other bars that were last fetched before it and after it.
+    """
+    ratio, download = F.col("ratio"), Window.partitionBy("ticker", "data_extracao")
+    neighbors = [F.lag(ratio, step).over(download.orderBy(ratio)) for step in (1, -1)]
+    marked = rescalings.withColumns(
+        {
+            "shared": F.greatest(*(_same(ratio, other) for other in (F.lit(1), *neighbors))),
+            "quiet": F.bool_and(_same(ratio, F.lit(1))).over(download),
+        }
+    )
+    marked = materialize(marked.where("NOT quiet"))
+    others = bars.where(F.col("close") > 0).select(
+        "ticker", "data_pregao", F.col("data_extracao").alias("fetched"), "close"
+    )
+
+    def nearest_level(fetched_then: Column) -> Column:
+        distance = F.struct(F.abs(F.datediff("data_pregao", "day")), "data_pregao")
+        return F.min_by(F.log("close"), F.when(fetched_then, distance))
+
+    before = nearest_level(F.col("fetched") <= F.col("absent_at"))
+    after = nearest_level(F.col("fetched") >= F.col("data_extracao"))
+    explaining = (
+        marked.where("NOT shared")
+        .join(others, "ticker")
+        .where(F.col("data_pregao") != F.col("day"))
+        .groupBy(rescalings.columns)
+        .agg((after - before).alias("jump"))
+        .where(F.abs(F.col("jump") - F.log(ratio)) < F.least(F.abs("jump"), F.lit(_ORDINARY_MOVE)))
+    )
+    return marked.where("shared").select(rescalings.columns).union(explaining.drop("jump"))
+
+
 def _rescalings(raw: DataFrame) -> DataFrame:
     """Each version's ``ratio`` to the one before, where its prices moved together or not at all.
 
@@ -96,9 +138,10 @@ def _rescalings(raw: DataFrame) -> DataFrame:
     return (
         with_previous_version(versions, "data_extracao", *PRICES)
         .withColumn("middle", evaluated_once(middle))
-        .where(lower.between(1 / MAX_FACTOR, MAX_FACTOR) & (upper <= lower * (1 + RATIO_TOLERANCE)))
+        .where((lower > 0) & _same(upper, lower))
         .select(
             "ticker",
+            F.col("data_pregao").alias("day"),
             "data_extracao",
             F.col("previous.data_extracao").alias("absent_at"),
             lower.alias("ratio"),

@@ -1,8 +1,15 @@
 WITH bars AS $bars,
+calendar AS (
+    SELECT data_pregao, row_number() OVER (ORDER BY data_pregao) AS session
+    FROM bars GROUP BY data_pregao
+),
 due_days AS (
     SELECT ticker, data_pregao
-    FROM (SELECT ticker, min(data_pregao) AS listed FROM bars GROUP BY ticker)
-    JOIN (SELECT DISTINCT data_pregao FROM bars) ON data_pregao >= listed
+    FROM (
+        SELECT ticker, min(data_pregao) AS listed
+        FROM symbols LEFT JOIN bars USING (ticker) GROUP BY ticker
+    )
+    JOIN calendar ON listed IS NULL OR data_pregao >= listed
 ),
 bad_days AS (
     SELECT ticker, data_pregao, true AS missing
@@ -11,11 +18,12 @@ bad_days AS (
     SELECT ticker, data_pregao, false FROM $bar_rule_violations
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 7) OVER (PARTITION BY ticker ORDER BY data_pregao) AS request
+    SELECT *, count(*) FILTER (apart) OVER (PARTITION BY ticker ORDER BY data_pregao) AS request
     FROM (
-        SELECT *, data_pregao - lag(data_pregao) OVER (PARTITION BY ticker ORDER BY data_pregao)
-                      AS pause
-        FROM bad_days SEMI JOIN symbols USING (ticker)
+        SELECT *, data_pregao - lag(data_pregao) OVER by_day > 7
+                  AND session - lag(session) OVER by_day > 1 AS apart
+        FROM bad_days JOIN calendar USING (data_pregao) SEMI JOIN symbols USING (ticker)
+        WINDOW by_day AS (PARTITION BY ticker ORDER BY data_pregao)
     )
 )
 SELECT ticker, ticker || '.SA' AS symbol, min(data_pregao) AS first_day,

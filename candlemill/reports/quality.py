@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from candlemill.functions.cells import VENDOR_SUFFIX
 from candlemill.functions.figures import total_volume
 from candlemill.operators.calendar import align, market_calendar, market_days
-from candlemill.operators.payouts import MAX_FACTOR
 from candlemill.operators.series import bars_so_far, by_day, preceding_bars
 from candlemill.schemas import BAR_KEY, MONTH_KEY, PRICES, VALUES
 from candlemill.session import materialize
@@ -104,22 +103,24 @@ def frozen_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
 def suspected_splits(bars: DataFrame, lasting_bars: int = 3, tolerance: float = 0.05) -> DataFrame:
     """Overnight jumps by a whole factor after which the price stays at its new level.
 
-    On back-adjusted bars, these are the splits that no download has restated yet.
+    Both levels must hold for ``lasting_bars``, so a jump nearer to either end of a ticker's history
+    is not reported. On back-adjusted bars, these are the splits that no download has restated yet.
     """
     next_bars = by_day().rowsBetween(Window.currentRow, lasting_bars - 1)
     jump, level = F.col("jump"), F.log("close")
     measured = bars.where(F.col("close") > 0).withColumns(
         {
             "previous_bar": F.lag("data_pregao").over(by_day()),
+            "bars_seen": F.count("*").over(by_day().rowsBetween(-lasting_bars, lasting_bars - 1)),
             "jump": F.coalesce(F.log("open"), level) - F.lag(level).over(by_day()),
             "rise": F.min(level).over(next_bars) - F.max(level).over(preceding_bars(lasting_bars)),
             "fall": F.min(level).over(preceding_bars(lasting_bars)) - F.max(level).over(next_bars),
         }
     )
     ratio = F.rint(F.exp(F.abs(jump)))
-    whole = ratio.between(2, MAX_FACTOR) & (F.abs(F.abs(jump) - F.log(ratio)) <= tolerance)
+    whole = (ratio >= 2) & (F.abs(F.abs(jump) - F.log(ratio)) <= tolerance)
     lasting = F.greatest("rise", "fall") > F.log(ratio) / 2
-    return measured.where(whole & lasting).select(
+    return measured.where(whole & lasting & (F.col("bars_seen") == 2 * lasting_bars)).select(
         *BAR_KEY, "previous_bar", F.pow(ratio, F.signum(jump)).alias("factor")
     )
 
@@ -128,16 +129,20 @@ def repair_requests(bars: DataFrame, symbols: DataFrame, join_days: int = 7) ->
     """The ranges to ask the vendor for again, so that monitored tickers miss no market day.
 
     From a ticker's first bar on, a day needs repair if it has no bar or one that breaks a rule.
-    Such days share a request unless they lie more than ``join_days`` calendar days apart.
+    A ticker without any bar lacks every market day. Such days share a request unless market days
+    that need no repair keep them more than ``join_days`` calendar days apart.
     """
     broken = F.greatest(*_broken_rules().values())
     checked = materialize(bars.select(*BAR_KEY, broken.alias("broken")))
     pause = F.datediff("data_pregao", F.lag("data_pregao").over(by_day()))
+    sessions_on = F.col("session") - F.lag("session").over(by_day())
+    begun = F.count("broken").over(bars_so_far()) > 0
+    never_quoted = F.count("broken").over(Window.partitionBy("ticker")) == 0
     return (
         align(checked, market_days(checked), symbols)
-        .withColumn("listed", F.count("broken").over(bars_so_far()) > 0)
-        .where(F.col("listed") & ~F.col("broken").eqNullSafe(False))
-        .withColumn("apart", pause > join_days)
+        .withColumns({"due": begun | never_quoted, "session": F.row_number().over(by_day())})
+        .where(F.col("due") & ~F.col("broken").eqNullSafe(False))
+        .withColumn("apart", (pause > join_days) & (sessions_on > 1))
         .withColumn("request", F.count_if("apart").over(bars_so_far()))
         .groupBy("ticker", "request")
         .agg(

@@ -4,10 +4,13 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from candlemill.operators.payouts import back_adjust, find_payouts
 from candlemill.operators.versions import current_bars
+from candlemill.queries.monitoring import unadjusted_splits
+from candlemill.queries.refining import back_adjust_history, payout_adjustments
 from candlemill.reports.quality import suspected_splits
 from tests.compare import values
 from tests.rows import bar_frame, day, raw_frame, raw_row, series, weekdays
@@ -68,6 +71,50 @@ def test_corrections_and_unit_errors_are_no_payouts(spark):
     assert closes == {("A3", date): TRADED[date] for date in DAYS[:-1]}
 
 
+def restated(ticker, closes, *downloads):
+    """A history landed at once, then single downloads of ``{bar number: close}``."""
+    first = [raw_row(ticker, *bar, "2024-06-01 22:00:00") for bar in zip(DAYS, closes)]
+    return first + [
+        raw_row(ticker, DAYS[number], close, f"2024-06-03 1{hour}:00:00")
+        for hour, download in enumerate(downloads)
+        for number, close in download.items()
+    ]
+
+
+def test_restatements_need_support_but_have_no_limit_in_size_or_number(spark):
+    ten, spoiled = [10.0] * 4, [10.0, 100.0, 10.0, 10.0]
+    cases = {
+        "TIMES60": (ten, [{2: 600.0, 3: 600.0}], [600.0] * 4),
+        "TIMES100": (ten, [{2: 1000.0, 3: 1000.0}], [1000.0] * 4),
+        "TWICE_A_DAY": (ten, [{2: 9.0, 3: 9.0}, {2: 4.5, 3: 4.5}], [4.5] * 4),
+        "LONE_QUOTE": (ten, [{3: 1000.0}], [10.0, 10.0, 10.0, 1000.0]),
+        "LONE_QUOTE_THEN_MORE": (ten, [{3: 1000.0, 4: 10.0}], [10.0, 10.0, 10.0, 1000.0, 10.0]),
+        "CORRECTED": (spoiled, [{1: 10.0}], ten),
+        "CORRECTED_THEN_MORE": (spoiled, [{1: 10.0}, {4: 10.0}], [10.0] * 5),
+        "LONE_BUT_NEEDED": (ten, [{3: 5.0, 4: 5.1}], [5.0, 5.0, 5.0, 5.0, 5.1]),
+    }
+    rows = [row for name, case in cases.items() for row in restated(name, case[0], *case[1])]
+    expected = {(name, date): c for name, case in cases.items() for date, c in zip(DAYS, case[2])}
+    assert adjusted_closes(spark, rows) == pytest.approx(expected)
+
+
+def test_sample_history_loses_split_sized_jumps_and_gains_none(spark, sample_dir, sample_bars):
+    adjusted = back_adjust_history(spark, sample_dir).orderBy("ticker", "data_pregao").toPandas()
+    assert adjusted["landed_close"].tolist() == sample_bars["close"].tolist()
+    payouts = payout_adjustments(spark, sample_dir).toPandas()
+    assert (payouts["absent_at"] < payouts["applied_by"]).all()
+    assert set(adjusted["ticker"][adjusted["payouts"] > 0]) <= set(payouts["ticker"])
+
+    priced = adjusted[adjusted["close"] > 0]
+    steps = np.log(priced[["landed_close", "close", "factor"]]).groupby(priced["ticker"]).diff()
+    rebased = steps[steps["factor"].abs() > 1e-9].abs()
+    assert len(rebased) > 20 and rebased["close"].sum() < rebased["landed_close"].sum()
+    assert not ((rebased["close"] > 0.5) & (rebased["landed_close"] <= 0.5)).any()
+    splits = unadjusted_splits(spark, sample_dir).toPandas()
+    jumps = splits.merge(priced[["ticker", "data_pregao"]].assign(jump=steps["close"]))
+    assert np.allclose(jumps["jump"], np.log(splits["factor"]), atol=0.25)
+
+
 def test_only_lasting_jumps_by_a_whole_factor_are_suspected_splits(spark):
     histories = {
         "SPLIT3": [20.0, 20.4, 20.2, 10.0, 0.0, 10.2, 10.1],
@@ -76,9 +123,12 @@ def test_only_lasting_jumps_by_a_whole_factor_are_suspected_splits(spark):
         "CRASH3": [20.0, 20.4, 20.2, 8.0, 8.1, 8.2, 8.0],
         "CENTS3": [20.0, 20.4, 20.2, 2020.0, 2030.0, 2010.0],
         "ONCE3": [5.0],
+        "LAST3": [20.0, 20.4, 20.2, 10.0],
+        "FIRST3": [10.0, 20.0, 20.2, 20.1],
     }
     rows = [row for ticker, closes in histories.items() for row in series(ticker, closes)]
     assert values(suspected_splits(bar_frame(spark, rows))) == [
+        ("CENTS3", day("2025-01-09"), day("2025-01-08"), 100.0),
         ("MERGE3", day("2025-01-10"), day("2025-01-09"), 10.0),
         ("SPLIT3", day("2025-01-09"), day("2025-01-08"), 0.5),
     ]
