@@ -9,6 +9,7 @@ VENDOR_SUFFIX = ".SA"
 # Spark's casts also accept forms such as '1d', '0x1p3' and 'NaN', so text is matched first.
 _DECIMAL_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
+_PLAIN_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*)(\.\d*)? *\z"
 
 _LONG_LIMIT = float(2**63)
 
@@ -28,6 +29,11 @@ def parse_volume(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
 
 
+def parse_cut_volume(text: Column) -> Column:
+    """Like ``parse_volume``, but a fraction is allowed and cut off exactly."""
+    return parse_volume(F.regexp_replace(text, _PLAIN_NUMBER, r"$1\0$2"))
+
+
 def truncate_volume(number: Column) -> Column:
     """A floating-point volume cut toward zero; null if it does not fit 64 bits."""
     return F.when((number >= -_LONG_LIMIT) & (number < _LONG_LIMIT), number.try_cast("long"))

@@ -1,6 +1,6 @@
 """Arithmetic behind published figures."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Decimals kept by the refined table, and by prices shown on the dashboard.
@@ -39,17 +39,18 @@ def direction(change: Column) -> Column:
     return F.when(change >= 0, "up").otherwise("down")
 
 
-def total_volume(volume: Column | str) -> Column:
-    """Aggregate: summed volume. A total beyond 64 bits is null instead of failing the job."""
-    return F.try_sum(volume)
+def total_volume(volume: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact summed volume. Only a total beyond 64 bits is null."""
+    total = F.sum(F.col(volume).cast("decimal(28, 0)"))
+    return (total.over(window) if window else total).try_cast("long")
 
 
 def exact_mean_sql(column: str) -> str:
     """SQL aggregate: the mean of a four-decimal column, rounded to four decimals.
 
     Such means often end in an exact half, which a sum of doubles tips either way depending on
-    row order. Decimals avoid that; values too large for them have no fraction left to protect.
+    row order. Decimals avoid that. They end at 1e26, and the mean of any larger value is null.
     """
-    return f"""CASE WHEN max(abs({column})) < 1e17
-        THEN double(round(avg(try_cast({column} AS decimal(28, 10))), {TABLE_DECIMALS}))
-        ELSE round(avg({column}), {TABLE_DECIMALS}) END"""
+    exact = f"try_cast({column} AS decimal(34, 8))"
+    return f"""CASE WHEN count({exact}) = count({column})
+        THEN double(round(try_avg({exact}), {TABLE_DECIMALS})) END"""

@@ -15,6 +15,7 @@ from candlemill.session import materialize
 # Factors are sought among this many trial patterns at a time. They take 4 KB per market day.
 TRIAL_PATTERNS = 512
 
+_MAX_PASSES = 200
 _TOLERANCE = 1e-6
 _SCHEMA = "factor int, data_pregao date, weight double, explained double"
 
@@ -53,7 +54,7 @@ def _leading_components(
     """
     patterns = np.random.default_rng(0).standard_normal((len(axis), min(trials, len(axis))))
     previous = np.inf
-    while True:
+    for _ in range(_MAX_PASSES):
         basis, _ = np.linalg.qr(patterns)
         patterns = _project(vectors, axis, basis)
         ascending, rotation = np.linalg.eigh(basis.T @ patterns)
@@ -61,6 +62,7 @@ def _leading_components(
         if trials >= len(axis) or np.allclose(previous, variances, rtol=_TOLERANCE):
             return variances, (basis @ rotation[:, ::-1][:, :count]).T
         previous = variances
+    raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes; use more trials")
 
 
 def _project(vectors: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlemill.functions.cells import finite, parse_price, parse_volume, truncate_volume
+from candlemill.functions.cells import (
+    finite,
+    parse_cut_volume,
+    parse_price,
+    parse_volume,
+    truncate_volume,
+)
 from candlemill.functions.dates import (
     bar_date_text,
     clock_text,
@@ -104,7 +110,7 @@ def type_text_rows(text_rows: DataFrame) -> DataFrame:
         {
             "data_pregao": parse_day(F.col("date")),
             **{REFINED_NAMES[name]: parse_price(F.col(name)) for name in PRICES},
-            REFINED_NAMES["volume"]: parse_volume(F.col("volume")),
+            REFINED_NAMES["volume"]: parse_cut_volume(F.col("volume")),
         }
     )
     status = (

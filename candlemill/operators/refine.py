@@ -9,6 +9,8 @@ from candlemill.operators.versions import current_bars
 from candlemill.schemas import BAR_KEY, MONTH_KEY, MONTHLY, REFINED, REFINED_NAMES
 
 MOVING_AVERAGE_BARS = 5
+# The earlier bars on which a bar's figures depend, beyond those of its month.
+LEAD_IN_BARS = MOVING_AVERAGE_BARS - 1
 
 
 def refine(raw: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def with_monthly_figures(bars: DataFrame) -> DataFrame:
     )
     counted = bars.withColumns(
         {
-            "volume_total_mes": total_volume("volume").over(month),
+            "volume_total_mes": total_volume("volume", month),
             "qtd_pregoes_mes": F.count("*").over(month),
         }
     )

@@ -115,27 +115,25 @@ def download_health(
     downloads: DataFrame, symbols: DataFrame, days: int = DOWNLOAD_DAYS
 ) -> DataFrame:
     """Per run day and monitored ticker: ``ok``, ``empty``, ``failed`` or ``missing``."""
-    if days > 63:
-        raise ValueError("download health covers requests of at most 63 days")
     usable = F.filter("bars", lambda entry: is_requested(entry, days))
-
-    def mark_day(seen: Column, entry: Column) -> Column:
-        return seen.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), days_back(entry)))
-
-    # A download's days are kept as bits of one number, so its entries never enter a shuffle.
+    # Only the days of a download's entries enter a shuffle, never their prices.
     attempts = downloads.select(
         "download_id",
         run_day().alias("run_day"),
         ticker_of(F.col("symbol")).alias("ticker"),
-        F.col("bars").isNull().alias("failed"),
-        F.aggregate(usable, F.lit(0).cast("long"), mark_day).alias("day_bits"),
+        F.array_distinct(F.transform(usable, days_back)).alias("days"),
         (F.array_size("bars") - F.array_size(usable)).alias("strays"),
     ).distinct()
-    outcomes = attempts.groupBy("run_day", "ticker").agg(
-        F.count("*").alias("attempts"),
-        F.count_if("failed").alias("failed"),
-        F.bit_count(F.bit_or("day_bits")).cast("long").alias("usable_days"),
-        F.sum("strays").alias("stray_entries"),
+    once = F.coalesce("place", F.lit(0)) == 0
+    outcomes = (
+        attempts.select("*", F.posexplode_outer("days").alias("place", "day"))
+        .groupBy("run_day", "ticker")
+        .agg(
+            F.count_if(once).alias("attempts"),
+            F.count_if(F.isnull("strays")).alias("failed"),
+            F.size(F.collect_set("day")).cast("long").alias("usable_days"),
+            F.sum(F.when(once, F.col("strays"))).alias("stray_entries"),
+        )
     )
     status = (
         F.when(F.col("attempts") == 0, "missing")

@@ -72,6 +72,28 @@ def test_volumes_are_whole_numbers_of_64_bits(spark):
     assert_maps(spark, cells.truncate_volume, floats, "double")
 
 
+def test_a_volume_with_a_fraction_is_cut_exactly(spark):
+    cut = {"100.0": 100, " 12.7 ": 12, "-12.7": -12, "+12.": 12, ".4": 0, "-.4": 0, "7": 7}
+    limits = {f"{2**63 - 1}.9": 2**63 - 1, f"{-(2**63)}.9": -(2**63), f"{2**63}.0": None}
+    unreadable = dict.fromkeys(["1e3", ".", "", "-", "1.2.3", "12,5", None])
+    assert_maps(spark, cells.parse_cut_volume, cut | limits | unreadable)
+
+
+def test_only_a_total_beyond_64_bits_is_null(spark):
+    volumes = [("fits", 2**62), ("fits", 2**62), ("fits", -(2**62))] + [("beyond", 2**62)] * 2
+    rows = spark.createDataFrame(volumes, "case string, volume long").coalesce(1)
+    totals = rows.groupBy("case").agg(figures.total_volume("volume"))
+    assert dict(totals.collect()) == {"fits": 2**62, "beyond": None}
+
+
+def test_means_are_exact_as_far_as_decimals_reach(spark):
+    groups = {"half": [0.0001, 0.0002, None], "huge": [1e20, 0.0003, -1e20], "beyond": [1e26, 1.0]}
+    rows = [(case, value) for case, values in groups.items() for value in values]
+    mean = F.expr(figures.exact_mean_sql("value"))
+    means = spark.createDataFrame(rows, "case string, value double").groupBy("case").agg(mean)
+    assert dict(means.collect()) == {"half": 0.0002, "huge": 0.0001, "beyond": None}
+
+
 def test_every_vendor_suffix_is_removed(spark):
     assert_maps(spark, cells.ticker_of, {"A3.SA.SA": "A3", "a3.sa": "a3.sa", " A3.SA": " A3"})
 
