@@ -1,5 +1,7 @@
 """The object store's notices of written files."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from candlemill.functions.dates import day_text
 
 # Where the raw layer lies in a bucket, and the key of one landed file.
 RAW_PREFIX = "raw/"
-RAW_FILE_KEY = r"\Araw/data_particao=([^/]+)/ticker=([^/]+)/dados\.parquet\z"
+RAW_FILE_STEM = "dados"
+RAW_FILE_KEY = rf"\A{RAW_PREFIX}data_particao=([^/]+)/ticker=([^/]+)/{RAW_FILE_STEM}\.parquet\z"
 
 # Records stay text at first, so that a malformed later one cannot spoil the first.
-_ENVELOPE_SCHEMA = "payloads array<struct<Records: array<string>>>, complete boolean"
+_ENVELOPE_SCHEMA = "array<struct<Records: array<string>, mark: string>>"
 _RECORD_SCHEMA = "s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -68,13 +71,18 @@ def with_event_day(events: DataFrame) -> DataFrame:
 
 
 def _with_records(events: DataFrame) -> DataFrame:
-    """Add a payload's ``records`` as text; null unless the payload is one valid JSON object.
+    """Add a payload's ``records`` as text; null unless it is one object whose first record is too.
 
-    ``from_json`` ignores whatever follows the first value. Inside an envelope, such trailing
-    text breaks the parse or hides the ``complete`` mark.
+    ``from_json`` ignores whatever follows the first value. Inside a list that ends in a secret
+    mark, such trailing text breaks the parse or moves the mark out of second place.
     """
-    text = F.concat(F.lit('{"payloads":['), "payload", F.lit('],"complete":true}'))
+    mark = uuid.uuid4().hex
+    text = F.concat(F.lit("["), "payload", F.lit(f',{{"mark":"{mark}"}}]'))
     envelope = F.from_json(text, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    intact = F.col("envelope.complete") & (F.size("envelope.payloads") == 1)
-    records = F.when(intact, F.get("envelope.payloads", 0)["Records"])
+    intact = F.get("envelope", 1)["mark"] == mark
+    # As text, a string that spells out a record looks like that record. It needs escapes to do so.
+    quoted = F.col("payload").contains("\\") & F.isnull(
+        F.get_json_object("payload", "$.Records[0].s3")
+    )
+    records = F.when(intact & ~quoted, F.get("envelope", 0)["Records"])
     return events.withColumn("envelope", evaluated_once(envelope)).withColumn("records", records)

@@ -1,6 +1,7 @@
 """Acting on storage notices: routing them, and starting the refine job when they call for it."""
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.notices import classify_events, triggers, with_event_day
 from candlemill.schemas import LONG, STRING, TIMESTAMP, schema_of
 from candlemill.session import materialize
+from candlemill.sources.filesystem import Folder
 from candlemill.sources.lock import LOCK_LIFETIME_SECONDS, run_lock
 from candlemill.sources.partitioned import PartitionedTable
 
@@ -24,6 +26,8 @@ DECISIONS = schema_of(
     event_day=STRING,
 )
 
+_DELIVERY, _STATE, _WAITING = "delivery-", "_state", "waiting"
+
 
 def route_events(events: DataFrame, folder: str) -> DataFrame:
     """Decide each distinct event's outcome and return the decisions.
@@ -53,25 +57,35 @@ def start_once(
 
     Returns those triggers with a ``decision``. The earliest ``started`` the run and gives it its
     ``run_id``; the others are ``skipped``, because that run reads their files too. While another
-    process holds the lock all are ``deferred``. Triggers count as served only once the job has
-    succeeded, so deferred ones and those of a failed run are taken up by the next call.
+    process holds the lock all are ``deferred``. Triggers stay in an inbox until a job has succeeded
+    for them, so the next call takes up deferred ones and those of a failed run, whatever it is given.
     """
     spark = events.sparkSession
     served = PartitionedTable(
         spark, f"{control_folder}/served", DECISIONS, ("event_id",), ("event_day",)
     )
-    arrived = materialize(with_event_day(triggers(events)))
+    # Each caller writes a folder of its own, as it does not hold the lock yet.
+    inbox = Folder(spark, f"{control_folder}/inbox")
+    delivered, own = with_event_day(triggers(events)), f"{_DELIVERY}{uuid.uuid4().hex}"
+    delivered.write.parquet(f"{inbox.path}/{own}")
+    inbox.write_text(f"{own}/{_STATE}", _WAITING)
     with run_lock(spark, f"{control_folder}/lock", lock_lifetime_seconds) as locked:
+        names = inbox.names(_DELIVERY) if locked else [own]
+        deliveries = [name for name in names if inbox.read_text(f"{name}/{_STATE}") == _WAITING]
+        paths = [f"{inbox.path}/{name}" for name in deliveries]
+        arrived = spark.read.schema(delivered.schema).parquet(*paths).distinct()
         waiting = arrived.join(served.read(served.partitions_of(arrived)), "event_id", "left_anti")
         earliest = waiting.orderBy("event_time", "event_id").select("event_id")
         starter = earliest.first() if locked else None
-        if starter is None:
+        decisions = _decided(waiting, starter and starter.event_id)
+        if starter:
+            logger.info("Starting a run for event %d", starter.event_id)
+            job()
+            served.append_new(decisions)
+        else:
             logger.info("No run started: %s", "nothing waits" if locked else "another is going")
-            return _decided(waiting, None).drop("event_day")
-        logger.info("Starting a run for event %d", starter.event_id)
-        job()
-        decisions = _decided(waiting, starter.event_id)
-        served.append_new(decisions)
+        for name in deliveries if locked else ():
+            inbox.write_text(f"{name}/{_STATE}", "served")
     return decisions.drop("event_day")
 
 

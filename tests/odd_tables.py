@@ -216,6 +216,8 @@ def _arrival_events() -> list[dict]:
     valid = json.dumps({"Records": [record("raw/é.txt")]}, indent=1)
     payloads = [None, "", "null", "[]", "{}", valid, valid[:-2], valid + " x", valid + "}"]
     payloads += [f"[{valid}]", f"{valid},{valid}", valid.lower(), valid.replace('"', "'"), []]
+    payloads += [[json.dumps(record("raw/x"))], valid + '],"complete":true}', valid + '],"a":[1']
+    payloads += [valid + ',{"mark":"guess"}]', [record("raw/x"), json.dumps(record("raw/y"))]]
     payloads += [[None], [record(None)], [record("raw/x", None)], [record("raw/"), 5, None, "x"]]
     payloads += [[record(key)] for key in ("RAW/x", " raw/x", "rawdata/x", "", "refined/x")]
     payloads += [[record("raw/data_particao=/ticker=A/dados.parquet")]]

@@ -9,8 +9,9 @@ from unittest.mock import Mock
 import pytest
 
 from candlemill.plans.triggering import route_events, start_once
+from candlemill.queries.arrivals import start_refine_once
 from candlemill.sources.lock import LOCK_LIFETIME_SECONDS, run_lock
-from tests.compare import values
+from tests.compare import defined_frame, values
 from tests.rows import event, frame, notice, record
 
 EVENTS = [
@@ -45,18 +46,29 @@ def test_one_run_serves_all_waiting_triggers_once(spark, folder):
     assert decisions(spark, later, job, folder) == [(5, "started", 5)]
 
 
+def test_sample_notices_start_one_run_that_refines_every_bar(spark, sample_dir, sample_bars):
+    routed = defined_frame("route_arrival_events", sample_dir).query("outcome == 'trigger'")
+    earliest = routed.sort_values(["event_time", "event_id"]).event_id.iloc[0]
+    decided = start_refine_once(spark, sample_dir)
+    assert values(decided.groupBy("decision", "run_id", "refined_bars").count()) == [
+        ("skipped", earliest, len(sample_bars), len(routed) - 1),
+        ("started", earliest, len(sample_bars), 1),
+    ]
+
+
 def test_triggers_wait_while_another_run_holds_the_lock(spark, folder):
     job = Mock()
     with run_lock(spark, f"{folder}/lock"):
         assert decisions(spark, EVENTS[:1], job, folder) == [(1, "deferred", None)]
     job.assert_not_called()
-    assert decisions(spark, EVENTS[:1], job, folder) == [(1, "started", 1)]
+    assert decisions(spark, [], job, folder) == [(1, "started", 1)]
+    assert decisions(spark, EVENTS[:1], job, folder) == []
 
 
 def test_failed_run_releases_the_lock_and_leaves_its_triggers_waiting(spark, folder):
     with pytest.raises(OSError):
         decisions(spark, EVENTS[:1], Mock(side_effect=OSError), folder)
-    assert decisions(spark, EVENTS[:1], Mock(), folder) == [(1, "started", 1)]
+    assert decisions(spark, [], Mock(), folder) == [(1, "started", 1)]
 
 
 @pytest.mark.parametrize("seconds_left, available", [(60, False), (-60, True)])
