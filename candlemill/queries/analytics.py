@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.queries import inputs
-from candlemill.reports import indicators, market, prices, risk, sketches
+from candlemill.reports import backtest, indicators, market, prices, risk, sketches
 
 
 def filled_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.average_crossovers(inputs.bars(spark, data_dir))
 
 
+def backtest_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of holding each ticker above its moving average, beside buy-and-hold."""
+    return backtest.moving_average_trades(inputs.bars(spark, data_dir))
+
+
 def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands of two standard deviations around each ticker's twenty-bar average."""
     return indicators.price_bands(inputs.bars(spark, data_dir))

@@ -52,10 +52,20 @@ LIMIT :count
 """
 
 
+def standard_reports(refined: DataFrame, ticker: str, count: int = 10) -> dict[str, DataFrame]:
+    """The four standard statements by name, each with its rows in order."""
+    return {
+        "ticker_summary": _run(TICKER_SUMMARY_SQL, refined),
+        "monthly_comparison": monthly_comparison(refined),
+        "daily_view": daily_view(refined),
+        "latest_bars": _run(LATEST_FOR_TICKER_SQL, refined, ticker=ticker, count=count),
+    }
+
+
 def ticker_summary(refined: DataFrame) -> DataFrame:
     """All tickers ranked by mean daily change, with their highest and lowest prices."""
     order = [F.desc_nulls_last("media_variacao"), F.asc("ticker")]
-    return with_position(_run(TICKER_SUMMARY_SQL, refined), order)
+    return with_position(_run(TICKER_SUMMARY_SQL, refined), order).orderBy("position")
 
 
 def monthly_comparison(refined: DataFrame) -> DataFrame:

@@ -104,6 +104,16 @@ def test_outlook_equals_the_forecast_made_once_the_bar_has_come(spark, kind):
     assert_same_rows(outlook, expected.select(*outlook.columns))
 
 
+def test_outlook_of_every_ticker_stays_near_its_last_bar(spark, sample_dir, sample_bars):
+    last = sample_bars[sample_bars.close > 0].groupby("ticker").close.last()
+    outlook = modeling.next_bar_outlook(spark, sample_dir).toPandas().set_index("ticker")
+    outlook = outlook.loc[last.index]
+    assert (np.abs(np.log(outlook.predicted_close / last)) < 0.05).mean() > 0.95
+    assert outlook.predicted_close.between(outlook.predicted_low, outlook.predicted_high).all()
+    base_rate = (sample_bars.close >= sample_bars.open).mean()
+    assert outlook.probability_up.mean() == pytest.approx(base_rate, abs=0.05)
+
+
 def test_loading_a_model_that_was_never_saved_fails_clearly(spark, folder):
     with pytest.raises(FileNotFoundError, match="VolumeForecast"):
         VolumeForecast.load(spark, folder)
@@ -188,6 +198,13 @@ def test_planted_anomalies_score_highest_and_are_explained(spark):
     assert worst.flagged.all() and scored.flagged.mean() < 0.01
 
 
+def test_sample_bars_with_impossible_closes_rank_as_anomalies(spark, sample_dir, sample_bars):
+    scored = sorted_frame(modeling.score_bar_anomalies(spark, sample_dir))
+    assert_has_columns(scored, sample_bars[KEY].reset_index(drop=True))
+    impossible = ((sample_bars.close <= 0) & (sample_bars.open > 0)).to_numpy()
+    assert impossible.any() and scored.score[impossible].min() > scored.score.quantile(0.95)
+
+
 def test_the_bar_after_a_bad_quote_is_not_blamed_for_it(spark):
     features = anomalies.bar_features(bar_frame(spark, series("A3", [10.0, 10.0, 0.0, 10.0])))
     assert [gap for _, gap in values(features, "data_pregao", "gap")] == [None, 0, -2, 0]
