@@ -42,7 +42,7 @@ _OPTIONS = {
     "last_day": {**_DAY, "help": "the last trading day"},
     "lock_seconds": {"type": int, "help": "when a run's lock expires (default: %(default)s)"},
     "every": {"help": "keep running at an interval such as '5 minutes'"},
-    "ticker": {"help": "one ticker (default: %(default)s)"},
+    "ticker": {"help": "the ticker to show in detail"},
     "view": {"choices": DASHBOARD_VIEWS, "help": "what to compute (default: %(default)s)"},
     "statement": {"help": "a Spark SQL statement"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see 'candlemill list'"},

@@ -12,14 +12,16 @@ from candlemill.operators.downloads import DOWNLOAD_DAYS
 from candlemill.plans import landing, refining, reporting, triggering, upkeep
 from candlemill.queries.registry import all_queries
 from candlemill.reports.dashboard import ALL_TICKERS
-from candlemill.schemas import RAW
+from candlemill.schemas import INPUT_TABLES, RAW
 from candlemill.sources import catalog
 from candlemill.sources.files import stream_files
 from candlemill.sources.filesystem import Folder
-from candlemill.sources.layers import between_days, read_raw_files, refined_layer
+from candlemill.sources.layers import between_days, refined_layer
 from candlemill.sources.lock import LOCK_LIFETIME_SECONDS
+from candlemill.sources.raw_files import RawFiles, read_raw_files
 from candlemill.sources.tables import read_input, read_vendor_csv
 from candlemill.streaming.bars import RefinedRefresh
+from candlemill.streaming.notices import ReplacedFiles
 
 TABLE = "market.refined_bars"
 
@@ -88,7 +90,7 @@ def backfill(
     by_ticker: bool = False,
 ) -> None:
     """Rebuild a range of days of the refined layer and publish it."""
-    refining.backfill(read_raw_files(spark, raw), first_day, last_day, refined, by_ticker)
+    refining.backfill(RawFiles(spark, raw), first_day, last_day, refined, by_ticker)
     publish(spark, refined, table, by_ticker)
 
 
@@ -141,10 +143,25 @@ def follow(
     by_ticker: bool = False,
 ) -> None:
     """Merge newly arrived raw files into the refined layer."""
-    job = RefinedRefresh(spark, state, refined, table, by_ticker)
+    job = RefinedRefresh(spark, state, refined, table, by_ticker, RawFiles(spark, raw))
     job.start(stream_files(spark, raw, RAW, rewritten=True), every).awaitTermination()
 
 
+def follow_notices(
+    spark: SparkSession,
+    events: str,
+    raw: str,
+    refined: str,
+    state: str,
+    table: str = TABLE,
+    every: str | None = None,
+    by_ticker: bool = False,
+) -> None:
+    """Refresh the refined layer from the raw files that notices announce, even replaced ones."""
+    job = ReplacedFiles(spark, state, raw, refined, table, by_ticker)
+    job.start(stream_files(spark, events, INPUT_TABLES["arrival_events"]), every).awaitTermination()
+
+
 def drift(spark: SparkSession, raw: str, refined: str) -> DataFrame:
     """List the days on which the refined layer differs from a rebuild."""
     return refining.drift(read_raw_files(spark, raw), _read_refined(spark, refined))
@@ -159,6 +176,21 @@ def sql(
     return spark.sql(statement)
 
 
+def report(
+    spark: SparkSession,
+    refined: str,
+    symbols: str,
+    ticker: str,
+    into: str,
+    table: str = TABLE,
+    by_ticker: bool = False,
+) -> DataFrame:
+    """Save the standard reports on the refined table as CSV, and digest them by ticker."""
+    if not spark.catalog.tableExists(table):
+        publish(spark, refined, table, by_ticker)
+    return reporting.run_reports(table, read_input(spark, symbols, "symbols"), into, ticker)
+
+
 def export(
     spark: SparkSession,
     refined: str,
@@ -172,10 +204,15 @@ def export(
 
 
 def dashboard(
-    spark: SparkSession, files: str, ticker: str = ALL_TICKERS, view: str = "panels"
+    spark: SparkSession,
+    files: str,
+    ticker: str = ALL_TICKERS,
+    view: str = "panels",
+    symbols: str | None = None,
 ) -> DataFrame:
     """Compute the dashboard's cards, charts or table from an export."""
-    return reporting.dashboard_from_export(spark, files, ticker, view)
+    companies = read_input(spark, symbols, "symbols") if symbols else None
+    return reporting.dashboard_from_export(spark, files, ticker, view, companies)
 
 
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
@@ -201,8 +238,10 @@ COMMANDS = (
     cycle,
     trigger,
     follow,
+    follow_notices,
     drift,
     sql,
+    report,
     export,
     dashboard,
     query,

@@ -1,22 +1,42 @@
 """Lookups and comparisons between tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.session import materialize
+
 BROADCAST_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit; else they join by shuffle.
+    """Measure stored ``rows`` and mark them for broadcast if they fit; else they join by shuffle.
 
     Spark would reach the same decision by itself, but only after shuffling the large side.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    width = sum(_bytes_of(rows[name], kind) for name, kind in rows.dtypes)
+    size = rows.agg(F.sum(width)).first()[0] or 0
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
+class Selection:
+    """The distinct keys that a job works on, computed and measured once for any number of joins."""
+
+    def __init__(self, keys: DataFrame, on: Sequence[str]):
+        self.keys = materialize(keys)
+        self._on = list(on)
+        self._lookup = broadcast_if_small(self.keys, BROADCAST_BYTES)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys, and that key's other columns."""
+        return rows.join(self._lookup, self._on)
+
+    def thinned(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``thin`` of the skewed rows with one of the keys. A join that shuffles comes second."""
+        return self.of(thin(rows)) if self._lookup is self.keys else thin(self.of(rows))
+
+
 def with_company(rows: DataFrame, symbols: DataFrame, how: str = "left") -> DataFrame:
     """Add each ticker's ``company``. The symbol list grows, so Spark picks the join by size."""
     return rows.join(symbols.select("ticker", "company"), "ticker", how)
@@ -47,3 +67,12 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
         .select(*key, "row.*", "action")
         .select(*new.columns, "action")
     )
+
+
+def _bytes_of(value: Column, kind: str) -> Column:
+    """About what a value takes in a row: a slot of eight bytes, and any content beyond it."""
+    if kind.startswith(("array", "map", "struct")):
+        value = F.to_json(value)
+    elif kind not in ("string", "binary"):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0))

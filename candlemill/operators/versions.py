@@ -58,6 +58,11 @@ def current_bars(raw: DataFrame) -> DataFrame:
     return standing_bars(latest_versions(raw))
 
 
+def last_bars_of(keyed: DataFrame) -> DataFrame:
+    """Like ``current_bars``, for rows that have been through ``keyed_rows`` already."""
+    return standing_bars(first_per_group(keyed, BAR_KEY, newest_first()))
+
+
 def raw_between(raw: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The raw rows dated within a range, by a text comparison that reaches the Parquet scan."""
     day_after = last_day + dt.timedelta(days=1)

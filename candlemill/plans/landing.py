@@ -15,9 +15,11 @@ from candlemill.operators.downloads import (
     run_day,
 )
 from candlemill.operators.extracts import EXTRACTED, extract_rejects, extracted_rows, wide_raw_rows
+from candlemill.operators.notices import RAW_FILE_STEM
 from candlemill.operators.versions import latest_versions
 from candlemill.schemas import VALUES
 from candlemill.session import materialize
+from candlemill.sources.filesystem import Folder
 from candlemill.sources.layers import RAW_KEY, day_levels, raw_layer
 from candlemill.sources.partitioned import PartitionedTable
 
@@ -29,6 +31,18 @@ def import_history(raw: DataFrame, raw_folder: str, by_ticker: bool = False) ->
     raw_layer(raw.sparkSession, raw_folder, by_ticker).overwrite(latest_versions(raw))
 
 
+def land_in_place(raw: DataFrame, raw_folder: str, by_ticker: bool = False) -> None:
+    """Merge raw rows into a layer whose files keep fixed names, for readers that rely on those.
+
+    The last version of each day and ticker wins. A stream of new files cannot see such a landing;
+    follow the storage notices instead.
+    """
+    layer = raw_layer(raw.sparkSession, raw_folder, by_ticker)
+    layer.upsert_newest(materialize(latest_versions(raw)), ["data_extracao", "date"])
+    just_written = "/".join([*(f"{level}=*" for level in layer.partition_by), "part-*"])
+    Folder(raw.sparkSession, raw_folder).name_files(just_written, RAW_FILE_STEM)
+
+
 def land_downloads(
     downloads: DataFrame,
     symbols: DataFrame,

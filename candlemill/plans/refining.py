@@ -1,24 +1,23 @@
-"""Building the refined table: in full, for a range of days, or from new rows only."""
+"""Building the refined table, in full or for a range of days."""
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.downloads import DOWNLOAD_DAYS
-from candlemill.operators.joins import broadcast_if_small, changes_between
-from candlemill.operators.refine import MOVING_AVERAGE_BARS, refine, refine_bars
-from candlemill.operators.versions import current_bars, raw_between
+from candlemill.operators.joins import Selection, changes_between
+from candlemill.operators.ranking import top_per_group
+from candlemill.operators.refine import LEAD_IN_BARS, refine, refine_bars
+from candlemill.operators.versions import current_bars
 from candlemill.plans.landing import land_downloads
 from candlemill.reports.summaries import month_end_report
-from candlemill.schemas import BAR_KEY, REFINED
+from candlemill.schemas import BAR_KEY
 from candlemill.session import materialize
 from candlemill.sources.catalog import publish
-from candlemill.sources.layers import raw_layer, read_raw_files, refined_layer
-from candlemill.sources.partitioned import PartitionedTable
-from candlemill.sources.versions import VersionStore
-
-_LEAD_IN = MOVING_AVERAGE_BARS - 1
+from candlemill.sources.layers import raw_layer, refined_layer
+from candlemill.sources.raw_files import RawFiles, read_raw_files
 
 
 def refine_all(
@@ -51,7 +50,7 @@ def run_daily_cycle(
 
 
 def backfill(
-    raw: DataFrame,
+    raw: RawFiles,
     first_day: dt.date,
     last_day: dt.date,
     refined_folder: str,
@@ -65,42 +64,11 @@ def backfill(
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     days = [str(first_day + dt.timedelta(n)) for n in range((last_day - first_day).days + 1)]
     rebuilt = refine_bars(_bars_around(raw, first_day, last_day))
-    refined = refined_layer(raw.sparkSession, refined_folder, by_ticker)
+    refined = refined_layer(raw.spark, refined_folder, by_ticker)
     refined.overwrite(rebuilt.where(F.col("data_pregao").between(first_day, last_day)), days)
     return refined.read(days)
 
 
-def merge_raw_rows(raw: DataFrame, versions: VersionStore, refined: PartitionedTable) -> DataFrame:
-    """Merge new, late and corrected raw rows into the refined layer; return the changed rows.
-
-    A bar feeds its own month's figures and the moving averages after it, so each ticker is
-    recomputed from its earliest touched month. Only days on which a row differs are rewritten.
-    The first call fills both ``versions`` and ``refined``.
-    """
-    touched = versions.absorb(raw)
-    refined.recover()
-    if not refined.partitions():
-        rows = refine_bars(versions.bars())
-        refined.overwrite(rows)
-        return rows.withColumn("action", F.lit("insert"))
-
-    starts = materialize(touched.groupBy("ticker").agg(F.min("ano_mes").alias("since")))
-    earliest = starts.agg(F.min("since")).first()[0]
-    days = [day for day in refined.partitions() if earliest and day >= earliest]
-    lookup = broadcast_if_small(starts)
-
-    def affected(rows: DataFrame) -> DataFrame:
-        since_start = rows.join(lookup, "ticker").where(F.col("ano_mes") >= F.col("since"))
-        return since_start.select(*REFINED.names)
-
-    recomputed = refine_bars(versions.bars_since(starts, _LEAD_IN))
-    changes = materialize(
-        changes_between(affected(refined.read(days)), affected(recomputed), BAR_KEY)
-    )
-    refined.upsert(changes.where(F.col("action") != "delete"), replacing=changes)
-    return changes
-
-
 def drift(raw: DataFrame, refined: DataFrame) -> DataFrame:
     """Per day on which stored refined rows differ from a rebuild, how many and in which way."""
     action = F.col("action")
@@ -116,17 +84,40 @@ def drift(raw: DataFrame, refined: DataFrame) -> DataFrame:
     )
 
 
-def _bars_around(raw: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """The bars that figures within a range depend on: its whole months and a lead-in."""
-    near = min(first_day.replace(day=1), first_day - dt.timedelta(days=14))
+def _bars_around(raw: RawFiles, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The bars that figures within a range depend on: its whole months and a lead-in.
+
+    Older days are read only while some ticker was halted, thinly traded or new, and only for those.
+    """
+    near = str(min(first_day.replace(day=1), first_day - dt.timedelta(days=14)))
     next_month = (last_day.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
-    bars = materialize(current_bars(raw_between(raw, near, next_month - dt.timedelta(days=1))))
-    # Only tickers that were halted, thinly traded or new need their older rows shuffled.
-    short = (
-        bars.groupBy("ticker")
-        .agg(F.count_if(F.col("data_pregao") < first_day).alias("lead_in"))
-        .where(F.col("lead_in") < _LEAD_IN)
-        .select("ticker")
-    )
-    older = raw.where(F.col("date") < str(near)).join(broadcast_if_small(short), "ticker")
-    return bars.unionByName(current_bars(older))
+    bars = materialize(current_bars(_rows_dated(raw, near, str(next_month))))
+    day = F.col("data_pregao")
+    for start, end in _growing_steps_back(raw.days(), near):
+        short = (
+            bars.groupBy("ticker")
+            .agg(F.count_if(day < first_day).alias("lead_in"), F.max(day).alias("last"))
+            .where((F.col("lead_in") < LEAD_IN_BARS) & (F.col("last") >= first_day))
+        )
+        tickers = Selection(short.select("ticker"), ["ticker"])
+        if tickers.keys.isEmpty():
+            break
+        older = tickers.thinned(_rows_dated(raw, start, end), current_bars)
+        latest = top_per_group(older, ["ticker"], [day.desc()], LEAD_IN_BARS)
+        bars = bars.unionByName(materialize(latest.drop("position")))
+    return bars
+
+
+def _rows_dated(raw: RawFiles, start: str, end: str) -> DataFrame:
+    """The raw rows from one day to before another. Parquet prunes the files outside day folders."""
+    rows = raw.read(lambda day: start <= day < end)
+    return rows.where((F.col("date") >= start) & (F.col("date") < end))
+
+
+def _growing_steps_back(days: list[str], end: str) -> Iterator[tuple[str, str]]:
+    """Ranges of 16, 64, 256, ... day folders before ``end``; the last covers all that is older."""
+    earlier, step = [day for day in days if day < end], 16
+    while len(earlier) > step:
+        yield earlier[-step], end
+        earlier, end, step = earlier[:-step], earlier[-step], 4 * step
+    yield "", end

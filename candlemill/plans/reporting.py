@@ -1,12 +1,18 @@
-"""From the refined table to the dashboard, by way of a CSV export."""
+"""From the refined table to saved reports and the dashboard, by way of CSV."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.reports import dashboard, summaries
-from candlemill.sources.export import read_daily_view, write_csv
+from candlemill.sources.export import read_csv, read_daily_view, write_csv
+
+logger = logging.getLogger(__name__)
 
 DASHBOARD_VIEWS = {
     "panels": dashboard.panels,
+    "overview": dashboard.period_performance,
     "cards": dashboard.ticker_cards,
     "table": dashboard.latest_rows,
     "prices": dashboard.price_grid,
@@ -27,7 +33,39 @@ def dashboard_from_export(
     export_folder: str,
     ticker: str = dashboard.ALL_TICKERS,
     view: str = "panels",
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
-    """The numbers behind one of the ``DASHBOARD_VIEWS``, for one ticker or for ``ALL``."""
+    """The numbers behind one of the ``DASHBOARD_VIEWS``, for one ticker or for ``ALL``.
+
+    The overview takes its company names from ``symbols``.
+    """
     daily = dashboard.select_ticker(read_daily_view(spark, export_folder), ticker)
-    return DASHBOARD_VIEWS[view](daily)
+    if view != "overview":
+        return DASHBOARD_VIEWS[view](daily)
+    if symbols is None:
+        raise ValueError("the overview needs the symbols for its company names")
+    return dashboard.period_performance(daily, symbols)
+
+
+def run_reports(table: str, symbols: DataFrame, results_folder: str, ticker: str) -> DataFrame:
+    """Run the standard reports on the published ``table`` and save each below ``results_folder``.
+
+    ``ticker`` is the one whose newest bars are listed. Returns a digest of the saved files with a
+    row per ticker: its summary, its number of months and its opening card of the dashboard.
+    """
+    spark, saved = symbols.sparkSession, {}
+    reports = summaries.standard_reports(spark.table(table), ticker)
+    for name, rows in reports.items():
+        saved[name] = write_csv(rows, results_folder, name)
+        logger.info("Saved %s", saved[name])
+
+    def read_back(name: str) -> DataFrame:
+        return read_csv(spark, saved[name], reports[name].schema)
+
+    months = read_back("monthly_comparison").groupBy("ticker").agg(F.count("*").alias("months"))
+    cards = dashboard_from_export(spark, saved["daily_view"], view="overview", symbols=symbols)
+    return (
+        read_back("ticker_summary")
+        .join(months, "ticker")
+        .join(cards.select("ticker", "company", "last_close", "change_pct", "direction"), "ticker")
+    )

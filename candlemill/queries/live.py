@@ -4,8 +4,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.refine import refine
+from candlemill.plans.landing import land_in_place
 from candlemill.queries import inputs
 from candlemill.session import scratch_folder
+from candlemill.sources.layers import refined_layer
 from candlemill.sources.tables import stream_table, table_path
 from candlemill.streaming import bars, notices
 
@@ -54,6 +57,21 @@ def stream_event_driven_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return job.catch_up(stream_table(spark, data_dir, "arrival_events"))
 
 
+def stream_replaced_files(
+    spark: SparkSession, data_dir: str, since: dt.date = inputs.NOTICES_SINCE
+) -> DataFrame:
+    """The bars that notices add, refresh or withdraw when downloads overwrite raw files."""
+    folder, table = scratch_folder(spark, "replaced-files"), inputs.scratch_table()
+    raw_folder, refined_folder = f"{folder}/raw", f"{folder}/refined"
+    raw = inputs.raw(spark, data_dir)
+    is_later = raw["data_extracao"] >= str(since)
+    land_in_place(raw.where(~is_later), raw_folder)
+    refined_layer(spark, refined_folder).overwrite(refine(raw.where(~is_later)))
+    land_in_place(raw.where(is_later), raw_folder)
+    job = notices.ReplacedFiles(spark, f"{folder}/state", raw_folder, refined_folder, table)
+    return job.catch_up(stream_table(spark, data_dir, "arrival_events"))
+
+
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's upload sessions, with the range of days that they wrote."""
     job = notices.UploadSessions(spark, scratch_folder(spark, "upload-sessions"))

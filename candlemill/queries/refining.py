@@ -9,15 +9,18 @@ from candlemill.operators.history import point_in_time_averages
 from candlemill.operators.payouts import back_adjust, find_payouts
 from candlemill.plans import refining
 from candlemill.plans.landing import import_history
+from candlemill.plans.merging import merge_raw_rows
 from candlemill.queries import inputs
 from candlemill.session import materialize, scratch_folder
 from candlemill.sources.catalog import publish
 from candlemill.sources.layers import refined_layer
+from candlemill.sources.raw_files import RawFiles
 from candlemill.sources.tables import table_path
 from candlemill.sources.versions import VersionStore
 
 _DAY_TOTALS_SQL = """
-SELECT data_particao, count(*) AS bars, try_sum(volume_negociado) AS total_volume
+SELECT data_particao, count(*) AS bars,
+       try_cast(sum(volume_negociado::decimal(19, 0)) AS bigint) AS total_volume
 FROM IDENTIFIER(:table)
 GROUP BY data_particao
 """
@@ -73,8 +76,8 @@ def refine_incremental_upsert(
     versions = VersionStore(spark, f"{folder}/versions")
     layer = refined_layer(spark, f"{folder}/refined")
     raw, is_new = inputs.raw(spark, data_dir), F.col("data_extracao") >= str(new_from)
-    refining.merge_raw_rows(raw.where(~is_new), versions, layer)
-    return refining.merge_raw_rows(raw.where(is_new), versions, layer)
+    merge_raw_rows(raw.where(~is_new), versions, layer)
+    return merge_raw_rows(raw.where(is_new), versions, layer)
 
 
 def backfill_refined_range(
@@ -84,8 +87,8 @@ def backfill_refined_range(
     last_day: dt.date = dt.date(2024, 9, 20),
 ) -> DataFrame:
     """Rebuild one range of days of the refined layer and read it back."""
-    folder = scratch_folder(spark, "refined")
-    return refining.backfill(inputs.raw(spark, data_dir), first_day, last_day, folder)
+    raw = RawFiles(spark, table_path(data_dir, "raw_bars"))
+    return refining.backfill(raw, first_day, last_day, scratch_folder(spark, "refined"))
 
 
 def point_in_time_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +103,5 @@ def payout_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def back_adjust_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar on its ticker's newest price basis."""
-    return back_adjust(inputs.bars(spark, data_dir), payout_adjustments(spark, data_dir))
+    bars = materialize(inputs.bars(spark, data_dir))
+    return back_adjust(bars, find_payouts(inputs.raw(spark, data_dir), bars))

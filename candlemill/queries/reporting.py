@@ -5,11 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.refine import refine
 from candlemill.plans import reporting
+from candlemill.plans.refining import refine_all
 from candlemill.queries import inputs
 from candlemill.reports import dashboard, summaries
 from candlemill.session import scratch_folder
 from candlemill.sources.export import read_daily_view
+from candlemill.sources.tables import table_path
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,14 @@ def dashboard_from_export(
     return reporting.dashboard_from_export(spark, _export(spark, data_dir), ticker)
 
 
+def run_reporting_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the table, save the standard reports, and digest them with the opening cards."""
+    folder, table = scratch_folder(spark, "reporting"), inputs.scratch_table()
+    refine_all(spark, table_path(data_dir, "raw_bars"), f"{folder}/refined", table)
+    symbols = inputs.symbols(spark, data_dir)
+    return reporting.run_reports(table, symbols, f"{folder}/results", inputs.FEATURED_TICKERS[0])
+
+
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's company, last close and gain or loss over its whole history."""
     daily, symbols = inputs.refined(spark, data_dir), inputs.symbols(spark, data_dir)
@@ -72,7 +83,10 @@ def dashboard_axes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 newest bars of the market, rounded for display."""
-    return dashboard.latest_rows(inputs.refined(spark, data_dir))
+    raw = inputs.raw(spark, data_dir)
+    # Only the few tickers that are shown need their figures.
+    shown = dashboard.latest_tickers(inputs.bars(spark, data_dir))
+    return dashboard.latest_rows(refine(raw.where(raw["ticker"].isin(shown))))
 
 
 def latest_rows_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

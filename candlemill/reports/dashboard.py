@@ -108,12 +108,17 @@ def axes(daily: DataFrame) -> DataFrame:
 
 def latest_rows(daily: DataFrame, count: int = TABLE_ROWS) -> DataFrame:
     """The detail table over all tickers: the newest bars, rounded for display."""
-    order = [F.desc("data_pregao"), F.asc("ticker")]
-    position = F.row_number().over(Window.orderBy(*order))
-    newest = daily.orderBy(*order).limit(count)
+    position = F.row_number().over(Window.orderBy(*_table_order()))
+    newest = daily.orderBy(*_table_order()).limit(count)
     return newest.select(position.alias("position"), "ticker", *_display_columns())
 
 
+def latest_tickers(bars: DataFrame, count: int = TABLE_ROWS) -> list[str]:
+    """The tickers that ``latest_rows`` will show."""
+    newest = bars.select(*BAR_KEY).orderBy(*_table_order()).take(count)
+    return sorted({row.ticker for row in newest})
+
+
 def latest_rows_per_ticker(daily: DataFrame, count: int = TABLE_ROWS) -> DataFrame:
     """The detail table for every choice of ticker at once."""
     newest = top_per_group(daily, ["ticker"], [F.desc("data_pregao")], count)
@@ -185,6 +190,10 @@ def panels(daily: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def _table_order() -> list[Column]:
+    return [F.desc("data_pregao"), F.asc("ticker")]
+
+
 def _monthly_means(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*MONTH_KEY).agg(
         F.min_by("media_fechamento_mes", "data_pregao").alias("media_fechamento_mes")

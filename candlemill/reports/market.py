@@ -109,11 +109,9 @@ def monthly_ranks(bars: DataFrame) -> DataFrame:
         .where(F.col("bars") >= 2)
     )
     # Ties share a rank, so it is the distinct changes that are ranked.
-    levels = with_weight_before(
-        changes.groupBy("ano_mes", "change_pct").count(),
-        [F.desc("change_pct")],
-        F.col("count"),
-        ["ano_mes"],
+    counts = changes.groupBy("ano_mes", "change_pct").count()
+    levels = materialize(
+        with_weight_before(counts, [F.desc("change_pct")], F.col("count"), ["ano_mes"])
     )
     better = F.col("weight_before")
     by_month = Window.partitionBy("ticker").orderBy("ano_mes")

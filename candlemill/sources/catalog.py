@@ -36,11 +36,23 @@ def publish(layer: PartitionedTable, table: str) -> DataFrame:
         """
     )
     _check_location(spark, table, location)
-    spark.catalog.recoverPartitions(table)
+    _register_partitions(layer, table)
     logger.info("Published %s as %s", location, table)
     return check_schema(spark.table(table), layer.schema)
 
 
+def _register_partitions(layer: PartitionedTable, table: str) -> None:
+    """Add the days that the catalog lacks. Only a new or two-level table has all files listed."""
+    spark, (column, *deeper) = layer.spark, layer.partition_by
+    known = [] if deeper else spark.sql(f"SHOW PARTITIONS {table}").collect()
+    if not known:
+        spark.catalog.recoverPartitions(table)
+    elif new := set(layer.partitions()) - {row[0].removeprefix(f"{column}=") for row in known}:
+        added = " ".join(f"PARTITION ({column} = {_quoted(value)})" for value in sorted(new))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    spark.catalog.refreshTable(table)
+
+
 def _check_location(spark: SparkSession, table: str, location: str) -> None:
     """Refuse a table of the same name that shows another folder."""
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}

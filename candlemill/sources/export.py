@@ -1,10 +1,11 @@
-"""The CSV export that feeds the dashboard."""
+"""Results saved as CSV, among them the export that feeds the dashboard."""
 
 import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.functions.cells import finite
 from candlemill.functions.dates import parse_day
@@ -19,13 +20,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_NUMBERS = {field.name: field.dataType for field in DAILY_VIEW if field.dataType in (DOUBLE, LONG)}
-
 _CLEANERS = {
     DATE: parse_day,
     DOUBLE: finite,
     LONG: lambda number: number,
-    # A quoted CSV cannot tell empty text from null; the view's text columns are never null.
+    # A quoted CSV cannot tell empty text from null; the reports' text columns are never null.
     STRING: lambda text: F.coalesce(text, F.lit("")),
 }
 
@@ -42,15 +41,21 @@ def write_csv(rows: DataFrame, results_folder: str, name: str) -> str:
     return folder
 
 
-def read_daily_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an exported daily view by its header.
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the columns of ``schema`` from a saved result, by its header.
 
-    Unreadable numbers become null. Empty lines and rows without a date are dropped. Files whose
-    headers disagree fail the read instead of being matched by position.
+    Unreadable numbers and dates become null, and empty lines are dropped. Files whose headers
+    disagree fail the read instead of being matched by position.
     """
     reader = spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
     header = reader.csv(folder)
-    require_columns(header, DAILY_VIEW.names)
-    declared = schema_of(**{name: _NUMBERS.get(name, STRING) for name in header.columns})
-    columns = [_CLEANERS[each.dataType](F.col(each.name)).alias(each.name) for each in DAILY_VIEW]
-    return reader.schema(declared).csv(folder).select(*columns).dropna(subset="data_pregao")
+    require_columns(header, schema.names)
+    numbers = {each.name: each.dataType for each in schema if each.dataType in (DOUBLE, LONG)}
+    declared = schema_of(**{name: numbers.get(name, STRING) for name in header.columns})
+    columns = [_CLEANERS[each.dataType](F.col(each.name)).alias(each.name) for each in schema]
+    return reader.schema(declared).csv(folder).select(*columns)
+
+
+def read_daily_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an exported daily view, without the rows that have no date."""
+    return read_csv(spark, folder, DAILY_VIEW).dropna(subset="data_pregao")

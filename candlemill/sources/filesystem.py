@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, filterfalse
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -66,14 +67,23 @@ class Folder:
         finally:
             stream.close()
 
+    def name_files(self, pattern: str, stem: str) -> None:
+        """Call the files that match a glob ``stem.parquet``, ``stem-1.parquet``, ... where they lie.
+
+        No name that is in use is taken.
+        """
+        for status in self._system.globStatus(self._hadoop_path(self.path, pattern)) or ():
+            file = status.getPath()
+            names = (f"{stem}-{number}" if number else stem for number in count())
+            targets = (self._hadoop_path(file.getParent(), f"{name}.parquet") for name in names)
+            if not self._system.rename(file, next(filterfalse(self._system.exists, targets))):
+                raise OSError(f"could not rename {file.toString()}")
+
     @contextmanager
-    def temporary_entry(self, prefix: str, keep_on_error: bool = False) -> Iterator[str]:
+    def temporary_entry(self, prefix: str) -> Iterator[str]:
         """Yield an unused name, and afterwards remove whatever the block created under it."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        finished = False
         try:
             yield name
-            finished = True
         finally:
-            if finished or not keep_on_error:
-                self._system.delete(self._hadoop_path(self.path, name), True)
+            self._system.delete(self._hadoop_path(self.path, name), True)

@@ -2,14 +2,10 @@
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.conform import conform_raw, normalize_columns
-from candlemill.schemas import BAR_KEY, RAW, REFINED, SchemaError
-from candlemill.sources.files import with_folder_values
-from candlemill.sources.filesystem import Folder
+from candlemill.schemas import BAR_KEY, RAW, REFINED
 from candlemill.sources.partitioned import PartitionedTable
 
 RAW_KEY = ("data_particao", "ticker")
@@ -37,25 +33,3 @@ def refined_layer(spark: SparkSession, folder: str, by_ticker: bool = False) ->
 def between_days(rows: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """A layer's rows within a range of days. Unlike a filter on the date, this prunes folders."""
     return rows.where(F.col("data_particao").between(str(first_day), str(last_day)))
-
-
-def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every Parquet file at or below ``folder`` as typed raw rows.
-
-    Folders may nest freely and files may differ in their extra columns. A file without a ticker
-    takes it from its ``ticker=...`` folder.
-    """
-    if not Folder(spark, folder).is_file() and raw_layer(spark, folder).pending_merge():
-        raise RuntimeError(f"a landing in {folder} is unfinished; wait for it or run it again")
-    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-    try:
-        files = reader.parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-        clash = error.getMessageParameters()["columnName"]
-        raise SchemaError(f"clashing columns in {folder}: {clash}") from error
-    rows = normalize_columns(files)
-    if "ticker" in rows.columns or any("/ticker=" in path for path in files.inputFiles()):
-        rows = with_folder_values(rows, "ticker")
-    return conform_raw(rows)

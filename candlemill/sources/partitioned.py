@@ -3,24 +3,27 @@
 import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import islice
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.operators.ranking import first_per_group
 from candlemill.schemas import SchemaError, check_schema
-from candlemill.session import setting
+from candlemill.session import materialize, setting
 from candlemill.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
 _PENDING = "_pending.json"
+# Spark stages an overwrite under this prefix and the job's id, which is in its file names too.
+_STAGING = ".spark-staging-"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -74,25 +77,22 @@ class PartitionedTable:
         """
         self._check_stored()
         self.recover()
-        self._replace(rows, partitions)
+        with self._clearing(partitions):
+            self._write(rows, "overwrite")
 
-    def merge(self, touched: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``touched`` names by ``combine`` of their stored rows.
+    def merge(self, partitions: Collection[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``combine`` of some partitions' stored rows in their place, in a single pass.
 
-        Spark swaps partitions one by one, so a stop halfway could lose rows that exist nowhere
-        else. The new content is therefore staged first, and ``recover`` finishes the swap.
+        Spark stages the new files and then swaps the partitions one by one. The stored rows exist
+        nowhere else, so a note tells ``recover`` to finish a swap that was cut off.
         """
-        self._check_stored()
         self.recover()
-        at_risk = self._stored_among(self.partitions_of(touched)) if any(self._listed()) else []
+        at_risk = self._stored_among(partitions)
         combined = check_schema(combine(self.read(at_risk)), self.schema)
-        if not at_risk:
-            self._write(combined, "overwrite")
-            return
-        with self._folder.temporary_entry("_staged", keep_on_error=True) as staged:
-            combined.write.parquet(f"{self.path}/{staged}/rows")
-            self._folder.write_text(_PENDING, json.dumps({"staged": staged, "partitions": at_risk}))
-            self.recover()
+        note = {"partitions": at_risk, "leftovers": list(self._folder.names(_STAGING))}
+        self._folder.write_text(_PENDING, json.dumps(note))
+        self._write(combined, "overwrite")
+        self._folder.write_text(_PENDING, "")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the stored rows with the same keys.
@@ -105,7 +105,9 @@ class PartitionedTable:
             kept = stored.join(touched, list(self.key), "left_anti")
             return kept.unionByName(rows.select(*self.schema.names))
 
-        self.merge(touched, combine)
+        partitions = self._touched_by(touched)
+        with self._clearing([] if replacing is None else partitions):
+            self.merge(partitions, combine)
 
     def upsert_newest(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Store ``rows`` except where the same key is stored with greater ``version`` columns."""
@@ -116,7 +118,12 @@ class PartitionedTable:
             both = arrived.unionByName(stored.withColumn("arrived", F.lit(False)))
             return first_per_group(both, self.key, order)
 
-        self.merge(rows, combine)
+        self.merge(self._touched_by(rows), combine)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files, and touch no stored one."""
+        self.recover()
+        self._write(rows, "append")
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those of the distinct ``rows`` whose key is not stored yet.
@@ -132,13 +139,29 @@ class PartitionedTable:
         self._write(rows, "append")
 
     def recover(self) -> None:
-        """Finish the merge that was staged last, unless it is finished already."""
-        if pending := self.pending_merge():
-            staged = f"{self.path}/{pending['staged']}/rows"
-            rows = self.spark.read.schema(self.schema).parquet(staged)
-            self._replace(rows, pending["partitions"])
-            self._folder.write_text(_PENDING, "")
-            logger.info("Rewrote %d stored partitions of %s", len(pending["partitions"]), self.path)
+        """Finish the last merge if it was stopped while Spark swapped its partitions."""
+        if not (pending := self.pending_merge()):
+            return
+        # Spark swaps nothing before it has marked the staged files as complete.
+        stagings = [
+            name
+            for name in self._folder.names(_STAGING)
+            if name not in pending["leftovers"] and self._folder.contains(f"{name}/_SUCCESS")
+        ]
+        staged = [replace(self, path=f"{self.path}/{name}") for name in stagings]
+        if unfinished := {partition for table in staged for partition in table.partitions()}:
+            jobs = "|".join(name.removeprefix(_STAGING) for name in stagings)
+            # An object store moves file by file, so some may have arrived already.
+            parts = [
+                table.read(unfinished).where(F.col("_metadata.file_name").rlike(jobs))
+                for table in (self, *staged)
+                if table._stored_among(unfinished)
+            ]
+            self._write(reduce(DataFrame.union, parts).distinct(), "overwrite")
+            logger.info("Finished swapping %d partitions of %s", len(unfinished), self.path)
+        if lost := sorted(set(pending["partitions"]) - set(self._listed())):
+            raise RuntimeError(f"a failed write lost {lost} of {self.path}; restore those folders")
+        self._folder.write_text(_PENDING, "")
 
     def pending_merge(self) -> dict | None:
         """The note of a merge that has not swapped all its partitions yet."""
@@ -168,11 +191,11 @@ class PartitionedTable:
         # The limit tells Catalyst that the frame is empty, so joins with it are optimized away.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _files(self, partitions: Collection[str] | None) -> set[str]:
-        """The data files in some partitions' folders. Any other file is not this table's."""
-        paths = map(unquote, self.read(partitions).inputFiles())
-        innermost = f"{self.partition_by[-1]}="
-        return {path for path in paths if path.split("/")[-2].startswith(innermost)}
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        """Make the table ready for a merge; return the stored partitions that ``rows`` touch."""
+        self._check_stored()
+        self.recover()
+        return self._stored_among(self.partitions_of(rows)) if any(self._listed()) else []
 
     def _check_stored(self) -> None:
         """Refuse to replace the partitions of some other table, as after mixing up two paths."""
@@ -186,29 +209,39 @@ class PartitionedTable:
             except SchemaError as error:
                 raise SchemaError(f"{self.path} holds another table: {error}") from error
 
-    def _replace(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
-        """Write ``rows``, then blank the folders among ``partitions`` that received none."""
-        old_files = self._files(partitions)
-        self._write(rows, "overwrite")
-        leftovers = old_files and old_files & self._files(partitions)
-        if not leftovers:
+    @contextmanager
+    def _clearing(self, partitions: Collection[str] | None) -> Iterator[None]:
+        """Blank those folders of some or all partitions that the block does not overwrite."""
+        stored = self.partitions() if partitions is None else self._stored_among(partitions)
+        if not stored:
+            yield
             return
-        outdated = self.spark.read.schema(self._file_schema).parquet(*leftovers)
-        files_with_rows = outdated.select("_metadata.file_path").distinct().collect()
-        for folder in {unquote(row.file_path).rpartition("/")[0] for row in files_with_rows}:
-            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        old_files = materialize(self.read(stored).select("_metadata.file_path").distinct())
+        yield
+        outdated = self.read(stored).select("_metadata.file_path").distinct().intersect(old_files)
+        folders = outdated.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
+        for (folder,) in folders.toLocalIterator():
+            self._no_rows().drop(*self.partition_by).write.parquet(unquote(folder), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         within_file = [name for name in self.key if name not in self.partition_by]
         writer = (
             check_schema(rows, self.schema)
+            .withColumns({name: _refusing_empty(name) for name in self.partition_by[1:]})
             .hint("rebalance", _WRITE_BUCKETS, *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *within_file)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
         )
         # Small writes spend their time creating files, so they are worth spreading too.
         with setting(self.spark, _SMALLEST_TASK, "16k"):
             writer.parquet(self.path)
+
+
+def _refusing_empty(name: str) -> Column:
+    """Spark would file an empty text under the folder for null, and read it back as null."""
+    refusal = F.raise_error(f"an empty {name} cannot have a folder; use the layout by day only")
+    return F.when(F.col(name) == "", refusal).otherwise(F.col(name))

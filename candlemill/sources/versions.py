@@ -1,64 +1,95 @@
-"""The stored last version of every bar, from which incremental jobs recompute their output."""
+"""What is known of every bar, from which incremental jobs recompute their output."""
+
+import json
+from collections import Counter
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlemill.operators.joins import broadcast_if_small
-from candlemill.operators.ranking import first_per_group, top_per_group
+from candlemill.operators.joins import Selection
+from candlemill.operators.ranking import first_per_group
 from candlemill.operators.versions import keyed_rows, newest_first, standing_bars
-from candlemill.schemas import BAR_KEY, DATE, MONTH_KEY, RAW, STRING, VALUES, columns_of, schema_of
+from candlemill.schemas import BAR_KEY, DATE, RAW, STRING, VALUES, columns_of, schema_of
 from candlemill.session import materialize
+from candlemill.sources.filesystem import Folder
 from candlemill.sources.partitioned import PartitionedTable
 
 VERSIONS = schema_of(
     data_pregao=DATE, **columns_of(RAW, "ticker", "date", *VALUES, "data_extracao"), ano_mes=STRING
 )
 
+COMPACT_AFTER = 16
+
+_APPENDS, _PRIMED = "_appends.json", "_primed"
+
+
+class BarLog:
+    """Rows about bars, by month, of which ``thin`` makes one per bar in any order and number.
+
+    A batch only appends its own thinned rows, and readers thin just the keys that they ask for.
+    A month is compacted after ``COMPACT_AFTER`` appends, so a bar never has more rows than that.
+    """
+
+    def __init__(self, table: PartitionedTable, thin: Callable[[DataFrame], DataFrame]):
+        self.table = table
+        self._thin = thin
+        self._folder = Folder(table.spark, table.path)
+
+    def months(self) -> list[str]:
+        """The stored months, in order."""
+        return self.table.partitions()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Read ``rows`` once, append one row for each of their bars, and return those."""
+        arrived = materialize(self._thin(rows.select(*self.table.schema.names)))
+        appends = self._appends() + Counter(self.table.partitions_of(arrived))
+        self.table.append(arrived)
+        if due := [month for month, count in appends.items() if count >= COMPACT_AFTER]:
+            self.table.merge(due, self._thin)
+        self._folder.write_text(_APPENDS, json.dumps({**appends, **dict.fromkeys(due, 1)}))
+        return arrived
 
-class VersionStore:
-    """Last versions by month, withdrawn ones included.
+    def read(self, months: Collection[str] | None, only: Selection | None = None) -> DataFrame:
+        """One row for each bar of some or all months, or for ``only`` some of those bars."""
+        rows = self.table.read(months)
+        # Few enough rows are left per ticker that this shuffle can serve the windows that follow.
+        return self._thin((only.of(rows) if only else rows).repartition("ticker"))
+
+    def _appends(self) -> Counter:
+        try:
+            return Counter(json.loads(self._folder.read_text(_APPENDS)))
+        except json.JSONDecodeError:
+            # A missing or half-written count only delays the next compaction.
+            return Counter()
+
+
+class VersionStore(BarLog):
+    """Last versions, withdrawn ones included.
 
     The refined table holds neither download times nor withdrawn bars, so it cannot tell by itself
     whether an arriving row is newer than what it has seen. This store can.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, folder, VERSIONS, BAR_KEY, ("ano_mes",))
+        super().__init__(
+            PartitionedTable(spark, folder, VERSIONS, BAR_KEY, ("ano_mes",)),
+            lambda versions: first_per_group(versions, BAR_KEY, newest_first()),
+        )
 
     def absorb(self, raw: DataFrame) -> DataFrame:
-        """Merge raw rows in, in any order and any number of times; return their ticker-months."""
-        arrived = keyed_rows(raw).select(*VERSIONS.names)
-        touched = materialize(arrived.select(*MONTH_KEY).distinct())
-        self.table.merge(
-            touched, lambda stored: first_per_group(stored.union(arrived), BAR_KEY, newest_first())
-        )
-        return touched
-
-    def bars(self, months: list[str] | None = None) -> DataFrame:
-        """The current bars, of all months or of some."""
-        return standing_bars(self.table.read(months))
-
-    def bars_since(self, starts: DataFrame, lead_in: int) -> DataFrame:
-        """Some tickers' bars from their month ``since`` on, and ``lead_in`` or more before that.
-
-        The month before the earliest start holds the lead-in of nearly all tickers. Older months
-        are searched only for those that were halted, thinly traded or new.
-        """
-        months = self.table.partitions()
-        earliest = starts.agg(F.min("since")).first()[0]
-        if earliest is None:
-            return self.bars([]).join(starts, "ticker")
-        older = [month for month in months if month < earliest][:-1]
-        recent = self.bars(months[len(older) :]).join(broadcast_if_small(starts), "ticker")
-        if not older:
-            return recent
-        covered = (
-            recent.where(F.col("ano_mes") < F.col("since"))
-            .groupBy("ticker")
-            .count()
-            .where(F.col("count") >= lead_in)
-        )
-        short = broadcast_if_small(materialize(starts.join(covered, "ticker", "left_anti")))
-        distant = self.bars(older).join(short, "ticker")
-        latest = top_per_group(distant, ["ticker"], [F.desc("data_pregao")], lead_in)
-        return recent.unionByName(latest.drop("position"))
+        """Take raw rows in, in any order and any number of times; return their last versions."""
+        return self.add(keyed_rows(raw))
+
+    def bars(self, months: list[str] | None = None, only: Selection | None = None) -> DataFrame:
+        """The current bars of some or all months, or ``only`` some of them."""
+        return standing_bars(self.read(months, only))
+
+    def is_primed(self) -> bool:
+        """Whether ``prime`` has finished."""
+        return self._folder.contains(_PRIMED)
+
+    def prime(self, history: DataFrame | None) -> None:
+        """Take in the raw rows, if any, from which the refined table was built so far."""
+        if history is not None:
+            self.absorb(history)
+        self._folder.write_text(_PRIMED, "")

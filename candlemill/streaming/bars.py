@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.joins import broadcast_if_small
+from candlemill.operators.joins import Selection
 from candlemill.operators.ranking import first_per_group
 from candlemill.operators.refine import MOVING_AVERAGE_BARS, monthly_summary, with_moving_average
 from candlemill.operators.series import by_day
 from candlemill.operators.versions import LATE_AFTER_DAYS, keyed_rows
-from candlemill.plans.refining import merge_raw_rows
+from candlemill.plans.merging import bars_since, merge_raw_rows
 from candlemill.schemas import (
     BAR_KEY,
     BOOLEAN,
@@ -25,10 +25,10 @@ from candlemill.schemas import (
     columns_of,
     schema_of,
 )
-from candlemill.session import materialize
 from candlemill.sources.catalog import publish
 from candlemill.sources.layers import refined_layer
-from candlemill.sources.versions import VersionStore
+from candlemill.sources.raw_files import RawFiles
+from candlemill.sources.versions import BarLog, VersionStore
 from candlemill.streaming.job import StreamJob
 
 TYPED_LOG = schema_of(
@@ -84,7 +84,10 @@ class TypedLog(StreamJob):
 
 
 class RefinedRefresh(StreamJob):
-    """Keeps the refined layer and its catalog table equal to a full rebuild."""
+    """Keeps the refined layer and its catalog table equal to a full rebuild.
+
+    To take over a layer that is not empty, it needs the raw files behind it as ``history``.
+    """
 
     def __init__(
         self,
@@ -93,14 +96,16 @@ class RefinedRefresh(StreamJob):
         refined_folder: str,
         table_name: str,
         by_ticker: bool = False,
+        history: RawFiles | None = None,
     ):
         super().__init__(spark, folder)
+        self.history = history
         self.table_name = table_name
         self.versions = VersionStore(spark, f"{folder}/versions")
         self.refined = refined_layer(spark, refined_folder, by_ticker)
 
     def apply(self, batch: DataFrame) -> None:
-        merge_raw_rows(batch, self.versions, self.refined)
+        merge_raw_rows(batch, self.versions, self.refined, self.history)
         publish(self.refined, self.table_name)
 
     def result(self) -> DataFrame:
@@ -119,10 +124,9 @@ class MonthlySummary(StreamJob):
         self.summary = self.table("summary", MONTHLY, MONTH_KEY, "ano_mes")
 
     def apply(self, batch: DataFrame) -> None:
-        touched = self.versions.absorb(batch)
-        bars = self.versions.bars(self.summary.partitions_of(touched))
-        figures = monthly_summary(bars.join(broadcast_if_small(touched), list(MONTH_KEY)))
-        self.summary.upsert(figures, replacing=touched)
+        touched = Selection(self.versions.absorb(batch).select(*MONTH_KEY).distinct(), MONTH_KEY)
+        bars = self.versions.bars(self.summary.partitions_of(touched.keys), touched)
+        self.summary.upsert(monthly_summary(bars), replacing=touched.keys)
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -142,13 +146,15 @@ class QuoteBoard(StreamJob):
         shard = F.pmod(F.xxhash64("ticker"), F.lit(self.SHARDS)).cast("string")
         tickers = self.versions.absorb(batch).select("ticker").distinct()
         # Whichever months were touched, only a ticker's newest bars can show on the board.
-        newest_month = max(self.versions.table.partitions(), default=None)
-        starts = materialize(tickers.withColumn("since", F.lit(newest_month).cast("string")))
-        series = with_moving_average(self.versions.bars_since(starts, MOVING_AVERAGE_BARS))
+        if not (months := self.versions.months()):
+            return
+        starts = Selection(tickers.withColumn("since", F.lit(months[-1])), ["ticker"])
+        newest = bars_since(starts, months[-1], months, self.versions.bars, MOVING_AVERAGE_BARS)
+        series = with_moving_average(newest)
         linked = series.withColumn("previous_close", F.lag("close").over(by_day()))
         quotes = first_per_group(linked, ["ticker"], [F.desc("data_pregao")])
         self.board.upsert(
-            quotes.withColumn("shard", shard), replacing=starts.withColumn("shard", shard)
+            quotes.withColumn("shard", shard), replacing=starts.keys.withColumn("shard", shard)
         )
 
     def result(self) -> DataFrame:
@@ -160,28 +166,25 @@ class LateCorrections(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ends = self.table("first_and_last", FIRST_AND_LAST, BAR_KEY, "ano_mes")
+        self.ends = BarLog(self.table("first_and_last", FIRST_AND_LAST, BAR_KEY, "ano_mes"), _widest)
         self.corrections = self.table("corrections", CORRECTIONS, BAR_KEY, "ano_mes")
 
     def apply(self, batch: DataFrame) -> None:
         version = F.struct(*_VERSION.names)
-        arrived = keyed_rows(batch).select(
-            *BAR_KEY, version.alias("first"), version.alias("last"), "ano_mes"
-        )
-
-        def widen(stored: DataFrame) -> DataFrame:
-            bars = stored.union(arrived).groupBy(*BAR_KEY, "ano_mes")
-            return bars.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-        touched = materialize(arrived.select("ano_mes").distinct())
-        self.ends.merge(touched, widen)
-        months = self.ends.partitions_of(touched)
-        self.corrections.overwrite(_flag_corrections(self.ends.read(months)), months)
+        arrived = self.ends.add(keyed_rows(batch).withColumns({"first": version, "last": version}))
+        touched = Selection(arrived.select(*BAR_KEY), BAR_KEY)
+        ends = self.ends.read(self.corrections.partitions_of(arrived), touched)
+        self.corrections.upsert(_flag_corrections(ends), replacing=arrived)
 
     def result(self) -> DataFrame:
         return self.corrections.read().drop("ano_mes")
 
 
+def _widest(ends: DataFrame) -> DataFrame:
+    bars = ends.groupBy(*BAR_KEY, "ano_mes")
+    return bars.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def _flag_corrections(ends: DataFrame) -> DataFrame:
     first, last = F.col("first"), F.col("last")
     deadline = F.date_add("data_pregao", LATE_AFTER_DAYS).cast("string")

@@ -11,17 +11,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import day_text, month_text, parse_clock_time, seconds
-from candlemill.operators.joins import broadcast_if_small
+from candlemill.functions.dates import day_text, month_text, parse_clock_time, parse_day, seconds
+from candlemill.operators.joins import Selection
 from candlemill.operators.matching import FILE_KEY, LANDING_KEY, MATCH_SECONDS, match_notices
 from candlemill.operators.notices import classify_events, raw_file_notices, with_event_day
 from candlemill.operators.refine import monthly_summary
 from candlemill.operators.sessions import SESSION_GAP_SECONDS, upload_sessions, upload_slots
-from candlemill.operators.versions import current_bars, landings
+from candlemill.operators.versions import keyed_rows, landings, last_bars_of
+from candlemill.plans.merging import reread_bars
 from candlemill.reports.audit import hourly_outcomes
-from candlemill.schemas import DOUBLE, LONG, MONTH_KEY, RAW, STRING, TIMESTAMP, schema_of
+from candlemill.schemas import BAR_KEY, DATE, DOUBLE, LONG, MONTH_KEY, STRING, TIMESTAMP, schema_of
 from candlemill.session import materialize
-from candlemill.sources.files import with_folder_values
+from candlemill.sources.catalog import publish
+from candlemill.sources.layers import refined_layer
+from candlemill.sources.raw_files import RawFiles
 from candlemill.streaming.job import StreamJob
 
 _EVENT = {"event_id": LONG, "event_time": TIMESTAMP}
@@ -50,6 +53,8 @@ ANNOUNCED_MONTHS = schema_of(
     month=STRING,
 )
 
+ANNOUNCED_BARS = schema_of(ticker=STRING, data_pregao=DATE, old_close=DOUBLE, ano_mes=STRING)
+
 SESSIONS = schema_of(
     ticker=STRING,
     first_time=TIMESTAMP,
@@ -90,7 +95,7 @@ class AnnouncedMonths(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, raw_folder: str):
         super().__init__(spark, folder)
-        self.raw_folder = raw_folder
+        self.raw = RawFiles(spark, raw_folder)
         self.log = self.table("log", MONTH_LOG, ("event_id",), "month")
         self.summary = self.table("summary", ANNOUNCED_MONTHS, MONTH_KEY, "month")
 
@@ -105,26 +110,73 @@ class AnnouncedMonths(StreamJob):
         if not months:
             return
         self.log.append_new(notices)
-        touched = broadcast_if_small(notices.select(*MONTH_KEY, "month").distinct())
-        counted = (
+        touched = Selection(notices.select(*MONTH_KEY, "month").distinct(), MONTH_KEY)
+        counted = touched.of(
             self.log.read(months)
             .groupBy(*MONTH_KEY)
             .agg(F.count("*").alias("notices"), F.max("event_time").alias("last_notice"))
-            .join(touched, list(MONTH_KEY))
         )
-        raw = self._raw_of(months).join(touched, list(MONTH_KEY))
-        rows = counted.join(monthly_summary(current_bars(raw)), list(MONTH_KEY), "left")
-        self.summary.upsert(rows.fillna({"qtd_pregoes_mes": 0}), replacing=touched)
+        bars = touched.thinned(keyed_rows(self._raw_of(months)), last_bars_of)
+        rows = counted.join(monthly_summary(bars), list(MONTH_KEY), "left")
+        self.summary.upsert(rows.fillna({"qtd_pregoes_mes": 0}), replacing=touched.keys)
 
     def result(self) -> DataFrame:
         return self.summary.read().drop("month")
 
     def _raw_of(self, months: list[str]) -> DataFrame:
         """The raw rows of some months, listed anew so that the announced files are among them."""
-        files = self.spark.read.schema(RAW).parquet(self.raw_folder, recursiveFileLookup=True)
-        raw = with_folder_values(files, "ticker")
-        wanted = reduce(or_, [F.col("date").startswith(month) for month in months])
-        return raw.where(wanted).withColumn("ano_mes", month_text(F.col("date")))
+        raw = self.raw.read(lambda day: day[:7] in months)
+        return raw.where(reduce(or_, [F.col("date").startswith(month) for month in months]))
+
+
+class ReplacedFiles(StreamJob):
+    """Keeps the refined table current with raw files that are overwritten under their old names.
+
+    A stream of files reads each name once. This job reads a file anew whenever it is announced.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        raw_folder: str,
+        refined_folder: str,
+        table_name: str,
+        by_ticker: bool = False,
+    ):
+        super().__init__(spark, folder)
+        self.table_name = table_name
+        self.raw = RawFiles(spark, raw_folder)
+        self.refined = refined_layer(spark, refined_folder, by_ticker)
+        self.log = self.table("log", ANNOUNCED_BARS, ("data_pregao", "ticker"), "ano_mes")
+
+    def apply(self, batch: DataFrame) -> None:
+        partition = F.col("data_particao")
+        day = F.when(F.length(partition) == 10, parse_day(partition)).alias("data_pregao")
+        keys = raw_file_notices(batch).select("ticker", day).dropna().distinct()
+        announced = Selection(keys, BAR_KEY)
+        if announced.keys.isEmpty():
+            return
+        # A bar is logged once and before it changes, so a replay keeps the close that it began with.
+        self.refined.recover()
+        before = self._with_stored(announced.keys).withColumnRenamed("preco_fechamento", "old_close")
+        self.log.append_new(before.withColumn("ano_mes", month_text(F.col("data_pregao"))))
+        reread_bars(announced, self.raw, self.refined)
+        if self.refined.partitions():
+            publish(self.refined, self.table_name)
+
+    def result(self) -> DataFrame:
+        """The announced bars with their first and current close: added, withdrawn or refreshed."""
+        old, new = F.col("old_close"), F.col("preco_fechamento")
+        action = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("refreshed")
+        compared = self._with_stored(self.log.read().drop("ano_mes"))
+        return compared.where(F.coalesce(old, new).isNotNull()).withColumn("action", action)
+
+    def _with_stored(self, keys: DataFrame) -> DataFrame:
+        days = keys.select(day_text(F.col("data_pregao")).alias("data_particao"))
+        stored = self.refined.read(self.refined.partitions_of(days))
+        values = stored.select(*BAR_KEY, "preco_fechamento", "volume_negociado")
+        return keys.join(values, list(BAR_KEY), "left")
 
 
 class UploadSessions(StreamJob):

@@ -9,7 +9,7 @@ import pytest
 from candlemill.cli import main
 from candlemill.commands import COMMANDS
 from candlemill.queries.registry import all_queries
-from candlemill.sources.layers import read_raw_files
+from candlemill.sources.raw_files import read_raw_files
 from tests.compare import values
 from tests.rows import arrow_table, download, entry, notice, series, write_file
 
@@ -72,6 +72,31 @@ def test_follow_keeps_up_with_nightly_landings(spark, run, folder, vendor, layer
     assert "2025" not in run("drift", raw=layers["raw"], refined=layers["refined"])
 
 
+def test_standard_reports_and_overview_need_no_raw_rows(run, tmp_path, vendor, layers):
+    run("cycle", **vendor, **layers)
+    stored = {"refined": layers["refined"], "table": f"{layers['table']}_again"}
+    shown = run("report", **stored, symbols=vendor["symbols"], ticker="A3", into=tmp_path / "out")
+    assert "Alfa, S.A." in shown
+    saved = {path.name.partition("-")[0]: path for path in (tmp_path / "out").iterdir()}
+    assert set(saved) == {"ticker_summary", "monthly_comparison", "daily_view", "latest_bars"}
+    assert [row["preco_fechamento"] for row in saved_rows(saved["latest_bars"])] == ["4.0", "2.0"]
+    overview = {"files": saved["daily_view"], "view": "overview", "output": tmp_path}
+    (card,) = saved_rows(run("dashboard", **overview, symbols=vendor["symbols"]))
+    assert (card["company"], card["change_pct"], card["direction"]) == ("Alfa, S.A.", "100.0", "up")
+    with pytest.raises(SystemExit, match="needs the symbols"):
+        run("dashboard", **overview)
+
+
+def test_a_file_replaced_in_place_is_refreshed_from_its_notice(spark, run, folder, layers):
+    file = f"{layers['raw']}/data_particao=2025-02-03/ticker=AAA3/dados.parquet"
+    for number, close in enumerate([1.0, 2.0, None]):
+        write_file(file, arrow_table("raw_bars", series("AAA3", [close], "2025-02-03")))
+        notices = arrow_table("arrival_events", [notice(number, "2025-02-04 22:00")])
+        write_file(f"{folder}/events/{number}.parquet", notices)
+        run("follow-notices", **layers, events=f"{folder}/events", state=f"{folder}/state")
+        assert values(spark.table(layers["table"]), "preco_fechamento") == [close] * bool(close)
+
+
 def test_trigger_then_drift_and_backfill(spark, run, folder, layers):
     def drifted_days():
         found = run("drift", raw=layers["raw"], refined=layers["refined"], output=folder)

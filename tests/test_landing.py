@@ -7,8 +7,9 @@ import pytest
 from candlemill.operators.refine import refine
 from candlemill.plans import landing, upkeep
 from candlemill.schemas import SchemaError
-from candlemill.sources.layers import raw_layer, read_raw_files
+from candlemill.sources.layers import raw_layer
 from candlemill.sources.partitioned import PartitionedTable
+from candlemill.sources.raw_files import read_raw_files
 from tests.compare import assert_same_rows, rewritten, stored_files, values
 from tests.faults import stopped_at
 from tests.odd_tables import odd_raw_rows

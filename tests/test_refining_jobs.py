@@ -1,15 +1,22 @@
 """Full, ranged and incremental refining all end in the same table."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 
+from candlemill.operators import joins
 from candlemill.operators.refine import refine
 from candlemill.plans import landing, refining
+from candlemill.plans.merging import merge_raw_rows
+from candlemill.session import materialize, setting
+from candlemill.sources import versions
 from candlemill.sources.layers import refined_layer
 from candlemill.sources.partitioned import PartitionedTable
-from candlemill.sources.versions import VersionStore
-from tests.compare import assert_same_rows, rewritten, stored_files, values
+from candlemill.sources.raw_files import RawFiles
+from candlemill.streaming.bars import RefinedRefresh
+from tests.compare import assert_same_rows, physical_plan, rewritten, stored_files, values
 from tests.faults import stopped_at
 from tests.odd_tables import odd_raw_rows
 from tests.rows import (
@@ -22,6 +29,7 @@ from tests.rows import (
     raw_row,
     series,
     symbol_frame,
+    weekdays,
     write_file,
 )
 
@@ -33,18 +41,23 @@ class Incremental:
 
     def __init__(self, spark, folder, by_ticker=False):
         self.spark = spark
-        self.versions = VersionStore(spark, f"{folder}/versions")
+        self.versions = versions.VersionStore(spark, f"{folder}/versions")
         self.layer = refined_layer(spark, f"{folder}/refined", by_ticker)
         self.rows = []
 
-    def merge(self, rows):
+    def merge(self, rows, history=None):
         self.rows += rows
-        return refining.merge_raw_rows(raw_frame(self.spark, rows), self.versions, self.layer)
+        return merge_raw_rows(raw_frame(self.spark, rows), self.versions, self.layer, history)
 
     def assert_equals_rebuild(self):
         assert values(self.layer.read()) == values(refine(raw_frame(self.spark, self.rows)))
 
 
+def raw_files(spark, folder, rows):
+    write_file(f"{folder}/raw/rows.parquet", arrow_table("raw_bars", rows))
+    return RawFiles(spark, f"{folder}/raw")
+
+
 def test_refining_again_replaces_all_earlier_rows(spark, folder, table):
     for closes in ([1.0, 2.0, 3.0], [4.0, None]):
         write_file(f"{folder}/raw/part.parquet", arrow_table("raw_bars", series("A3", closes)))
@@ -73,15 +86,84 @@ def test_backfill_replaces_exactly_its_range(spark, folder):
     outdated = odd_raw_rows(seed=1) + [raw_row("GONE3", "2025-02-01", 1.0)]
     layer.overwrite(refine(raw_frame(spark, outdated)))
     before = stored_files(folder)
-    raw, first, last = raw_frame(spark, odd_raw_rows()), day("2025-01-30"), day("2025-02-03")
+    raw = raw_files(spark, folder, odd_raw_rows())
+    first, last = day("2025-01-30"), day("2025-02-03")
     rebuilt = refining.backfill(raw, first, last, folder)
-    expected = refine(raw)
+    expected = refine(raw.read())
     assert_same_rows(rebuilt, expected.where(expected.data_pregao.between(first, last)))
     assert rewritten(before, folder) == ["2025-01-30", "2025-01-31", "2025-02-01", "2025-02-03"]
     with pytest.raises(ValueError, match="before it starts"):
         refining.backfill(raw, last, first, folder)
 
 
+def test_backfill_looks_back_as_far_as_needed_and_opens_no_other_day(spark, tmp_path):
+    halted = series("A3", [1.0, 2.0, 3.0], "2024-11-04") + series("A3", [10.0], "2025-02-20")
+    landing.import_history(raw_frame(spark, halted), f"{tmp_path}/raw")
+    nested = arrow_table("raw_bars", series("A3", [4.0], "2024-11-07"))
+    write_file(tmp_path / "raw" / "by_hand" / "2024" / "rows.parquet", nested)
+    for date in weekdays("2024-01-02", 320):
+        Path(tmp_path, "raw", f"data_particao={date}").mkdir(exist_ok=True)
+    for date in ("2024-01-02", "2025-03-03"):
+        # Made up for the test: reading this would fail the job.
+        Path(tmp_path, "raw", f"data_particao={date}", "broken.parquet").write_text("no Parquet")
+    only_day = [day("2025-02-20")] * 2
+    rebuilt = refining.backfill(RawFiles(spark, f"{tmp_path}/raw"), *only_day, f"{tmp_path}/refined")
+    assert values(rebuilt, "media_movel_5d") == [4.0]
+
+
+def test_backfill_without_broadcasts_thins_raw_rows_before_any_shuffle(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(
+        refining, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows)
+    )
+    raw = raw_files(spark, folder, series("A3", [1.0], "2024-01-02") + series("A3", [3.0]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        rebuilt = refining.backfill(raw, day("2025-01-06"), day("2025-01-06"), folder)
+    assert values(rebuilt, "media_movel_5d") == [2.0]
+    assert len(plans) == 2 and "SortMergeJoin" in plans[1]
+    for plan in plans:
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan.partition("FileScan")[0])
+        assert "data_pregao" in shuffles[-1]
+
+
+def test_merge_into_a_rebuilt_table_needs_its_history(spark, folder, table):
+    merged = Incremental(spark, folder)
+    merged.rows = series("A3", [1.0] * 5)
+    history = raw_files(spark, folder, merged.rows)
+    refining.refine_all(spark, history.path, merged.layer.path, table)
+    before, sixth = stored_files(merged.layer.path), series("A3", [7.0], "2025-01-13")
+    stream = RefinedRefresh(spark, f"{folder}/job", merged.layer.path, table)
+    for attempt in (merged.merge, lambda rows: stream.apply(raw_frame(spark, rows))):
+        with pytest.raises(ValueError, match="not empty"):
+            attempt(sixth)
+    assert stored_files(merged.layer.path) == before and not merged.versions.months()
+    outdated = [raw_row("A3", "2025-01-06", 9.0, "2025-01-07 22:00:00")]
+    merged.merge(sixth + outdated, history)
+    merged.assert_equals_rebuild()
+
+
+def test_merge_never_deletes_bars_that_another_job_added(spark, folder):
+    merged = Incremental(spark, folder)
+    merged.merge(series("A3", [1.0]))
+    merged.layer.overwrite(refine(raw_frame(spark, series("A3", [1.0, 2.0]))))
+    with pytest.raises(ValueError, match="another job has added bars"):
+        merged.merge(series("A3", [3.0], "2025-01-08"))
+    assert values(merged.layer.read(), "preco_fechamento") == [1.0, 2.0]
+
+
+def test_a_batch_only_appends_its_own_versions_until_a_month_is_due(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 3)
+    store = versions.VersionStore(spark, folder)
+    store.absorb(raw_frame(spark, series("A3", [1.0, 2.0]) + series("B3", [3.0])))
+    first_files = stored_files(folder)["2025-01"]
+    store.absorb(raw_frame(spark, [raw_row("A3", "2025-01-06", 4.0, LATER)] * 2))
+    assert first_files < stored_files(folder)["2025-01"] and store.table.read().count() == 4
+    assert values(store.bars(), "close") == [2.0, 3.0, 4.0]
+    store.absorb(raw_frame(spark, [raw_row("B3", "2025-01-06", None, LATER)]))
+    assert values(store.table.read(), "close") == [2.0, 4.0, None]
+
+
 @pytest.mark.parametrize("in_order", [True, False], ids=["by download time", "at random"])
 def test_any_split_into_batches_equals_a_rebuild(spark, folder, in_order):
     rows = odd_raw_rows(seed=2)

@@ -1,5 +1,7 @@
 """Stored layers, the catalog, CSV exports and the shared folder."""
 
+import os
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,9 +16,11 @@ from candlemill.schemas import DAILY_VIEW, SchemaError
 from candlemill.session import materialize, setting, shared_folder
 from candlemill.sources.catalog import publish
 from candlemill.sources.export import read_daily_view
-from candlemill.sources.layers import raw_layer, read_raw_files, refined_layer
+from candlemill.sources.filesystem import Folder
+from candlemill.sources.layers import raw_layer, refined_layer
 from candlemill.sources.partitioned import PartitionedTable
-from tests.compare import assert_same_rows, rewritten, stored_files, values
+from candlemill.sources.raw_files import read_raw_files
+from tests.compare import assert_same_rows, physical_plan, rewritten, stored_files, values
 from tests.faults import stopped_at
 from tests.rows import arrow_table, moment, raw_frame, raw_row, series, write_file
 
@@ -77,13 +81,20 @@ def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, f
     assert len(files["2025-01-06"]) > 2 and len(files["2025-01-07"]) == 1
 
 
-def test_merge_stopped_while_swapping_partitions_loses_no_row(spark, folder):
-    layer = raw_layer(spark, folder)
+@pytest.mark.parametrize(
+    "by_ticker, unswapped",
+    [(False, "data_particao=2025-01-06"), (True, "data_particao=2025-01-06/ticker=B3")],
+)
+def test_merge_killed_while_swapping_partitions_loses_no_row(spark, folder, by_ticker, unswapped):
+    layer = raw_layer(spark, folder, by_ticker)
     layer.overwrite(raw_frame(spark, series("A3", [1.0]) + series("B3", [2.0])))
-    with stopped_at(PartitionedTable, "_write"):
+    with stopped_at(Folder, "write_text", call=2):
         layer.upsert(raw_frame(spark, series("A3", [3.0])))
-    # The worst moment: the old partition is gone and the new one is not there yet.
-    shutil.rmtree(Path(folder, "data_particao=2025-01-06"))
+    # Back to the worst moment: the old partition is gone and the new one is still staged.
+    job = re.search(r"part-\d+-([-\w]+)", next(Path(folder, unswapped).glob("*.parquet")).name)[1]
+    staging = Path(folder, f".spark-staging-{job}")
+    os.renames(Path(folder, unswapped), staging / unswapped)
+    (staging / "_SUCCESS").touch()
     with pytest.raises(RuntimeError, match="unfinished"):
         read_raw_files(spark, folder)
     layer.upsert(raw_frame(spark, series("C3", [4.0])))
@@ -91,6 +102,16 @@ def test_merge_stopped_while_swapping_partitions_loses_no_row(spark, folder):
     assert values(recovered, "ticker", "close") == [("A3", 3.0), ("B3", 2.0), ("C3", 4.0)]
 
 
+def test_a_partition_lost_by_a_failed_swap_stops_all_further_merges(spark, folder):
+    layer, rows = raw_layer(spark, folder), raw_frame(spark, series("A3", [1.0]))
+    layer.overwrite(rows)
+    with stopped_at(PartitionedTable, "_write"):
+        layer.upsert(rows)
+    shutil.rmtree(Path(folder, "data_particao=2025-01-06"))
+    with pytest.raises(RuntimeError, match="lost.*2025-01-06"):
+        layer.upsert(rows)
+
+
 def test_raw_files_are_read_at_any_depth_and_with_extra_columns(spark, tmp_path):
     def rows(ticker):
         return arrow_table("raw_bars", series(ticker, [1.0]))
@@ -104,6 +125,36 @@ def test_raw_files_are_read_at_any_depth_and_with_extra_columns(spark, tmp_path)
     assert values(found, "ticker", "close") == [("A3", 1.0), ("B3", 1.0), ("C/3 +", 1.0)]
 
 
+def test_raw_files_of_different_types_are_refined_together(spark, tmp_path):
+    plain, floating, timed = (arrow_table("raw_bars", [row]) for row in series("A3", [1, 2, 6]))
+    volume = plain.column_names.index("volume")
+    write_file(tmp_path / "plain.parquet", plain)
+    write_file(tmp_path / "a b%" / "x.parquet", floating.set_column(volume, "volume", [[7.9]]))
+    write_file(tmp_path / "timed.parquet", timed.set_column(0, "date", [[moment("2025-01-08")]]))
+    refined = refine(read_raw_files(spark, str(tmp_path)))
+    assert values(refined, "media_movel_5d", "volume_negociado") == [(1, 100), (1.5, 7), (3, 100)]
+
+
+def test_raw_files_of_one_schema_take_one_scan(spark, folder):
+    raw_layer(spark, folder, True).overwrite(raw_frame(spark, series("A3", [1.0, None])))
+    plan = physical_plan(read_raw_files(spark, folder))
+    assert plan.count("FileScan") == 1 and "(1 paths)" in plan
+
+
+@pytest.mark.parametrize("column", ["close", "ticker"])
+def test_one_raw_file_without_a_column_is_named(spark, tmp_path, column):
+    rows = arrow_table("raw_bars", series("A3", [1.0]))
+    write_file(tmp_path / "whole.parquet", rows)
+    write_file(tmp_path / "2025" / "lacking.parquet", rows.drop_columns(column))
+    with pytest.raises(SchemaError, match=f"lacking.parquet: missing columns: {column}"):
+        read_raw_files(spark, str(tmp_path))
+
+
+def test_an_empty_ticker_cannot_get_a_folder(spark, folder):
+    with pytest.raises(Exception, match="an empty ticker cannot have a folder"):
+        raw_layer(spark, folder, by_ticker=True).overwrite(raw_frame(spark, series("", [1.0])))
+
+
 def test_nanosecond_timestamps_written_by_pandas_keep_their_day(spark, tmp_path):
     dates = pa.array([moment("2025-01-06")], pa.timestamp("ns"))
     rows = arrow_table("raw_bars", series("A3", [1.0])).set_column(0, "date", dates)

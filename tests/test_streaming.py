@@ -8,13 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill.operators.refine import refine
+from candlemill.plans.landing import land_in_place
+from candlemill.plans.refining import refine_all
 from candlemill.queries.inputs import NOTICES_SINCE
 from candlemill.schemas import INPUT_TABLES, RAW
 from candlemill.sources.files import stream_files
 from candlemill.sources.partitioned import PartitionedTable
 from candlemill.sources.tables import table_path
 from candlemill.streaming import bars, notices
-from tests.compare import assert_same_rows, run_definition, values
+from tests.compare import assert_same_rows, run_definition, stored_files, values
 from tests.faults import stopped_at
 from tests.rows import arrow_table, frame, moment, notice, raw_frame, raw_row, series, write_file
 
@@ -136,6 +139,9 @@ def test_only_announced_months_are_refreshed_from_files_at_any_depth(spark, fold
         ("top.parquet", "2025-02-03", ["A3", "B3"], [("A3", 1), ("B3", 1)]),
         ("2025/02/deep.parquet", "2025-02-04", ["A3"], [("A3", 2), ("B3", 1)]),
     ]
+    # Made up for the test: a month that no notice announces must not even be opened.
+    Path(folder, "raw", "data_particao=2025-01-31").mkdir(parents=True)
+    Path(folder, "raw", "data_particao=2025-01-31", "broken.parquet").write_text("no Parquet")
     numbers = count()
     for name, date, announced, expected in steps:
         rows = [raw_row(ticker, date, 1.0) for ticker in ("A3", "B3")]
@@ -145,6 +151,34 @@ def test_only_announced_months_are_refreshed_from_files_at_any_depth(spark, fold
         assert values(job.result(), "ticker", "qtd_pregoes_mes") == expected
 
 
+@pytest.mark.parametrize("by_ticker, write", [(False, 2), (True, 1)])
+def test_replaced_files_are_read_again_when_announced(spark, folder, table, by_ticker, write):
+    raw, refined = f"{folder}/raw", f"{folder}/refined"
+    first = series("A3", [1.0, 2.0, 3.0], "2025-01-30") + series("B3", [9.0], "2025-01-30")
+    land_in_place(raw_frame(spark, first), raw, by_ticker)
+    refine_all(spark, raw, refined, table, by_ticker)
+    closes = {"2025-01-30": 5.0, "2025-01-31": None, "2025-02-04": 7.0}
+    later = [raw_row("A3", date, close, LATER) for date, close in closes.items()]
+    land_in_place(raw_frame(spark, [*later, raw_row("B3", "2025-01-30", 8.0, LATER)]), raw, by_ticker)
+    assert set().union(*stored_files(raw).values()) == {"dados.parquet"}
+
+    days = [*closes, "2025-02-05", "2025-01-30 00", "NaT"]
+    batch = frame(spark, "arrival_events", [notice(n, LATER, "A3", d) for n, d in enumerate(days)])
+    job = notices.ReplacedFiles(spark, f"{folder}/job", raw, refined, table, by_ticker)
+    with stopped_at(PartitionedTable, "_write", write):
+        job.apply(batch)
+    for _ in range(2):
+        job.apply(batch)
+    assert values(spark.table(table)) == values(
+        refine(raw_frame(spark, first + later)).select(spark.table(table).columns)
+    )
+    assert values(job.result(), "old_close", "preco_fechamento", "action") == [
+        (1.0, 5.0, "refreshed"),
+        (2.0, None, "withdrawn"),
+        (None, 7.0, "added"),
+    ]
+
+
 def test_late_notice_joins_two_sessions_across_midnight(spark, folder):
     job = notices.UploadSessions(spark, folder)
     times = ["2025-02-04 23:52:00", "2025-02-04 23:56:00", "2025-02-05 00:06:00"]
