@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.cells import evaluated_once
 from candlemill.operators.history import all_versions, with_previous_version
+from candlemill.operators.series import by_day
 from candlemill.operators.versions import current_bars
 from candlemill.schemas import BAR_KEY, PRICES
 from candlemill.session import materialize
@@ -29,8 +30,10 @@ def find_payouts(raw: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     earlier fetch, its ratios therefore climb toward 1 in steps, and each step is one payout, of any
     size. Pass the current ``bars`` if they are at hand.
     """
+    bars = (current_bars(raw) if bars is None else bars).where(F.col("close") > 0)
+    quotes = bars.select(*BAR_KEY, F.col("data_extracao").alias("fetched"), "open", "close")
     levels = (
-        _supported(_rescalings(raw), current_bars(raw) if bars is None else bars)
+        _supported(_rescalings(raw), quotes)
         .groupBy("ticker", "data_extracao", "absent_at")
         .agg(F.percentile_approx("ratio", 0.5).alias("ratio"))
     )
@@ -46,13 +49,14 @@ def find_payouts(raw: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     by_end = Window.partitionBy("ticker").orderBy("applied_by", F.desc("absent_at"), "factor")
     latest_start = F.max("absent_at").over(by_end.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = F.col("absent_at") < F.lag("applied_by").over(by_end)
-    return (
+    payouts = (
         steps.withColumn("known", latest_start >= F.col("absent_at"))
         .where("known IS NOT TRUE")
         .withColumn("known", overlaps & _same(F.col("factor"), F.lag("factor").over(by_end)))
         .where("known IS NOT TRUE")
         .drop("known")
     )
+    return _placed_at_jumps(payouts, quotes)
 
 
 def back_adjust(bars: DataFrame, payouts: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def _same(ratio: Column, other: Column) -> Column:
     return F.abs(ratio - other) <= RATIO_TOLERANCE * other
 
 
-def _supported(rescalings: DataFrame, bars: DataFrame) -> DataFrame:
+def _supported(rescalings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The ratios of downloads that rescaled anything, except those that one wrong quote explains.
 
     A ratio needs another bar of the same download that moved alike. Failing that, it has to remove
@@ -101,9 +105,6 @@ def _supported(rescalings: DataFrame, bars: DataFrame) -> DataFrame:
         }
     )
     marked = materialize(marked.where("NOT quiet"))
-    others = bars.where(F.col("close") > 0).select(
-        "ticker", "data_pregao", F.col("data_extracao").alias("fetched"), "close"
-    )
 
     def nearest_level(fetched_then: Column) -> Column:
         distance = F.struct(F.abs(F.datediff("data_pregao", "day")), "data_pregao")
@@ -113,7 +114,7 @@ def _supported(rescalings: DataFrame, bars: DataFrame) -> DataFrame:
     after = nearest_level(F.col("fetched") >= F.col("data_extracao"))
     explaining = (
         marked.where("NOT shared")
-        .join(others, "ticker")
+        .join(quotes, "ticker")
         .where(F.col("data_pregao") != F.col("day"))
         .groupBy(rescalings.columns)
         .agg((after - before).alias("jump"))
@@ -122,6 +123,31 @@ def _supported(rescalings: DataFrame, bars: DataFrame) -> DataFrame:
     return marked.where("shared").select(rescalings.columns).union(explaining.drop("jump"))
 
 
+def _placed_at_jumps(payouts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Move ``absent_at`` up to the download after which prices jump most nearly by the factor.
+
+    Bars that were last fetched within a payout's period could otherwise be on either basis.
+    """
+    fetched, before = F.col("fetched"), F.lag("fetched").over(by_day())
+    overnight = F.coalesce(F.log("open"), F.log("close")) - F.lag(F.log("close")).over(by_day())
+    seams = quotes.select(
+        F.col("ticker").alias("quoted"),
+        F.least(before, fetched).alias("older"),
+        F.greatest(before, fetched).alias("newer"),
+        F.when(before < fetched, overnight).when(before > fetched, -overnight).alias("jump"),
+    )
+    gain = F.abs("jump") - F.abs(F.col("jump") - F.log("factor"))
+    within = (F.col("newer") > F.col("absent_at")) & (F.col("older") < F.col("applied_by"))
+    best_seam = F.max(F.struct(gain, "older"))["older"]
+    return (
+        payouts.join(seams, (F.col("ticker") == F.col("quoted")) & within & (gain > 0), "left")
+        .groupBy(payouts.columns)
+        .agg(best_seam.alias("seam"))
+        .withColumn("absent_at", F.greatest("absent_at", "seam"))
+        .drop("seam")
+    )
+
+
 def _rescalings(raw: DataFrame) -> DataFrame:
     """Each version's ``ratio`` to the one before, where its prices moved together or not at all.
 

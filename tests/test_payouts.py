@@ -91,6 +91,7 @@ def test_restatements_need_support_but_have_no_limit_in_size_or_number(spark):
         "LONE_QUOTE_THEN_MORE": (ten, [{3: 1000.0, 4: 10.0}], [10.0, 10.0, 10.0, 1000.0, 10.0]),
         "CORRECTED": (spoiled, [{1: 10.0}], ten),
         "CORRECTED_THEN_MORE": (spoiled, [{1: 10.0}, {4: 10.0}], [10.0] * 5),
+        "LANDED_MEANWHILE": (ten, [{4: 10.0}, {0: 5.0, 1: 5.0, 5: 5.0}], [5.0] * 6),
         "LONE_BUT_NEEDED": (ten, [{3: 5.0, 4: 5.1}], [5.0, 5.0, 5.0, 5.0, 5.1]),
     }
     rows = [row for name, case in cases.items() for row in restated(name, case[0], *case[1])]
