@@ -58,7 +58,7 @@ def start_once(
     Returns those triggers with a ``decision``. The earliest ``started`` the run and gives it its
     ``run_id``; the others are ``skipped``, because that run reads their files too. While another
     process holds the lock all are ``deferred``. Triggers stay in an inbox until a job has succeeded
-    for them, so the next call takes up deferred ones and those of a failed run, whatever it is given.
+    for them, so the next call takes up deferred ones and those of a failed run by itself.
     """
     spark = events.sparkSession
     served = PartitionedTable(

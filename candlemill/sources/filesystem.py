@@ -68,10 +68,7 @@ class Folder:
             stream.close()
 
     def name_files(self, pattern: str, stem: str) -> None:
-        """Call the files that match a glob ``stem.parquet``, ``stem-1.parquet``, ... where they lie.
-
-        No name that is in use is taken.
-        """
+        """Rename each file that matches a glob to the first free ``stem[-N].parquet`` beside it."""
         for status in self._system.globStatus(self._hadoop_path(self.path, pattern)) or ():
             file = status.getPath()
             names = (f"{stem}-{number}" if number else stem for number in count())

@@ -91,12 +91,11 @@ class RawFiles:
             .groupBy("columns", F.col("path").contains(_TICKER_FOLDER).alias("ticker_in_path"))
             .agg(F.sort_array(F.collect_list("path")).alias("paths"))
         )
-        parts = (self._read_alike(row.paths, row.ticker_in_path) for row in groups.toLocalIterator())
-        return reduce(
-            lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-            parts,
-            self.spark.createDataFrame([], RAW).limit(0),
-        )
+        rows = self.spark.createDataFrame([], RAW).limit(0)
+        for group in groups.toLocalIterator():
+            alike = self._read_alike(group.paths, group.ticker_in_path)
+            rows = rows.unionByName(alike, allowMissingColumns=True)
+        return rows
 
     def _read_alike(self, paths: list[str], ticker_in_path: bool) -> DataFrame:
         try:

@@ -166,7 +166,8 @@ class LateCorrections(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ends = BarLog(self.table("first_and_last", FIRST_AND_LAST, BAR_KEY, "ano_mes"), _widest)
+        ends = self.table("first_and_last", FIRST_AND_LAST, BAR_KEY, "ano_mes")
+        self.ends = BarLog(ends, _widest)
         self.corrections = self.table("corrections", CORRECTIONS, BAR_KEY, "ano_mes")
 
     def apply(self, batch: DataFrame) -> None:

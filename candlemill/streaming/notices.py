@@ -151,16 +151,16 @@ class ReplacedFiles(StreamJob):
         self.log = self.table("log", ANNOUNCED_BARS, ("data_pregao", "ticker"), "ano_mes")
 
     def apply(self, batch: DataFrame) -> None:
-        partition = F.col("data_particao")
+        partition, trading_day = F.col("data_particao"), F.col("data_pregao")
         day = F.when(F.length(partition) == 10, parse_day(partition)).alias("data_pregao")
         keys = raw_file_notices(batch).select("ticker", day).dropna().distinct()
         announced = Selection(keys, BAR_KEY)
         if announced.keys.isEmpty():
             return
-        # A bar is logged once and before it changes, so a replay keeps the close that it began with.
+        # A bar is logged once and before it changes, so a replay keeps its first close.
         self.refined.recover()
-        before = self._with_stored(announced.keys).withColumnRenamed("preco_fechamento", "old_close")
-        self.log.append_new(before.withColumn("ano_mes", month_text(F.col("data_pregao"))))
+        logged = {"old_close": F.col("preco_fechamento"), "ano_mes": month_text(trading_day)}
+        self.log.append_new(self._with_stored(announced.keys).withColumns(logged))
         reread_bars(announced, self.raw, self.refined)
         if self.refined.partitions():
             publish(self.refined, self.table_name)
@@ -168,7 +168,8 @@ class ReplacedFiles(StreamJob):
     def result(self) -> DataFrame:
         """The announced bars with their first and current close: added, withdrawn or refreshed."""
         old, new = F.col("old_close"), F.col("preco_fechamento")
-        action = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("refreshed")
+        change = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn")
+        action = change.otherwise("refreshed")
         compared = self._with_stored(self.log.read().drop("ano_mes"))
         return compared.where(F.coalesce(old, new).isNotNull()).withColumn("action", action)
 

@@ -106,8 +106,8 @@ def test_backfill_looks_back_as_far_as_needed_and_opens_no_other_day(spark, tmp_
     for date in ("2024-01-02", "2025-03-03"):
         # Made up for the test: reading this would fail the job.
         Path(tmp_path, "raw", f"data_particao={date}", "broken.parquet").write_text("no Parquet")
-    only_day = [day("2025-02-20")] * 2
-    rebuilt = refining.backfill(RawFiles(spark, f"{tmp_path}/raw"), *only_day, f"{tmp_path}/refined")
+    raw, only_day = RawFiles(spark, f"{tmp_path}/raw"), day("2025-02-20")
+    rebuilt = refining.backfill(raw, only_day, only_day, f"{tmp_path}/refined")
     assert values(rebuilt, "media_movel_5d") == [4.0]
 
 

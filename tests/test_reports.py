@@ -69,8 +69,8 @@ def test_equal_averages_are_no_crossover_and_bands_need_a_full_window(spark):
         (day("2025-01-09"), "up"),
         (day("2025-01-14"), "down"),
     ]
-    bands = values(indicators.price_bands(bars, length=2), "data_pregao", "lower_band", "upper_band")
-    assert [row[1:] for row in bands[:3]] == [(None, None), (0.0, 4.0), (1.0, 1.0)]
+    bands = indicators.price_bands(bars, length=2).where("data_pregao <= '2025-01-08'")
+    assert values(bands, "lower_band", "upper_band") == [(0.0, 4.0), (1.0, 1.0), (None, None)]
 
 
 def test_exactly_three_times_the_usual_volume_is_a_surge(spark):
@@ -143,7 +143,8 @@ def test_beta_and_tail_risk_need_twenty_moves(spark):
 def test_prices_over_a_weekend(spark):
     rows = [raw_row("A3", "2025-01-31", 8.0, open=None), raw_row("A3", "2025-02-03", 10.0, open=9)]
     bars = bar_frame(spark, rows)
-    assert values(prices.filled_prices(bars), "close", "age_days") == [(8, 0), (8, 1), (8, 2), (10, 0)]
+    filled = values(prices.filled_prices(bars), "close", "age_days")
+    assert filled == [(8, 0), (8, 1), (8, 2), (10, 0)]
     returns = values(prices.returns(bars), "days_since", "return_pct", "overnight_pct", "rebased")
     assert returns == [(3, 25.0, 12.5, 125.0), (None, None, None, 100.0)]
     longer = prices.resample(bars, ("week", "year"))
@@ -185,7 +186,8 @@ def test_every_landed_row_and_notice_is_accounted_for(spark):
         ("2025-01-11", 2, 0, 1, 0, 0, 1),
     ]
     sent = [notice(number, "2025-01-10 23:00", "A3", f"2025-01-0{number}") for number in (6, 7, 8)]
-    files = audit.arrival_reconciliation(frame(spark, "arrival_events", sent), raw, day("2025-01-01"))
+    events = frame(spark, "arrival_events", sent)
+    files = audit.arrival_reconciliation(events, raw, day("2025-01-01"))
     statuses = [status for _, status in values(files, "data_particao", "status")]
     assert statuses == ["unannounced", "matched", "orphan", "unannounced"]
 

@@ -159,7 +159,8 @@ def test_replaced_files_are_read_again_when_announced(spark, folder, table, by_t
     refine_all(spark, raw, refined, table, by_ticker)
     closes = {"2025-01-30": 5.0, "2025-01-31": None, "2025-02-04": 7.0}
     later = [raw_row("A3", date, close, LATER) for date, close in closes.items()]
-    land_in_place(raw_frame(spark, [*later, raw_row("B3", "2025-01-30", 8.0, LATER)]), raw, by_ticker)
+    unannounced = raw_row("B3", "2025-01-30", 8.0, LATER)
+    land_in_place(raw_frame(spark, [*later, unannounced]), raw, by_ticker)
     assert set().union(*stored_files(raw).values()) == {"dados.parquet"}
 
     days = [*closes, "2025-02-05", "2025-01-30 00", "NaT"]
