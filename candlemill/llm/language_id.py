@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.llm.arrays import distinct
 from candlemill.llm.batches import MEGABYTE, Arrays, map_texts, share, with_results
 from candlemill.llm.frames import store
 from candlemill.llm.kneser_ney import Level, character_grams, probabilities
@@ -109,14 +110,13 @@ def _count_grams(batch: pa.RecordBatch, order: int) -> Arrays:
     sizes, kinds = np.diff(grams.bounds), len(grams.points)
     cell = np.repeat(languages.indices.to_numpy().astype(np.int64) * kinds, sizes) + grams.numbers
     in_trial = np.repeat(~batch["held_back"].to_numpy(zero_copy_only=False), sizes)
-    counts = np.bincount(cell)
-    used = np.flatnonzero(counts)
-    language, number = np.divmod(used, max(kinds, 1))
+    pair, example = distinct(cell)
+    language, number = np.divmod(cell[example], max(kinds, 1))
     return {
         "lang": languages.dictionary.take(language),
         "gram": pa.array(grams.points.view(f"<U{order}").ravel(), pa.string()).take(number),
-        "final": counts[used],
-        "trial": np.bincount(cell[in_trial], minlength=len(counts))[used],
+        "final": np.bincount(pair),
+        "trial": np.bincount(pair[in_trial], minlength=len(example)),
     }
 
 
