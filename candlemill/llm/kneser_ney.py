@@ -85,7 +85,7 @@ class Level(NamedTuple):
 
 
 def probabilities(levels: list[Level], points: np.ndarray) -> np.ndarray:
-    """The probability of each row's last character after the others. Levels go from short to long."""
+    """The probability of each row's last character after the others, by ascending levels."""
     chance = np.full(len(points), 1 / ALPHABET)
     for length, shares, leftovers in levels:
         gram = points[:, -length:]

@@ -36,10 +36,10 @@ def plan_mix(
     or a sequence that repeats over the sources in code point order, null last. No ``target`` passes
     ``max_copies`` times the ``source_size``; the excess is shared among the other sources.
 
-    Within a source, ``inclusion`` probabilities follow ``priority`` up to certainty. By default that
-    is the logarithm of the ``size`` in words, which mildly favors documents over fragments. A sample
-    ``fixed_in`` words misses its target by at most half a document. One fixed in documents has as
-    many as the probabilities sum to, and meets its target on average.
+    Within a source, ``inclusion`` probabilities follow ``priority`` up to certainty. By default
+    that is the logarithm of the ``size`` in words, which mildly favors documents over fragments. A
+    sample ``fixed_in`` words misses its target by at most half a document. One fixed in documents
+    has as many as the probabilities sum to, and meets its target on average.
 
     The result also has ``doc_id``, ``source`` and a ``content`` hash, but no text or extra column.
     Draws depend only on those three and ``seed``, so reruns agree. Repeated rows are separate

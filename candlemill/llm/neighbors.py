@@ -212,7 +212,7 @@ def _each(blocks: int) -> Column:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length, each scaled by a power of two: no cosine changes, no square overflows."""
+    """Vectors of one length, each scaled by a power of two so that no square overflows."""
     matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

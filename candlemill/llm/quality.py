@@ -67,7 +67,7 @@ def keep_documents(
 
 
 def judge_hosts(measured: DataFrame, max_host_rate: float) -> DataFrame:
-    """Each ``host`` with its shrunk ``host_failure_rate``; ``host_kept`` unless that is too high."""
+    """Each ``host`` with its shrunk ``host_failure_rate``; ``host_kept`` unless it is too high."""
     failures = F.count_if(F.size("failed_rules") > 0).cast("double")
     counts = measured.groupBy("host").agg(
         F.count("*").cast("double").alias("pages"), failures.alias("failures")
@@ -126,7 +126,7 @@ def _repeat_words(tokens: Column) -> Column:
 
 
 def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their key with another. Sorting them must bring equal keys together."""
+    """The entries that share their key with another. Sorting must bring equal keys together."""
 
     def next_to_twin(ordered: Column) -> Column:
         return F.filter(

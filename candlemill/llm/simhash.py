@@ -35,9 +35,9 @@ def group_near_duplicates(
     """Each row's ``doc_id``, ``content`` hash, signed 64-bit ``fingerprint`` and group.
 
     A fingerprint bit is set if it is set in more than half of the XXH64 hashes of the text's
-    shingles, with A-Z in lower case; a tie clears it. A shorter text is one shingle, and one without
-    words, or null, has fingerprint zero. Fingerprints within ``max_distance`` bits, at most four,
-    are linked. All that links reach have the same least fingerprint ``root`` and least id
+    shingles, with A-Z in lower case; a tie clears it. A shorter text is one shingle, and a null or
+    wordless one has fingerprint zero. Fingerprints within ``max_distance`` bits, at most four, are
+    linked. All that links reach have the same least fingerprint ``root`` and least id
     ``component_id``, which is null only if the group has no id. Extra columns are left out.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:

@@ -132,7 +132,7 @@ def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]
 
 
 def _independent_uses(label: int) -> Column:
-    """A term's distinct pairs of neighbors, by linear counting; its uses once the sketch is full."""
+    """A term's distinct neighborhoods by linear counting, or its uses once the sketch is full."""
     empty_share = 1 - F.bit_count(f"neighbors_{label}") / _SKETCH_BITS
     return F.least(F.col(f"uses_{label}"), -_SKETCH_BITS * F.log(empty_share))
 

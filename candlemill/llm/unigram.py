@@ -58,8 +58,8 @@ def with_unigram_score(
 ) -> DataFrame:
     """Add ``n_tokens``, the ``n_known`` of them that were counted, and ``unigram_score``.
 
-    That is the sum of log10((count + smoothing) / (all tokens + smoothing * (distinct + 1))). A null
-    or empty text has one token, its end.
+    That is the sum of log10((count + smoothing) / (all tokens + smoothing * (distinct + 1))).
+    A null or empty text has one token, its end.
     """
     mass = vocabulary.n_tokens + smoothing * (vocabulary.n_distinct + 1)
     frequent = share(docs.sparkSession, vocabulary.frequent.combine_chunks())

@@ -45,6 +45,11 @@ def numbered(texts, first_id: int = 0, **columns) -> list[dict]:
     return [doc(doc_id, text, **columns) for doc_id, text in enumerate(texts, first_id)]
 
 
+def in_id_order(rows: list[dict]) -> list[dict]:
+    """The rows that have an id, least id first."""
+    return sorted((row for row in rows if row["doc_id"] is not None), key=lambda row: row["doc_id"])
+
+
 def documents(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, DOCUMENTS))
 

@@ -41,7 +41,8 @@ def test_probabilities_follow_the_interpolated_recursion(spark):
 
 
 def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    levels = train_languages(documents(spark, numbered([prose(0, 900)])), max_grams=150).levels["aa"]
+    docs = documents(spark, numbered([prose(0, 900)]))
+    levels = train_languages(docs, max_grams=150).levels["aa"]
     assert 0 < sum(len(level.shares.hashes) for level in levels) <= 150
     for context in (" ka", "qqq"):
         grams = points(context + chr(point) for point in range(ALPHABET))
@@ -49,14 +50,17 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
 
 
 def test_learned_languages_are_accepted_and_an_unknown_one_is_rejected(spark):
-    rows = [doc(n, prose(n, 20 + n % 50, lang), lang=lang) for n in range(400) for lang in ("aa", "cc")]
+    def sample(seed, n_words, lang):
+        return doc(0, prose(seed, n_words, lang), lang=lang)
+
+    rows = [sample(n, 20 + n % 50, lang) for n in range(400) for lang in ("aa", "cc")]
     models = train_languages(documents(spark, [*rows, doc(0, prose(0, 50, "bb"), lang=None)]))
-    unseen = [doc(n, prose(-n, 5 + n, lang), lang=lang) for n in range(1, 101) for lang in SYLLABLES]
+    unseen = [sample(-n, 5 + n, lang) for n in range(1, 101) for lang in SYLLABLES]
     found = with_language(documents(spark, unseen), models).toPandas()
     learned = found[found.lang != "bb"]
     assert (learned.lang_pred == learned.lang).all() and learned.rejected.mean() <= 0.05
     assert found[found.lang == "bb"].rejected.all()
-    no_letters = with_language(documents(spark, numbered([None, "", "12 + 3", "́"])), models)
+    no_letters = with_language(documents(spark, numbered([None, "", "12 + 3", "\u0301"])), models)
     assert set(values(no_letters, "lang_pred", "score", "rejected")) == {("und", 0.0, True)}
 
 

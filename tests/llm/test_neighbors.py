@@ -36,5 +36,6 @@ def test_ties_unusable_vectors_and_too_few_candidates(spark):
     usable += [(9, [-1.0, 0.0]), (1, [5.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 20)])
-    found = neighbors.search(neighbors.build_index(vectors), vectors.where("vec_id NOT IN (2, 7, 9)"))
+    queries = vectors.where("vec_id NOT IN (2, 7, 9)")
+    found = neighbors.search(neighbors.build_index(vectors), queries)
     assert values(found) == [(0, 1, 2, 0.6), (0, 2, 7, 0.6), (0, 3, 9, -1.0)]

@@ -27,7 +27,7 @@ def tokenizer_dir():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoder_gives_the_tokenizers_own_ids(tokenizer_dir, name):
     chance = random.Random(0)
-    parts = [*"   \n\t\r\x00\x1c\x85\xa0 　é漢😀'.1", "the", "'s", "ll", "<|endoftext|>"]
+    parts = [*"   \n\t\r\x00\x1c\x85\xa0\u2003\u3000é漢😀'.1", "the", "'s", "ll", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -56,7 +56,8 @@ def test_a_piece_longer_than_a_sequence_is_refused():
 def test_sequences_hold_every_token_once_and_waste_little(spark, tokenizer_dir):
     file, capacity = f"{tokenizer_dir}/{TOKENIZER_FILE}", 64
     around_a_full_piece = [" a" * count for count in (62, 63, 64, 127)]
-    rows = awkward_rows(3000) + numbered([*around_a_full_piece, *map(prose, range(300), range(300))])
+    of_all_lengths = [prose(count, count) for count in range(300)]
+    rows = awkward_rows(3000) + numbered(around_a_full_piece + of_all_lengths)
     tokenizer, expected = Tokenizer.from_file(file), Counter()
     for row in rows:
         ids = (*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0)

@@ -11,12 +11,14 @@ from candlemill.llm import golay
 from candlemill.llm.simhash import drop_near_duplicates, group_near_duplicates
 from candlemill.session import setting
 from tests.compare import least_connected, values
-from tests.llm.corpus import awkward_rows, documents, lowered_words, numbered, prose
+from tests.llm.corpus import awkward_rows, documents, in_id_order, lowered_words, numbered, prose
 
 
 def fingerprint(text):
     words = lowered_words(text)
-    shingles = [words[start : start + 4] for start in range(len(words) - 3)] or [words] * bool(words)
+    if not words:
+        return 0
+    shingles = [words[start : start + 4] for start in range(len(words) - 3)] or [words]
     hashes = [xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -47,7 +49,7 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, tile_size):
     root = least_connected(close)
     assert any((value ^ least).bit_count() > 4 for value, least in root.items())
     least_id = dict.fromkeys(root.values())
-    for row in sorted((row for row in rows if row["doc_id"] is not None), key=lambda r: -r["doc_id"]):
+    for row in reversed(in_id_order(rows)):
         least_id[root[prints[row["text"]]]] = row["doc_id"]
 
     docs = documents(spark, rows)

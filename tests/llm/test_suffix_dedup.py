@@ -14,7 +14,7 @@ from candlemill.llm.arrays import flat_bytes
 from candlemill.llm.segments import anchor_bytes, find_segments
 from candlemill.llm.suffix_array import maximal_repeats
 from candlemill.llm.suffix_dedup import find_repeats, remove_repeats
-from tests.llm.corpus import awkward_rows, documents, numbered, prose
+from tests.llm.corpus import awkward_rows, documents, in_id_order, numbered, prose
 
 
 def byte_strings(shortest, longest):
@@ -59,16 +59,14 @@ def test_each_window_lies_in_one_segment_and_decides_its_anchor(texts, length):
         for window in windows(data[start : start + size].tobytes(), length):
             assert anchor in window and anchors.setdefault(window, anchor) == anchor
             found.append((text, window))
-    assert found == [(n, window) for n, text in enumerate(texts) for window in windows(text, length)]
+    assert found == [(n, part) for n, text in enumerate(texts) for part in windows(text, length)]
 
 
 def corpus():
     chance, passage = random.Random(0), prose("passage", 60, "bb")
     edges = ["1" + "0123456789" * 5 + "2", "3" + "0123456789" * 5 + "4"]
-    quoting = [
-        prose(number, 9) + passage[chance.randrange(60) : chance.randrange(100, 400)] + prose(-number)
-        for number in range(60)
-    ]
+    quotes = [passage[chance.randrange(60) : chance.randrange(100, 400)] for _ in range(60)]
+    quoting = [prose(number, 9) + quote + prose(-number) for number, quote in enumerate(quotes)]
     almost = "x" + edges[0][1:50] + "x"
     return awkward_rows(8000) + numbered([*edges, almost, passage[:40], passage[40:], *quoting])
 
@@ -77,7 +75,7 @@ def corpus():
 def test_removal_and_groups_equal_brute_force(spark, shard_size):
     rows = corpus()
     first_id = {}
-    for row in sorted((row for row in rows if row["doc_id"] is not None), key=lambda r: r["doc_id"]):
+    for row in in_id_order(rows):
         for window in windows((row["text"] or "").encode(), 50):
             first_id.setdefault(window, row["doc_id"])
 
@@ -91,7 +89,7 @@ def test_removal_and_groups_equal_brute_force(spark, shard_size):
         for at, window in enumerate(windows(text, 50)):
             if row.doc_id is not None and first_id[window] < row.doc_id:
                 gone[at : at + 50] = b"x" * 50
-        assert list(map(tuple, row.removed_spans)) == [run.span() for run in re.finditer(b"x+", gone)]
+        assert row.removed_spans == [run.span() for run in re.finditer(b"x+", gone)]
         assert row.kept_bytes == bytes(byte for byte, lost in zip(text, gone) if not lost)
     assert [row.kept_text for row in cut if row.doc_id == 1] == ["34"]
 
