@@ -9,8 +9,8 @@ No machine could hold the suffix array of a corpus, so it is sharded by content:
    segments of a crowded anchor are cut into single windows and dealt by content instead.
 4. Each shard's ``suffix_array`` gives its maximal repeats with all their occurrences.
 
-A repeat is maximal within segments: a long passage appears as a chain of overlapping repeats.
-Together they cover every repeated window of the corpus and nothing else.
+The repeats cover every repeated window of the corpus and nothing else. A shard sees only segments,
+so a long passage comes out as a chain of overlapping repeats, which ``RepeatIndex.passages`` joins.
 """
 
 import math
@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_values, bounds_of, byte_rows, distinct, flat_bytes
@@ -50,19 +50,46 @@ class RepeatIndex:
     min_length: int
 
     def occurrences(self) -> DataFrame:
-        """Every occurrence of every repeat, as ``doc_id`` and the ``start`` in bytes.
+        """Every occurrence of every repeat, as ``doc_id``, ``content`` hash and ``start`` in bytes.
 
         Those of one group share ``repeat_id``, ``length``, ``n_occurrences`` and ``first_doc_id``.
         """
-        return self.places.join(self.members, _SEGMENT_KEY).select(
-            "repeat_id",
-            "length",
-            "n_occurrences",
-            "first_doc_id",
-            "doc_id",
-            (F.col("start") + F.col("offset")).alias("start"),
+        return (
+            self.members.join(self.places, _SEGMENT_KEY)
+            .withColumn("start", F.col("start") + F.col("offset"))
+            .drop(*_SEGMENT_KEY, "offset")
         )
 
+    def passages(self) -> DataFrame:
+        """Like ``occurrences``, with repeats joined into one if they overlap wherever they occur.
+
+        A passage ends where its occurrences part, or within a long stretch that others share too.
+        """
+        found = store(self.occurrences(), "occurrences")
+        repeat, place = {"repeat_id": F.col("repeat_id")}, F.struct("doc_id", "content", "start")
+        firsts = found.groupBy("repeat_id").agg(F.min(place).alias("first"))
+        begin = F.col("first.start")
+        end = begin + F.col("length")
+        # Two repeats have the same layout if their occurrences differ by one and the same shift.
+        layout = F.sum(F.xxhash64("doc_id", "content", F.col("start") - begin).cast("decimal(20)"))
+        alike = ["layout", "first.doc_id", "first.content"]
+        in_order = Window.partitionBy(*alike).orderBy(begin, "repeat_id")
+        reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        chains = (
+            attach(found, repeat, firsts, spread=place)
+            .groupBy("repeat_id", "first", "length")
+            .agg(layout.alias("layout"))
+            .withColumn("apart", begin > reached)
+            .withColumn("chain", F.count_if("apart").over(in_order))
+            .groupBy(*alike, "chain")
+            .agg(
+                F.min_by("repeat_id", begin).alias("repeat_id"),
+                (F.max(end) - F.min(begin)).alias("length"),
+            )
+        )
+        heads = chains.select("repeat_id", "length")
+        return attach(found, repeat, heads, spread=place).where("length IS NOT NULL")
+
 
 def find_repeats(docs: DataFrame, min_length: int = 50, shard_size: int = 16_384) -> RepeatIndex:
     """Index all strings of ``min_length`` or more UTF-8 bytes that occur twice in ``docs``.

@@ -100,3 +100,17 @@ def test_removal_and_groups_equal_brute_force(spark, shard_size):
         spelled = {texts[one.doc_id][one.start :][: one.length] for one in group.itertuples()}
         assert len(spelled) == 1 and set(group.n_occurrences) == {len(group)}
         assert set(group.first_doc_id) == {group.doc_id.min()}
+
+
+def test_a_long_passage_and_its_more_common_beginning_are_one_group_each(spark):
+    passage = prose("passage", 150)
+    texts = [f"1{passage}2", f"33{passage}4", f"555{passage[:300]}6", passage, prose("other")]
+    found = find_repeats(documents(spark, numbered(texts))).passages().toPandas()
+    groups = {
+        len(group): sorted(zip(group.doc_id, group.start, group.start + group.length))
+        for _, group in found.groupby("repeat_id")
+    }
+    assert found.repeat_id.nunique() == 2
+    assert groups[4] == [(0, 1, 301), (1, 2, 302), (2, 3, 303), (3, 0, 300)]
+    assert {doc_id: end - len(passage) for doc_id, _, end in groups[3]} == {0: 1, 1: 2, 3: 0}
+    assert all(start < 300 for _, start, _ in groups[3])
