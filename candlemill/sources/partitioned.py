@@ -76,7 +76,7 @@ class PartitionedTable:
         For rows that can be computed again without this table; otherwise use ``merge``.
         """
         self._check_stored()
-        self.recover()
+        self.recover(rebuilding=lambda name: partitions is None or name in partitions)
         with self._clearing(partitions):
             self._write(rows, "overwrite")
 
@@ -138,8 +138,11 @@ class PartitionedTable:
             rows = rows.join(stored, list(self.key), "left_anti")
         self._write(rows, "append")
 
-    def recover(self) -> None:
-        """Finish the last merge if it was stopped while Spark swapped its partitions."""
+    def recover(self, rebuilding: Callable[[str], bool] = lambda _: False) -> None:
+        """Finish the last merge if it was stopped while Spark swapped its partitions.
+
+        Fails if a partition is gone for good, unless the caller is ``rebuilding`` that one anyway.
+        """
         if not (pending := self.pending_merge()):
             return
         # Spark swaps nothing before it has marked the staged files as complete.
@@ -159,8 +162,9 @@ class PartitionedTable:
             ]
             self._write(reduce(DataFrame.union, parts).distinct(), "overwrite")
             logger.info("Finished swapping %d partitions of %s", len(unfinished), self.path)
-        if lost := sorted(set(pending["partitions"]) - set(self._listed())):
-            raise RuntimeError(f"a failed write lost {lost} of {self.path}; restore those folders")
+        gone = set(pending["partitions"]) - set(self._listed())
+        if lost := sorted(name for name in gone if not rebuilding(name)):
+            raise RuntimeError(f"a failed write lost {lost} of {self.path}; restore or rebuild it")
         self._folder.write_text(_PENDING, "")
 
     def pending_merge(self) -> dict | None:

@@ -102,7 +102,7 @@ def test_merge_killed_while_swapping_partitions_loses_no_row(spark, folder, by_t
     assert values(recovered, "ticker", "close") == [("A3", 3.0), ("B3", 2.0), ("C3", 4.0)]
 
 
-def test_a_partition_lost_by_a_failed_swap_stops_all_further_merges(spark, folder):
+def test_a_partition_lost_by_a_failed_swap_stops_merges_until_it_is_rebuilt(spark, folder):
     layer, rows = raw_layer(spark, folder), raw_frame(spark, series("A3", [1.0]))
     layer.overwrite(rows)
     with stopped_at(PartitionedTable, "_write"):
@@ -110,6 +110,9 @@ def test_a_partition_lost_by_a_failed_swap_stops_all_further_merges(spark, folde
     shutil.rmtree(Path(folder, "data_particao=2025-01-06"))
     with pytest.raises(RuntimeError, match="lost.*2025-01-06"):
         layer.upsert(rows)
+    layer.overwrite(rows, ["2025-01-06"])
+    layer.upsert(rows)
+    assert closes(layer.read()) == [("A3", "2025-01-06", 1.0)]
 
 
 def test_raw_files_are_read_at_any_depth_and_with_extra_columns(spark, tmp_path):
