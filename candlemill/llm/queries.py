@@ -79,8 +79,9 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", "text", in_fold(10, 0).alias("held_out"))
     training = docs.where(~F.col("held_out"))
     vocabulary = unigram.count_words(training)
-    compared = unigram.with_unigram_score(docs, vocabulary)
-    return context_mixing.with_bits(compared, context_mixing.train_mixer(training)).select(
+    # Scoring comes before the join with the unigram totals, which then needs no text.
+    scored = context_mixing.with_bits(docs, context_mixing.train_mixer(training))
+    return unigram.with_unigram_score(scored, vocabulary).select(
         "doc_id",
         "held_out",
         "n_tokens",
