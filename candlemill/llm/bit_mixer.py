@@ -9,6 +9,7 @@ nibble, holding the log-odds of all four of its bits, so one lookup serves four
 """
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +25,17 @@ from candlemill.llm.arrays import (
 )
 
 _BLOCK, _HISTORY = 256, 8
-_LANES = 32
+_LANES, _COUNTED_BLOCKS = 128, 4096
+# By byte, what leads from a slot to the cells of its nibbles. The first picks the second's slot.
+_HIGH, _LOW = np.divmod(np.arange(256), 16)
+_STEPS = np.stack([_HIGH, (_HIGH + 1) * 0x9E3779B1 * 16 + _LOW])
 # No UTF-8 text contains this byte, so it can stand before a text and mark its end.
 _EDGE = 0xFF
 _LOGIT_STEP = 1 / 12
 _PSEUDO_COUNT = 0.25
 # The map tells apart log-odds up to 12 in steps of a quarter, for each bit of a byte.
 _MAP_STEP, _MAP_REACH = 0.25, 48
-_MAP_SHAPE = (8, 2 * _MAP_REACH + 1)
+_MAP_CELLS = 2 * _MAP_REACH + 1
 _MAP_MEMORY = 1024
 _LEARNING_RATE, _WARM_UP_RATE = 0.03, 0.2
 _GRADIENT_DAMPING = 400.0
@@ -65,48 +69,67 @@ class Contexts:
     table_bits: int
 
     def __post_init__(self):
-        if not all(1 <= order <= _HISTORY for order in self.orders):
-            raise ValueError(f"orders must be from 1 to {_HISTORY}")
+        if not self.orders or not all(1 <= order < _HISTORY for order in self.orders):
+            raise ValueError(f"orders must be from 1 to {_HISTORY - 1}")
 
     @property
-    def slot_bits(self) -> list[int]:
-        """The size of each predictor's table; short contexts are few and need less room."""
-        return [min(10 + 3 * order, self.table_bits) for order in (*self.orders, _HISTORY)]
+    def sizes(self) -> list[int]:
+        """The cells of each predictor's table; short contexts are few and need less room."""
+        return [16 << min(10 + 3 * order, self.table_bits) for order in (*self.orders, _HISTORY)]
 
-    @property
-    def size(self) -> int:
-        """The cells of all tables together."""
-        return sum(16 << bits for bits in self.slot_bits)
-
-    def cells(self, rows: np.ndarray) -> np.ndarray:
-        """The cell of each nibble, by predictor, row, half of the byte and place in the block."""
+    def look_up(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The cell of each nibble, by predictor, half of the byte, row and place in the block."""
         history = eight_bytes(rows)[:, :_BLOCK].copy()
-        before_word = eight_bytes((rows <= 0x20) * np.uint8(0xFF))[:, :_BLOCK].copy()
-        for shift in (8, 16, 32):
-            before_word |= before_word >> np.uint64(shift)
-        contexts = [history >> np.uint64(64 - 8 * order) for order in self.orders]
-        contexts.append((history & ~before_word).byteswap())
-
-        coded = rows[:, _HISTORY:].astype(np.uint64)
-        high, low = coded >> np.uint64(4), coded & np.uint64(15)
-        # The second nibble's slot follows from the first one's by a jump that the first decides.
-        jump = (high + np.uint64(1)) * GOLDEN << np.uint64(4) | low
-        cells, table_start = np.empty((len(contexts), len(rows), 2, _BLOCK), np.uint64), 0
-        for out, context, bits in zip(cells, contexts, self.slot_bits):
-            slot = context * GOLDEN >> np.uint64(64 - bits) << np.uint64(4)
-            np.add(slot | high, np.uint64(table_start), out=out[:, 0])
-            np.add(slot + jump & np.uint64((16 << bits) - 1), np.uint64(table_start), out=out[:, 1])
-            table_start += 16 << bits
-        return cells.view(np.int64)
+        contexts = [*self._recent(history), _word_begun(history, rows)]
+        steps = _STEPS.take(rows[:, _HISTORY:], axis=1)
+        found = np.empty((len(contexts), 2, len(rows), _BLOCK), table.dtype)
+        for out, context, part in zip(found, contexts, self._split(table)):
+            part.take(_cells(context, steps, len(part)), out=out, mode="clip")
+        return found
 
     def count(self, texts: pa.Array, counts: np.ndarray) -> None:
         """Add the nibbles of the texts to the ``counts`` of their cells."""
-        blocks = cut_blocks(texts)
-        for start in range(0, len(blocks.rows), _LANES):
-            part = slice(start, start + _LANES)
-            present = _present(blocks.filled[part]).astype(counts.dtype).ravel()
-            for cells in self.cells(blocks.rows[part]):
-                np.add.at(counts, cells.ravel(), present)
+
+        def add(part: np.ndarray, context: np.ndarray, coded: np.ndarray, times) -> None:
+            for cells in _cells(context, _STEPS.take(coded, axis=1), len(part)):
+                np.add.at(part, cells.ravel(), times.astype(part.dtype).ravel())
+
+        blocks, (*by_order, by_word) = cut_blocks(texts), self._split(counts)
+        unused = np.uint64(8 * (_HISTORY - 1 - max(self.orders)))
+        for start in range(0, len(blocks.rows), _COUNTED_BLOCKS):
+            rows = blocks.rows[start : start + _COUNTED_BLOCKS]
+            present = _present(blocks.filled[start : start + _COUNTED_BLOCKS])
+            windows = eight_bytes(rows)
+            add(by_word, _word_begun(windows[:, :_BLOCK], rows), rows[:, _HISTORY:], present)
+            # Short strings repeat so much that it pays to hash only the distinct ones.
+            grams, times = np.unique((windows[:, 1:] >> unused)[present], return_counts=True)
+            history, coded = grams << unused + np.uint64(8), grams << unused >> np.uint64(56)
+            for part, context in zip(by_order, self._recent(history)):
+                add(part, context, coded.astype(np.uint8), times)
+
+    def _recent(self, history: np.ndarray) -> list[np.ndarray]:
+        return [history >> np.uint64(64 - 8 * order) for order in self.orders]
+
+    def _split(self, table: np.ndarray) -> list[np.ndarray]:
+        return [table[start:end] for start, end in pairwise([0, *accumulate(self.sizes)])]
+
+
+def _word_begun(history: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The bytes of ``history`` after its last blank."""
+    earlier = eight_bytes((rows <= 0x20) * np.uint8(0xFF))[:, :_BLOCK].copy()
+    for shift in (8, 16, 32):
+        earlier |= earlier >> np.uint64(shift)
+    return (history & ~earlier).byteswap(inplace=True)
+
+
+def _cells(contexts: np.ndarray, steps: np.ndarray, size: int) -> np.ndarray:
+    """The cells that ``steps`` reach from each context's slot, in a table of ``size`` cells."""
+    slots = contexts * GOLDEN
+    slots >>= np.uint64(65 - size.bit_length())
+    slots &= np.uint64(size - 16)
+    cells = slots.view(np.int64) ^ steps
+    cells &= size - 1
+    return cells
 
 
 def logit_table(counts: np.ndarray) -> np.ndarray:
@@ -146,10 +169,10 @@ class BitMixer:
 
         Meanwhile the sample is taken out of the counts, or long contexts would seem infallible.
         """
-        predictors = len(contexts.slot_bits)
+        predictors = len(contexts.sizes)
         weights = np.full((predictors, 4 * (predictors + 1)), 1 / predictors, np.float32)
         logits = np.arange(-_MAP_REACH, _MAP_REACH + 1) * _MAP_STEP
-        tallies = np.broadcast_to(_MAP_MEMORY / (1 + np.exp(-logits)), _MAP_SHAPE)
+        tallies = np.broadcast_to(_MAP_MEMORY / (1 + np.exp(-logits)), (8, _MAP_CELLS))
         others = np.zeros_like(counts)
         contexts.count(pa.array(sample, pa.binary()), others)
         np.subtract(counts, others, out=others).clip(0, out=others)
@@ -159,7 +182,11 @@ class BitMixer:
         blocks = cut_blocks(pa.array(sorted(lanes, key=len, reverse=True), pa.binary()))
         _, weights, tallies = cold._code(blocks, np.arange(_WARM_UP_LANES), _WARM_UP_RATE)
         tallies = _MAP_MEMORY * _refined(tallies.sum(axis=0))
-        return cls(contexts, logit_table(counts), weights.mean(axis=1), tallies)
+        return cls(contexts, logit_table(counts), weights.mean(axis=0), tallies)
+
+    def __setstate__(self, state: dict) -> None:
+        # Lookups are much faster in memory that NumPy allocates itself, as it asks for huge pages.
+        self.__dict__.update(state, table=state["table"].copy())
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text and its end cost. No text influences another."""
@@ -175,57 +202,78 @@ class BitMixer:
         self, blocks: Blocks, texts: np.ndarray, rate: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Read texts, longest first, side by side; return each one's bits, weights and tallies."""
-        first, lengths = blocks.first[texts], np.diff(blocks.first)[texts]
+        lengths = np.diff(blocks.first)[texts]
+        reading = len(texts) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
+        step, lane = enumerate_runs(reading)
+        schedule, bounds = blocks.first[texts][lane] + step, bounds_of(reading)
         bits = np.zeros(len(texts))
-        weights = np.repeat(self.weights[:, None], len(texts), axis=1)
-        squares = np.full(weights.shape, _GRADIENT_DAMPING)
+        weights = np.repeat(self.weights[None], len(texts), axis=0)
+        squares = np.full_like(weights, _GRADIENT_DAMPING)
         tallies = np.repeat(self.tallies[None], len(texts), axis=0)
-        for step in range(lengths[0]):
-            lanes = np.count_nonzero(lengths > step)
-            at = first[:lanes] + step
-            outcomes, gradient = self._mix(blocks.rows[at], blocks.filled[at], weights[:, :lanes])
-            bits[:lanes] -= (outcomes * np.log2(_refined(tallies[:lanes]))).sum(axis=(1, 2))
+        start = end = 0
+        for lanes, at in zip(reading.tolist(), bounds.tolist()):
+            # Predictions do not depend on what is learned, so a few texts get several blocks ahead.
+            if at + lanes > end:
+                start, end = at, at + max(_LANES, lanes)
+                inputs, gates = self._predictions(blocks, schedule[start:end], lane[start:end])
+            now = slice(at - start, at - start + lanes)
+            logits, gradient = _mix(inputs[now], gates[now], weights[:lanes])
+            squares[:lanes] += gradient**2
+            weights[:lanes] += rate * gradient / np.sqrt(squares[:lanes])
+
+            outcomes = _outcomes(logits, blocks.filled[schedule[at : at + lanes]])
+            costs = np.log2(_refined(tallies[:lanes]))
+            bits[:lanes] -= (outcomes * costs).reshape(lanes, -1).sum(axis=1)
             tallies[:lanes] += outcomes
-            squares[:, :lanes] += gradient**2
-            weights[:, :lanes] += rate * gradient / np.sqrt(squares[:, :lanes])
         return bits, weights, tallies
 
-    def _mix(
-        self, rows: np.ndarray, filled: np.ndarray, weights: np.ndarray
+    def _predictions(
+        self, blocks: Blocks, numbers: np.ndarray, lanes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For one block per lane: how many bits fell in each map cell, and the weights' gradient."""
-        predictors, lanes, gates = weights.shape
-        lane, half = np.arange(lanes)[:, None, None], np.arange(2)[:, None]
-        present = _present(filled)
-        found = self.table.take(self.contexts.cells(rows))
-        found *= present
+        """By block and predictor: the log-odds of each nibble's bits, and its weight's place."""
+        rows, filled = blocks.rows[numbers], blocks.filled[numbers]
+        found = self.contexts.look_up(self.table, rows)
+        ending = np.flatnonzero(filled < _BLOCK)
+        found[:, :, ending] *= _present(filled[ending])
+        signed = found.view(np.int8).reshape(*found.shape, 4).transpose(2, 0, 4, 1, 3)
+        inputs = signed.astype(np.float32, order="C").reshape(len(rows), len(found), 4, -1)
+
         # The gate: how many contexts are known, whether a word begins, and the half of the byte.
-        known = (found != 0).sum(axis=0, dtype=np.uint8)
-        word_begins = rows[:, None, _HISTORY - 1 : -1] <= 0x20
-        gate = (lane * gates + half + (4 * known + np.uint8(2) * word_begins)).ravel()
-
-        inputs = found.view(np.int8).reshape(predictors, -1, 4).transpose(0, 2, 1)
-        inputs = inputs.astype(np.float32, order="C")
-        chosen = (weights.reshape(predictors, -1) * np.float32(_LOGIT_STEP)).take(gate, axis=1)
-        logits = np.einsum("pbn,pn->bn", inputs, chosen)
-        logits.clip(-_MAP_REACH * _MAP_STEP, _MAP_REACH * _MAP_STEP, out=logits)
-        pulls = np.einsum("pbn,bn->pn", inputs, _LOGIT_STEP / (1 + np.exp(logits)))
-        gradient = np.stack([np.bincount(gate, pull, lanes * gates) for pull in pulls])
-
-        bit = np.arange(4)[:, None, None, None]
-        centers = ((lane * 2 + half) * 4 + bit) * _MAP_SHAPE[1] + _MAP_REACH
-        cells = np.rint(logits / _MAP_STEP).astype(np.int32).reshape(4, lanes, 2, -1) + centers
-        outcomes = np.bincount(cells.ravel(), minlength=lanes * self.tallies.size)
-        outcomes = outcomes.reshape(lanes, *_MAP_SHAPE)
-        outcomes[:, :, _MAP_REACH] -= (_BLOCK - filled)[:, None]
-        return outcomes, gradient.reshape(weights.shape)
+        gate = 4 * (found != 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        gate += 2 * (rows[:, _HISTORY - 1 : -1] <= 0x20).view(np.uint8)
+        gate[1] += 1
+        weight_sets = (lanes[:, None] * len(found) + np.arange(len(found))) * self.weights.shape[1]
+        return inputs, weight_sets[:, :, None] + np.hstack(gate).astype(np.intp)[:, None]
+
+
+def _mix(
+    inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mixed log-odds of the bits that came, and the direction in which weights improve them."""
+    chosen = (weights * _LOGIT_STEP).take(gates, mode="clip")
+    logits = np.einsum("lpbn,lpn->lbn", inputs, chosen)
+    logits.clip(-_MAP_REACH * _MAP_STEP, _MAP_REACH * _MAP_STEP, out=logits)
+    pulls = np.einsum("lpbn,lbn->lpn", inputs, _LOGIT_STEP / (1 + np.exp(logits)))
+    gradient = np.zeros(weights.size, np.float32)
+    np.add.at(gradient, gates.ravel(), pulls.ravel())
+    return logits, gradient.reshape(weights.shape)
+
+
+def _outcomes(logits: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """By lane and bit of the byte, how many log-odds fell in each cell of the map."""
+    centers = np.arange(8 * len(logits), dtype=np.float32) * _MAP_CELLS + _MAP_REACH
+    cells = np.rint(logits / _MAP_STEP).reshape(-1, _BLOCK) + centers[:, None]
+    counts = np.bincount(cells.astype(np.intp).ravel(), minlength=len(centers) * _MAP_CELLS)
+    outcomes = counts.astype(np.float32).reshape(len(logits), 8, _MAP_CELLS)
+    outcomes[:, :, _MAP_REACH] -= (_BLOCK - filled)[:, None]
+    return outcomes
 
 
 def _present(filled: np.ndarray) -> np.ndarray:
-    """Which nibbles of some blocks belong to their texts."""
-    return np.broadcast_to(np.arange(_BLOCK) < filled[:, None, None], (len(filled), 2, _BLOCK))
+    """Which bytes of some blocks belong to their texts."""
+    return np.arange(_BLOCK, dtype=np.int16) < filled.astype(np.int16)[:, None]
 
 
 def _refined(tallies: np.ndarray) -> np.ndarray:
     """How often a bit given certain log-odds came true, rather than its opposite."""
-    return tallies / (tallies + tallies[..., ::-1])
+    return tallies / (tallies + tallies[..., ::-1].copy())

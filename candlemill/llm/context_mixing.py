@@ -49,7 +49,7 @@ def train_mixer(
         .groupBy("page")
         .applyInArrow(_sum_page, _PAGES)
     )
-    counts = np.zeros(contexts.size, np.float32)
+    counts = np.zeros(sum(contexts.sizes), np.float32)
     for page, cells, sums in zip(*pages.toArrow().columns):
         on_page = counts[page.as_py() * _PAGE_CELLS :]
         on_page[np.frombuffer(cells.as_py(), np.uint16)] = np.frombuffer(sums.as_py(), np.float32)
@@ -78,7 +78,7 @@ def with_bits(docs: DataFrame, mixer: BitMixer) -> DataFrame:
 
 
 def _count(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    counts, counted = np.zeros(contexts.size, np.uint32), 0
+    counts, counted = np.zeros(sum(contexts.sizes), np.uint32), 0
     for batch in batches:
         contexts.count(pc.ascii_lower(batch["text"]), counts)
         counted += batch["text"].nbytes

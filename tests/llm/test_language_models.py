@@ -27,7 +27,7 @@ def bits(mixer, *texts):
 
 
 def test_counts_from_many_tasks_equal_those_of_one_pass(mixer):
-    counts = np.zeros(mixer.contexts.size, np.float32)
+    counts = np.zeros(sum(mixer.contexts.sizes), np.float32)
     mixer.contexts.count(pa.array(TRAINING), counts)
     assert counts.sum(dtype=float) == 5 * 2 * sum(len(text) + 1 for text in TRAINING)
     assert np.array_equal(logit_table(counts), mixer.table)
