@@ -49,15 +49,14 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     return toxicity.train_toxicity(docs.where(~in_fold(4, 2)), labels.where(~in_fold(4, 2)))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with the CRC-32 of its ids in place of the ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the documents, each with its token ``ids`` and their checksum ``ids_crc32``.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +136,8 @@ def weak_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_layout(read_corpus(spark, data_dir))
+    pieces = token_pieces(read_corpus(spark, data_dir))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
