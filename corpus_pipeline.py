@@ -7,7 +7,7 @@ tables. All but the last return documents with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import line_dedup, mixing, queries, simhash, toxicity
+from candlemill.llm import line_dedup, mixing, packing, queries, simhash, toxicity
 from candlemill.llm.frames import store, unused_name
 
 
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, and so of every copy, in sequences; a row per piece."""
-    return queries.packing_layout(docs)
+    """Place the tokens of every row, and so of every copy, in sequences.
+
+    Returns a row per piece with its ids, of which ``packing.assemble_sequences`` makes whole ones.
+    """
+    return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
