@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from candlemill.llm.arrays import binary_values, bounds_of, enumerate_runs
 from candlemill.llm.batches import Arrays, map_texts, share
 from candlemill.llm.frames import store
-from candlemill.llm.text import whole_text
+from candlemill.llm.text import valid_text
 from candlemill.llm.tokenizing import Encoder
 
 _SEQUENCE_BITS = 32
@@ -39,7 +39,7 @@ class OpenSequences:
         self._count = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece in the tightest sequence that fits, or a new one; return it and the offset."""
+        """Put a piece in the tightest sequence that fits, or a new one; return it and where."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens fits no sequence of {self._capacity}")
         if self._tree[1] >= length:
@@ -94,7 +94,7 @@ def cut_pieces(
             "ids": binary_values(np.insert(ids, bounds[1:], end_id), bounds_of(end - start)),
         }
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -128,7 +128,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

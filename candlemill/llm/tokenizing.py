@@ -1,6 +1,7 @@
 """Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -8,71 +9,93 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from candlemill.llm.arrays import binary_values, flat_bytes
+from candlemill.llm.arrays import binary_values, bounds_of, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
 _CACHED_WORDS = 400_000
 _CACHED_WORD_BYTES = 32
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_TEXT = 128
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens added.
 
-    A byte-level BPE never joins a character to a space that follows it. Texts are therefore cut at
-    such spaces, and the tokenizer sees each distinct word once. Any other tokenizer sees whole texts.
+    A byte-level BPE never joins a visible character to a blank that follows it. Texts are cut at
+    such blanks, and the tokenizer sees each distinct word once. Any other kind sees whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
+        if self._token_bytes is None:
+            return self._tokenize(texts)
         data, bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._by_word else bounds
+        is_cut = _safe_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_values(data, cuts))
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), id_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled = words.to_numpy(zero_copy_only=False)
+        cached = pa.array(list(map(self._cache.get, spelled)), pa.large_binary())
+        new_words = words.filter(cached.is_null())
+        new_ids = self._tokenize_words(new_words)
+        if room := _CACHED_WORDS - len(self._cache):
+            pairs = zip(new_words[:room].to_pylist(), new_ids[:room].to_pylist())
+            self._cache.update(pair for pair in pairs if len(pair[0]) <= _CACHED_WORD_BYTES)
+        return pc.replace_with_mask(cached, cached.is_null(), new_ids)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Most words can be strung together, which spares the tokenizer's overhead per text."""
+        data, bounds = flat_bytes(words)
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::_WORDS_PER_TEXT] = True
+        ids, _ = self._tokenize(binary_values(data, bounds[apart]).cast(pa.large_string()))
+        return binary_values(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _TEXTS_PER_CALL):
-            places = missing[start : start + _TEXTS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, TOKEN_ID).tobytes()
-                if len(self._cache) < _CACHED_WORDS and len(words[place]) <= _CACHED_WORD_BYTES:
-                    self._cache[words[place]] = encoded[place]
-        return encoded
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+        results = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(result.ids for result in results), TOKEN_ID)
+        return ids, bounds_of(list(map(len, results)))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is a plain byte-level BPE."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab()
+    plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.rstrip for token in added)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip for token in added.values())
+        and all(token.content.split() == [token.content] for token in added.values())
     )
+    if not plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    for token, number in vocabulary.items():
+        sizes[number] = len(token.encode() if number in added else token)
+    return sizes
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and the spaces after a character that is certainly not white space."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each place has a space or line feed after what is certainly no white space."""
     visible = (data > 0x20) & (data < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    return is_cut
