@@ -1,6 +1,7 @@
 """Lexicons and patterns that hint at toxic text, and the mining of more from labeled documents."""
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import GOLDEN, binary_values, flat_bytes, split_words, xxh64
@@ -127,10 +128,27 @@ def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]
         .limit(max_terms)
         .collect()
     )
-    words, stems = ([row.term for row in chosen if row.is_stem == kind] for kind in (False, True))
+    kept = _most_telling(chosen)
+    words, stems = ([row.term for row in kept if row.is_stem == kind] for kind in (False, True))
     return words, stems
 
 
+def _most_telling(terms: list[Row]) -> list[Row]:
+    """Let a stem replace the longer terms that begin with it only if it adds more than it spoils.
+
+    Otherwise "lose" would pass on the strength of "loser". Each further term that a stem unites
+    counts in its favor, as it promises more words of the same family.
+    """
+    families: dict[str, list[Row]] = defaultdict(list)
+    for row in sorted(terms, key=lambda row: (-len(row.term), row.is_stem)):
+        family = families[row.term[: _STEM_LENGTHS[0]]]
+        longer = [other for other in family if row.is_stem and other.term.startswith(row.term)]
+        margin = row.uses_1 - row.uses_0 - sum(other.uses_1 - other.uses_0 for other in longer)
+        if not longer or margin + len(longer) > 1:
+            family[:] = [row, *(other for other in family if other not in longer)]
+    return [row for family in families.values() for row in family]
+
+
 def _independent_uses(label: int) -> Column:
     """A term's distinct neighborhoods by linear counting, or its uses once the sketch is full."""
     empty_share = 1 - F.bit_count(f"neighbors_{label}") / _SKETCH_BITS

@@ -7,6 +7,7 @@ import pytest
 
 from candlemill.llm import queries
 from candlemill.llm.label_model import fit_label_model
+from candlemill.llm.toxic_signals import mine_terms
 from candlemill.llm.toxicity import train_toxicity, with_toxicity
 from tests.compare import values
 from tests.llm.corpus import documents, numbered, prose
@@ -67,6 +68,13 @@ def test_labels_reveal_unknown_abuse_but_copies_incriminate_no_word(spark):
     assert (found >= 0.3).tolist() == [True, True, False]
 
 
+def test_a_stem_is_not_mined_on_the_strength_of_one_longer_word(spark):
+    rows = [(laced(number, ["loser"]), 1) for number in range(30)]
+    rows += [(prose(number) + " lose" * (number < 5), 0) for number in range(300)]
+    labeled = spark.createDataFrame(rows, "text string, label int")
+    assert mine_terms(labeled, max_terms=100) == (["loser"], [])
+
+
 def test_held_out_sample_documents_are_judged_rightly(spark, sample_dir):
     scored = queries.weak_toxicity_scores(spark, sample_dir).where("held_out")
     found = scored.join(queries.read_corpus(spark, sample_dir, "labels"), "doc_id").toPandas()
