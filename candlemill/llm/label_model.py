@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.05
-_ROUNDS = 50
+_ITERATIONS = 50
 _VOTE_TRUST, _ANCHORING = 0.3, 0.25
 
 
@@ -67,7 +67,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     labeled, positive = (np.bincount(pattern, counts * part) for part in (~unknown, labels == 1))
     by_votes = 1 - (1 - _VOTE_TRUST) ** votes.sum(axis=1)
     beliefs = anchors = (positive[pattern] + by_votes) / (labeled[pattern] + 1)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         beliefs = np.where(unknown, beliefs, labels)
         model = _best_model(votes, counts * np.stack([1 - beliefs, beliefs]))
         beliefs = _ANCHORING * anchors + (1 - _ANCHORING) * model.posteriors(votes)

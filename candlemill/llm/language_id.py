@@ -65,6 +65,7 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     ``cross_entropy`` is in bits for each of the ``n_grams``, and ``score`` is the language's
     probability among those learned; ties go to the first by name. A text that is null or has no
     letter, or any text if nothing was learned, is ``und``: rejected, with score 0.
+    Each row, repeated or not, is judged on its whole text. Columns of these names are replaced.
     """
     shared = share(docs.sparkSession, models)
     return with_results(

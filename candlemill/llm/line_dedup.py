@@ -24,8 +24,9 @@ def drop_boilerplate(
     at least ``min_pages`` do, which protects the content of tiny hosts. It then goes from all of
     them. Lines end at line feeds and are compared without surrounding blanks; blank lines stay.
 
-    Every row is a page, repeated or not, and the rows with a null host form one host. No row is
-    dropped: a null text stays null, and a page of nothing but boilerplate becomes empty.
+    Every row is a page, whatever its length and even if it repeats or has no id. The rows with a
+    null host form one host. No row is added or dropped: a null text stays null, and a page of
+    nothing but boilerplate becomes empty. Extra columns pass through, unless named ``count_as``.
     """
     host = F.col(host) if isinstance(host, str) else host
     key = document_key(host)

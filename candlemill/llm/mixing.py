@@ -44,6 +44,7 @@ def plan_mix(
     The result also has ``doc_id``, ``source`` and a ``content`` hash, but no text or extra column.
     Draws depend only on those three and ``seed``, so reruns agree. Repeated rows are separate
     documents that tie in rank. A null text has no words; a source without words gets no copies.
+    No document is cut, however long it is, and an empty table gives an empty plan.
     """
     key = document_key(F.col("source"))
     sized = store(_sized(docs, priority), "sizes")
@@ -107,7 +108,7 @@ def _source_targets(
     sources = store(with_position(sizes, [F.col("source").asc_nulls_last()]), "sources")
     weight, cap = _weight(weights), F.col("source_size").cast("double") * max_copies
     words_per_weight = 0.0
-    # Every round but the last caps another source, and a capped source stays capped.
+    # Every pass but the last caps another source, and a capped source stays capped.
     while True:
         capped = cap <= weight * words_per_weight
         free_words = F.sum("source_size") * total_ratio - F.sum(F.when(capped, cap).otherwise(0))

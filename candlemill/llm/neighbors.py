@@ -98,6 +98,7 @@ def search(
     Queries are rows like those of ``build_index``, under the same rules. Candidates are all indexed
     vectors of the query's length but the one with its own id; all are returned if there are fewer
     than ``k``. Ties go to the smaller id. The bounds are ``sigmas`` standard errors wide.
+    Extra columns are ignored, and without queries or candidates the result is empty.
     """
     queries = store(_usable(queries), "queries")
     query_blocks = max(math.ceil(queries.count() / block_size), 1)

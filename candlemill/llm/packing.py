@@ -75,7 +75,7 @@ def cut_pieces(
     All pieces of a document but the first are full. Each has ``doc_id``, its number ``piece``, its
     ``start`` in the document, its ``length`` and its ``ids``; extra columns are left out. A null or
     empty text is one piece of the end id alone. Repeated rows and null ids are cut like any other.
-    Only the submitting machine needs the tokenizer file.
+    An empty table has no pieces. Only the submitting machine needs the tokenizer file.
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer_file))
 

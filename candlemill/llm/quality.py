@@ -41,6 +41,7 @@ def judge_documents(
     It has ``doc_id``, a ``content`` hash, ``host``, the measures of ``text_measures``, the names of
     the ``failed_rules``, the columns of ``judge_hosts``, and ``kept``: the document fails no rule
     and its host is kept. A null text has no words, and the rows with a null host form one host.
+    Repeated rows and null ids count like any other, and an empty table gives no verdict.
     """
     host = _as_column(host)
     failed = F.array(*(F.when(F.expr(condition), name) for name, condition in rules.items()))

@@ -39,6 +39,7 @@ def group_near_duplicates(
     wordless one has fingerprint zero. Fingerprints within ``max_distance`` bits, at most four, are
     linked. All that links reach have the same least fingerprint ``root`` and least id
     ``component_id``, which is null only if the group has no id. Extra columns are left out.
+    Texts count whole, repeated rows each get their row, and an empty table has no groups.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {golay.MAX_DISTANCE}")
@@ -121,7 +122,7 @@ def _links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFr
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_verify, max_distance=max_distance), _LINKS)
     )
-    # A close pair shares many keys. Merging forests once more saves rounds of shuffles later.
+    # A close pair shares many keys. Merging forests once more saves several shuffles later.
     forests = store(forests, "links")
     tasks = max(math.ceil(forests.count() / _LINKS_PER_TASK), 1)
     return forests.repartitionByRange(tasks, "root", "node").mapInArrow(_merge_forests, _LINKS)

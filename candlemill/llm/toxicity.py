@@ -73,7 +73,11 @@ def train_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the probability that a text is toxic, from that text alone. Null counts as empty."""
+    """Add the probability that a text is toxic, in place of any column called ``name``.
+
+    It depends on nothing but the whole text, so repeated rows tie. A null text counts as empty,
+    and scores like any text without a signal. An empty table stays empty.
+    """
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> Arrays:
@@ -186,12 +190,12 @@ def _fit_classifier(design: _Design, targets: np.ndarray) -> np.ndarray:
 
 
 def _minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rounds: int = 40
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 40
 ) -> np.ndarray:
     """Descend a strictly convex loss by limited-memory BFGS with step halving."""
     value, gradient = loss(point)
     history: list[tuple[np.ndarray, np.ndarray]] = []
-    while len(history) < rounds and np.linalg.norm(gradient) > 1e-3:
+    while len(history) < steps and np.linalg.norm(gradient) > 1e-3:
         step, factors = -gradient, []
         for moved, turned in reversed(history):
             factors.append(moved @ step / (moved @ turned))
