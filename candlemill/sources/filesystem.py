@@ -14,7 +14,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(path).getFileSystem(configuration)
 
@@ -40,14 +42,18 @@ class Folder:
         """Whether a file or folder of this name lies directly inside the folder."""
         return self._system.exists(self._hadoop_path(self.path, name))
 
-    def names(self, prefix: str, changed_after: float | None = None) -> Iterator[str]:
+    def names(self, prefix: str, changed_after: float | None = None) -> list[str]:
         """The names with a prefix inside the folder, or those changed after an epoch second."""
         path = self._hadoop_path(self.path)
-        for status in self._system.listStatus(path) if self._system.exists(path) else ():
-            name = status.getPath().getName()
-            recent = changed_after is None or status.getModificationTime() > 1000 * changed_after
-            if name.startswith(prefix) and recent:
-                yield name
+        if not self._system.exists(path):
+            return []
+        found = self._system.listStatus(path, self._hadoop.GlobFilter(f"{prefix}*"))
+        if changed_after is not None:
+            recent = (each for each in found if each.getModificationTime() > 1000 * changed_after)
+            return [status.getPath().getName() for status in recent]
+        # One text for all paths spares several calls into the JVM per name.
+        paths = self._jvm.scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(found))
+        return [path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path]
 
     def read_text(self, name: str) -> str:
         """The content of a small file; empty if there is no such file."""

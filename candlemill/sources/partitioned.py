@@ -6,7 +6,6 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import islice
 from typing import Self
 from urllib.parse import unquote
 
@@ -53,14 +52,15 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order."""
-        return sorted(self._listed())
+        prefix = f"{self.partition_by[0]}="
+        return sorted(name.removeprefix(prefix) for name in self._folder.names(prefix))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall, in order."""
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; other partitions are not even listed."""
+        """The stored rows, or those of some partitions; no other files are even listed."""
         wanted = self.partitions() if partitions is None else self._stored_among(partitions)
         if not wanted:
             return self._no_rows()
@@ -89,7 +89,7 @@ class PartitionedTable:
         self.recover()
         at_risk = self._stored_among(partitions)
         combined = check_schema(combine(self.read(at_risk)), self.schema)
-        note = {"partitions": at_risk, "leftovers": list(self._folder.names(_STAGING))}
+        note = {"partitions": at_risk, "leftovers": self._folder.names(_STAGING)}
         self._folder.write_text(_PENDING, json.dumps(note))
         self._write(combined, "overwrite")
         self._folder.write_text(_PENDING, "")
@@ -130,7 +130,7 @@ class PartitionedTable:
 
         If the key's first column grows with time, Parquet skips the files of earlier appends.
         """
-        if any(self._listed()):
+        if self.partitions():
             lead = F.col(self.key[0])
             reach = rows.agg(F.collect_set(self.partition_by[0]), F.min(lead), F.max(lead))
             partitions, least, greatest = reach.first()
@@ -162,7 +162,7 @@ class PartitionedTable:
             ]
             self._write(reduce(DataFrame.union, parts).distinct(), "overwrite")
             logger.info("Finished swapping %d partitions of %s", len(unfinished), self.path)
-        gone = set(pending["partitions"]) - set(self._listed())
+        gone = set(pending["partitions"]) - set(self.partitions())
         if lost := sorted(name for name in gone if not rebuilding(name)):
             raise RuntimeError(f"a failed write lost {lost} of {self.path}; restore or rebuild it")
         self._folder.write_text(_PENDING, "")
@@ -183,13 +183,8 @@ class PartitionedTable:
     def _file_schema(self) -> StructType:
         return StructType([field for field in self.schema if field.name not in self.partition_by])
 
-    def _listed(self) -> Iterator[str]:
-        prefix = f"{self.partition_by[0]}="
-        return (name.removeprefix(prefix) for name in self._folder.names(prefix))
-
     def _stored_among(self, partitions: Collection[str]) -> list[str]:
-        column = self.partition_by[0]
-        return sorted({value for value in partitions if self._folder.contains(f"{column}={value}")})
+        return sorted(set(partitions).intersection(self.partitions())) if partitions else []
 
     def _no_rows(self) -> DataFrame:
         # The limit tells Catalyst that the frame is empty, so joins with it are optimized away.
@@ -199,11 +194,11 @@ class PartitionedTable:
         """Make the table ready for a merge; return the stored partitions that ``rows`` touch."""
         self._check_stored()
         self.recover()
-        return self._stored_among(self.partitions_of(rows)) if any(self._listed()) else []
+        return self._stored_among(self.partitions_of(rows)) if self.partitions() else []
 
     def _check_stored(self) -> None:
         """Refuse to replace the partitions of some other table, as after mixing up two paths."""
-        for path in self.read(list(islice(self._listed(), 1))).inputFiles()[:1]:
+        for path in self.read(self.partitions()[:1]).inputFiles()[:1]:
             folders = path.split("/")[-1 - len(self.partition_by) : -1]
             if tuple(name.partition("=")[0] for name in folders) != self.partition_by:
                 levels = ", ".join(self.partition_by)
