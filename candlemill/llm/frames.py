@@ -48,13 +48,14 @@ def attach(
 
     The table's other columns are added, or else ``outputs`` of the struct that holds them, which
     is null without a match. Null keys match each other. The table is stored and measured, and
-    broadcast only if it is small. Otherwise, rows that share a key are dealt over many tasks by
-    ``spread``, and each table row is copied just to the tasks that need it.
+    broadcast only if it is small and the session allows broadcasts. Otherwise, rows that share a
+    key are dealt over many tasks by ``spread``, and table rows go just to the tasks that need them.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "lookup")
     lookup = stored = _store_at(table, path)
-    if Folder(spark, path).size() <= BROADCAST_BYTES:
+    allowed = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if allowed and Folder(spark, path).size() <= BROADCAST_BYTES:
         lookup = broadcast_if_small(stored, BROADCAST_BYTES)
     if lookup is stored and spread is not None:
         salted = {**keys, "salt": F.pmod(F.xxhash64(spread), F.lit(SALTS))}

@@ -1,4 +1,7 @@
-"""Every query and stage copes with awkward rows, empty tables and clashing extra columns."""
+"""Every query and stage copes with awkward rows, empty tables and clashing extra columns.
+
+The run with extra columns also has broadcasts off, and so takes the joins of a large corpus.
+"""
 
 import re
 
@@ -57,7 +60,8 @@ def results(request, spark, tmp_path_factory):
 
     def run(session, job):
         found = []
-        for folder in folders:
+        for folder, threshold in zip(folders, ("10m", "-1", "10m")):
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
             docs = [queries.read_corpus(session, folder)] if job in FILTERS else []
             rows = job(session, *docs, folder)
             assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(rows))

@@ -12,7 +12,7 @@ from tests.compare import physical_plan, values
 def broadcast(request, spark, monkeypatch):
     if not request.param:
         monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1):
         with setting(spark, "spark.sql.adaptive.enabled", "false"):
             yield request.param
 
