@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_values, bounds_of, byte_rows, distinct, flat_bytes
@@ -95,7 +95,7 @@ def find_repeats(docs: DataFrame, min_length: int = 50, shard_size: int = 16_384
     """Index all strings of ``min_length`` or more UTF-8 bytes that occur twice in ``docs``.
 
     Occurrences may overlap or lie in one document, but never cross documents. Every row counts,
-    repeated or not. A shard holds about ``shard_size`` distinct segments.
+    repeated or not. A shard holds up to about ``shard_size`` distinct segments.
     """
     texts = docs.select(*named(document_key()), whole_text().cast("binary").alias("text"))
     # Rows that share an id share their candidates, which costs some work and changes no result.
@@ -120,6 +120,7 @@ def remove_repeats(docs: DataFrame, index: RepeatIndex) -> DataFrame:
     Adds the maximal ``removed_spans`` as byte ranges from ``start`` to before ``end``, the
     ``kept_bytes``, and those as ``kept_text``, where U+FFFD stands for a character cut in two.
     Rows with equal ids take nothing from each other; a row with a null id neither loses nor takes.
+    Every row stays, with a null text as an empty one. Columns of these names are replaced.
     """
     name = unused_name()
     marked = attach(docs, document_key(), _later_windows(index), lambda row: {name: row["marks"]})
@@ -140,13 +141,27 @@ def _segment_key(anchor: Column) -> dict[str, Column]:
     return {"anchor": F.xxhash64(F.lit("anchor"), anchor), "digest": F.xxhash64("segment")}
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _shard_count(rows: DataFrame, needed: float) -> int:
+    """At least the ``needed`` shards, and equally many for every task."""
+    return _tasks(rows) * max(math.ceil(needed / _tasks(rows)), 1)
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Deal the shards to the tasks in turn; hashing would give some tasks several times as many."""
+    return rows.repartitionById(_tasks(rows), "shard").groupBy("shard")
+
+
 def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Each ``doc`` with the ``positions`` of its anchors that are not alone in the corpus."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shards = math.ceil(total / _TEXT_BYTES_PER_ANCHOR_SHARD)
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = _shard_count(texts, total / _TEXT_BYTES_PER_ANCHOR_SHARD)
     deal = partial(_deal_anchors, length=length, shards=shards)
-    dealt = map_texts(texts.select("doc", "text"), deal, "shard long, sightings binary")
-    repeated = map_groups(dealt.groupBy("shard"), _keep_repeated, "doc long, at int")
+    dealt = map_texts(texts.select("doc", "text"), deal, "shard int, sightings binary")
+    repeated = map_groups(_by_shard(dealt), _keep_repeated, "doc long, at int")
     by_doc = repeated.repartition("doc").groupBy("doc")
     return store(by_doc.agg(F.collect_set("at").alias("positions")), "anchors")
 
@@ -207,7 +222,7 @@ def _scan_segments(segments: DataFrame, length: int, shard_size: int) -> DataFra
     crowds = segments.groupBy("anchor").agg(F.count("*").alias("crowd"))
     crowds = store(crowds.where(F.col("crowd") > shard_size / 4), "crowds")
     n_crowded = crowds.agg(F.sum("crowd")).first()[0]
-    shards = max(math.ceil(segments.count() / shard_size), 1)
+    shards = _shard_count(segments, segments.count() / shard_size)
     if not n_crowded:
         return _scan_shards(segments, length, range(shards))
 
@@ -222,9 +237,9 @@ def _scan_segments(segments: DataFrame, length: int, shard_size: int) -> DataFra
     merged = windows.groupBy("segment", *_SEGMENT_KEY).agg(
         F.sum("copies").alias("copies"), F.min("first_doc_id").alias("first_doc_id")
     )
-    more_shards = range(shards, shards + math.ceil(n_crowded / shard_size))
+    more = _shard_count(segments, n_crowded * MAX_WINDOWS / shard_size)
     of_windows = (
-        _scan_shards(merged.where("copies > 1"), length, more_shards)
+        _scan_shards(merged.where("copies > 1"), length, range(shards, shards + more))
         .join(windows.select(*_SEGMENT_KEY, "whole", "shift"), _SEGMENT_KEY)
         .drop(*_SEGMENT_KEY, "offset")
         .select("*", "whole.*", F.col("shift").alias("offset"))
@@ -253,11 +268,11 @@ def _scan_shards(segments: DataFrame, length: int, shards: range) -> DataFrame:
             "first_doc_id": pa.array(first_id, mask=first_id == _NO_ID),
         }
 
-    shard = F.pmod("anchor", F.lit(len(shards))) + shards.start
+    shard = F.pmod("anchor", F.lit(len(shards))).cast("int") + shards.start
     dealt = segments.select(
         shard.alias("shard"), *_SEGMENT_KEY, "segment", "copies", "first_doc_id"
     )
-    return map_groups(dealt.groupBy("shard"), scan, _MEMBERS)
+    return map_groups(_by_shard(dealt), scan, _MEMBERS)
 
 
 def _later_windows(index: RepeatIndex) -> DataFrame:
