@@ -5,7 +5,9 @@ runners lower the session's Arrow batch size to ``BATCH_BYTES``, as Spark's defa
 be held several times over by every task.
 """
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -52,12 +54,15 @@ def with_results(
     _limit_batches(rows)
     fields = arrow_schema(schema)
 
-    def run(*arrays: pa.Array) -> pa.Array:
-        parts = [
-            as_batch(kernel(*(array[part] for array in arrays)), fields).to_struct_array()
-            for part in _slices(arrays[0], slice_bytes)
-        ]
-        return pa.concat_arrays(parts)
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else [batch]
+            parts = [
+                as_batch(kernel(*(array[part] for array in arrays)), fields).to_struct_array()
+                for part in _slices(arrays[0], slice_bytes)
+            ]
+            yield pa.concat_arrays(parts)
+        _release_memory()
 
     # Were it declared deterministic, a filter on a result would get its own copy of the call.
     call = F.arrow_udf(run, schema).asNondeterministic()
@@ -84,7 +89,8 @@ def fold_texts(
     _limit_batches(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return task(b[part] for b in batches for part in _slices(b["text"], slice_bytes))
+        yield from task(b[part] for b in batches for part in _slices(b["text"], slice_bytes))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -113,6 +119,13 @@ def _limit_batches(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and allocators would keep every stage's peak for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Ranges of whole texts that begin within the same ``slice_bytes``."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.llm.arrays import binary_values, bounds_of, enumerate_runs
-from candlemill.llm.batches import Arrays, map_texts, share
+from candlemill.llm.batches import MEGABYTE, Arrays, map_texts, share
 from candlemill.llm.frames import store
 from candlemill.llm.text import valid_text
 from candlemill.llm.tokenizing import Encoder
@@ -95,7 +95,8 @@ def cut_pieces(
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_texts(texts, cut, schema, MEGABYTE)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) -> DataFrame:
