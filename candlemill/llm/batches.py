@@ -9,6 +9,7 @@ import ctypes
 import pickle
 import platform
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,7 +113,10 @@ class _WithCode:
         self._value = value
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        # Arrays stay outside the inner pickle, so they are written without being copied.
+        arrays: list[pickle.PickleBuffer] = []
+        rest = cloudpickle.dumps(self._value, protocol=5, buffer_callback=arrays.append)
+        return partial(pickle.loads, buffers=arrays), (rest,)
 
 
 def _limit_batches(rows: DataFrame) -> None:

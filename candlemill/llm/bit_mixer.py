@@ -87,12 +87,12 @@ class Contexts:
             part.take(_cells(context, steps, len(part)), out=out, mode="clip")
         return found
 
-    def count(self, texts: pa.Array, counts: np.ndarray) -> None:
-        """Add the nibbles of the texts to the ``counts`` of their cells."""
+    def count(self, texts: pa.Array, counts: np.ndarray, change: np.ufunc = np.add) -> None:
+        """Add the nibbles of the texts to the ``counts`` of their cells, or subtract them."""
 
         def add(part: np.ndarray, context: np.ndarray, coded: np.ndarray, times) -> None:
             for cells in _cells(context, _STEPS.take(coded, axis=1), len(part)):
-                np.add.at(part, cells.ravel(), times.astype(part.dtype).ravel())
+                change.at(part, cells.ravel(), times.astype(part.dtype).ravel())
 
         blocks, (*by_order, by_word) = cut_blocks(texts), self._split(counts)
         unused = np.uint64(8 * (_HISTORY - 1 - max(self.orders)))
@@ -173,14 +173,15 @@ class BitMixer:
         weights = np.full((predictors, 4 * (predictors + 1)), 1 / predictors, np.float32)
         logits = np.arange(-_MAP_REACH, _MAP_REACH + 1) * _MAP_STEP
         tallies = np.broadcast_to(_MAP_MEMORY / (1 + np.exp(-logits)), (8, _MAP_CELLS))
-        others = np.zeros_like(counts)
-        contexts.count(pa.array(sample, pa.binary()), others)
-        np.subtract(counts, others, out=others).clip(0, out=others)
-        cold = cls(contexts, logit_table(others), weights, tallies)
         gap = bytes([_EDGE])
         lanes = [gap.join(sample[lane::_WARM_UP_LANES]) for lane in range(_WARM_UP_LANES)]
         blocks = cut_blocks(pa.array(sorted(lanes, key=len, reverse=True), pa.binary()))
+
+        contexts.count(pa.array(sample, pa.binary()), counts, np.subtract)
+        cold = cls(contexts, logit_table(counts), weights, tallies)
         _, weights, tallies = cold._code(blocks, np.arange(_WARM_UP_LANES), _WARM_UP_RATE)
+        del cold
+        contexts.count(pa.array(sample, pa.binary()), counts)
         tallies = _MAP_MEMORY * _refined(tallies.sum(axis=0))
         return cls(contexts, logit_table(counts), weights.mean(axis=0), tallies)
 

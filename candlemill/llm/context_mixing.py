@@ -1,7 +1,7 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
 Every training text is counted. Tasks count into tables of their own and shuffle the occupied cells
-page by page, which are summed in two rounds. The finished model has a size set by its parameters
+page by page, which are summed in two levels. The finished model has a size set by its parameters
 alone, so it is broadcast and scoring needs no shuffle. ``bit_mixer`` has the arithmetic.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.arrays import binary_values, flat_bytes
 from candlemill.llm.batches import Arrays, fold_texts, share, with_results
 from candlemill.llm.bit_mixer import BitMixer, Contexts
-from candlemill.llm.frames import bounded_sample
+from candlemill.llm.frames import bounded_sample, store
 from candlemill.llm.text import uniform, whole_text
 
 _PAGES = "page int, cells binary, counts binary"
@@ -43,16 +43,13 @@ def train_mixer(
     texts = docs.select("doc_id", whole_text().alias("text"))
     pages = (
         fold_texts(texts.select("text"), partial(_count, contexts=contexts), _PAGES)
-        .withColumn("round", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-        .groupBy("page", "round")
+        .withColumn("task_group", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
+        .groupBy("page", "task_group")
         .applyInArrow(_sum_page, _PAGES)
         .groupBy("page")
         .applyInArrow(_sum_page, _PAGES)
     )
-    counts = np.zeros(sum(contexts.sizes), np.float32)
-    for page, cells, sums in zip(*pages.toArrow().columns):
-        on_page = counts[page.as_py() * _PAGE_CELLS :]
-        on_page[np.frombuffer(cells.as_py(), np.uint16)] = np.frombuffer(sums.as_py(), np.float32)
+    counts = _gather(store(pages, "counts"), sum(contexts.sizes))
 
     total = docs.count()
     short = texts.where(F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
@@ -66,7 +63,8 @@ def with_bits(docs: DataFrame, mixer: BitMixer) -> DataFrame:
     """Add the ``bits`` that the model needs for each text and its end, and ``bits_per_byte``.
 
     The end counts as a byte, so a null or empty text has a finite score too. A score depends on
-    nothing but the model and that one text.
+    nothing but the model and that one whole text, so repeated rows tie. Columns of these names are
+    replaced, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, mixer)
 
@@ -77,6 +75,15 @@ def with_bits(docs: DataFrame, mixer: BitMixer) -> DataFrame:
     return with_results(docs, score, "bits double, bits_per_byte double", whole_text())
 
 
+def _gather(pages: DataFrame, size: int) -> np.ndarray:
+    """The stored pages as one table, fetched a partition at a time to hold no second copy."""
+    counts = np.zeros(size, np.float32)
+    for page, cells, sums in pages.toLocalIterator():
+        on_page = counts[page * _PAGE_CELLS :]
+        on_page[np.frombuffer(cells, np.uint16)] = np.frombuffer(sums, np.float32)
+    return counts
+
+
 def _count(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
     counts, counted = np.zeros(sum(contexts.sizes), np.uint32), 0
     for batch in batches:
