@@ -71,7 +71,7 @@ def corpus():
     return awkward_rows(8000) + numbered([*edges, almost, passage[:40], passage[40:], *quoting])
 
 
-@pytest.mark.parametrize("shard_size", [16_384, 16], ids=["one shard", "crowded anchors"])
+@pytest.mark.parametrize("shard_size", [16_384, 16], ids=["roomy shards", "crowded anchors"])
 def test_removal_and_groups_equal_brute_force(spark, shard_size):
     rows = corpus()
     first_id = {}
