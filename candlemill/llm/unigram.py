@@ -2,10 +2,13 @@
 
 The vocabulary grows with the corpus and stays a table. Its most frequent words, a bounded number,
 are broadcast and scored in place. That takes all hot keys out of the join that scores the rest.
+Long words are replaced by digests, so a link on every page is broadcast like any frequent word, and
+text without blanks does not travel through shuffles.
 """
 
 import math
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from candlemill.llm.text import document_key, whole_text
 
 # No word is empty, so the empty string can stand for the token that ends every text.
 _END = ""
-_FREQUENT_WORD_BYTES = 64
+_MAX_WORD_BYTES, _DIGEST_BYTES = 64, 16
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,7 @@ def count_words(docs: DataFrame, frequent_words: int = 400_000) -> Vocabulary:
     for band in sorted(bands.collect(), key=lambda band: -band.least):
         n_tokens, n_distinct = n_tokens + band.tokens, n_distinct + band.words
         least = band.least if n_distinct <= frequent_words else least
-    is_frequent = (F.col("count") >= least) & (F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    return Vocabulary(counts, counts.where(is_frequent).toArrow(), n_tokens, n_distinct)
+    return Vocabulary(counts, counts.where(F.col("count") >= least).toArrow(), n_tokens, n_distinct)
 
 
 def with_unigram_score(
@@ -106,7 +108,16 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, then their ends, with the text that each token is from."""
     words, owner = split_words(pc.ascii_lower(texts))
     ends = pa.repeat(pa.scalar(_END, words.type), len(texts))
-    return pa.concat_arrays([words, ends]), np.concatenate([owner, np.arange(len(texts))])
+    tokens = pa.concat_arrays([_shortened(words), ends])
+    return tokens, np.concatenate([owner, np.arange(len(texts))])
+
+
+def _shortened(words: pa.Array) -> pa.Array:
+    """Replace each long word by its digest, after a blank that sets it apart from all words."""
+    is_long = pc.greater(pc.binary_length(words), _MAX_WORD_BYTES)
+    long_words = words.filter(is_long).cast(pa.large_binary()).to_pylist()
+    digests = [" " + blake2b(word, digest_size=_DIGEST_BYTES).hexdigest() for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
 
 
 def _by_text(tokens: pa.Array, owner: np.ndarray, wanted: np.ndarray) -> pa.Array:

@@ -82,3 +82,14 @@ def test_unigram_score_equals_a_plain_count(spark, frequent_words):
         found = [counts[token] for token in [*lowered_words(row.text), None]]
         assert (row.n_tokens, row.n_known) == (len(found), np.count_nonzero(found))
         assert row.unigram_score == pytest.approx(sum(math.log10((c + 0.1) / mass) for c in found))
+
+
+def test_long_words_are_told_apart_and_a_hot_one_stays_out_of_the_join(spark):
+    hot, rare, unseen = ("é" * 5000 + ending for ending in "abc")
+    vocabulary = count_words(documents(spark, numbered([hot] * 9 + [rare])), frequent_words=2)
+    assert sorted(vocabulary.frequent["count"].to_pylist()) == [9, 10]
+    assert vocabulary.frequent.nbytes < 200
+    scored = with_unigram_score(documents(spark, numbered([hot, rare, unseen])), vocabulary)
+    _, known, scores = zip(*values(scored, "doc_id", "n_known", "unigram_score"))
+    assert known == (2, 2, 1)
+    assert scores == pytest.approx([math.log10((c + 0.1) * 10.1 / 20.4**2) for c in (9, 1, 0)])
