@@ -51,17 +51,34 @@ def attach(
     broadcast only if it is small and the session allows broadcasts. Otherwise, rows that share a
     key are dealt over many tasks by ``spread``, and table rows go just to the tasks that need them.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "lookup")
-    lookup = stored = _store_at(table, path)
-    allowed = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    if allowed and Folder(spark, path).size() <= BROADCAST_BYTES:
-        lookup = broadcast_if_small(stored, BROADCAST_BYTES)
-    if lookup is stored and spread is not None:
+    return Lookup(table).attach(rows, keys, outputs, spread)
+
+
+class Lookup:
+    """A table that is stored and measured once, to be attached to any number of frames."""
+
+    def __init__(self, table: DataFrame):
+        spark = table.sparkSession
+        path = scratch_folder(spark, "lookup")
+        self._hinted = self._stored = _store_at(table, path)
+        allowed = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+        if allowed and Folder(spark, path).size() <= BROADCAST_BYTES:
+            self._hinted = broadcast_if_small(self._stored, BROADCAST_BYTES)
+
+    def attach(
+        self,
+        rows: DataFrame,
+        keys: Columns,
+        outputs: Callable[[Column], Columns] | None = None,
+        spread: Column | None = None,
+    ) -> DataFrame:
+        """Look up every row in this table, as the function ``attach`` describes."""
+        if self._hinted is not self._stored or spread is None:
+            return _left_join(rows, keys, self._hinted, outputs)
         salted = {**keys, "salt": F.pmod(F.xxhash64(spread), F.lit(SALTS))}
         needed = rows.select(named(salted)).distinct()
-        lookup, keys = _left_join(needed, {name: F.col(name) for name in keys}, stored), salted
-    return _left_join(rows, keys, lookup, outputs)
+        answers = _left_join(needed, {name: F.col(name) for name in keys}, self._stored)
+        return _left_join(rows, salted, answers, outputs)
 
 
 def take_copies(rows: DataFrame, keys: Columns, decisions: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_values, bounds_of, flat_bytes, xxh64
 from candlemill.llm.batches import Arrays, share, with_results
-from candlemill.llm.frames import attach, bounded_sample, unused_name
+from candlemill.llm.frames import Lookup, bounded_sample, unused_name
 from candlemill.llm.label_model import LabelModel, fit_label_model, logistic
 from candlemill.llm.text import uniform, valid_text
 from candlemill.llm.toxic_signals import Signals, mine_terms, tokenize
@@ -55,18 +55,14 @@ def train_toxicity(
     on a sample of at most ``sample_size`` rows. Without rows, every text scores about 0.05.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    if labels is None:
-        texts = texts.withColumn("label", F.lit(None).cast("int"))
-    else:
-        known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
-        known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-        texts = attach(texts, {"doc_id": F.col("doc_id")}, known)
-        words, stems = mine_terms(texts.where("label IS NOT NULL"), max_terms)
+    with_label = _labeler(labels)
+    if labels is not None:
+        words, stems = mine_terms(with_label(texts).where("label IS NOT NULL"), max_terms)
         signals = replace(signals, mined_words=words, mined_stems=stems)
 
-    voters, total = _fit_voters(texts, signals)
-    features, known_labels = _sample_features(texts, signals, sample_size, total)
+    # Labels meet the votes, not the texts, which a join with many labels would have to shuffle.
+    voters, total = _fit_voters(with_label(_cast_votes(texts, signals)), signals)
+    features, known_labels = _sample_features(with_label(texts), signals, sample_size, total)
     posteriors = voters.posteriors(_votes(features.hits, features.n_words))
     targets = np.where(np.isnan(known_labels), posteriors, known_labels)
     return ToxicityModel(signals, voters, _fit_classifier(_Design(features), targets))
@@ -116,16 +112,30 @@ def _votes(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.hstack([hits > 0, hits > 1, frequent]).astype(np.uint8)
 
 
-def _fit_voters(texts: DataFrame, signals: Signals) -> tuple[LabelModel, int]:
-    """The label model of all rows, and their number. The patterns are bounded by the voters."""
-    width = 3 * len(signals.names)
+def _labeler(labels: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the ``label`` of each ``doc_id``, which is null if there is none."""
+    if labels is None:
+        return lambda rows: rows.withColumn("label", F.lit(None).cast("int"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    lookup = Lookup(known.groupBy("doc_id").agg(F.max("label").alias("label")))
+    return lambda rows: lookup.attach(rows, {"doc_id": F.col("doc_id")})
+
+
+def _cast_votes(texts: DataFrame, signals: Signals) -> DataFrame:
+    """Replace each ``text`` by its ``votes``, a byte per voter."""
 
     def vote(batch: pa.Array) -> Arrays:
         tokens = tokenize(batch)
         votes = _votes(signals.count(batch, tokens), np.bincount(tokens.owner, None, len(batch)))
-        return {"votes": binary_values(votes.ravel(), np.arange(len(batch) + 1) * width)}
+        return {"votes": binary_values(votes.ravel(), np.arange(len(batch) + 1) * votes.shape[1])}
+
+    return with_results(texts, vote, "votes binary", F.col("text")).drop("text")
+
 
-    voted = with_results(texts, vote, "votes binary", F.col("text"))
+def _fit_voters(voted: DataFrame, signals: Signals) -> tuple[LabelModel, int]:
+    """The label model of all rows, and their number. The patterns are bounded by the voters."""
+    width = 3 * len(signals.names)
     patterns = voted.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = flat_bytes(patterns["votes"].combine_chunks())[0].reshape(-1, width)

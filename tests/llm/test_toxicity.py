@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from candlemill.llm import queries
+from candlemill.llm import frames, queries
 from candlemill.llm.label_model import fit_label_model
 from candlemill.llm.toxic_signals import mine_terms
 from candlemill.llm.toxicity import train_toxicity, with_toxicity
@@ -68,6 +68,17 @@ def test_labels_reveal_unknown_abuse_but_copies_incriminate_no_word(spark):
     assert (found >= 0.3).tolist() == [True, True, False]
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, monkeypatch):
+    texts = [laced(number, INSULTS) if number % 4 == 0 else prose(number) for number in range(60)]
+    docs = documents(spark, numbered(texts))
+    labels = spark.range(30).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    broadcast = train_toxicity(docs, labels)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    shuffled = train_toxicity(docs, labels)
+    assert shuffled.voters.joint == pytest.approx(broadcast.voters.joint)
+    assert shuffled.weights == pytest.approx(broadcast.weights)
+
+
 def test_a_stem_is_not_mined_on_the_strength_of_one_longer_word(spark):
     rows = [(laced(number, ["loser"]), 1) for number in range(30)]
     rows += [(prose(number) + " lose" * (number < 5), 0) for number in range(300)]
