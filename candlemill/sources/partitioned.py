@@ -61,21 +61,14 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; no other files are even listed."""
-        wanted = self.partitions() if partitions is None else self._stored_among(partitions)
-        if not wanted:
-            return self._no_rows()
-        paths = [f"{self.path}/{self.partition_by[0]}={value}" for value in wanted]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # By default Spark starts one listing task per folder, which takes longer than the listing.
-        with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.parquet(*paths).select(*self.schema.names)
+        return self._read_stored(self._stored_among(partitions))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions.
 
         For rows that can be computed again without this table; otherwise use ``merge``.
         """
-        self._check_stored()
+        self._check_stored(self.partitions())
         self.recover(rebuilding=lambda name: partitions is None or name in partitions)
         with self._clearing(partitions):
             self._write(rows, "overwrite")
@@ -88,7 +81,7 @@ class PartitionedTable:
         """
         self.recover()
         at_risk = self._stored_among(partitions)
-        combined = check_schema(combine(self.read(at_risk)), self.schema)
+        combined = check_schema(combine(self._read_stored(at_risk)), self.schema)
         note = {"partitions": at_risk, "leftovers": self._folder.names(_STAGING)}
         self._folder.write_text(_PENDING, json.dumps(note))
         self._write(combined, "overwrite")
@@ -183,22 +176,36 @@ class PartitionedTable:
     def _file_schema(self) -> StructType:
         return StructType([field for field in self.schema if field.name not in self.partition_by])
 
-    def _stored_among(self, partitions: Collection[str]) -> list[str]:
+    def _stored_among(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return self.partitions()
         return sorted(set(partitions).intersection(self.partitions())) if partitions else []
 
+    def _read_stored(self, stored: Sequence[str]) -> DataFrame:
+        """The rows of partitions that are known to exist, which spares listing the table."""
+        if not stored:
+            return self._no_rows()
+        paths = [f"{self.path}/{self.partition_by[0]}={value}" for value in stored]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # By default Spark starts one listing task per folder, which takes longer than the listing.
+        with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.parquet(*paths).select(*self.schema.names)
+
     def _no_rows(self) -> DataFrame:
         # The limit tells Catalyst that the frame is empty, so joins with it are optimized away.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _touched_by(self, rows: DataFrame) -> list[str]:
-        """Make the table ready for a merge; return the stored partitions that ``rows`` touch."""
-        self._check_stored()
+        """Make the table ready for a merge; return where ``rows`` may meet stored ones."""
+        stored = self.partitions()
+        self._check_stored(stored)
         self.recover()
-        return self._stored_among(self.partitions_of(rows)) if self.partitions() else []
+        # Recovery can bring back the only partition.
+        return self.partitions_of(rows) if stored or self.partitions() else []
 
-    def _check_stored(self) -> None:
+    def _check_stored(self, stored: Sequence[str]) -> None:
         """Refuse to replace the partitions of some other table, as after mixing up two paths."""
-        for path in self.read(self.partitions()[:1]).inputFiles()[:1]:
+        for path in self._read_stored(stored[:1]).inputFiles()[:1]:
             folders = path.split("/")[-1 - len(self.partition_by) : -1]
             if tuple(name.partition("=")[0] for name in folders) != self.partition_by:
                 levels = ", ".join(self.partition_by)
@@ -211,11 +218,11 @@ class PartitionedTable:
     @contextmanager
     def _clearing(self, partitions: Collection[str] | None) -> Iterator[None]:
         """Blank those folders of some or all partitions that the block does not overwrite."""
-        stored = self.partitions() if partitions is None else self._stored_among(partitions)
+        stored = self._stored_among(partitions)
         if not stored:
             yield
             return
-        old_files = materialize(self.read(stored).select("_metadata.file_path").distinct())
+        old_files = materialize(self._read_stored(stored).select("_metadata.file_path").distinct())
         yield
         outdated = self.read(stored).select("_metadata.file_path").distinct().intersect(old_files)
         folders = outdated.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()

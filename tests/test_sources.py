@@ -5,6 +5,7 @@ import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -39,6 +40,16 @@ def test_overwrite_leaves_no_earlier_row(spark, tmp_path, by_ticker):
     assert closes(layer.read()) == [("A3", "2025-01-06", 4.0)]
 
 
+def test_upsert_lists_the_partitions_at_most_twice(spark, folder):
+    layer = raw_layer(spark, folder)
+    layer.overwrite(raw_frame(spark, series("A3", [1.0])))
+    listing = PartitionedTable.partitions
+    with patch.object(PartitionedTable, "partitions", autospec=True, side_effect=listing) as listed:
+        layer.upsert(raw_frame(spark, series("A3", [2.0, 3.0])))
+    assert listed.call_count <= 2
+    assert values(layer.read(), "close") == [2.0, 3.0]
+
+
 @both_layouts
 def test_upsert_rewrites_only_its_partitions(spark, folder, by_ticker):
     layer = raw_layer(spark, folder, by_ticker)
