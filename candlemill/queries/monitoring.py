@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.queries import inputs
 from candlemill.queries.refining import back_adjust_history
 from candlemill.reports import audit, quality, sketches
+from candlemill.schemas import BAR_KEY
+from candlemill.session import materialize
 
 
 def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +18,12 @@ def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of market days missing from each ticker's history."""
-    return quality.session_gaps(inputs.bars(spark, data_dir))
+    return quality.session_gaps(_quoted_days(spark, data_dir))
 
 
 def ticker_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current, stale, never-quoted and unmonitored tickers."""
-    return quality.freshness(inputs.bars(spark, data_dir), inputs.symbols(spark, data_dir))
+    return quality.freshness(_quoted_days(spark, data_dir), inputs.symbols(spark, data_dir))
 
 
 def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that take up a large share of the landed rows."""
     return sketches.heavy_tickers(inputs.raw(spark, data_dir))
+
+
+def _quoted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of all bars, stored so that the market calendar needs no second scan of raw rows."""
+    return materialize(inputs.bars(spark, data_dir).select(*BAR_KEY))
