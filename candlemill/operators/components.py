@@ -2,7 +2,7 @@
 
 This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014). It needs a number of steps logarithmic in the length of chains, and uses only
-minima and joins, so a node's neighbors are never gathered.
+minima and salted joins, so a node's neighbors are never gathered, not even in one task.
 """
 
 from itertools import count
@@ -32,14 +32,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
-def _least_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _with_least_neighbor(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the lower neighbors of each edge's ``end``; null if it has none.
+
+    Most edges of a huge component share one end. They are dealt over all tasks, and the answer for
+    an end goes just to the tasks that hold one of its edges.
+    """
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("node", "root"), F.lit(tasks)))
+    least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", end)
+    answers = salted.select(end, "salt").distinct().join(least, end)
+    return salted.join(answers, [end, "salt"], "left").drop("salt")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on to the least neighbor of its lower end."""
-    onward = _least_neighbors(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
+    return _with_least_neighbor(edges, "root").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
@@ -47,7 +55,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and all its lower neighbors, at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbors(edges), "node").select(
+    return _with_least_neighbor(edges, "node").select(
         moved.alias("node"), F.col("least").alias("root")
     )
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators.components import connected_components
+from candlemill.operators.components import _with_least_neighbor, connected_components
 from candlemill.operators.ranking import with_weight_before
 from candlemill.operators.series import map_series
 from candlemill.session import setting
@@ -38,6 +38,19 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert values(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
+@pytest.mark.parametrize("end, leaves", [("root", (5000, 9000)), ("node", (1, 4001))])
+def test_edges_of_one_hub_are_dealt_over_the_tasks(spark, end, leaves):
+    hub = 4500
+    others = spark.range(*leaves).union(spark.range(1))
+    edges = others.selectExpr(f"greatest(id, {hub}) AS node", f"least(id, {hub}) AS root")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with setting(spark, "spark.sql.adaptive.enabled", False):
+            found = _with_least_neighbor(edges, end).withColumn("task", F.spark_partition_id())
+            at_hub = found.toPandas().query(f"{end} == {hub}")
+    assert len(at_hub) >= 4000 and set(at_hub["least"]) == {0}
+    assert at_hub["task"].value_counts().max() < 0.4 * len(at_hub)
+
+
 @pytest.mark.parametrize("batch_rows", [1, 4])
 def test_series_reach_python_whole_whatever_the_batch_size(spark, batch_rows):
     lengths = {f"T{length}": length for length in (1, 2, 3, 4, 9)}
