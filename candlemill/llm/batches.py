@@ -106,6 +106,22 @@ def map_groups(groups: GroupedData, kernel: Kernel, schema: str) -> DataFrame:
     return groups.applyInArrow(run, schema)
 
 
+def map_cogroups(
+    groups: GroupedData, others: GroupedData, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Like ``map_groups``, but ``kernel`` also gets the table of ``others`` with the same key."""
+    fields = arrow_schema(schema)
+
+    def run(group: pa.Table, other: pa.Table) -> pa.Table:
+        if not len(group):
+            return fields.empty_table()
+        made = as_batch(kernel(pa.concat_batches(group.to_batches()), other), fields)
+        _release_memory()
+        return pa.table(made)
+
+    return groups.cogroup(others).applyInArrow(run, schema)
+
+
 class _WithCode:
     """Unpickles as the object it was given, whose classes a plain pickle would merely name."""
 

@@ -1,15 +1,16 @@
 """Predicting a text bit by bit with online logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes one kind of context into its table, which gives the log-odds of the next bit.
+Each predictor counts the bytes after one kind of context, which gives the log-odds of the next bit.
 A mixer adds those up with weights that a gate selects, and an adaptive probability map refines the
 sum. Weights and map go on learning within every text, after each block of bytes.
 
-Bytes are coded as two nibbles. A context's slot has a cell for each of the 16 values of the next
-nibble, holding the log-odds of all four of its bits, so one lookup serves four predictions.
+A key is a 56-bit hash of predictor and context, followed by the byte that came. Its cell holds the
+log-odds of all bits of that byte, so one lookup serves eight predictions.
 """
 
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,11 @@ from candlemill.llm.arrays import (
 )
 
 _BLOCK, _HISTORY = 256, 8
-_LANES, _COUNTED_BLOCKS = 128, 4096
-# By byte, what leads from a slot to the cells of its nibbles. The first picks the second's slot.
-_HIGH, _LOW = np.divmod(np.arange(256), 16)
-_STEPS = np.stack([_HIGH, (_HIGH + 1) * 0x9E3779B1 * 16 + _LOW])
+_LANES = 128
+_PREDICTOR_SALT = 0xC2B2AE3D27D4EB4F
+_BYTE = np.uint64(0xFF)
+# No cell has this value, as log-odds stop at -127.
+_CLASH = np.iinfo(np.int64).min
 # No UTF-8 text contains this byte, so it can stand before a text and mark its end.
 _EDGE = 0xFF
 _LOGIT_STEP = 1 / 12
@@ -39,7 +41,8 @@ _MAP_CELLS = 2 * _MAP_REACH + 1
 _MAP_MEMORY = 1024
 _LEARNING_RATE, _WARM_UP_RATE = 0.03, 0.2
 _GRADIENT_DAMPING = 400.0
-_WARM_UP_LANES = 4
+# Weights settle within so many blocks, so text is not spread over lanes shorter than that.
+_WARM_UP_BLOCKS = 512
 
 
 class Blocks(NamedTuple):
@@ -61,57 +64,123 @@ def cut_blocks(texts: pa.Array) -> Blocks:
     return Blocks(rows, np.minimum(sizes[text] - number * _BLOCK, _BLOCK), bounds_of(counts))
 
 
+class Counts(NamedTuple):
+    """Ascending ``keys``, and how many ``times`` each occurred."""
+
+    keys: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def merged(cls, parts: list["Counts"]) -> "Counts":
+        """The sums by key of counts in any order."""
+        keys, times = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(_changes(keys))
+        return cls(keys[firsts], np.add.reduceat(times[order], firsts))
+
+    def kept_apart(self, firsts: np.ndarray) -> "Counts":
+        """Renumber the contexts of counts that lie end to end, so that no two parts share one."""
+        is_new = _changes(self.keys | _BYTE)
+        is_new[firsts] = True
+        contexts = np.cumsum(is_new, dtype=np.uint64) << np.uint64(8)
+        return Counts(contexts | self.keys & _BYTE, self.times)
+
+    def matches(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """How often each key's context was followed by the first 0, 1, ... 8 bits of its byte."""
+        below = bounds_of(self.times)
+        low = below[np.searchsorted(self.keys, keys & ~_BYTE)]
+        high = below[np.searchsorted(self.keys, keys | _BYTE, side="right")]
+        yield high - low
+        for bit in np.arange(8, dtype=np.uint64)[::-1]:
+            first_one = (keys >> bit | np.uint64(1)) << bit
+            middle, is_one = below[np.searchsorted(self.keys, first_one)], keys >= first_one
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            yield high - low
+
+
+class Predictions:
+    """The cells of all keys of some texts. Keys that clash in one table move on to the next."""
+
+    def __init__(self, keys: np.ndarray, cells: np.ndarray):
+        self._tables: list[np.ndarray] = []
+        while len(keys):
+            table = np.zeros(1 << (3 * len(keys)).bit_length(), np.int64)
+            slots = _slots(keys, len(table))
+            table[slots] = cells
+            table[slots[table[slots] != cells]] = _CLASH
+            clashing = table[slots] == _CLASH
+            keys, cells = _rehashed(keys[clashing]), cells[clashing]
+            self._tables.append(table)
+
+    def get(self, keys: np.ndarray, level: int = 0) -> np.ndarray:
+        """The cell of each key, which means nothing unless the key is one of those given."""
+        table = self._tables[level]
+        cells = table.take(_slots(keys, len(table)), mode="clip")
+        clashing = np.flatnonzero(cells == _CLASH)
+        if len(clashing):
+            cells[clashing] = self.get(_rehashed(keys[clashing]), level + 1)
+        return cells
+
+
 @dataclass(frozen=True)
 class Contexts:
     """The predictors: the last so many bytes for each of ``orders``, and the word begun."""
 
     orders: tuple[int, ...]
-    table_bits: int
 
     def __post_init__(self):
         if not self.orders or not all(1 <= order < _HISTORY for order in self.orders):
             raise ValueError(f"orders must be from 1 to {_HISTORY - 1}")
 
-    @property
-    def sizes(self) -> list[int]:
-        """The cells of each predictor's table; short contexts are few and need less room."""
-        return [16 << min(10 + 3 * order, self.table_bits) for order in (*self.orders, _HISTORY)]
-
-    def look_up(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The cell of each nibble, by predictor, half of the byte, row and place in the block."""
+    def look_up(self, table: Predictions, rows: np.ndarray) -> np.ndarray:
+        """The log-odds of each nibble, by predictor, half of the byte, row and place in it."""
         history = eight_bytes(rows)[:, :_BLOCK].copy()
         contexts = [*self._recent(history), _word_begun(history, rows)]
-        steps = _STEPS.take(rows[:, _HISTORY:], axis=1)
-        found = np.empty((len(contexts), 2, len(rows), _BLOCK), table.dtype)
-        for out, context, part in zip(found, contexts, self._split(table)):
-            part.take(_cells(context, steps, len(part)), out=out, mode="clip")
+        found = np.empty((len(contexts), 2, len(rows), _BLOCK), np.int32)
+        for number, context in enumerate(contexts):
+            cells = table.get(_keys(number, context, rows[:, _HISTORY:]).ravel())
+            found[number] = cells.view(np.int32).reshape(-1, _BLOCK, 2).transpose(2, 0, 1)
         return found
 
-    def count(self, texts: pa.Array, counts: np.ndarray, change: np.ufunc = np.add) -> None:
-        """Add the nibbles of the texts to the ``counts`` of their cells, or subtract them."""
+    def count(self, texts: pa.Array, copies: int = 1) -> Counts:
+        """The keys of all predictors at every byte of the texts, each text ``copies`` times."""
+        blocks = cut_blocks(texts)
+        unused = np.uint64(8 * (_HISTORY - 1 - max(self.orders)))
 
-        def add(part: np.ndarray, context: np.ndarray, coded: np.ndarray, times) -> None:
-            for cells in _cells(context, _STEPS.take(coded, axis=1), len(part)):
-                change.at(part, cells.ravel(), times.astype(part.dtype).ravel())
+        def word_keys(rows: np.ndarray) -> np.ndarray:
+            begun = _word_begun(eight_bytes(rows)[:, :_BLOCK], rows)
+            return _keys(len(self.orders), begun, rows[:, _HISTORY:])
 
-        blocks, (*by_order, by_word) = cut_blocks(texts), self._split(counts)
-        unused = np.uint64(8 * (_HISTORY - 1 - max(self.orders)))
-        for start in range(0, len(blocks.rows), _COUNTED_BLOCKS):
-            rows = blocks.rows[start : start + _COUNTED_BLOCKS]
-            present = _present(blocks.filled[start : start + _COUNTED_BLOCKS])
-            windows = eight_bytes(rows)
-            add(by_word, _word_begun(windows[:, :_BLOCK], rows), rows[:, _HISTORY:], present)
-            # Short strings repeat so much that it pays to hash only the distinct ones.
-            grams, times = np.unique((windows[:, 1:] >> unused)[present], return_counts=True)
-            history, coded = grams << unused + np.uint64(8), grams << unused >> np.uint64(56)
-            for part, context in zip(by_order, self._recent(history)):
-                add(part, context, coded.astype(np.uint8), times)
+        # Short strings repeat so much that it pays to hash only the distinct ones.
+        grams, times = _tally(blocks, lambda rows: eight_bytes(rows)[:, 1:] >> unused)
+        history, coded = grams << unused + np.uint64(8), grams << unused >> np.uint64(56)
+        parts = [Counts(_keys(*pair, coded), times) for pair in enumerate(self._recent(history))]
+        keys, times = Counts.merged([*parts, _tally(blocks, word_keys)])
+        return Counts(keys, times * copies)
 
     def _recent(self, history: np.ndarray) -> list[np.ndarray]:
         return [history >> np.uint64(64 - 8 * order) for order in self.orders]
 
-    def _split(self, table: np.ndarray) -> list[np.ndarray]:
-        return [table[start:end] for start, end in pairwise([0, *accumulate(self.sizes)])]
+
+def _tally(blocks: Blocks, value_at: Callable[[np.ndarray], np.ndarray]) -> Counts:
+    """Count the values that ``value_at`` gives for the bytes of the texts."""
+    bounds = bounds_of(blocks.filled)
+    values = np.empty(bounds[-1], np.uint64)
+    for start in range(0, len(blocks.rows), _LANES):
+        part = slice(start, start + _LANES)
+        found = value_at(blocks.rows[part])[_present(blocks.filled[part])]
+        values[bounds[start] : bounds[start] + len(found)] = found
+    values.sort()
+    firsts = np.flatnonzero(_changes(values))
+    return Counts(values[firsts], np.diff(firsts, append=len(values)))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins."""
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return changes
 
 
 def _word_begun(history: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -122,85 +191,88 @@ def _word_begun(history: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (history & ~earlier).byteswap(inplace=True)
 
 
-def _cells(contexts: np.ndarray, steps: np.ndarray, size: int) -> np.ndarray:
-    """The cells that ``steps`` reach from each context's slot, in a table of ``size`` cells."""
-    slots = contexts * GOLDEN
+def _keys(predictor: int, contexts: np.ndarray, coded: np.ndarray) -> np.ndarray:
+    keys = contexts * GOLDEN
+    keys += np.uint64(predictor * _PREDICTOR_SALT % 2**64)
+    keys &= ~_BYTE
+    keys |= coded
+    return keys
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    slots = keys * GOLDEN
     slots >>= np.uint64(65 - size.bit_length())
-    slots &= np.uint64(size - 16)
-    cells = slots.view(np.int64) ^ steps
-    cells &= size - 1
-    return cells
+    return slots.view(np.int64)
+
 
+def _rehashed(keys: np.ndarray) -> np.ndarray:
+    return (keys ^ keys >> np.uint64(29)) * GOLDEN
 
-def logit_table(counts: np.ndarray) -> np.ndarray:
-    """Turn counts into cells of four signed bytes: the log-odds of each bit of the cell's nibble.
 
-    Exactly the cells of contexts that were never seen are zero.
+def log_odds(counts: Counts, keys: np.ndarray, without: Counts | None = None) -> np.ndarray:
+    """A cell of eight signed bytes for each key: the log-odds of each bit of the key's byte.
+
+    Exactly the nibbles of contexts that were never seen are zero. ``without`` has an entry for
+    each key, in the same order, with counts that are to be left out.
     """
-    slots = counts.reshape(-1, 16)
-    table = np.zeros((len(slots), 16, 4), np.int8)
-    seen = np.flatnonzero(slots.any(axis=1))
-    for part in np.array_split(seen, len(seen) // 2**14 + 1):
-        branches = slots[part]
-        for bit in (3, 2, 1, 0):
-            zeros, ones = branches[:, 0::2], branches[:, 1::2]
-            odds = (ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)
-            logits = np.rint(np.log(odds) / _LOGIT_STEP).clip(-127, 127).astype(np.int8)
-            if bit == 0:
-                logits[logits == 0] = 1
-            signed = np.stack([-logits, logits], axis=2).reshape(len(part), 2 << bit)
-            table[part, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
-            branches = zeros + ones
-    return table.view(np.int32).ravel()
+    matches = counts.matches(keys)
+    if without is not None:
+        matches = map(np.subtract, matches, without.matches(without.keys))
+    cells = np.empty((len(keys), 8), np.int8)
+    for bit, (seen, same) in enumerate(pairwise(matches)):
+        odds = (same + _PSEUDO_COUNT) / (seen - same + _PSEUDO_COUNT)
+        logits = np.rint(np.log(odds) / _LOGIT_STEP).clip(-127, 127)
+        if bit % 4 == 0:
+            even = np.flatnonzero((logits == 0) & (seen > 0))
+            logits[even] = np.where(keys[even] & np.uint64(0x80 >> bit), 1, -1)
+        cells[:, bit] = logits
+    return cells.view(np.int64).ravel()
 
 
 @dataclass(frozen=True)
 class BitMixer:
-    """The predictors' ``table``, and the ``weights`` and map ``tallies`` that texts start from."""
+    """The predictors' ``contexts``, and the ``weights`` and map ``tallies`` texts start from."""
 
     contexts: Contexts
-    table: np.ndarray
     weights: np.ndarray
     tallies: np.ndarray
 
     @classmethod
-    def trained(cls, contexts: Contexts, counts: np.ndarray, sample: list[bytes]) -> "BitMixer":
-        """The model of the counts, with weights and map warmed up on some of the counted texts.
-
-        Meanwhile the sample is taken out of the counts, or long contexts would seem infallible.
-        """
-        predictors = len(contexts.sizes)
+    def untrained(cls, contexts: Contexts) -> "BitMixer":
+        """The mixer that trusts all predictors alike, and whose map changes nothing."""
+        predictors = len(contexts.orders) + 1
         weights = np.full((predictors, 4 * (predictors + 1)), 1 / predictors, np.float32)
         logits = np.arange(-_MAP_REACH, _MAP_REACH + 1) * _MAP_STEP
-        tallies = np.broadcast_to(_MAP_MEMORY / (1 + np.exp(-logits)), (8, _MAP_CELLS))
-        gap = bytes([_EDGE])
-        lanes = [gap.join(sample[lane::_WARM_UP_LANES]) for lane in range(_WARM_UP_LANES)]
-        blocks = cut_blocks(pa.array(sorted(lanes, key=len, reverse=True), pa.binary()))
-
-        contexts.count(pa.array(sample, pa.binary()), counts, np.subtract)
-        cold = cls(contexts, logit_table(counts), weights, tallies)
-        _, weights, tallies = cold._code(blocks, np.arange(_WARM_UP_LANES), _WARM_UP_RATE)
-        del cold
-        contexts.count(pa.array(sample, pa.binary()), counts)
-        tallies = _MAP_MEMORY * _refined(tallies.sum(axis=0))
-        return cls(contexts, logit_table(counts), weights.mean(axis=0), tallies)
-
-    def __setstate__(self, state: dict) -> None:
-        # Lookups are much faster in memory that NumPy allocates itself, as it asks for huge pages.
-        self.__dict__.update(state, table=state["table"].copy())
-
-    def bits(self, texts: pa.Array) -> np.ndarray:
+        return cls(contexts, weights, np.tile(_MAP_MEMORY / (1 + np.exp(-logits)), (8, 1)))
+
+    def learn(self, texts: pa.Array, table: Predictions) -> tuple[int, np.ndarray, np.ndarray]:
+        """Read the texts end to end; return their blocks, the weights and the map's outcomes."""
+        blocks = cut_blocks(texts)
+        total = len(blocks.rows)
+        lanes = np.arange(np.clip(total // _WARM_UP_BLOCKS, 1, _LANES))
+        lengths = total // len(lanes) + (lanes < total % len(lanes))
+        blocks = blocks._replace(first=bounds_of(lengths))
+        _, weights, tallies = self._code(table, blocks, lanes, _WARM_UP_RATE)
+        return total, weights.mean(axis=0, dtype=float), (tallies - self.tallies).sum(axis=0)
+
+    def starting_from(self, weights: np.ndarray, outcomes: np.ndarray) -> "BitMixer":
+        """The mixer with these weights, and a map that has seen these outcomes."""
+        tallies = _MAP_MEMORY * _refined(self.tallies + outcomes.reshape(self.tallies.shape))
+        weights = weights.reshape(self.weights.shape).astype(np.float32)
+        return replace(self, weights=weights, tallies=tallies)
+
+    def bits(self, texts: pa.Array, table: Predictions) -> np.ndarray:
         """The bits that each text and its end cost. No text influences another."""
         blocks = cut_blocks(texts)
         longest_first = np.argsort(-np.diff(blocks.first), kind="stable")
         bits = np.empty(len(texts))
         for start in range(0, len(texts), _LANES):
             lanes = longest_first[start : start + _LANES]
-            bits[lanes] = self._code(blocks, lanes, _LEARNING_RATE)[0]
+            bits[lanes] = self._code(table, blocks, lanes, _LEARNING_RATE)[0]
         return bits
 
     def _code(
-        self, blocks: Blocks, texts: np.ndarray, rate: float
+        self, table: Predictions, blocks: Blocks, texts: np.ndarray, rate: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Read texts, longest first, side by side; return each one's bits, weights and tallies."""
         lengths = np.diff(blocks.first)[texts]
@@ -216,7 +288,7 @@ class BitMixer:
             # Predictions do not depend on what is learned, so a few texts get several blocks ahead.
             if at + lanes > end:
                 start, end = at, at + max(_LANES, lanes)
-                inputs, gates = self._predictions(blocks, schedule[start:end], lane[start:end])
+                inputs, gates = self._inputs(table, blocks, schedule[start:end], lane[start:end])
             now = slice(at - start, at - start + lanes)
             logits, gradient = _mix(inputs[now], gates[now], weights[:lanes])
             squares[:lanes] += gradient**2
@@ -228,12 +300,12 @@ class BitMixer:
             tallies[:lanes] += outcomes
         return bits, weights, tallies
 
-    def _predictions(
-        self, blocks: Blocks, numbers: np.ndarray, lanes: np.ndarray
+    def _inputs(
+        self, table: Predictions, blocks: Blocks, numbers: np.ndarray, lanes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """By block and predictor: the log-odds of each nibble's bits, and its weight's place."""
         rows, filled = blocks.rows[numbers], blocks.filled[numbers]
-        found = self.contexts.look_up(self.table, rows)
+        found = self.contexts.look_up(table, rows)
         ending = np.flatnonzero(filled < _BLOCK)
         found[:, :, ending] *= _present(filled[ending])
         signed = found.view(np.int8).reshape(*found.shape, 4).transpose(2, 0, 4, 1, 3)

@@ -1,12 +1,11 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
-Every training text is counted. Tasks count into tables of their own and shuffle the occupied cells
-page by page, which are summed in two levels. The finished model has a size set by its parameters
-alone, so it is broadcast and scoring needs no shuffle. ``bit_mixer`` has the arithmetic.
+Every context of every training text has counts of its own, so the model grows with the corpus. It
+stays a table, cut into shards by context hash. A bundle of texts sends each shard the distinct keys
+that it needs, and is scored with the log-odds that come back. ``bit_mixer`` has the arithmetic.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,108 +14,149 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_values, flat_bytes
-from candlemill.llm.batches import Arrays, fold_texts, share, with_results
-from candlemill.llm.bit_mixer import BitMixer, Contexts
+from candlemill.llm.batches import MEGABYTE, Arrays, map_cogroups, map_groups
+from candlemill.llm.bit_mixer import BitMixer, Contexts, Counts, Predictions, log_odds
+from candlemill.llm.bundles import Bundles
 from candlemill.llm.frames import bounded_sample, store
 from candlemill.llm.text import uniform, whole_text
 
-_PAGES = "page int, cells binary, counts binary"
-_PAGE_CELLS = 2**15
-_TASKS_PER_SUM = 1024
+_SHARDS = "shard int, keys binary, times binary"
+_BUNDLE_BYTES = 16 * MEGABYTE
+_KEYS_PER_ROW = 2**10
+# Weights are summed as whole numbers, whose sum does not depend on the order of the tasks.
+_WEIGHT_UNITS = 2**16
 _WARM_UP_TEXT_BYTES = 2**16
 
 
+@dataclass(frozen=True)
+class MixingModel:
+    """The ``counts`` of all contexts, cut into ``n_shards``, and the ``mixer``."""
+
+    counts: DataFrame
+    n_shards: int
+    mixer: BitMixer
+
+
 def train_mixer(
-    docs: DataFrame,
-    orders: tuple[int, ...] = (1, 2, 3, 5),
-    table_bits: int = 18,
-    warm_up_texts: int = 256,
-) -> BitMixer:
+    docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 5), warm_up_texts: int = 256
+) -> MixingModel:
     """Learn a model of the UTF-8 bytes of all texts, with A-Z in lower case.
 
-    It has a predictor for each of ``orders`` and one for the word begun, each of at most
-    ``2 ** table_bits`` slots of 64 bytes. The counts cover every row, repeated or not. Only the
-    mixer's starting weights come from a sample: at most ``warm_up_texts`` texts of up to 64 KB, and
-    at most an eighth of the rows. Without rows, the model spends eight bits on every byte.
+    It has a predictor for each of ``orders`` and one for the word begun. The counts cover every
+    row, repeated or not. Without rows, the model spends eight bits on every byte.
+    The mixer's starting weights come from at most ``warm_up_texts`` texts of up to 64 KB.
     """
-    contexts = Contexts(orders, table_bits)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    pages = (
-        fold_texts(texts.select("text"), partial(_count, contexts=contexts), _PAGES)
-        .withColumn("task_group", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-        .groupBy("page", "task_group")
-        .applyInArrow(_sum_page, _PAGES)
-        .groupBy("page")
-        .applyInArrow(_sum_page, _PAGES)
-    )
-    counts = _gather(store(pages, "counts"), sum(contexts.sizes))
-
+    contexts = Contexts(orders)
+    bundles = Bundles.of(docs, whole_text(), _BUNDLE_BYTES)
+    # With a shard per bundle, a shard has about as many keys to sum as one bundle has counted.
+    counted = _count(bundles, contexts, bundles.count).repartitionById(bundles.count, "shard")
+    counts = store(map_groups(counted.groupBy("shard"), _sum_shard, _SHARDS), "counts")
+    model = MixingModel(counts, bundles.count, BitMixer.untrained(contexts))
     total = docs.count()
-    short = texts.where(F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
-    draw = uniform(F.col("doc_id"), F.col("text"))
-    sample = bounded_sample(short, draw, min(warm_up_texts, total // 8), total)
-    rows = sample.select(F.col("text").cast("binary")).collect()
-    return BitMixer.trained(contexts, counts, [bytes(row.text).lower() for row in rows])
+    short = docs.where(F.octet_length(whole_text()) <= _WARM_UP_TEXT_BYTES)
+    draw = uniform(F.col("doc_id"), whole_text())
+    sample = store(bounded_sample(short, draw, min(warm_up_texts, total // 8), total), "sample")
+    bundles = Bundles.of(sample, whole_text(), _BUNDLE_BYTES)
+    return replace(model, mixer=_warmed_up(bundles, model))
 
 
-def with_bits(docs: DataFrame, mixer: BitMixer) -> DataFrame:
+def with_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add the ``bits`` that the model needs for each text and its end, and ``bits_per_byte``.
 
     The end counts as a byte, so a null or empty text has a finite score too. A score depends on
     nothing but the model and that one whole text, so repeated rows tie. Columns of these names are
     replaced, and an empty table stays empty.
     """
-    shared = share(docs.sparkSession, mixer)
+    bundles, mixer = Bundles.of(docs, whole_text(), _BUNDLE_BYTES), model.mixer
 
-    def score(texts: pa.Array) -> Arrays:
-        bits = shared.value.bits(pc.ascii_lower(texts))
+    def score(texts: pa.Array, answers: pa.Table) -> Arrays:
+        texts = pc.ascii_lower(texts)
+        bits = mixer.bits(texts, _predictions(texts, mixer.contexts, answers))
         return {"bits": bits, "bits_per_byte": bits / (pc.binary_length(texts).to_numpy() + 1)}
 
-    return with_results(docs, score, "bits double, bits_per_byte double", whole_text())
-
-
-def _gather(pages: DataFrame, size: int) -> np.ndarray:
-    """The stored pages as one table, fetched a partition at a time to hold no second copy."""
-    counts = np.zeros(size, np.float32)
-    for page, cells, sums in pages.toLocalIterator():
-        on_page = counts[page * _PAGE_CELLS :]
-        on_page[np.frombuffer(cells, np.uint16)] = np.frombuffer(sums, np.float32)
-    return counts
-
-
-def _count(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    counts, counted = np.zeros(sum(contexts.sizes), np.uint32), 0
-    for batch in batches:
-        contexts.count(pc.ascii_lower(batch["text"]), counts)
-        counted += batch["text"].nbytes
-        # A huge partition hands in its counts before any of them could overflow.
-        if counted >= 2**30:
-            yield from _pages(counts)
-            counts[:], counted = 0, 0
-    yield from _pages(counts)
-
-
-def _pages(counts: np.ndarray, first_page: int = 0) -> Iterator[pa.RecordBatch]:
-    """The occupied cells of a table, with a row for each page."""
-    step = 32 * _PAGE_CELLS
-    for start in range(0, len(counts), step):
-        cells = np.flatnonzero(counts[start : start + step] != 0) + start
-        pages, firsts = np.unique(cells // _PAGE_CELLS, return_index=True)
-        bounds = np.append(firsts, len(cells))
-        places, values = (cells % _PAGE_CELLS).astype(np.uint16), counts[cells].astype(np.float32)
-        yield pa.record_batch(
-            {
-                "page": pa.array(first_page + pages, pa.int32()),
-                "cells": binary_values(places, bounds).cast(pa.binary()),
-                "counts": binary_values(values, bounds).cast(pa.binary()),
-            }
-        )
-
-
-def _sum_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, page = np.zeros(_PAGE_CELLS), 0
-    for batch in batches:
-        cells, counts = flat_bytes(batch["cells"])[0], flat_bytes(batch["counts"])[0]
-        sums += np.bincount(cells.view(np.uint16), counts.view(np.float32), _PAGE_CELLS)
-        page = batch["page"][0].as_py()
-    yield from _pages(sums, page)
+    answers = _look_up(bundles, model, leave_out=False)
+    return bundles.add_results(docs, answers, score, "bits double, bits_per_byte double")
+
+
+def _warmed_up(bundles: Bundles, model: MixingModel) -> BitMixer:
+    """The mixer with the mean weights, by length of text, and the pooled map of all bundles.
+
+    Each bundle is predicted without its own counts, or long contexts would seem infallible.
+    """
+    cold = model.mixer
+
+    def learn(batch: pa.RecordBatch, answers: pa.Table) -> Arrays:
+        texts = pc.ascii_lower(batch["text"]).sort()
+        blocks, weights, outcomes = cold.learn(texts, _predictions(texts, cold.contexts, answers))
+        sums = np.hstack([blocks, weights.ravel() * blocks * _WEIGHT_UNITS, outcomes.ravel()])
+        return {"place": np.arange(len(sums)), "value": np.rint(sums).astype(np.int64)}
+
+    learned = bundles.meet(_look_up(bundles, model, leave_out=True), learn, "place int, value long")
+    sums = store(learned.groupBy("place").agg(F.sum("value").alias("value")), "weights").collect()
+    if not sums:
+        return cold
+    values = np.array([value for _, value in sorted(sums)], float)
+    blocks, weights, outcomes = np.split(values, [1, 1 + cold.weights.size])
+    return cold.starting_from(weights / (blocks * _WEIGHT_UNITS), outcomes)
+
+
+def _count(bundles: Bundles, contexts: Contexts, n_shards: int) -> DataFrame:
+    """The counts of each bundle, cut into shards by ranges of keys."""
+
+    def count(batch: pa.RecordBatch) -> Arrays:
+        texts, copies = pc.ascii_lower(batch["text"]), batch["copies"].to_numpy()
+        parts = [contexts.count(texts.filter(copies == n), n) for n in np.unique(copies)]
+        keys, times = Counts.merged(parts) if len(parts) > 1 else parts[0]
+        shard = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(shard, prepend=-1))
+        return _rows(shard[firsts], Counts(keys, times), firsts)
+
+    return bundles.map(count, _SHARDS)
+
+
+def _sum_shard(batch: pa.RecordBatch) -> Arrays:
+    counts = Counts.merged([_counts(batch)])
+    firsts = np.arange(0, len(counts.keys), _KEYS_PER_ROW)
+    return _rows(np.full(len(firsts), batch["shard"][0].as_py()), counts, firsts)
+
+
+def _look_up(bundles: Bundles, model: MixingModel, leave_out: bool) -> DataFrame:
+    """By bundle and shard, the log-odds of the bundle's keys in ascending order."""
+
+    def answer(requests: pa.RecordBatch, shard: pa.Table) -> Arrays:
+        asked, bounds = _counts(requests), flat_bytes(requests["keys"])[1] // 8
+        own = asked.kept_apart(bounds[:-1]) if leave_out else None
+        odds = binary_values(log_odds(Counts.merged([_counts(shard)]), asked.keys, own), bounds)
+        return {"bundle": requests["bundle"], "shard": requests["shard"], "odds": odds}
+
+    # A small model is copied, so that its few shards do not get all requests of a large corpus.
+    replicas = -(-bundles.count // model.n_shards)
+    first = F.col("shard") * replicas
+    requests = _count(bundles, model.mixer.contexts, model.n_shards)
+    sides = (
+        requests.withColumn("replica", first + F.col("bundle") % replicas),
+        model.counts.withColumn("replica", F.explode(F.sequence(first, first + replicas - 1))),
+    )
+    tasks = replicas * model.n_shards
+    groups = (side.repartitionById(tasks, "replica").groupBy("replica") for side in sides)
+    return map_cogroups(*groups, answer, "bundle int, shard int, odds binary")
+
+
+def _predictions(texts: pa.Array, contexts: Contexts, answers: pa.Table) -> Predictions:
+    """Pair the answers with their keys, which are found again to halve what is shuffled back."""
+    odds = _numbers(answers.sort_by("shard")["odds"], np.int64)
+    return Predictions(contexts.count(texts).keys, odds)
+
+
+def _rows(shards: np.ndarray, counts: Counts, firsts: np.ndarray) -> Arrays:
+    keys, times = (binary_values(part, np.append(firsts, len(part))) for part in counts)
+    return {"shard": shards, "keys": keys, "times": times}
+
+
+def _counts(rows: pa.RecordBatch | pa.Table) -> Counts:
+    return Counts(_numbers(rows["keys"], np.uint64), _numbers(rows["times"], np.int64))
+
+
+def _numbers(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    whole = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    return flat_bytes(whole)[0].view(kind)

@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from candlemill.llm.bit_mixer import cut_blocks, logit_table
+from candlemill.llm import context_mixing
+from candlemill.llm.bit_mixer import Counts, Predictions, cut_blocks, log_odds
 from candlemill.llm.context_mixing import train_mixer, with_bits
 from candlemill.llm.unigram import count_words, with_unigram_score
 from tests.compare import values
@@ -19,18 +21,58 @@ TRAINING = [prose(number, 300) for number in range(200)]
 
 @pytest.fixture(scope="module")
 def mixer(spark):
-    return train_mixer(documents(spark, numbered(TRAINING)).repartition(5), table_bits=15)
+    return train_mixer(documents(spark, numbered(TRAINING)).repartition(5))
 
 
-def bits(mixer, *texts):
-    return mixer.bits(pa.array(texts, pa.binary()))
+def stored_counts(model):
+    rows = model.counts.select("keys", "times").collect() or [(b"", b"")]
+    return Counts.merged([(np.frombuffer(k, "u8"), np.frombuffer(t, "i8")) for k, t in rows])
+
+
+def predictions(model, texts):
+    keys = model.mixer.contexts.count(texts).keys
+    return Predictions(keys, log_odds(stored_counts(model), keys))
+
+
+def bits(model, *texts):
+    texts = pa.array(texts, pa.binary())
+    return model.mixer.bits(texts, predictions(model, texts))
 
 
 def test_counts_from_many_tasks_equal_those_of_one_pass(mixer):
-    counts = np.zeros(sum(mixer.contexts.sizes), np.float32)
-    mixer.contexts.count(pa.array(TRAINING), counts)
-    assert counts.sum(dtype=float) == 5 * 2 * sum(len(text) + 1 for text in TRAINING)
-    assert np.array_equal(logit_table(counts), mixer.table)
+    counts = mixer.mixer.contexts.count(pa.array(TRAINING))
+    assert counts.times.sum() == 5 * sum(len(text) + 1 for text in TRAINING)
+    assert all(map(np.array_equal, counts, stored_counts(mixer)))
+
+
+def test_contexts_keep_their_own_counts_however_many_there_are(spark):
+    # Made up for the test: random letters, in which nearly every context is new.
+    chance = random.Random(0)
+    *texts, unseen = ("".join(chance.choices(ascii_lowercase, k=4000)) for _ in range(101))
+    rows = numbered(texts) + numbered(texts[:3])
+    model = train_mixer(documents(spark, rows), orders=(5,))
+    assert stored_counts(model).times.sum() == 2 * 4001 * len(rows)
+    seen = {text[at - 5 : at] for text in texts for at in range(5, 4001)}
+    assert len(seen) > 2**18
+    probe = pa.array([unseen])
+    found = model.mixer.contexts.look_up(predictions(model, probe), cut_blocks(probe).rows)
+    known = found[0, 0].ravel()[5:4001] != 0
+    assert known.tolist() == [unseen[at - 5 : at] in seen for at in range(5, 4001)]
+
+
+def test_joined_shards_score_like_the_whole_model(spark, mixer, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BUNDLE_BYTES", 2000)
+    texts = [prose(-number, 90, lang) for number in range(20) for lang in ("aa", "bb")]
+    scored = values(with_bits(documents(spark, numbered(texts)), mixer), "doc_id", "bits")
+    assert [cost for _, cost in scored] == bits(mixer, *texts).tolist()
+
+
+def test_leaving_texts_out_equals_never_counting_them(mixer):
+    parts = (TRAINING[:9], TRAINING[9:20], TRAINING[:20])
+    first, second, both = (mixer.mixer.contexts.count(pa.array(part)) for part in parts)
+    asked = Counts(*map(np.concatenate, zip(first, second)))
+    found = log_odds(both, asked.keys, asked.kept_apart(np.array([0, len(first.keys)])))
+    assert found.tolist() == [*log_odds(second, first.keys), *log_odds(first, second.keys)]
 
 
 def test_held_out_text_costs_about_its_entropy_and_other_text_more(spark, mixer):
@@ -46,12 +88,13 @@ def test_held_out_text_costs_about_its_entropy_and_other_text_more(spark, mixer)
 
 
 def test_probabilities_of_the_next_byte_sum_to_one(mixer):
-    blocks = cut_blocks(pa.array([prose(1, 90).encode() + bytes([byte]) for byte in range(256)]))
+    texts = pa.array([prose(1, 90).encode() + bytes([byte]) for byte in range(256)])
+    blocks, table = cut_blocks(texts), predictions(mixer, texts)
 
     def cost_without_last(n_bytes):
         filled = blocks.filled.copy()
         filled[blocks.first[1:] - 1] -= n_bytes
-        return mixer._code(blocks._replace(filled=filled), np.arange(256), 0.03)[0]
+        return mixer.mixer._code(table, blocks._replace(filled=filled), np.arange(256), 0.03)[0]
 
     assert np.exp2(cost_without_last(2) - cost_without_last(1)).sum() == pytest.approx(1)
 
@@ -64,8 +107,9 @@ def test_the_model_adapts_within_a_text_but_not_across_texts(mixer):
 
 
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
-    untrained = train_mixer(documents(spark, []), table_bits=10)
+    untrained = train_mixer(documents(spark, []))
     assert bits(untrained, "", "x" * 255, "é" * 500).tolist() == [8, 8 * 256, 8 * 1001]
+    assert with_bits(documents(spark, numbered(["x" * 255])), untrained).first().bits == 8 * 256
 
 
 @pytest.mark.parametrize("frequent_words", [0, 100])
