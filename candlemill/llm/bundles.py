@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Arrays, Kernel, map_cogroups, map_groups
+from candlemill.llm.batches import BATCH_BYTES, Arrays, Kernel, map_cogroups, map_groups
 from candlemill.llm.frames import Columns, attach, named
 from candlemill.llm.text import document_key
 
@@ -68,6 +68,24 @@ class Bundles:
         return attach(rows, key, self.meet(entries, run, keyed))
 
 
+def with_joined_results(
+    rows: DataFrame,
+    kernel: Kernel,
+    schema: str,
+    text: Column,
+    table: DataFrame,
+    keys: list[str],
+    needed: Kernel,
+) -> DataFrame:
+    """Like ``with_results``, for a ``kernel`` that takes texts and the ``table`` rows they need.
+
+    Those are the rows with the distinct ``keys`` that ``needed`` finds in the texts.
+    """
+    bundles = Bundles.of(rows, text, BATCH_BYTES)
+    asked = bundles.map(lambda batch: needed(batch["text"]), table.select(keys).schema.toDDL())
+    return bundles.add_results(rows, asked.join(table, keys), kernel, schema)
+
+
 def _key(rows: DataFrame) -> Columns:
     key = document_key()
     return key if "doc_id" in rows.columns else {**key, "doc_id": F.xxhash64(F.lit(1), "text")}

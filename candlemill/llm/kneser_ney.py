@@ -56,8 +56,18 @@ class HashArray:
     hashes: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, strings: pa.Array, length: int, values: np.ndarray) -> "HashArray":
+        """The values of strings that all have ``length`` characters."""
+        points = np.frombuffer(str(flat_bytes(strings)[0], "utf-8").encode("utf-32-le"), np.uint32)
+        hashes = _hashes(points.reshape(len(strings), length))
+        order = np.argsort(hashes)
+        return cls(hashes[order], values[order])
+
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value of each hash, or ``default``."""
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         at = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
@@ -69,20 +79,6 @@ class Level(NamedTuple):
     shares: HashArray
     leftovers: HashArray
 
-    @classmethod
-    def of(cls, points: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float):
-        """The level of n-grams whose contexts have the count ``totals``.
-
-        The mass of n-grams that are left out goes to the shorter contexts, like the discounts.
-        """
-        shares, hashes = (counts - discount) / totals, _hashes(points)
-        order = np.argsort(hashes)
-        contexts, context = np.unique(_hashes(points[order, :-1]), return_inverse=True)
-        leftovers = 1 - np.bincount(context, shares[order])
-        return cls(
-            points.shape[1], HashArray(hashes[order], shares[order]), HashArray(contexts, leftovers)
-        )
-
 
 def probabilities(levels: list[Level], points: np.ndarray) -> np.ndarray:
     """The probability of each row's last character after the others, by ascending levels."""

@@ -6,7 +6,6 @@ that is still unusually high, by a limit calibrated on texts held back from a tr
 """
 
 import math
-from collections import Counter, defaultdict
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import distinct
 from candlemill.llm.batches import MEGABYTE, Arrays, map_texts, share, with_results
+from candlemill.llm.bundles import with_joined_results
 from candlemill.llm.frames import store
-from candlemill.llm.kneser_ney import Level, character_grams, probabilities
+from candlemill.llm.kneser_ney import HashArray, Level, character_grams, probabilities
 from candlemill.llm.text import uniform, valid_text, whole_text
 
 UNDETERMINED = "und"
@@ -32,21 +32,28 @@ _STEADY_LENGTH = 256
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Each language's levels and usual cross-entropy, and by how much a text may exceed that."""
+    """Each language's levels and usual cross-entropy, and by how much a text may exceed that.
+
+    Models too large to broadcast stay in ``table``, and then each language's ``levels`` are empty.
+    """
 
     order: int
     levels: dict[str, list[Level]]
+    table: DataFrame | None = None
     usual: dict[str, float] = field(default_factory=dict)
     max_excess: float = math.inf
 
 
 def train_languages(
-    docs: DataFrame, order: int = 4, max_grams: int = 2_000_000, false_rejections: float = 0.01
+    docs: DataFrame,
+    order: int = 4,
+    broadcast_grams: int = 2_000_000,
+    false_rejections: float = 0.01,
 ) -> LanguageModels:
     """Learn from every row that has a ``lang`` and a letter in its text, repeated or not.
 
-    All n-grams up to ``order`` are counted. If there are more than ``max_grams``, the rarest leave
-    their mass to shorter contexts, which bounds the model that is broadcast. About the share
+    All n-grams up to ``order`` are counted and kept. If there are more than ``broadcast_grams``,
+    they are joined to the texts instead of broadcast, with the same results. About the share
     ``false_rejections`` of genuine texts will be rejected; none if too few exist to tell.
     """
     if order < 2:
@@ -54,9 +61,12 @@ def train_languages(
     labeled = docs.where(F.col("lang").isNotNull()).select(
         "lang", valid_text().alias("text"), (uniform(whole_text()) < _HELD_BACK).alias("held_back")
     )
-    levels = _fit_levels(store(_kneser_ney_counts(labeled, order), "grams"), max_grams)
-    trial = with_language(labeled.where("held_back"), LanguageModels(order, levels["trial"]))
-    return _calibrated(LanguageModels(order, levels["final"]), trial, false_rejections)
+    entries = store(_entries(store(_kneser_ney_counts(labeled, order), "grams")), "entries")
+    final, trial = (
+        _models(entries.where(F.col("model") == name).drop("model"), order, broadcast_grams)
+        for name in ("final", "trial")
+    )
+    return _calibrated(final, with_language(labeled.where("held_back"), trial), false_rejections)
 
 
 def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -67,6 +77,8 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     letter, or any text if nothing was learned, is ``und``: rejected, with score 0.
     Each row, repeated or not, is judged on its whole text. Columns of these names are replaced.
     """
+    if models.table is not None:
+        return _with_joined_language(docs, models.table, replace(models, table=None))
     shared = share(docs.sparkSession, models)
     return with_results(
         docs,
@@ -77,6 +89,26 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     )
 
 
+def _with_joined_language(docs: DataFrame, table: DataFrame, models: LanguageModels) -> DataFrame:
+    def identify(texts: pa.Array, entries: pa.Table) -> Arrays:
+        return _identify(texts, replace(models, levels=models.levels | _levels(entries)))
+
+    keys, needed = ["gram", "is_context"], partial(_needed_entries, order=models.order)
+    return with_joined_results(docs, identify, _RESULT, valid_text(), table, keys, needed)
+
+
+def _needed_entries(texts: pa.Array, order: int) -> Arrays:
+    """The distinct n-grams of every length in the texts, and their contexts."""
+    longest = pa.array(character_grams(texts, order).points.view(f"<U{order}").ravel(), pa.string())
+    endings = [pc.unique(pc.utf8_slice_codeunits(longest, start)) for start in range(order)]
+    grams = pa.concat_arrays(endings)
+    contexts = pc.unique(pc.utf8_slice_codeunits(grams, 0, -1))
+    return {
+        "gram": pa.concat_arrays([grams, contexts]),
+        "is_context": np.repeat([False, True], [len(grams), len(contexts)]),
+    }
+
+
 def _identify(texts: pa.Array, models: LanguageModels) -> Arrays:
     names = sorted(models.levels) or [UNDETERMINED]
     grams = character_grams(texts, models.order)
@@ -144,25 +176,40 @@ def _kneser_ney_counts(labeled: DataFrame, order: int) -> DataFrame:
     return longest.unionByName(shorter).withColumn("total", F.sum("count").over(context))
 
 
-def _fit_levels(counts: DataFrame, max_grams: int) -> dict[str, dict[str, list[Level]]]:
-    """The levels of each model and language, from at most ``max_grams`` n-grams per model."""
-    # Band 0 holds the n-grams counted once, and band 1 those counted twice.
-    counts = counts.withColumns({"length": F.length("gram"), "band": F.ceil(F.log2("count"))})
-    level = ["model", "lang", "length"]
-    sizes = Counter({row[:-1]: row[-1] for row in counts.groupBy(*level, "band").count().collect()})
-    bands = [(band, size) for (model, _, _, band), size in sizes.items() if model == "final"]
-    least_band = 0
-    while sum(size for band, size in bands if band >= least_band) > max_grams:
-        least_band += 1
-
-    levels: dict[str, dict[str, list[Level]]] = defaultdict(dict)
-    for key, rows in counts.where(F.col("band") >= least_band).toArrow().to_pandas().groupby(level):
-        model, lang, length = key
-        once, twice = sizes[*key, 0], sizes[*key, 1]
-        discount = (once + 1) / (once + 2 * twice + 2)
-        points = rows["gram"].to_numpy(f"<U{length}").view(np.uint32).reshape(-1, length)
-        fitted = Level.of(points, rows["count"].to_numpy(), rows["total"].to_numpy(), discount)
-        levels[model].setdefault(lang, []).append(fitted)
+def _entries(counts: DataFrame) -> DataFrame:
+    """The ``value`` of each n-gram, its discounted share, and of each context, its leftover."""
+    counts = counts.withColumn("length", F.length("gram"))
+    level, count = ["model", "lang", "length"], F.col("count")
+    once, twice = F.count_if(count == 1), F.count_if(count == 2)
+    discounts = counts.groupBy(*level).agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    counts, discount = counts.join(F.broadcast(discounts), level), F.col("discount")
+    shares = counts.withColumn("value", (count - discount) / F.col("total"))
+    context = F.left("gram", F.col("length") - 1).alias("gram")
+    followers = counts.groupBy(*level, context, "total", "discount").count()
+    leftovers = followers.withColumn("value", count * discount / F.col("total"))
+    is_context = (F.length("gram") < F.col("length")).alias("is_context")
+    return shares.unionByName(leftovers).select(*level, "gram", is_context, "value")
+
+
+def _models(entries: DataFrame, order: int, broadcast_grams: int) -> LanguageModels:
+    sizes = dict(entries.where(~F.col("is_context")).groupBy("lang").count().collect())
+    if sum(sizes.values()) <= broadcast_grams:
+        return LanguageModels(order, _levels(entries.toArrow()))
+    return LanguageModels(order, {lang: [] for lang in sizes}, entries)
+
+
+def _levels(entries: pa.Table) -> dict[str, list[Level]]:
+    """Each language's entries as ascending levels."""
+
+    def hashed(rows, length: int) -> HashArray:
+        grams = pa.array(rows["gram"].tolist(), pa.large_string())
+        return HashArray.of(grams, length, rows["value"].to_numpy())
+
+    levels: dict[str, list[Level]] = {}
+    for (lang, length), rows in entries.to_pandas().groupby(["lang", "length"]):
+        grams, contexts = rows[~rows["is_context"]], rows[rows["is_context"]]
+        level = Level(length, hashed(grams, length), hashed(contexts, length - 1))
+        levels.setdefault(lang, []).append(level)
     return levels
 
 

@@ -4,12 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pandas.testing import assert_frame_equal
 
 from candlemill.llm import queries
 from candlemill.llm.kneser_ney import ALPHABET, probabilities
 from candlemill.llm.language_id import train_languages, with_language
 from tests.compare import values
-from tests.llm.corpus import SYLLABLES, doc, documents, numbered, prose
+from tests.llm.corpus import SYLLABLES, awkward_rows, doc, documents, numbered, prose
 
 
 def textbook_probability(counts: dict[int, Counter], gram: str) -> float:
@@ -40,15 +41,31 @@ def test_probabilities_follow_the_interpolated_recursion(spark):
     assert probabilities(levels, points(grams)) == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    docs = documents(spark, numbered([prose(0, 900)]))
-    levels = train_languages(docs, max_grams=150).levels["aa"]
-    assert 0 < sum(len(level.shares.hashes) for level in levels) <= 150
+def test_a_model_keeps_every_gram_and_sums_to_one(spark):
+    text = prose(0, 900)
+    levels = train_languages(documents(spark, numbered([text]))).levels["aa"]
+    longest = {f"   {text} "[at : at + 4] for at in range(len(text) + 1)}
+    expected = [len({gram[-length:] for gram in longest}) for length in (1, 2, 3, 4)]
+    assert [len(level.shares.hashes) for level in levels] == expected
     for context in (" ka", "qqq"):
         grams = points(context + chr(point) for point in range(ALPHABET))
         assert probabilities(levels, grams).sum() == pytest.approx(1)
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    rare = prose("rare", 15, "cc")
+    rows = [*numbered(prose(number, 30) for number in range(80)), doc(-1, rare, lang="cc")]
+    unseen = numbered([rare, *(prose("unseen", 40, lang) for lang in SYLLABLES)])
+    docs, found = documents(spark, unseen + awkward_rows(500)), []
+    for broadcast_grams in (2_000_000, 150):
+        models = train_languages(documents(spark, rows), 4, broadcast_grams, 0.2)
+        found.append(with_language(docs, models).orderBy("doc_id", "text").toPandas())
+    broadcast, joined = found
+    assert joined.lang_pred[joined.doc_id == 0].item() == "cc"
+    assert_frame_equal(joined, broadcast, rtol=1e-12)
+    assert not any(models.levels.values()) and np.isfinite(models.max_excess)
+
+
 def test_learned_languages_are_accepted_and_an_unknown_one_is_rejected(spark):
     def sample(seed, n_words, lang):
         return doc(0, prose(seed, n_words, lang), lang=lang)
