@@ -17,15 +17,14 @@ from candlemill.llm.arrays import binary_values, flat_bytes
 from candlemill.llm.batches import MEGABYTE, Arrays, map_cogroups, map_groups
 from candlemill.llm.bit_mixer import BitMixer, Contexts, Counts, Predictions, log_odds
 from candlemill.llm.bundles import Bundles
-from candlemill.llm.frames import bounded_sample, store
-from candlemill.llm.text import uniform, whole_text
+from candlemill.llm.frames import store
+from candlemill.llm.text import whole_text
 
 _SHARDS = "shard int, keys binary, times binary"
 _BUNDLE_BYTES = 16 * MEGABYTE
 _KEYS_PER_ROW = 2**10
 # Weights are summed as whole numbers, whose sum does not depend on the order of the tasks.
 _WEIGHT_UNITS = 2**16
-_WARM_UP_TEXT_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -37,14 +36,12 @@ class MixingModel:
     mixer: BitMixer
 
 
-def train_mixer(
-    docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 5), warm_up_texts: int = 256
-) -> MixingModel:
+def train_mixer(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 5)) -> MixingModel:
     """Learn a model of the UTF-8 bytes of all texts, with A-Z in lower case.
 
     It has a predictor for each of ``orders`` and one for the word begun. The counts cover every
-    row, repeated or not. Without rows, the model spends eight bits on every byte.
-    The mixer's starting weights come from at most ``warm_up_texts`` texts of up to 64 KB.
+    row, repeated or not. The weights and map that texts start from are learned on every document,
+    whole and once. Without rows, the model spends eight bits on every byte.
     """
     contexts = Contexts(orders)
     bundles = Bundles.of(docs, whole_text(), _BUNDLE_BYTES)
@@ -52,11 +49,6 @@ def train_mixer(
     counted = _count(bundles, contexts, bundles.count).repartitionById(bundles.count, "shard")
     counts = store(map_groups(counted.groupBy("shard"), _sum_shard, _SHARDS), "counts")
     model = MixingModel(counts, bundles.count, BitMixer.untrained(contexts))
-    total = docs.count()
-    short = docs.where(F.octet_length(whole_text()) <= _WARM_UP_TEXT_BYTES)
-    draw = uniform(F.col("doc_id"), whole_text())
-    sample = store(bounded_sample(short, draw, min(warm_up_texts, total // 8), total), "sample")
-    bundles = Bundles.of(sample, whole_text(), _BUNDLE_BYTES)
     return replace(model, mixer=_warmed_up(bundles, model))
 
 

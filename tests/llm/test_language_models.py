@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from candlemill.llm import context_mixing
-from candlemill.llm.bit_mixer import Counts, Predictions, cut_blocks, log_odds
+from candlemill.llm.bit_mixer import BitMixer, Counts, Predictions, cut_blocks, log_odds
 from candlemill.llm.context_mixing import train_mixer, with_bits
 from candlemill.llm.unigram import count_words, with_unigram_score
 from tests.compare import values
@@ -75,6 +75,22 @@ def test_leaving_texts_out_equals_never_counting_them(mixer):
     assert found.tolist() == [*log_odds(second, first.keys), *log_odds(first, second.keys)]
 
 
+def test_starting_weights_are_learned_from_long_texts_too(spark):
+    texts = [prose(number, 12_000) for number in range(8)]
+    assert min(map(len, texts)) > 2**16
+    assert train_mixer(documents(spark, numbered(texts))).mixer.weights.std() > 0.01
+
+
+def test_every_byte_reaches_the_map_whatever_the_partitioning(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(BitMixer, "starting_from", lambda _, *sums: learned.append(sums))
+    texts = [prose(number, 20) for number in range(400)]
+    for partitions in (1, 7):
+        train_mixer(documents(spark, numbered(texts)).repartition(partitions))
+    assert learned[0][1].sum() == 8 * sum(len(text) + 1 for text in texts)
+    assert all(map(np.array_equal, *learned))
+
+
 def test_held_out_text_costs_about_its_entropy_and_other_text_more(spark, mixer):
     own = prose("held out", 2000)
     scrambled = "".join(random.Random(0).sample(own, len(own)))
