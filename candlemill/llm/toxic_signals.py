@@ -1,20 +1,20 @@
 """Lexicons and patterns that hint at toxic text, and the mining of more from labeled documents."""
 
 import math
-from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import GOLDEN, binary_values, flat_bytes, split_words, xxh64
-from candlemill.llm.batches import Arrays, map_texts
-from candlemill.llm.frames import store
+from candlemill.llm.batches import Arrays, Kernel, map_texts, share, with_results
+from candlemill.llm.bundles import with_joined_results
+from candlemill.llm.frames import BROADCAST_BYTES, store
 
 # Common abusive words, by kind, in English, German, French and Spanish.
 LEXICONS = {
@@ -43,6 +43,8 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERM_LENGTH = 40
 _MIN_USES, _MIN_PRECISION = 4, 0.6
 _SKETCH_BITS = 64
+# What Python needs for a listed string besides its characters.
+_STRING_BYTES = 64
 _WITHOUT_PUNCTUATION = np.array(
     [byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8
 )
@@ -69,12 +71,16 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 @dataclass(frozen=True)
 class Signals:
-    """What is counted in a text: words of each lexicon, mined terms, any of those, and patterns."""
+    """What is counted in a text: words of each lexicon, mined terms, any of those, and patterns.
+
+    Mined terms too many to broadcast stay in ``mined_table`` instead of being listed.
+    """
 
     lexicons: Mapping[str, Collection[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
     mined_words: Collection[str] = ()
     mined_stems: Collection[str] = ()
+    mined_table: DataFrame | None = None
 
     @property
     def names(self) -> list[str]:
@@ -93,13 +99,34 @@ class Signals:
         hits += [pc.count_substring_regex(texts, p).to_numpy() for p in self.patterns.values()]
         return np.column_stack(hits)
 
+    def with_mined(self, terms: DataFrame) -> "Signals":
+        """These signals with all ``terms`` that ``mine_terms`` found, listed if they are few."""
+        size = terms.agg(F.sum(F.octet_length("term") + _STRING_BYTES)).first()[0] or 0
+        if size <= BROADCAST_BYTES:
+            return _listing(self, terms.toArrow())
+        return replace(self, mined_words=(), mined_stems=(), mined_table=terms)
+
+
+def with_signal_results(
+    rows: DataFrame, kernel: Kernel, schema: str, text: Column, signals: Signals
+) -> DataFrame:
+    """Add what ``kernel`` computes from texts, and signals that list the mined terms in them."""
+    shared = share(rows.sparkSession, replace(signals, mined_table=None))
+    if signals.mined_table is None:
+        return with_results(rows, lambda texts: kernel(texts, shared.value), schema, text)
+
+    def run(texts: pa.Array, terms: pa.Table) -> Arrays:
+        return kernel(texts, _listing(shared.value, terms))
+
+    keys = ["term", "is_stem"]
+    return with_joined_results(rows, run, schema, text, signals.mined_table, keys, _distinct_terms)
 
-def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
-    """The words and the stems that mark the rows of ``text`` whose ``label`` is 1.
+
+def mine_terms(labeled: DataFrame) -> DataFrame:
+    """Every ``term`` that marks the rows of ``text`` whose ``label`` is 1, and if it ``is_stem``.
 
     Most uses of a term must be in such rows, and more than chance would give any of the terms
-    tested. Uses between the same two neighbors count once, so copied text proves nothing. At most
-    the ``max_terms`` with the strongest evidence are returned.
+    tested. Uses between the same two neighbors count once, so copied text proves nothing.
     """
     schema = "term string, is_stem boolean, label int, uses long, texts long, neighbors long"
     per_label = [
@@ -113,7 +140,7 @@ def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]
     totals = terms.agg(F.count_if(testable), F.sum("uses_0"), F.sum("uses_1")).first()
     tested, all_clean, all_toxic = totals
     if not all(totals):
-        return [], []
+        return terms.select("term", "is_stem").limit(0)
 
     base_rate = all_toxic / (all_clean + all_toxic)
     clean, toxic = _independent_uses(0), _independent_uses(1)
@@ -121,32 +148,41 @@ def mine_terms(labeled: DataFrame, max_terms: int) -> tuple[list[str], list[str]
     evidence = toxic * F.log(precision / base_rate) + F.coalesce(
         clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0)
     )
-    chosen = (
-        terms.where((F.col("texts_1") > 1) & (precision >= max(_MIN_PRECISION, base_rate)))
-        .where(testable & (evidence >= math.log(tested)))
-        .orderBy(evidence.desc(), "term", "is_stem")
-        .limit(max_terms)
-        .collect()
-    )
-    kept = _most_telling(chosen)
-    words, stems = ([row.term for row in kept if row.is_stem == kind] for kind in (False, True))
-    return words, stems
+    precise = terms.where((F.col("texts_1") > 1) & (precision >= max(_MIN_PRECISION, base_rate)))
+    chosen = precise.where(testable & (evidence >= math.log(tested)))
+    return store(_most_telling(chosen), "mined-terms")
 
 
-def _most_telling(terms: list[Row]) -> list[Row]:
+def _most_telling(terms: DataFrame) -> DataFrame:
     """Let a stem replace the longer terms that begin with it only if it adds more than it spoils.
 
     Otherwise "lose" would pass on the strength of "loser". Each further term that a stem unites
     counts in its favor, as it promises more words of the same family.
     """
-    families: dict[str, list[Row]] = defaultdict(list)
-    for row in sorted(terms, key=lambda row: (-len(row.term), row.is_stem)):
-        family = families[row.term[: _STEM_LENGTHS[0]]]
-        longer = [other for other in family if row.is_stem and other.term.startswith(row.term)]
-        margin = row.uses_1 - row.uses_0 - sum(other.uses_1 - other.uses_0 for other in longer)
-        if not longer or margin + len(longer) > 1:
-            family[:] = [row, *(other for other in family if other not in longer)]
-    return [row for family in families.values() for row in family]
+    gain = (F.col("uses_1") - F.col("uses_0")).alias("gain")
+    family = F.left("term", F.lit(_STEM_LENGTHS[0])).alias("family")
+    kept = terms.select("term", "is_stem", gain, family).repartition("family")
+    for length in reversed(_STEM_LENGTHS):
+        alike = Window.partitionBy("family", F.left("term", F.lit(length)))
+        is_stem = F.col("is_stem") & (F.length("term") == length)
+        longer = F.count_if(~is_stem).over(alike)
+        margin = F.sum(F.when(is_stem, F.col("gain")).otherwise(-F.col("gain"))).over(alike)
+        stem_wins = F.bool_or(is_stem).over(alike) & ((longer == 0) | (margin + longer > 1))
+        kept = kept.withColumn("stays", is_stem == stem_wins).where("stays")
+    return kept.select("term", "is_stem")
+
+
+def _listing(signals: Signals, terms: pa.Table) -> Signals:
+    words, stems = (
+        terms.filter(pc.field("is_stem") == kind)["term"].to_pylist() for kind in (False, True)
+    )
+    return replace(signals, mined_words=sorted(words), mined_stems=sorted(stems), mined_table=None)
+
+
+def _distinct_terms(texts: pa.Array) -> Arrays:
+    words = tokenize(texts).vocabulary
+    terms = pa.concat_arrays([words, *(pc.unique(stems).drop_null() for stems in _stems(words))])
+    return {"term": terms, "is_stem": np.arange(len(terms)) >= len(words)}
 
 
 def _independent_uses(label: int) -> Column:

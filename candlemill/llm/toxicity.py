@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_values, bounds_of, flat_bytes, xxh64
-from candlemill.llm.batches import Arrays, share, with_results
+from candlemill.llm.batches import Arrays, share
 from candlemill.llm.frames import Lookup, bounded_sample, unused_name
 from candlemill.llm.label_model import LabelModel, fit_label_model, logistic
 from candlemill.llm.text import uniform, valid_text
-from candlemill.llm.toxic_signals import Signals, mine_terms, tokenize
+from candlemill.llm.toxic_signals import Signals, mine_terms, tokenize, with_signal_results
 
 _WORD_BUCKETS = 2**14
 # A signal is frequent from one hit in so many words.
@@ -44,12 +44,11 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
     signals: Signals = Signals(),
-    max_terms: int = 10_000,
     sample_size: int = 10_000,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs``, and from ``labels`` of ``doc_id`` and ``toxic`` if given.
 
-    Labels anchor the label model and add a signal: at most ``max_terms`` words and stems mined
+    Labels anchor the label model and add a signal: every telling word and stem that is mined
     from all labeled texts. Labels other than 0 and 1 or without an id are ignored; of conflicting
     ones, 1 wins. Votes are counted over all rows, repeated or not. The classifier alone is fitted
     on a sample of at most ``sample_size`` rows. Without rows, every text scores about 0.05.
@@ -57,8 +56,7 @@ def train_toxicity(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     with_label = _labeler(labels)
     if labels is not None:
-        words, stems = mine_terms(with_label(texts).where("label IS NOT NULL"), max_terms)
-        signals = replace(signals, mined_words=words, mined_stems=stems)
+        signals = signals.with_mined(mine_terms(with_label(texts).where("label IS NOT NULL")))
 
     # Labels meet the votes, not the texts, which a join with many labels would have to shuffle.
     voters, total = _fit_voters(with_label(_cast_votes(texts, signals)), signals)
@@ -74,13 +72,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     It depends on nothing but the whole text, so repeated rows tie. A null text counts as empty,
     and scores like any text without a signal. An empty table stays empty.
     """
-    shared = share(docs.sparkSession, model)
+    weights = share(docs.sparkSession, model.weights)
 
-    def score(texts: pa.Array) -> Arrays:
-        design = _Design(_Features.of(texts, shared.value.signals))
-        return {name: logistic(_BASE_LOGIT + design.times(shared.value.weights))}
+    def score(texts: pa.Array, signals: Signals) -> Arrays:
+        design = _Design(_Features.of(texts, signals))
+        return {name: logistic(_BASE_LOGIT + design.times(weights.value))}
 
-    return with_results(docs, score, f"`{name}` double", valid_text())
+    return with_signal_results(docs, score, f"`{name}` double", valid_text(), model.signals)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -125,12 +123,12 @@ def _labeler(labels: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
 def _cast_votes(texts: DataFrame, signals: Signals) -> DataFrame:
     """Replace each ``text`` by its ``votes``, a byte per voter."""
 
-    def vote(batch: pa.Array) -> Arrays:
+    def vote(batch: pa.Array, signals: Signals) -> Arrays:
         tokens = tokenize(batch)
         votes = _votes(signals.count(batch, tokens), np.bincount(tokens.owner, None, len(batch)))
         return {"votes": binary_values(votes.ravel(), np.arange(len(batch) + 1) * votes.shape[1])}
 
-    return with_results(texts, vote, "votes binary", F.col("text")).drop("text")
+    return with_signal_results(texts, vote, "votes binary", F.col("text"), signals).drop("text")
 
 
 def _fit_voters(voted: DataFrame, signals: Signals) -> tuple[LabelModel, int]:
@@ -148,7 +146,7 @@ def _sample_features(
 ) -> tuple[_Features, np.ndarray]:
     """The features and labels of a sample. Its texts stay on the executors."""
 
-    def describe(batch: pa.Array) -> Arrays:
+    def describe(batch: pa.Array, signals: Signals) -> Arrays:
         hits, n_words, owner, buckets = _Features.of(batch, signals)
         bounds = bounds_of(np.bincount(owner, minlength=len(batch)))
         lists = pa.ListArray.from_arrays(bounds, buckets)
@@ -157,7 +155,8 @@ def _sample_features(
     draw = F.col("draw")
     drawn = texts.withColumn("draw", uniform(F.col("doc_id"), F.col("text")))
     schema = "hits array<long>, n_words long, buckets array<short>"
-    described = with_results(drawn.where(draw * total < size), describe, schema, F.col("text"))
+    chosen = drawn.where(draw * total < size)
+    described = with_signal_results(chosen, describe, schema, F.col("text"), signals)
     sample = bounded_sample(described.drop("text"), draw, size, total).toArrow()
     features = _Features(
         pc.list_flatten(sample["hits"]).to_numpy().reshape(-1, len(signals.names)),

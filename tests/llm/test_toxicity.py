@@ -1,16 +1,18 @@
 """The label model on simulated voters, and the classifier on texts that it has not seen."""
 
 import random
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from candlemill.llm import frames, queries
+from candlemill.llm import frames, queries, toxic_signals
 from candlemill.llm.label_model import fit_label_model
 from candlemill.llm.toxic_signals import mine_terms
 from candlemill.llm.toxicity import train_toxicity, with_toxicity
 from tests.compare import values
-from tests.llm.corpus import documents, numbered, prose
+from tests.llm.corpus import awkward_rows, documents, numbered, prose
 
 # Made up for the tests: ordinary insults, and abuse in a language that no lexicon knows.
 INSULTS = ["idiot", "Moron!", "pathetic", "scum"]
@@ -83,7 +85,32 @@ def test_a_stem_is_not_mined_on_the_strength_of_one_longer_word(spark):
     rows = [(laced(number, ["loser"]), 1) for number in range(30)]
     rows += [(prose(number) + " lose" * (number < 5), 0) for number in range(300)]
     labeled = spark.createDataFrame(rows, "text string, label int")
-    assert mine_terms(labeled, max_terms=100) == (["loser"], [])
+    assert values(mine_terms(labeled), "term", "is_stem") == [("loser", False)]
+
+
+def test_every_term_with_enough_evidence_is_kept(spark):
+    # Made up for the test: 10,500 strings of three letters stand in for abusive words.
+    abuse = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)][:10_500]
+    toxic = [" ".join(random.Random(seed).sample(abuse, len(abuse))) for seed in range(24)]
+    labels = spark.range(48).selectExpr("id AS doc_id", "int(id < 24) AS toxic")
+    model = train_toxicity(documents(spark, numbered(toxic + ["a " * 60_000] * 24)), labels)
+    assert sorted(model.signals.mined_words) == abuse
+
+
+def test_terms_too_many_to_broadcast_give_the_same_scores(spark, monkeypatch):
+    abuse = [*UNKNOWN_ABUSE[:6], "qqz"]
+    texts = [laced(number, abuse) if number % 4 == 0 else prose(number) for number in range(160)]
+    docs = documents(spark, numbered(texts) + awkward_rows(500))
+    labels = spark.range(160).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    broadcast = train_toxicity(docs, labels)
+    monkeypatch.setattr(toxic_signals, "BROADCAST_BYTES", 0)
+    joined = train_toxicity(docs, labels)
+    assert values(joined.signals.mined_table, "term", "is_stem") == [("qqz", False), ("zxqw", True)]
+    found, expected = (
+        with_toxicity(docs, model).orderBy("doc_id", "text").toPandas().toxicity.tolist()
+        for model in (joined, broadcast)
+    )
+    assert found == pytest.approx(expected)
 
 
 def test_held_out_sample_documents_are_judged_rightly(spark, sample_dir):
