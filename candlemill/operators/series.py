@@ -4,6 +4,7 @@ A ticker has at most one bar a day, so its series is bounded by the calendar: so
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -11,10 +12,31 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 import candlemill
+from candlemill.sources.filesystem import Folder
 
 # Functions that run in Python workers travel with the task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(candlemill)
 
+# Rows take about ten times their size in Parquet for each sort that a task runs on them.
+TASK_FILE_BYTES = 8 * 2**20
+_MEASURED_FILES = 64
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks the files behind ``rows`` call for; None if one for each core is enough."""
+    tasks = -(-_file_bytes(rows) // TASK_FILE_BYTES)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def by_ticker(rows: DataFrame) -> DataFrame:
+    """Deal whole tickers to tasks, whose number grows with the files that ``rows`` come from.
+
+    Adaptive execution only ever joins a window's partitions, so with the session's fixed number
+    each task would sort a fixed share of the market, however large that is.
+    """
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, "ticker") if tasks else rows.repartition("ticker")
+
 
 def by_day() -> WindowSpec:
     """A ticker's bars in day order."""
@@ -66,5 +88,13 @@ def map_series(
         if carried is not None:
             yield compute(carried)
 
-    ordered = rows.repartition("ticker").sortWithinPartitions("ticker", *order)
+    ordered = by_ticker(rows).sortWithinPartitions("ticker", *order)
     return ordered.mapInPandas(whole_tickers, schema)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, estimated from some of them if there are many."""
+    files = sorted(rows.inputFiles())
+    measured = files[:: len(files) // _MEASURED_FILES + 1]
+    sizes = [Folder(rows.sparkSession, unquote(path)).size() for path in measured]
+    return sum(sizes) * len(files) // max(len(sizes), 1)

@@ -4,7 +4,8 @@ Downloads overlap, so a ticker and day has many versions. The last one, by ``dat
 then ``date`` as text, counts; if it has no close, the bar is withdrawn.
 
 Raw rows are badly skewed toward tickers that are fetched again and again. Bars are not: a ticker
-has at most one per day. Windows over a whole ticker are therefore only ever run on bars.
+has at most one per day. Windows over a whole ticker are therefore only ever run on bars, or on raw
+rows whose crowded months were split off or thinned.
 """
 
 import datetime as dt
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 from candlemill.functions.cells import evaluated_once, finite
 from candlemill.functions.dates import day_text, month_text, parse_day
 from candlemill.operators.ranking import first_per_group
-from candlemill.schemas import BAR_KEY, PRICES, VALUES
+from candlemill.operators.series import by_ticker
+from candlemill.schemas import BAR_KEY, MONTH_KEY, PRICES, VALUES
 
 # A bar that lands this many days after its own has missed the next day's run.
 LATE_AFTER_DAYS = 2
 
+# Nightly downloads of 30 days land under 1,000 rows for one ticker and month.
+CROWDED_ROWS = 5000
+
 
 def has_key() -> Column:
     """Whether a raw row names both a ticker and a real day."""
@@ -58,6 +63,28 @@ def current_bars(raw: DataFrame) -> DataFrame:
     return standing_bars(latest_versions(raw))
 
 
+def split_crowded(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed rows of ticker-months that have at most ``CROWDED_ROWS``, and all others.
+
+    A ticker's rows of the first kind are bounded by the calendar, so one task can take them all.
+    """
+    sizes = keyed.groupBy(*MONTH_KEY).count()
+    crowded = F.broadcast(sizes.where(F.col("count") > CROWDED_ROWS).select(*MONTH_KEY))
+    return tuple(keyed.join(crowded, list(MONTH_KEY), how) for how in ("left_anti", "left_semi"))
+
+
+def thin_crowded(keyed: DataFrame) -> DataFrame:
+    """The keyed rows, without the replaced versions of crowded ticker-months."""
+    ordinary, crowded = split_crowded(keyed)
+    return ordinary.unionByName(first_per_group(crowded, BAR_KEY, newest_first()))
+
+
+def bar_series(raw: DataFrame) -> DataFrame:
+    """The rows of ``current_bars``, found in a shuffle by ticker that later windows share."""
+    dealt = by_ticker(thin_crowded(keyed_rows(raw)))
+    return last_bars_of(dealt.withColumns(_partition_labels()))
+
+
 def last_bars_of(keyed: DataFrame) -> DataFrame:
     """Like ``current_bars``, for rows that have been through ``keyed_rows`` already."""
     return standing_bars(first_per_group(keyed, BAR_KEY, newest_first()))

@@ -38,7 +38,7 @@ def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_year_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar against its ticker's 52-week closing high and low."""
-    return indicators.trailing_extremes(inputs.bars(spark, data_dir))
+    return indicators.trailing_extremes(inputs.series(spark, data_dir))
 
 
 def volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.refine import refine_bars
-from candlemill.operators.versions import current_bars
+from candlemill.operators.versions import bar_series, current_bars
 from candlemill.sources.tables import read_table
 
 # The tickers that the dashboard features.
@@ -26,6 +26,11 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(raw(spark, data_dir))
 
 
+def series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same bars, with each ticker's in one task."""
+    return bar_series(raw(spark, data_dir))
+
+
 def refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table, computed on the fly. Spark skips the figures that a query doesn't use."""
     return refine_bars(bars(spark, data_dir))

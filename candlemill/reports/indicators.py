@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.figures import daily_change, rounded
-from candlemill.operators.series import bars_so_far, by_day, last_bars, map_series
+from candlemill.operators.series import bars_so_far, by_day, by_ticker, last_bars, map_series
 from candlemill.schemas import BAR_KEY
 
 
@@ -51,7 +51,7 @@ def trailing_extremes(bars: DataFrame, days: int = 364) -> DataFrame:
     """
     day, close, echo = F.unix_date("data_pregao"), F.col("close"), F.col("echo")
     doubled = (
-        bars.repartition("ticker")
+        by_ticker(bars)
         .withColumn("echo", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("block", F.floor(day / days) + echo.cast("int"))
         .withColumn("offset", F.pmod(day, F.lit(days)))
