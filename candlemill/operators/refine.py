@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_text
 from candlemill.functions.figures import daily_change, rounded, total_volume
-from candlemill.operators.versions import current_bars
+from candlemill.operators.versions import bar_series
 from candlemill.schemas import BAR_KEY, MONTH_KEY, MONTHLY, REFINED, REFINED_NAMES
 
 MOVING_AVERAGE_BARS = 5
@@ -14,8 +14,8 @@ LEAD_IN_BARS = MOVING_AVERAGE_BARS - 1
 
 
 def refine(raw: DataFrame) -> DataFrame:
-    """The refined table of some raw rows, in two shuffles: one per bar and one per ticker."""
-    return refine_bars(current_bars(raw))
+    """The refined table of some raw rows, in one shuffle for all but crowded tickers."""
+    return refine_bars(bar_series(raw))
 
 
 def refine_bars(bars: DataFrame) -> DataFrame:

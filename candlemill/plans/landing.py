@@ -16,7 +16,7 @@ from candlemill.operators.downloads import (
 )
 from candlemill.operators.extracts import EXTRACTED, extract_rejects, extracted_rows, wide_raw_rows
 from candlemill.operators.notices import RAW_FILE_STEM
-from candlemill.operators.versions import latest_versions
+from candlemill.operators.versions import keyed_rows, latest_versions, thin_crowded
 from candlemill.schemas import VALUES
 from candlemill.session import materialize
 from candlemill.sources.filesystem import Folder
@@ -38,7 +38,7 @@ def land_in_place(raw: DataFrame, raw_folder: str, by_ticker: bool = False) -> N
     follow the storage notices instead.
     """
     layer = raw_layer(raw.sparkSession, raw_folder, by_ticker)
-    layer.upsert_newest(materialize(latest_versions(raw)), ["data_extracao", "date"])
+    layer.upsert_newest(thin_crowded(keyed_rows(raw)), ["data_extracao", "date"], even=True)
     just_written = "/".join([*(f"{level}=*" for level in layer.partition_by), "part-*"])
     Folder(raw.sparkSession, raw_folder).name_files(just_written, RAW_FILE_STEM)
 

@@ -66,10 +66,12 @@ def reread_bars(keys: Selection, raw: RawFiles, refined: PartitionedTable) -> Da
     stored_days = refined.partitions()
 
     def read(months: list[str], tickers: Selection) -> DataFrame:
-        stored = as_bars(refined.read([day for day in stored_days if day[:7] in months]))
-        kept = tickers.of(stored).join(keys.keys, list(BAR_KEY), "left_anti")
-        replaced = tickers.of(fresh.where(F.col("ano_mes").isin(months)))
-        return kept.select(stored.columns).union(replaced.select(stored.columns))
+        wanted = {day for day in stored_days if day[:7] in months}
+        # Days without a key stay out of the join, which would shuffle them for all tickers.
+        others, reread = (as_bars(refined.read(part)) for part in (wanted - days, wanted & days))
+        kept = reread.join(keys.keys, list(BAR_KEY), "left_anti")
+        replaced = fresh.where(F.col("ano_mes").isin(months)).select(others.columns)
+        return tickers.of(others.unionByName(kept).unionByName(replaced)).select(others.columns)
 
     all_months = sorted({day[:7] for day in (*stored_days, *days)})
     changes = _changes(refined, _dated(keys.keys), all_months, read)

@@ -10,6 +10,9 @@ from candlemill.sources.partitioned import PartitionedTable
 
 RAW_KEY = ("data_particao", "ticker")
 
+# A ticker's rows repeat its monthly figures, which a shuffle compresses only if they stay together.
+_TEN_DAYS = len("yyyy-MM-d")
+
 
 def day_levels(by_ticker: bool) -> tuple[str, ...]:
     """A layer's folder levels.
@@ -27,7 +30,7 @@ def raw_layer(spark: SparkSession, folder: str, by_ticker: bool = False) -> Part
 
 def refined_layer(spark: SparkSession, folder: str, by_ticker: bool = False) -> PartitionedTable:
     """The refined layer: one row of figures per bar."""
-    return PartitionedTable(spark, folder, REFINED, BAR_KEY, day_levels(by_ticker))
+    return PartitionedTable(spark, folder, REFINED, BAR_KEY, day_levels(by_ticker), _TEN_DAYS)
 
 
 def between_days(rows: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

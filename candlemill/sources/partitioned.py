@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.operators.ranking import first_per_group
+from candlemill.operators.series import tasks_for
 from candlemill.schemas import SchemaError, check_schema
 from candlemill.session import materialize, setting
 from candlemill.sources.filesystem import Folder
@@ -37,6 +38,7 @@ class PartitionedTable:
     "Partitions" are the values of the first column of ``partition_by``. It holds days, months or
     shard numbers as text, so a list of them stays short however many rows there are. Writes use
     Spark's dynamic partition overwrite: old files stay readable until the new ones are complete.
+    Partitions that agree in their first ``shared_prefix`` characters are written by the same tasks.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class PartitionedTable:
     schema: StructType
     key: tuple[str, ...]
     partition_by: tuple[str, ...]
+    shared_prefix: int | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, key: tuple[str, ...], partition: str) -> Self:
@@ -73,7 +76,12 @@ class PartitionedTable:
         with self._clearing(partitions):
             self._write(rows, "overwrite")
 
-    def merge(self, partitions: Collection[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        partitions: Collection[str],
+        combine: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
+    ) -> None:
         """Write ``combine`` of some partitions' stored rows in their place, in a single pass.
 
         Spark stages the new files and then swaps the partitions one by one. The stored rows exist
@@ -84,7 +92,7 @@ class PartitionedTable:
         combined = check_schema(combine(self._read_stored(at_risk)), self.schema)
         note = {"partitions": at_risk, "leftovers": self._folder.names(_STAGING)}
         self._folder.write_text(_PENDING, json.dumps(note))
-        self._write(combined, "overwrite")
+        self._write(combined, "overwrite", rebalance)
         self._folder.write_text(_PENDING, "")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -102,16 +110,20 @@ class PartitionedTable:
         with self._clearing([] if replacing is None else partitions):
             self.merge(partitions, combine)
 
-    def upsert_newest(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Store ``rows`` except where the same key is stored with greater ``version`` columns."""
+    def upsert_newest(self, rows: DataFrame, version: Sequence[str], even: bool = False) -> None:
+        """Store ``rows`` except where the same key is stored with greater ``version`` columns.
+
+        Rows are ``even`` if no key has very many. One shuffle then both finds the newest and
+        arranges the files, given a key that begins with the partition.
+        """
         arrived = rows.select(*self.schema.names, F.lit(True).alias("arrived"))
         order = [F.desc(name) for name in (*version, "arrived")]
 
         def combine(stored: DataFrame) -> DataFrame:
             both = arrived.unionByName(stored.withColumn("arrived", F.lit(False)))
-            return first_per_group(both, self.key, order)
+            return first_per_group(self._in_key_ranges(both) if even else both, self.key, order)
 
-        self.merge(self._touched_by(rows), combine)
+        self.merge(self._touched_by(rows), combine, rebalance=not even)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, and touch no stored one."""
@@ -229,15 +241,15 @@ class PartitionedTable:
         for (folder,) in folders.toLocalIterator():
             self._no_rows().drop(*self.partition_by).write.parquet(unquote(folder), "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
         within_file = [name for name in self.key if name not in self.partition_by]
+        refusals = {name: _refusing_empty(name) for name in self.partition_by[1:]}
+        checked = check_schema(rows, self.schema).withColumns(refusals)
         writer = (
-            check_schema(rows, self.schema)
-            .withColumns({name: _refusing_empty(name) for name in self.partition_by[1:]})
-            .hint("rebalance", _WRITE_BUCKETS, *self.partition_by)
+            (self._rebalanced(checked) if rebalance else checked)
             .sortWithinPartitions(*self.partition_by, *within_file)
             .write.mode(mode)
+            .option("compression", "zstd")
             .option("partitionOverwriteMode", "dynamic")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
@@ -246,6 +258,20 @@ class PartitionedTable:
         with setting(self.spark, _SMALLEST_TASK, "16k"):
             writer.parquet(self.path)
 
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each task neighboring keys, or whole partitions if there are few rows."""
+        if tasks := tasks_for(rows):
+            return rows.repartitionByRange(tasks, *self.key)
+        return rows.repartition(*self.partition_by)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        if self.shared_prefix is None:
+            return rows.hint("rebalance", _WRITE_BUCKETS, *self.partition_by)
+        partition, *deeper = self.partition_by
+        grouped = rows.withColumn("_group", F.hash(F.substring(partition, 1, self.shared_prefix)))
+        return grouped.hint("rebalance", _WRITE_BUCKETS, "_group", *deeper).drop("_group")
+
 
 def _refusing_empty(name: str) -> Column:
     """Spark would file an empty text under the folder for null, and read it back as null."""

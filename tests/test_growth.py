@@ -6,11 +6,19 @@ from pathlib import Path
 
 import pytest
 
+from candlemill.operators.joins import Selection
+from candlemill.operators.refine import refine
+from candlemill.operators.versions import latest_versions
+from candlemill.plans.landing import land_in_place
+from candlemill.plans.merging import reread_bars
 from candlemill.queries import inputs
 from candlemill.queries.registry import all_queries
+from candlemill.schemas import BAR_KEY
 from candlemill.session import setting
+from candlemill.sources.layers import raw_layer, refined_layer
+from candlemill.sources.raw_files import RawFiles
 from tests.compare import assert_same_rows, physical_plan, run_definition
-from tests.rows import arrow_table, raw_row, weekdays, write_file
+from tests.rows import arrow_table, raw_frame, raw_row, weekdays, write_file
 
 QUERIES = all_queries()
 
@@ -80,3 +88,29 @@ def test_trailing_extremes_take_more_tasks_for_larger_files(spark, market_dir, s
 
 def test_crowded_and_ordinary_months_give_the_same_bars(spark, odd_dir, small_tasks):
     assert_same_rows(inputs.series(spark, odd_dir), inputs.bars(spark, odd_dir))
+
+
+def test_landing_in_place_shuffles_the_rows_once(spark, market_dir, folder, times_shuffled):
+    assert times_shuffled(lambda: land_in_place(inputs.raw(spark, market_dir), folder)) < 1.5
+
+
+def test_days_that_many_tasks_land_keep_one_row_per_bar(spark, market_dir, folder, small_tasks):
+    raw = inputs.raw(spark, market_dir)
+    land_in_place(raw.where("data_extracao >= '2024-06'"), folder)
+    land_in_place(raw.where("data_extracao < '2024-06'"), folder)
+    assert_same_rows(raw_layer(spark, folder).read(), latest_versions(raw).select(raw.columns))
+
+
+def test_refining_shuffles_the_rows_once(spark, market_dir, times_shuffled):
+    assert times_shuffled(lambda: refine(inputs.raw(spark, market_dir)).toArrow()) < 1.4
+
+
+def test_rereading_a_bar_shuffles_no_older_days(spark, market_dir, folder, times_shuffled):
+    refined = refined_layer(spark, f"{folder}/refined")
+    refined.overwrite(refine(inputs.raw(spark, market_dir)))
+    listed = raw_frame(spark, [raw_row("NEW3", "2024-05-20", 1.0)])
+    land_in_place(listed, f"{folder}/raw")
+    keys = Selection(latest_versions(listed).select(*BAR_KEY), BAR_KEY)
+    files = RawFiles(spark, f"{folder}/raw")
+    assert times_shuffled(lambda: reread_bars(keys, files, refined)) < 0.2
+    assert refined.read().count() == 200 * 100 + 1
