@@ -125,10 +125,13 @@ class PartitionedTable:
 
         self.merge(self._touched_by(rows), combine, rebalance=not even)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in new files, and touch no stored one."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows`` in new files, and touch no stored one.
+
+        Without the shuffle to ``rebalance``, each task writes a file for each of its partitions.
+        """
         self.recover()
-        self._write(rows, "append")
+        self._write(rows, "append", rebalance)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those of the distinct ``rows`` whose key is not stored yet.

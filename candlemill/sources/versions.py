@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators.joins import Selection
 from candlemill.operators.ranking import first_per_group
@@ -43,12 +44,29 @@ class BarLog:
         """Read ``rows`` once, append one row for each of their bars, and return those."""
         arrived = materialize(self._thin(rows.select(*self.table.schema.names)))
         appends = self._appends() + Counter(self.table.partitions_of(arrived))
-        self.table.append(arrived)
+        # Thinning has spread the rows evenly, and compaction joins the files later.
+        self.table.append(arrived, rebalance=False)
         if due := [month for month, count in appends.items() if count >= COMPACT_AFTER]:
             self.table.merge(due, self._thin)
         self._folder.write_text(_APPENDS, json.dumps({**appends, **dict.fromkeys(due, 1)}))
         return arrived
 
+    def update(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``add`` the rows; return what that returns, and what ``read`` then gives for those bars.
+
+        Only months that were stored before are read back.
+        """
+        self.table.recover()
+        stored = self.months()
+        arrived = self.add(rows)
+        known = F.col("ano_mes").isin(stored)
+        if not stored or not (months := self.table.partitions_of(arrived.where(known))):
+            return arrived, arrived
+        touched = Selection(arrived.where(known).select(*BAR_KEY), BAR_KEY)
+        # If the keys are too many to broadcast, the join's shuffle serves the thinning too.
+        merged = self._thin(touched.of(self.table.read(months)))
+        return arrived, arrived.where(~known).unionByName(merged)
+
     def read(self, months: Collection[str] | None, only: Selection | None = None) -> DataFrame:
         """One row for each bar of some or all months, or for ``only`` some of those bars."""
         rows = self.table.read(months)

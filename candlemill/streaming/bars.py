@@ -1,6 +1,6 @@
 """Streaming jobs over arriving raw rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.joins import Selection
@@ -38,6 +38,7 @@ TYPED_LOG = schema_of(
 
 _VERSION = schema_of(**columns_of(RAW, "data_extracao", "date", *VALUES))
 
+# ``last`` may be null while a bar has only one version.
 FIRST_AND_LAST = schema_of(
     ticker=STRING, data_pregao=DATE, first=_VERSION, last=_VERSION, ano_mes=STRING
 )
@@ -171,23 +172,26 @@ class LateCorrections(StreamJob):
         self.corrections = self.table("corrections", CORRECTIONS, BAR_KEY, "ano_mes")
 
     def apply(self, batch: DataFrame) -> None:
-        version = F.struct(*_VERSION.names)
-        arrived = self.ends.add(keyed_rows(batch).withColumns({"first": version, "last": version}))
-        touched = Selection(arrived.select(*BAR_KEY), BAR_KEY)
-        ends = self.ends.read(self.corrections.partitions_of(arrived), touched)
+        only_version = {"first": F.struct(*_VERSION.names), "last": F.lit(None).cast(_VERSION)}
+        arrived, ends = self.ends.update(keyed_rows(batch).withColumns(only_version))
         self.corrections.upsert(_flag_corrections(ends), replacing=arrived)
 
     def result(self) -> DataFrame:
         return self.corrections.read().drop("ano_mes")
 
 
+def _last_version() -> Column:
+    return F.coalesce("last", "first")
+
+
 def _widest(ends: DataFrame) -> DataFrame:
     bars = ends.groupBy(*BAR_KEY, "ano_mes")
-    return bars.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    widest = bars.agg(F.min("first").alias("first"), F.max(_last_version()).alias("last"))
+    return widest.withColumn("last", F.when(F.col("last") != F.col("first"), F.col("last")))
 
 
 def _flag_corrections(ends: DataFrame) -> DataFrame:
-    first, last = F.col("first"), F.col("last")
+    first, last = F.col("first"), _last_version()
     deadline = F.date_add("data_pregao", LATE_AFTER_DAYS).cast("string")
     differences = [~first[name].eqNullSafe(last[name]) for name in VALUES]
     return ends.select(

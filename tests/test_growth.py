@@ -17,6 +17,7 @@ from candlemill.schemas import BAR_KEY
 from candlemill.session import setting
 from candlemill.sources.layers import raw_layer, refined_layer
 from candlemill.sources.raw_files import RawFiles
+from candlemill.streaming.bars import LateCorrections
 from tests.compare import assert_same_rows, physical_plan, run_definition
 from tests.rows import arrow_table, raw_frame, raw_row, weekdays, write_file
 
@@ -114,3 +115,15 @@ def test_rereading_a_bar_shuffles_no_older_days(spark, market_dir, folder, times
     files = RawFiles(spark, f"{folder}/raw")
     assert times_shuffled(lambda: reread_bars(keys, files, refined)) < 0.2
     assert refined.read().count() == 200 * 100 + 1
+
+
+def test_late_corrections_of_new_months_take_one_shuffle(spark, market_dir, times_shuffled):
+    assert times_shuffled(lambda: QUERIES["stream_late_corrections"](spark, market_dir)) < 2
+
+
+def test_a_batch_may_correct_stored_months_and_begin_new_ones(spark, folder):
+    job = LateCorrections(spark, folder)
+    job.apply(raw_frame(spark, [raw_row("A3", "2025-01-31", 1.0, "2025-01-31 22:00:00")]))
+    job.apply(raw_frame(spark, [raw_row("A3", day, 2.0) for day in ("2025-01-31", "2025-02-03")]))
+    found = job.result().orderBy("data_pregao").select("first_close", "last_close", "late")
+    assert [tuple(row) for row in found.collect()] == [(1.0, 2.0, False), (2.0, 2.0, True)]
