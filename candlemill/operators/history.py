@@ -1,7 +1,8 @@
 """What earlier versions of bars said.
 
-A much-fetched bar can have any number of versions. Every step here first works within one landing
-day, which has at most one version per second, and then on what is left of each landing day.
+A much-fetched bar can have any number of versions. For such bars, every step first works within one
+landing day, which has at most one version per second, and then on what is left of each landing day.
+All other bars need just one shuffle.
 """
 
 import numpy as np
@@ -13,8 +14,8 @@ from candlemill.functions.dates import day_text
 from candlemill.functions.figures import rounded
 from candlemill.operators.ranking import first_per_group
 from candlemill.operators.refine import MOVING_AVERAGE_BARS
-from candlemill.operators.series import map_series
-from candlemill.operators.versions import keyed_rows
+from candlemill.operators.series import by_ticker, map_series
+from candlemill.operators.versions import keyed_rows, split_crowded
 from candlemill.schemas import BAR_KEY, VALUES
 from candlemill.session import materialize
 
@@ -23,8 +24,15 @@ _BAR_DAY = (*BAR_KEY, "landing_day")
 
 def all_versions(raw: DataFrame) -> DataFrame:
     """One row per bar and download. Of a day that a download holds twice, the later time counts."""
-    versions = first_per_group(keyed_rows(raw), [*BAR_KEY, "data_extracao"], [F.desc("date")])
-    return versions.withColumn("landing_day", day_text(F.col("data_extracao")))
+    return _versions_of(keyed_rows(raw))
+
+
+def linked_versions(raw: DataFrame, usable: Column, *columns: str) -> DataFrame:
+    """The ``usable`` versions, each with ``columns`` of the usable one before in ``previous``."""
+    ordinary, crowded = (versions.where(usable) for versions in _split_versions(raw))
+    in_order = Window.partitionBy(*BAR_KEY).orderBy("data_extracao")
+    linked = ordinary.withColumn("previous", F.lag(F.struct(*columns)).over(in_order))
+    return linked.unionByName(with_previous_version(crowded, *columns))
 
 
 def with_previous_version(versions: DataFrame, *columns: str) -> DataFrame:
@@ -90,6 +98,17 @@ def point_in_time_averages(raw: DataFrame) -> DataFrame:
     )
 
 
+def _versions_of(keyed: DataFrame) -> DataFrame:
+    versions = first_per_group(keyed, [*BAR_KEY, "data_extracao"], [F.desc("date")])
+    return versions.withColumn("landing_day", day_text(F.col("data_extracao")))
+
+
+def _split_versions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions of ordinary ticker-months, dealt by ticker, and those of crowded ones."""
+    ordinary, crowded = split_crowded(keyed_rows(raw))
+    return _versions_of(by_ticker(ordinary)), _versions_of(crowded)
+
+
 def _changed(in_order: WindowSpec) -> Column:
     state = F.struct(*VALUES)
     return ~state.eqNullSafe(F.lag(state).over(in_order))

@@ -6,12 +6,15 @@ jump. The bars that were fetched both before and after reveal the factor and whe
 """
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import evaluated_once
-from candlemill.operators.history import all_versions, with_previous_version
+from candlemill.operators.history import linked_versions
+from candlemill.operators.joins import Selection
 from candlemill.operators.series import by_day
 from candlemill.operators.versions import current_bars
 from candlemill.schemas import BAR_KEY, PRICES
@@ -49,14 +52,14 @@ def find_payouts(raw: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     by_end = Window.partitionBy("ticker").orderBy("applied_by", F.desc("absent_at"), "factor")
     latest_start = F.max("absent_at").over(by_end.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = F.col("absent_at") < F.lag("applied_by").over(by_end)
-    payouts = (
+    payouts = materialize(
         steps.withColumn("known", latest_start >= F.col("absent_at"))
         .where("known IS NOT TRUE")
         .withColumn("known", overlaps & _same(F.col("factor"), F.lag("factor").over(by_end)))
         .where("known IS NOT TRUE")
         .drop("known")
     )
-    return _placed_at_jumps(payouts, quotes)
+    return _placed_at_jumps(payouts, _of_tickers(quotes, payouts))
 
 
 def back_adjust(bars: DataFrame, payouts: DataFrame) -> DataFrame:
@@ -90,6 +93,11 @@ def _same(ratio: Column, other: Column) -> Column:
     return F.abs(ratio - other) <= RATIO_TOLERANCE * other
 
 
+def _of_tickers(quotes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The quotes of the tickers that stored ``rows`` name, so that no others are shuffled."""
+    return Selection(rows.select("ticker").distinct(), ["ticker"]).of(quotes)
+
+
 def _supported(rescalings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The ratios of downloads that rescaled anything, except those that one wrong quote explains.
 
@@ -112,9 +120,9 @@ def _supported(rescalings: DataFrame, quotes: DataFrame) -> DataFrame:
 
     before = nearest_level(F.col("fetched") <= F.col("absent_at"))
     after = nearest_level(F.col("fetched") >= F.col("data_extracao"))
+    lone = marked.where("NOT shared")
     explaining = (
-        marked.where("NOT shared")
-        .join(quotes, "ticker")
+        lone.join(_of_tickers(quotes, lone), "ticker")
         .where(F.col("data_pregao") != F.col("day"))
         .groupBy(rescalings.columns)
         .agg((after - before).alias("jump"))
@@ -153,7 +161,7 @@ def _rescalings(raw: DataFrame) -> DataFrame:
 
     The middle two of the four prices' ratios must agree. That sees through a corrected close.
     """
-    versions = all_versions(raw).dropna(subset=list(PRICES)).where(F.least(*PRICES) > 0)
+    priced = reduce(and_, [F.col(name) > 0 for name in PRICES])
     ratios = [F.col(name) / F.col("previous")[name] for name in PRICES]
     halves = ratios[:2], ratios[2:]
     middle = F.struct(
@@ -162,7 +170,7 @@ def _rescalings(raw: DataFrame) -> DataFrame:
     )
     lower, upper = F.least("middle.one", "middle.other"), F.greatest("middle.one", "middle.other")
     return (
-        with_previous_version(versions, "data_extracao", *PRICES)
+        linked_versions(raw, priced, "data_extracao", *PRICES)
         .withColumn("middle", evaluated_once(middle))
         .where((lower > 0) & _same(upper, lower))
         .select(

@@ -9,7 +9,7 @@ from candlemill.functions.cells import evaluated_once, ticker_of
 from candlemill.functions.dates import day_text, floor_time, parse_clock_time, seconds_between
 from candlemill.operators.calendar import align
 from candlemill.operators.downloads import DOWNLOAD_DAYS, days_back, is_requested, run_day
-from candlemill.operators.history import all_versions, with_previous_version
+from candlemill.operators.history import linked_versions
 from candlemill.operators.notices import raw_file_notices
 from candlemill.operators.ranking import with_weight_before
 from candlemill.operators.versions import (
@@ -61,7 +61,7 @@ def row_reconciliation(raw: DataFrame) -> DataFrame:
 def restatements(raw: DataFrame) -> DataFrame:
     """The downloads that rewrote earlier closes, with how many and by which ratios."""
     close, previous = F.col("close"), F.col("previous.close")
-    compared = with_previous_version(all_versions(raw).where(close > 0), "close")
+    compared = linked_versions(raw, close > 0, "close")
     ratio = F.when(close != previous, close / previous)
     restated_day = F.when(close != previous, F.col("data_pregao"))
     return (

@@ -127,3 +127,12 @@ def test_a_batch_may_correct_stored_months_and_begin_new_ones(spark, folder):
     job.apply(raw_frame(spark, [raw_row("A3", day, 2.0) for day in ("2025-01-31", "2025-02-03")]))
     found = job.result().orderBy("data_pregao").select("first_close", "last_close", "late")
     assert [tuple(row) for row in found.collect()] == [(1.0, 2.0, False), (2.0, 2.0, True)]
+
+
+def test_back_adjusting_links_versions_in_one_shuffle(spark, market_dir, times_shuffled):
+    assert times_shuffled(lambda: QUERIES["back_adjust_history"](spark, market_dir).toArrow()) < 3.5
+
+
+def test_crowded_and_ordinary_months_link_the_same_versions(spark, odd_dir, small_tasks):
+    name = "restatement_audit"
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_definition(name, odd_dir))
