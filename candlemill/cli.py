@@ -44,6 +44,7 @@ _OPTIONS = {
     "every": {"help": "keep running at an interval such as '5 minutes'"},
     "ticker": {"help": "the ticker to show in detail"},
     "view": {"choices": DASHBOARD_VIEWS, "help": "what to compute (default: %(default)s)"},
+    "compression": {"choices": ("none", "gzip"), "help": "how to save the daily view's files"},
     "statement": {"help": "a Spark SQL statement"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see 'candlemill list'"},
 }

@@ -184,11 +184,13 @@ def report(
     into: str,
     table: str = TABLE,
     by_ticker: bool = False,
+    compression: str = "none",
 ) -> DataFrame:
     """Save the standard reports on the refined table as CSV, and digest them by ticker."""
     if not spark.catalog.tableExists(table):
         publish(spark, refined, table, by_ticker)
-    return reporting.run_reports(table, read_input(spark, symbols, "symbols"), into, ticker)
+    companies = read_input(spark, symbols, "symbols")
+    return reporting.run_reports(table, companies, into, ticker, compression)
 
 
 def export(

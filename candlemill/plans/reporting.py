@@ -47,16 +47,20 @@ def dashboard_from_export(
     return dashboard.period_performance(daily, symbols)
 
 
-def run_reports(table: str, symbols: DataFrame, results_folder: str, ticker: str) -> DataFrame:
+def run_reports(
+    table: str, symbols: DataFrame, results_folder: str, ticker: str, compression: str = "none"
+) -> DataFrame:
     """Run the standard reports on the published ``table`` and save each below ``results_folder``.
 
     ``ticker`` is the one whose newest bars are listed. Returns a digest of the saved files with a
     row per ticker: its summary, its number of months and its opening card of the dashboard.
+    The daily view, whose text is several times as large as the table, gets the ``compression``.
     """
     spark, saved = symbols.sparkSession, {}
     reports = summaries.standard_reports(spark.table(table), ticker)
     for name, rows in reports.items():
-        saved[name] = write_csv(rows, results_folder, name)
+        codec = compression if name == "daily_view" else "none"
+        saved[name] = write_csv(rows, results_folder, name, codec)
         logger.info("Saved %s", saved[name])
 
     def read_back(name: str) -> DataFrame:

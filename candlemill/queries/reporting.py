@@ -56,8 +56,8 @@ def run_reporting_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table, save the standard reports, and digest them with the opening cards."""
     folder, table = scratch_folder(spark, "reporting"), inputs.scratch_table()
     refine_all(spark, table_path(data_dir, "raw_bars"), f"{folder}/refined", table)
-    symbols = inputs.symbols(spark, data_dir)
-    return reporting.run_reports(table, symbols, f"{folder}/results", inputs.FEATURED_TICKERS[0])
+    symbols, ticker = inputs.symbols(spark, data_dir), inputs.FEATURED_TICKERS[0]
+    return reporting.run_reports(table, symbols, f"{folder}/results", ticker, compression="gzip")
 
 
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,15 +29,17 @@ _CLEANERS = {
 }
 
 
-def write_csv(rows: DataFrame, results_folder: str, name: str) -> str:
+def write_csv(rows: DataFrame, results_folder: str, name: str, compression: str = "none") -> str:
     """Write a result as CSV with a header and every value quoted; return its folder.
 
     Each export gets a new folder below ``results_folder``, so earlier ones stay readable. The
-    order of ``rows`` is kept within each file and across files in name order.
+    order of ``rows`` is kept within each file and across files in name order. With a
+    ``compression`` such as ``gzip``, the files hold the same text, which ``read_csv`` reads alike.
     """
     started = dt.datetime.now(dt.UTC)
     folder = f"{results_folder}/{name}-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows.write.options(quoteAll=True, **_DIALECT).csv(folder)
+    writer = rows.write.options(quoteAll=True, compression=compression, **_DIALECT)
+    writer.option("zlib.compress.level", "BEST_SPEED").csv(folder)
     return folder
 
 

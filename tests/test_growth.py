@@ -1,5 +1,6 @@
 """What the jobs hold in one task, shuffle and write, in proportion to their input."""
 
+import gzip
 import random
 import re
 from pathlib import Path
@@ -11,6 +12,8 @@ from candlemill.operators.refine import refine
 from candlemill.operators.versions import latest_versions
 from candlemill.plans.landing import land_in_place
 from candlemill.plans.merging import reread_bars
+from candlemill.plans.refining import refine_all
+from candlemill.plans.reporting import run_reports
 from candlemill.queries import inputs
 from candlemill.queries.registry import all_queries
 from candlemill.schemas import BAR_KEY
@@ -136,3 +139,19 @@ def test_back_adjusting_links_versions_in_one_shuffle(spark, market_dir, times_s
 def test_crowded_and_ordinary_months_link_the_same_versions(spark, odd_dir, small_tasks):
     name = "restatement_audit"
     assert_same_rows(QUERIES[name](spark, odd_dir), run_definition(name, odd_dir))
+
+
+def test_a_compressed_daily_view_holds_the_same_text(spark, market_dir, tmp_path, table):
+    refine_all(spark, f"{market_dir}/raw_bars.parquet", f"{tmp_path}/refined", table)
+    symbols = inputs.symbols(spark, market_dir)
+    assert_same_rows(
+        run_reports(table, symbols, f"{tmp_path}/packed", "T0", "gzip"),
+        run_reports(table, symbols, f"{tmp_path}/plain", "T0"),
+    )
+    packed, plain = (
+        b"".join(file.read_bytes() for file in sorted(tmp_path.glob(f"{kind}/daily_view*/part-*")))
+        for kind in ("packed", "plain")
+    )
+    # Each file repeats the header, and the bounds between files come from a sample.
+    lines = [list(dict.fromkeys(text.splitlines())) for text in (gzip.decompress(packed), plain)]
+    assert lines[0] == lines[1] and len(packed) < len(plain) / 2
