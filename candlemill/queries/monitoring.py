@@ -33,7 +33,7 @@ def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a ticker's close does not move at all."""
-    return quality.frozen_runs(inputs.bars(spark, data_dir))
+    return quality.frozen_runs(inputs.series(spark, data_dir))
 
 
 def unadjusted_splits(spark: SparkSession, data_dir: str) -> DataFrame:

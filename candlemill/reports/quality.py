@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.cells import VENDOR_SUFFIX
 from candlemill.functions.figures import total_volume
 from candlemill.operators.calendar import align, market_calendar, market_days
-from candlemill.operators.series import bars_so_far, by_day, preceding_bars
+from candlemill.operators.series import bars_so_far, by_day, by_ticker, preceding_bars
 from candlemill.schemas import BAR_KEY, MONTH_KEY, PRICES, VALUES
 from candlemill.session import materialize
 
@@ -78,14 +78,19 @@ def price_spikes(bars: DataFrame, min_bars: int = 10, threshold: float = 10.0) -
 
 def frozen_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Stale quotes: runs of at least ``min_bars`` consecutive bars with the same close."""
-    marked = bars.withColumns(
+    close = F.col("close")
+    marked = by_ticker(bars).withColumns(
         {
-            "moved": F.col("close") != F.lag("close").over(by_day()),
+            "moved": close != F.lag("close").over(by_day()),
+            "moves_next": close != F.lead("close").over(by_day()),
             "latest": F.lead("data_pregao").over(by_day()).isNull(),
         }
     )
+    # Nearly every bar is a run of its own, which would take a group in the aggregation's memory.
+    alone = (F.col("moved") & F.col("moves_next")).eqNullSafe(True)
     return (
         marked.withColumn("run", F.count_if("moved").over(bars_so_far()))
+        .where(~alone | F.lit(min_bars <= 1))
         .groupBy("ticker", "run")
         .agg(
             F.min("data_pregao").alias("first_date"),

@@ -16,13 +16,14 @@ from candlemill.plans.refining import refine_all
 from candlemill.plans.reporting import run_reports
 from candlemill.queries import inputs
 from candlemill.queries.registry import all_queries
+from candlemill.reports.quality import frozen_runs
 from candlemill.schemas import BAR_KEY
 from candlemill.session import setting
 from candlemill.sources.layers import raw_layer, refined_layer
 from candlemill.sources.raw_files import RawFiles
 from candlemill.streaming.bars import LateCorrections
 from tests.compare import assert_same_rows, physical_plan, run_definition
-from tests.rows import arrow_table, raw_frame, raw_row, weekdays, write_file
+from tests.rows import arrow_table, bar_frame, raw_frame, raw_row, series, weekdays, write_file
 
 QUERIES = all_queries()
 
@@ -155,3 +156,13 @@ def test_a_compressed_daily_view_holds_the_same_text(spark, market_dir, tmp_path
     # Each file repeats the header, and the bounds between files come from a sample.
     lines = [list(dict.fromkeys(text.splitlines())) for text in (gzip.decompress(packed), plain)]
     assert lines[0] == lines[1] and len(packed) < len(plain) / 2
+
+
+def test_frozen_runs_take_more_tasks_for_larger_files(spark, market_dir, small_tasks):
+    assert_tasks_grow_with_the_files(spark, market_dir, "frozen_price_runs")
+
+
+@pytest.mark.parametrize("min_bars, lengths", [(1, [2, 1, 2, 1]), (2, [2, 2])])
+def test_a_single_bar_keeps_two_equal_runs_apart(spark, min_bars, lengths):
+    runs = frozen_runs(bar_frame(spark, series("A3", [1.0, 1.0, 2.0, 1.0, 1.0, 3.0])), min_bars)
+    assert [row.bars for row in runs.orderBy("first_date").collect()] == lengths
