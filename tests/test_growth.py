@@ -166,3 +166,7 @@ def test_frozen_runs_take_more_tasks_for_larger_files(spark, market_dir, small_t
 def test_a_single_bar_keeps_two_equal_runs_apart(spark, min_bars, lengths):
     runs = frozen_runs(bar_frame(spark, series("A3", [1.0, 1.0, 2.0, 1.0, 1.0, 3.0])), min_bars)
     assert [row.bars for row in runs.orderBy("first_date").collect()] == lengths
+
+
+def test_the_split_search_shuffles_no_quotes_without_payouts(spark, market_dir, times_shuffled):
+    assert times_shuffled(lambda: QUERIES["unadjusted_splits"](spark, market_dir).toArrow()) < 3
