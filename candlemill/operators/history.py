@@ -57,7 +57,13 @@ def revisions(raw: DataFrame) -> DataFrame:
 
     Consecutive equal versions form one revision; a return to earlier values starts a new one.
     """
-    runs = materialize(_daily_runs(all_versions(raw)))
+    ordinary, crowded = _split_versions(raw)
+    stitched = _stitched(materialize(_runs(crowded, _BAR_DAY)))
+    return stitched.unionByName(_runs(ordinary, BAR_KEY).withColumnRenamed("run", "revision"))
+
+
+def _stitched(runs: DataFrame) -> DataFrame:
+    """The revisions that the runs of single landing days add up to."""
     run, followed = F.col("run"), F.col("valid_to").isNotNull()
     inside_day = (run > 1) & followed
     # Only a landing day's first and last runs can continue on another day, so only they meet.
@@ -114,19 +120,19 @@ def _changed(in_order: WindowSpec) -> Column:
     return ~state.eqNullSafe(F.lag(state).over(in_order))
 
 
-def _daily_runs(versions: DataFrame) -> DataFrame:
-    """The runs of equal versions within each bar and landing day, numbered from 1 in ``run``."""
-    same_day = Window.partitionBy(*_BAR_DAY).orderBy("data_extracao")
-    whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    remaining = F.count("*").over(whole_day) - F.row_number().over(same_day) + 1
-    marked = versions.withColumns({"changed": _changed(same_day), "remaining": remaining})
+def _runs(versions: DataFrame, group: tuple[str, ...]) -> DataFrame:
+    """The runs of equal versions within each ``group``, numbered from 1 in ``run``."""
+    in_order = Window.partitionBy(*group).orderBy("data_extracao")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    remaining = F.count("*").over(whole) - F.row_number().over(in_order) + 1
+    marked = versions.withColumns({"changed": _changed(in_order), "remaining": remaining})
     return marked.where("changed").select(
-        *_BAR_DAY,
+        *group,
         *VALUES,
-        F.row_number().over(same_day).alias("run"),
+        F.row_number().over(in_order).alias("run"),
         F.col("data_extracao").alias("valid_from"),
-        F.lead("data_extracao").over(same_day).alias("valid_to"),
-        (F.col("remaining") - F.lead("remaining", default=0).over(same_day)).alias("downloads"),
+        F.lead("data_extracao").over(in_order).alias("valid_to"),
+        (F.col("remaining") - F.lead("remaining", default=0).over(in_order)).alias("downloads"),
     )
 
 

@@ -170,3 +170,12 @@ def test_a_single_bar_keeps_two_equal_runs_apart(spark, min_bars, lengths):
 
 def test_the_split_search_shuffles_no_quotes_without_payouts(spark, market_dir, times_shuffled):
     assert times_shuffled(lambda: QUERIES["unadjusted_splits"](spark, market_dir).toArrow()) < 3
+
+
+def test_revisions_take_one_shuffle_and_one_to_write(spark, market_dir, times_shuffled):
+    assert times_shuffled(lambda: QUERIES["bar_revision_history"](spark, market_dir)) < 2.5
+
+
+def test_crowded_and_ordinary_months_give_the_same_revisions(spark, odd_dir, small_tasks):
+    name = "bar_revision_history"
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_definition(name, odd_dir))
