@@ -12,10 +12,14 @@ from candlemill.queries.definitions import definition
 
 
 def run_definition(name: str, data_dir: str) -> pa.Table:
+    return run_sql(definition(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        return pa.table(database.sql(definition(name)).arrow())
+        return pa.table(database.sql(statement).arrow())
 
 
 def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
