@@ -6,6 +6,7 @@ that it needs, and is scored with the log-odds that come back. ``bit_mixer`` has
 """
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import binary_values, flat_bytes
+from candlemill.llm.arrays import binary_values, bounds_of, flat_bytes
 from candlemill.llm.batches import MEGABYTE, Arrays, map_cogroups, map_groups
 from candlemill.llm.bit_mixer import BitMixer, Contexts, Counts, Predictions, log_odds
 from candlemill.llm.bundles import Bundles
@@ -93,7 +94,7 @@ def _warmed_up(bundles: Bundles, model: MixingModel) -> BitMixer:
 
 
 def _count(bundles: Bundles, contexts: Contexts, n_shards: int) -> DataFrame:
-    """The counts of each bundle, cut into shards by ranges of keys."""
+    """The counts of each bundle, cut into shards by ranges of keys and packed."""
 
     def count(batch: pa.RecordBatch) -> Arrays:
         texts, copies = pc.ascii_lower(batch["text"]), batch["copies"].to_numpy()
@@ -101,13 +102,14 @@ def _count(bundles: Bundles, contexts: Contexts, n_shards: int) -> DataFrame:
         keys, times = Counts.merged(parts) if len(parts) > 1 else parts[0]
         shard = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
         firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-        return _rows(shard[firsts], Counts(keys, times), firsts)
+        keys, times = (_packed(part, np.append(firsts, len(part))) for part in (keys, times))
+        return {"shard": shard[firsts], "keys": keys, "times": times}
 
     return bundles.map(count, _SHARDS)
 
 
 def _sum_shard(batch: pa.RecordBatch) -> Arrays:
-    counts = Counts.merged([_counts(batch)])
+    counts = Counts.merged([_unpacked_counts(batch)[0]])
     firsts = np.arange(0, len(counts.keys), _KEYS_PER_ROW)
     return _rows(np.full(len(firsts), batch["shard"][0].as_py()), counts, firsts)
 
@@ -116,9 +118,9 @@ def _look_up(bundles: Bundles, model: MixingModel, leave_out: bool) -> DataFrame
     """By bundle and shard, the log-odds of the bundle's keys in ascending order."""
 
     def answer(requests: pa.RecordBatch, shard: pa.Table) -> Arrays:
-        asked, bounds = _counts(requests), flat_bytes(requests["keys"])[1] // 8
+        asked, bounds = _unpacked_counts(requests)
         own = asked.kept_apart(bounds[:-1]) if leave_out else None
-        odds = binary_values(log_odds(Counts.merged([_counts(shard)]), asked.keys, own), bounds)
+        odds = _packed(log_odds(Counts.merged([_counts(shard)]), asked.keys, own), bounds)
         return {"bundle": requests["bundle"], "shard": requests["shard"], "odds": odds}
 
     # A small model is copied, so that its few shards do not get all requests of a large corpus.
@@ -136,10 +138,33 @@ def _look_up(bundles: Bundles, model: MixingModel, leave_out: bool) -> DataFrame
 
 def _predictions(texts: pa.Array, contexts: Contexts, answers: pa.Table) -> Predictions:
     """Pair the answers with their keys, which are found again to halve what is shuffled back."""
-    odds = _numbers(answers.sort_by("shard")["odds"], np.int64)
+    odds, _ = _unpacked(answers.sort_by("shard")["odds"], np.int64)
     return Predictions(contexts.count(texts).keys, odds)
 
 
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The 64-bit numbers between each two bounds, as their count and their compressed bytes.
+
+    Spark's default shuffle codec only finds repeats, of which hashes and log-odds have few.
+    """
+    codec, parts = pa.Codec("zstd"), (numbers[start:end] for start, end in pairwise(bounds))
+    values = [len(part).to_bytes(4) + codec.compress(part, asbytes=True) for part in parts]
+    return pa.array(values, pa.large_binary())
+
+
+def _unpacked(values: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of packed values end to end, and the bounds between the values."""
+    codec, packed = pa.Codec("zstd"), values.to_pylist()
+    sizes = [int.from_bytes(value[:4]) for value in packed]
+    parts = [codec.decompress(value[4:], 8 * n, asbytes=True) for value, n in zip(packed, sizes)]
+    return np.frombuffer(b"".join(parts), kind), bounds_of(sizes)
+
+
+def _unpacked_counts(rows: pa.RecordBatch) -> tuple[Counts, np.ndarray]:
+    keys, bounds = _unpacked(rows["keys"], np.uint64)
+    return Counts(keys, _unpacked(rows["times"], np.int64)[0]), bounds
+
+
 def _rows(shards: np.ndarray, counts: Counts, firsts: np.ndarray) -> Arrays:
     keys, times = (binary_values(part, np.append(firsts, len(part))) for part in counts)
     return {"shard": shards, "keys": keys, "times": times}

@@ -11,7 +11,9 @@ import pytest
 
 from candlemill.llm import context_mixing
 from candlemill.llm.bit_mixer import BitMixer, Counts, Predictions, cut_blocks, log_odds
+from candlemill.llm.bundles import Bundles
 from candlemill.llm.context_mixing import train_mixer, with_bits
+from candlemill.llm.text import whole_text
 from candlemill.llm.unigram import count_words, with_unigram_score
 from tests.compare import values
 from tests.llm.corpus import awkward_rows, documents, lowered_words, numbered, prose
@@ -45,6 +47,16 @@ def test_counts_from_many_tasks_equal_those_of_one_pass(mixer):
     assert all(map(np.array_equal, counts, stored_counts(mixer)))
 
 
+def test_counts_and_log_odds_travel_in_half_their_plain_size(spark, mixer):
+    bundles = Bundles.of(documents(spark, numbered(TRAINING)), whole_text(), 2**20)
+    contexts, texts = mixer.mixer.contexts, bundles.texts.toPandas().groupby("bundle")["text"]
+    keys = sum(len(contexts.count(pa.array(list(bundle))).keys) for _, bundle in texts)
+    asked = context_mixing._count(bundles, contexts, mixer.n_shards).collect()
+    answers = context_mixing._look_up(bundles, mixer, leave_out=False).collect()
+    sent = sum(len(row.keys + row.times) for row in asked) + sum(len(row.odds) for row in answers)
+    assert sent < 3 * 8 * keys / 2
+
+
 def test_contexts_keep_their_own_counts_however_many_there_are(spark):
     # Made up for the test: random letters, in which nearly every context is new.
     chance = random.Random(0)
