@@ -15,7 +15,7 @@ from candlemill.functions.figures import rounded
 from candlemill.operators.ranking import first_per_group
 from candlemill.operators.refine import MOVING_AVERAGE_BARS
 from candlemill.operators.series import by_ticker, map_series
-from candlemill.operators.versions import keyed_rows, split_crowded
+from candlemill.operators.versions import crowded_months, keyed_rows, newest_first, split_crowded
 from candlemill.schemas import BAR_KEY, VALUES
 from candlemill.session import materialize
 
@@ -35,6 +35,28 @@ def linked_versions(raw: DataFrame, usable: Column, *columns: str) -> DataFrame:
     return linked.unionByName(with_previous_version(crowded, *columns))
 
 
+def linked_series(raw: DataFrame, usable: Column, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The links of ``linked_versions`` in two parts, the first of which also yields the bars.
+
+    The first is dealt by ticker and marks each bar's last version, usable or not, as ``current``.
+    Of crowded ticker-months it has only those, without ``previous``; their links are in the second.
+    """
+    keyed = keyed_rows(raw)
+    ordinary, crowded = split_crowded(keyed, materialize(crowded_months(keyed)))
+    crowded = materialize(_versions_of(crowded))
+    thinned = first_per_group(crowded, BAR_KEY, newest_first()).select(ordinary.columns)
+    in_order = Window.partitionBy(*BAR_KEY).orderBy("data_extracao")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_usable = F.last(F.when(usable, F.struct(*columns)), ignorenulls=True)
+    series = _versions_of(by_ticker(ordinary.union(thinned))).withColumns(
+        {
+            "previous": F.when(usable, last_usable.over(earlier)),
+            "current": F.lead("data_pregao").over(in_order).isNull(),
+        }
+    )
+    return series, with_previous_version(crowded.where(usable), *columns)
+
+
 def with_previous_version(versions: DataFrame, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the bar's preceding version, if any."""
     state = F.struct(*columns)

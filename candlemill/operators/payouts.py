@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import evaluated_once
-from candlemill.operators.history import linked_versions
+from candlemill.functions.dates import month_text
+from candlemill.operators.history import linked_series
 from candlemill.operators.joins import Selection
-from candlemill.operators.series import by_day
-from candlemill.operators.versions import current_bars
-from candlemill.schemas import BAR_KEY, PRICES
-from candlemill.session import materialize
+from candlemill.operators.series import by_day, tasks_for
+from candlemill.operators.versions import standing_bars
+from candlemill.schemas import BAR_KEY, PRICES, VALUES
+from candlemill.session import materialize, materialize_dealt
 
 # Ratios closer than this are the same; single-precision prices differ by about 1e-7.
 RATIO_TOLERANCE = 1e-5
@@ -26,17 +27,40 @@ RATIO_TOLERANCE = 1e-5
 _ORDINARY_MOVE = math.log(1.5)
 
 
-def find_payouts(raw: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+def bars_and_rescalings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current bars, and the ``ratio`` of versions whose prices moved together or not at all.
+
+    Both come from one shuffle by ticker. The bars are stored as dealt, so they never move again.
+    """
+    priced = reduce(and_, [F.col(name) > 0 for name in PRICES])
+    series, crowded = map(_with_ratio, linked_series(raw, priced, "data_extracao", *PRICES))
+    link = [*BAR_KEY, "data_extracao", "absent_at", "ratio"]
+    series = materialize_dealt(
+        series.where("current OR ratio IS NOT NULL").select(*link, *VALUES, "current")
+    )
+    latest = series.where("current").withColumn("ano_mes", month_text(F.col("data_pregao")))
+    rescalings = series.select(link).union(crowded.select(link)).where("ratio IS NOT NULL")
+    return standing_bars(latest), rescalings.withColumnRenamed("data_pregao", "day")
+
+
+def find_payouts(
+    raw: DataFrame, bars: DataFrame | None = None, rescalings: DataFrame | None = None
+) -> DataFrame:
     """The vendor's adjustments: a ``factor`` that came in after one download and by another.
 
     A download scales each bar by all payouts since that bar was last fetched. Ordered by that
     earlier fetch, its ratios therefore climb toward 1 in steps, and each step is one payout, of any
-    size. Pass the current ``bars`` if they are at hand.
+    size. Pass the current ``bars`` and the ``rescalings`` if they are at hand.
     """
-    bars = (current_bars(raw) if bars is None else bars).where(F.col("close") > 0)
+    if bars is None or rescalings is None:
+        current, rescalings = bars_and_rescalings(raw)
+        bars = current if bars is None else bars
+    if tasks := tasks_for(raw):
+        rescalings = rescalings.repartition(tasks, "ticker", "data_extracao")
+    bars = bars.where(F.col("close") > 0)
     quotes = bars.select(*BAR_KEY, F.col("data_extracao").alias("fetched"), "open", "close")
     levels = (
-        _supported(_rescalings(raw), quotes)
+        _supported(rescalings, quotes)
         .groupBy("ticker", "data_extracao", "absent_at")
         .agg(F.percentile_approx("ratio", 0.5).alias("ratio"))
     )
@@ -68,18 +92,17 @@ def back_adjust(bars: DataFrame, payouts: DataFrame) -> DataFrame:
     ``factor`` is their product, ``payouts`` their number, and ``landed_close`` the close before
     scaling. Volumes stay as they are.
     """
-    timeline = bars.unionByName(
-        payouts.select("ticker", F.col("absent_at").alias("data_extracao"), "factor"),
-        allowMissingColumns=True,
+    newest_first = F.sort_array(F.collect_list(F.struct("absent_at", "factor")), asc=False)
+    listed = payouts.dropna(subset="factor").groupBy("ticker").agg(newest_first.alias("listed"))
+    fetched = F.col("data_extracao")
+    missed = F.filter("listed", lambda payout: fetched.isNull() | (payout.absent_at >= fetched))
+    product = F.aggregate("missed", F.lit(1.0), lambda so_far, payout: so_far * payout.factor)
+    matched = (
+        bars.join(listed, "ticker", "left")
+        .withColumn("missed", F.coalesce(missed, F.array()))
+        .withColumns({"payouts": F.size("missed").cast("long"), "factor": product})
     )
-    from_then_on = Window.partitionBy("ticker").orderBy(F.desc("data_extracao"))
-    missed = timeline.withColumns(
-        {
-            "payouts": F.count("factor").over(from_then_on),
-            "factor": F.coalesce(F.product("factor").over(from_then_on), F.lit(1.0)),
-        }
-    )
-    return missed.where(F.col("data_pregao").isNotNull()).select(
+    return matched.where(F.col("data_pregao").isNotNull()).select(
         *BAR_KEY,
         *[(F.col(name) * F.col("factor")).alias(name) for name in PRICES],
         "volume",
@@ -156,12 +179,11 @@ def _placed_at_jumps(payouts: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def _rescalings(raw: DataFrame) -> DataFrame:
-    """Each version's ``ratio`` to the one before, where its prices moved together or not at all.
+def _with_ratio(linked: DataFrame) -> DataFrame:
+    """Add each version's ``ratio`` to the one before, which was downloaded at ``absent_at``.
 
     The middle two of the four prices' ratios must agree. That sees through a corrected close.
     """
-    priced = reduce(and_, [F.col(name) > 0 for name in PRICES])
     ratios = [F.col(name) / F.col("previous")[name] for name in PRICES]
     halves = ratios[:2], ratios[2:]
     middle = F.struct(
@@ -169,15 +191,9 @@ def _rescalings(raw: DataFrame) -> DataFrame:
         F.least(*[F.greatest(*half) for half in halves]).alias("other"),
     )
     lower, upper = F.least("middle.one", "middle.other"), F.greatest("middle.one", "middle.other")
-    return (
-        linked_versions(raw, priced, "data_extracao", *PRICES)
-        .withColumn("middle", evaluated_once(middle))
-        .where((lower > 0) & _same(upper, lower))
-        .select(
-            "ticker",
-            F.col("data_pregao").alias("day"),
-            "data_extracao",
-            F.col("previous.data_extracao").alias("absent_at"),
-            lower.alias("ratio"),
-        )
+    return linked.withColumn("middle", evaluated_once(middle)).withColumns(
+        {
+            "absent_at": F.col("previous.data_extracao"),
+            "ratio": F.when((lower > 0) & _same(upper, lower), lower),
+        }
     )

@@ -63,13 +63,19 @@ def current_bars(raw: DataFrame) -> DataFrame:
     return standing_bars(latest_versions(raw))
 
 
-def split_crowded(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crowded_months(keyed: DataFrame) -> DataFrame:
+    """The ticker-months that have more than ``CROWDED_ROWS`` keyed rows."""
+    sizes = keyed.groupBy(*MONTH_KEY).count()
+    return sizes.where(F.col("count") > CROWDED_ROWS).select(*MONTH_KEY)
+
+
+def split_crowded(keyed: DataFrame, months: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The keyed rows of ticker-months that have at most ``CROWDED_ROWS``, and all others.
 
     A ticker's rows of the first kind are bounded by the calendar, so one task can take them all.
+    Pass the crowded ``months`` if they are at hand.
     """
-    sizes = keyed.groupBy(*MONTH_KEY).count()
-    crowded = F.broadcast(sizes.where(F.col("count") > CROWDED_ROWS).select(*MONTH_KEY))
+    crowded = F.broadcast(crowded_months(keyed) if months is None else months)
     return tuple(keyed.join(crowded, list(MONTH_KEY), how) for how in ("left_anti", "left_semi"))
 
 

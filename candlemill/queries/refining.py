@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.history import point_in_time_averages
-from candlemill.operators.payouts import back_adjust, find_payouts
+from candlemill.operators.payouts import back_adjust, bars_and_rescalings, find_payouts
 from candlemill.plans import refining
 from candlemill.plans.landing import import_history
 from candlemill.plans.merging import merge_raw_rows
@@ -103,5 +103,6 @@ def payout_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def back_adjust_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar on its ticker's newest price basis."""
-    bars = materialize(inputs.bars(spark, data_dir))
-    return back_adjust(bars, find_payouts(inputs.raw(spark, data_dir), bars))
+    raw = inputs.raw(spark, data_dir)
+    bars, rescalings = bars_and_rescalings(raw)
+    return back_adjust(bars, find_payouts(raw, bars, rescalings))

@@ -80,5 +80,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_dealt(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but later steps by the key that dealt the rows need no shuffle."""
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(rows.select("*"))
+
+
 def _is_local(master: str) -> bool:
     return master.startswith("local")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from candlemill.operators.joins import Selection
+from candlemill.operators.payouts import bars_and_rescalings
 from candlemill.operators.refine import refine
 from candlemill.operators.versions import latest_versions
 from candlemill.plans.landing import land_in_place
@@ -172,6 +173,21 @@ def test_the_split_search_shuffles_no_quotes_without_payouts(spark, market_dir,
     assert times_shuffled(lambda: QUERIES["unadjusted_splits"](spark, market_dir).toArrow()) < 3
 
 
+def test_the_split_search_shuffles_the_rows_once(spark, market_dir, times_shuffled):
+    assert times_shuffled(lambda: QUERIES["unadjusted_splits"](spark, market_dir).toArrow()) < 1.3
+
+
+def test_crowded_and_ordinary_months_give_the_same_rescalings(spark, odd_dir, request):
+    raw = inputs.raw(spark, odd_dir)
+    bars, rescalings = bars_and_rescalings(raw)
+    request.getfixturevalue("small_tasks")
+    crowded_bars, crowded_rescalings = bars_and_rescalings(raw)
+    assert not rescalings.isEmpty()
+    assert_same_rows(crowded_rescalings, rescalings)
+    for found in (bars, crowded_bars):
+        assert_same_rows(found, inputs.bars(spark, odd_dir))
+
+
 def test_revisions_take_one_shuffle_and_one_to_write(spark, market_dir, times_shuffled):
     assert times_shuffled(lambda: QUERIES["bar_revision_history"](spark, market_dir)) < 2.5
 
