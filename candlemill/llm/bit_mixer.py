@@ -98,6 +98,13 @@ class Counts(NamedTuple):
             low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
             yield high - low
 
+    def own_matches(self) -> Iterator[np.ndarray]:
+        """The ``matches`` of these very keys. Those that match are neighbors, so none is sought."""
+        below = bounds_of(self.times)
+        for free_bits in np.arange(9, dtype=np.uint64)[::-1]:
+            bounds = np.flatnonzero(np.append(_changes(self.keys >> free_bits), True))
+            yield np.repeat(np.diff(below[bounds]), np.diff(bounds))
+
 
 class Predictions:
     """The cells of all keys of some texts. Keys that clash in one table move on to the next."""
@@ -215,9 +222,16 @@ def log_odds(counts: Counts, keys: np.ndarray, without: Counts | None = None) ->
     Exactly the nibbles of contexts that were never seen are zero. ``without`` has an entry for
     each key, in the same order, with counts that are to be left out.
     """
-    matches = counts.matches(keys)
-    if without is not None:
-        matches = map(np.subtract, matches, without.matches(without.keys))
+    # Many bundles ask for the same keys, so each is sought only once.
+    ascending = np.sort(keys)
+    distinct = ascending[_changes(ascending)]
+    matches, places = counts.matches(distinct), np.searchsorted(distinct, keys)
+    if without is None:
+        return _cells(distinct, matches)[places]
+    return _cells(keys, (total[places] - own for total, own in zip(matches, without.own_matches())))
+
+
+def _cells(keys: np.ndarray, matches: Iterator[np.ndarray]) -> np.ndarray:
     cells = np.empty((len(keys), 8), np.int8)
     for bit, (seen, same) in enumerate(pairwise(matches)):
         odds = (same + _PSEUDO_COUNT) / (seen - same + _PSEUDO_COUNT)
@@ -252,7 +266,7 @@ class BitMixer:
         lanes = np.arange(np.clip(total // _WARM_UP_BLOCKS, 1, _LANES))
         lengths = total // len(lanes) + (lanes < total % len(lanes))
         blocks = blocks._replace(first=bounds_of(lengths))
-        _, weights, tallies = self._code(table, blocks, lanes, _WARM_UP_RATE)
+        _, weights, tallies = self._code(table, blocks, lanes, _WARM_UP_RATE, scoring=False)
         return total, weights.mean(axis=0, dtype=float), (tallies - self.tallies).sum(axis=0)
 
     def starting_from(self, weights: np.ndarray, outcomes: np.ndarray) -> "BitMixer":
@@ -272,9 +286,17 @@ class BitMixer:
         return bits
 
     def _code(
-        self, table: Predictions, blocks: Blocks, texts: np.ndarray, rate: float
+        self,
+        table: Predictions,
+        blocks: Blocks,
+        texts: np.ndarray,
+        rate: float,
+        scoring: bool = True,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Read texts, longest first, side by side; return each one's bits, weights and tallies."""
+        """Read texts, longest first, side by side; return each one's bits, weights and tallies.
+
+        Nothing is learned from the bits, so they are added up only when ``scoring``.
+        """
         lengths = np.diff(blocks.first)[texts]
         reading = len(texts) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
         step, lane = enumerate_runs(reading)
@@ -295,8 +317,9 @@ class BitMixer:
             weights[:lanes] += rate * gradient / np.sqrt(squares[:lanes])
 
             outcomes = _outcomes(logits, blocks.filled[schedule[at : at + lanes]])
-            costs = np.log2(_refined(tallies[:lanes]))
-            bits[:lanes] -= (outcomes * costs).reshape(lanes, -1).sum(axis=1)
+            if scoring:
+                costs = np.log2(_refined(tallies[:lanes]))
+                bits[:lanes] -= (outcomes * costs).reshape(lanes, -1).sum(axis=1)
             tallies[:lanes] += outcomes
         return bits, weights, tallies
 

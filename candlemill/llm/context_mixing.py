@@ -5,13 +5,13 @@ stays a table, cut into shards by context hash. A bundle of texts sends each sha
 that it needs, and is scored with the log-odds that come back. ``bit_mixer`` has the arithmetic.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import binary_values, bounds_of, flat_bytes
@@ -44,13 +44,16 @@ def train_mixer(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 5)) -> Mixi
     row, repeated or not. The weights and map that texts start from are learned on every document,
     whole and once. Without rows, the model spends eight bits on every byte.
     """
-    contexts = Contexts(orders)
+    cold = BitMixer.untrained(Contexts(orders))
     bundles = Bundles.of(docs, whole_text(), _BUNDLE_BYTES)
     # With a shard per bundle, a shard has about as many keys to sum as one bundle has counted.
-    counted = _count(bundles, contexts, bundles.count).repartitionById(bundles.count, "shard")
-    counts = store(map_groups(counted.groupBy("shard"), _sum_shard, _SHARDS), "counts")
-    model = MixingModel(counts, bundles.count, BitMixer.untrained(contexts))
-    return replace(model, mixer=_warmed_up(bundles, model))
+    requests = _requests(bundles, cold.contexts, bundles.count)
+    model = MixingModel(map_groups(requests, _sum_shard, _SHARDS), bundles.count, cold)
+    learned = _learned(bundles, cold, _look_up(bundles, model, leave_out=True, requests=requests))
+    # Written by one job, counts and weights share the shuffle of the requests.
+    stored = store(model.counts.unionByName(learned, allowMissingColumns=True), "model")
+    counts, sums = (stored.select(part.columns).dropna() for part in (model.counts, learned))
+    return MixingModel(counts, bundles.count, _warmed_up(cold, sums))
 
 
 def with_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -71,12 +74,11 @@ def with_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
     return bundles.add_results(docs, answers, score, "bits double, bits_per_byte double")
 
 
-def _warmed_up(bundles: Bundles, model: MixingModel) -> BitMixer:
-    """The mixer with the mean weights, by length of text, and the pooled map of all bundles.
+def _learned(bundles: Bundles, cold: BitMixer, answers: DataFrame) -> DataFrame:
+    """The sums over all bundles of their blocks, their weights and their maps' outcomes.
 
-    Each bundle is predicted without its own counts, or long contexts would seem infallible.
+    The ``answers`` must leave out each bundle's own counts, or long contexts would seem infallible.
     """
-    cold = model.mixer
 
     def learn(batch: pa.RecordBatch, answers: pa.Table) -> Arrays:
         texts = pc.ascii_lower(batch["text"]).sort()
@@ -84,8 +86,13 @@ def _warmed_up(bundles: Bundles, model: MixingModel) -> BitMixer:
         sums = np.hstack([blocks, weights.ravel() * blocks * _WEIGHT_UNITS, outcomes.ravel()])
         return {"place": np.arange(len(sums)), "value": np.rint(sums).astype(np.int64)}
 
-    learned = bundles.meet(_look_up(bundles, model, leave_out=True), learn, "place int, value long")
-    sums = store(learned.groupBy("place").agg(F.sum("value").alias("value")), "weights").collect()
+    learned = bundles.meet(answers, learn, "place int, value long")
+    return learned.groupBy("place").agg(F.sum("value").alias("value"))
+
+
+def _warmed_up(cold: BitMixer, learned: DataFrame) -> BitMixer:
+    """The mixer with the mean weights, by length of text, and the pooled map of all bundles."""
+    sums = learned.collect()
     if not sums:
         return cold
     values = np.array([value for _, value in sorted(sums)], float)
@@ -114,7 +121,22 @@ def _sum_shard(batch: pa.RecordBatch) -> Arrays:
     return _rows(np.full(len(firsts), batch["shard"][0].as_py()), counts, firsts)
 
 
-def _look_up(bundles: Bundles, model: MixingModel, leave_out: bool) -> DataFrame:
+def _replicas(bundles: Bundles, n_shards: int) -> int:
+    """A small model is copied, so that its few shards do not get all requests of a large corpus."""
+    return -(-bundles.count // n_shards)
+
+
+def _requests(bundles: Bundles, contexts: Contexts, n_shards: int) -> GroupedData:
+    """The counts of all bundles, grouped by the replica of the shard that is to answer them."""
+    replicas = _replicas(bundles, n_shards)
+    replica = F.col("shard") * replicas + F.col("bundle") % replicas
+    counted = _count(bundles, contexts, n_shards).withColumn("replica", replica)
+    return counted.repartitionById(replicas * n_shards, "replica").groupBy("replica")
+
+
+def _look_up(
+    bundles: Bundles, model: MixingModel, leave_out: bool, requests: GroupedData | None = None
+) -> DataFrame:
     """By bundle and shard, the log-odds of the bundle's keys in ascending order."""
 
     def answer(requests: pa.RecordBatch, shard: pa.Table) -> Arrays:
@@ -123,17 +145,12 @@ def _look_up(bundles: Bundles, model: MixingModel, leave_out: bool) -> DataFrame
         odds = _packed(log_odds(Counts.merged([_counts(shard)]), asked.keys, own), bounds)
         return {"bundle": requests["bundle"], "shard": requests["shard"], "odds": odds}
 
-    # A small model is copied, so that its few shards do not get all requests of a large corpus.
-    replicas = -(-bundles.count // model.n_shards)
+    requests = requests or _requests(bundles, model.mixer.contexts, model.n_shards)
+    replicas = _replicas(bundles, model.n_shards)
     first = F.col("shard") * replicas
-    requests = _count(bundles, model.mixer.contexts, model.n_shards)
-    sides = (
-        requests.withColumn("replica", first + F.col("bundle") % replicas),
-        model.counts.withColumn("replica", F.explode(F.sequence(first, first + replicas - 1))),
-    )
-    tasks = replicas * model.n_shards
-    groups = (side.repartitionById(tasks, "replica").groupBy("replica") for side in sides)
-    return map_cogroups(*groups, answer, "bundle int, shard int, odds binary")
+    copied = model.counts.withColumn("replica", F.explode(F.sequence(first, first + replicas - 1)))
+    shards = copied.repartitionById(replicas * model.n_shards, "replica").groupBy("replica")
+    return map_cogroups(requests, shards, answer, "bundle int, shard int, odds binary")
 
 
 def _predictions(texts: pa.Array, contexts: Contexts, answers: pa.Table) -> Predictions:

@@ -87,6 +87,33 @@ def test_leaving_texts_out_equals_never_counting_them(mixer):
     assert found.tolist() == [*log_odds(second, first.keys), *log_odds(first, second.keys)]
 
 
+def test_a_key_that_many_bundles_ask_for_is_sought_once(mixer, monkeypatch):
+    counts, own = (mixer.mixer.contexts.count(pa.array(TRAINING[:n])) for n in (20, 5))
+    asked = Counts(*(np.tile(part, 10) for part in own))
+    alone = [log_odds(counts, own.keys, without) for without in (None, own)]
+    sought, matches = [], Counts.matches
+
+    def recorded(self, keys):
+        sought.append(len(keys))
+        return matches(self, keys)
+
+    monkeypatch.setattr(Counts, "matches", recorded)
+    for without, cells in zip((None, asked.kept_apart(np.arange(10) * len(own.keys))), alone):
+        assert np.array_equal(log_odds(counts, asked.keys, without), np.tile(cells, 10))
+    assert sought == [len(own.keys)] * 2
+
+
+def test_training_sends_the_counts_of_each_text_once(spark, monkeypatch):
+    counted, plain_map = spark.sparkContext.accumulator(0), Bundles.map
+
+    def watched_map(bundles, kernel, schema):
+        return plain_map(bundles, lambda batch: counted.add(len(batch)) or kernel(batch), schema)
+
+    monkeypatch.setattr(Bundles, "map", watched_map)
+    train_mixer(documents(spark, numbered(TRAINING[:30])))
+    assert counted.value == 30
+
+
 def test_starting_weights_are_learned_from_long_texts_too(spark):
     texts = [prose(number, 12_000) for number in range(8)]
     assert min(map(len, texts)) > 2**16
