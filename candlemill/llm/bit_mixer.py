@@ -26,9 +26,12 @@ from candlemill.llm.arrays import (
 )
 
 _BLOCK, _HISTORY = 256, 8
-_LANES = 128
+# Blocks are looked up, and texts mixed side by side, in numbers that fit a processor's cache.
+_AHEAD, _LANES = 512, 32
 _PREDICTOR_SALT = 0xC2B2AE3D27D4EB4F
 _BYTE = np.uint64(0xFF)
+# Up to this order, a few strings make up most of any text.
+_SHORT_ORDER, _REMEMBERED = 3, 2**17
 # No cell has this value, as log-odds stop at -127.
 _CLASH = np.iinfo(np.int64).min
 # No UTF-8 text contains this byte, so it can stand before a text and mark its end.
@@ -39,10 +42,12 @@ _PSEUDO_COUNT = 0.25
 _MAP_STEP, _MAP_REACH = 0.25, 48
 _MAP_CELLS = 2 * _MAP_REACH + 1
 _MAP_MEMORY = 1024
+# From here on, 32-bit floats lie one step of the map apart, so adding it rounds to a step.
+_ROUNDER = np.float32(2**23 * _MAP_STEP)
 _LEARNING_RATE, _WARM_UP_RATE = 0.03, 0.2
 _GRADIENT_DAMPING = 400.0
 # Weights settle within so many blocks, so text is not spread over lanes shorter than that.
-_WARM_UP_BLOCKS = 512
+_WARM_UP_BLOCKS, _WARM_UP_LANES = 512, 128
 
 
 class Blocks(NamedTuple):
@@ -75,9 +80,13 @@ class Counts(NamedTuple):
         """The sums by key of counts in any order."""
         keys, times = map(np.concatenate, zip(*parts))
         order = np.argsort(keys)
-        keys = keys[order]
+        return cls.summed(keys[order], times[order])
+
+    @classmethod
+    def summed(cls, keys: np.ndarray, times: np.ndarray) -> "Counts":
+        """The sums by key of counts whose keys ascend, but may repeat."""
         firsts = np.flatnonzero(_changes(keys))
-        return cls(keys[firsts], np.add.reduceat(times[order], firsts))
+        return cls(keys[firsts], np.diff(bounds_of(times)[np.append(firsts, len(keys))]))
 
     def kept_apart(self, firsts: np.ndarray) -> "Counts":
         """Renumber the contexts of counts that lie end to end, so that no two parts share one."""
@@ -140,44 +149,89 @@ class Contexts:
         if not self.orders or not all(1 <= order < _HISTORY for order in self.orders):
             raise ValueError(f"orders must be from 1 to {_HISTORY - 1}")
 
-    def look_up(self, table: Predictions, rows: np.ndarray) -> np.ndarray:
+    def look_up(
+        self, table: Predictions, rows: np.ndarray, short: "_ShortCells | None" = None
+    ) -> np.ndarray:
         """The log-odds of each nibble, by predictor, half of the byte, row and place in it."""
-        history = eight_bytes(rows)[:, :_BLOCK].copy()
-        contexts = [*self._recent(history), _word_begun(history, rows)]
-        found = np.empty((len(contexts), 2, len(rows), _BLOCK), np.int32)
-        for number, context in enumerate(contexts):
-            cells = table.get(_keys(number, context, rows[:, _HISTORY:]).ravel())
-            found[number] = cells.view(np.int32).reshape(-1, _BLOCK, 2).transpose(2, 0, 1)
-        return found
+        short = short or _ShortCells(self.orders, table)
+        history, coded = _history(rows).ravel(), rows[:, _HISTORY:].astype(np.uint64).ravel()
+        found = np.empty((len(self.orders) + 1, len(coded)), np.int64)
+        short.fill(found, history, coded)
+        for number, order in enumerate(self.orders):
+            if order > _SHORT_ORDER:
+                found[number] = table.get(_keys(number, _recent(history, order), coded))
+        found[-1] = table.get(_keys(len(self.orders), _word_begun(history), coded))
+        return found.view(np.int32).reshape(len(found), -1, _BLOCK, 2).transpose(0, 3, 1, 2)
 
     def count(self, texts: pa.Array, copies: int = 1) -> Counts:
         """The keys of all predictors at every byte of the texts, each text ``copies`` times."""
-        blocks = cut_blocks(texts)
-        unused = np.uint64(8 * (_HISTORY - 1 - max(self.orders)))
-
-        def word_keys(rows: np.ndarray) -> np.ndarray:
-            begun = _word_begun(eight_bytes(rows)[:, :_BLOCK], rows)
-            return _keys(len(self.orders), begun, rows[:, _HISTORY:])
-
-        # Short strings repeat so much that it pays to hash only the distinct ones.
-        grams, times = _tally(blocks, lambda rows: eight_bytes(rows)[:, 1:] >> unused)
-        history, coded = grams << unused + np.uint64(8), grams << unused >> np.uint64(56)
-        parts = [Counts(_keys(*pair, coded), times) for pair in enumerate(self._recent(history))]
-        keys, times = Counts.merged([*parts, _tally(blocks, word_keys)])
+        blocks, longest = cut_blocks(texts), max(self.orders)
+
+        def strings(rows: np.ndarray, present: np.ndarray) -> np.ndarray:
+            return _recent(eight_bytes(rows)[:, 1:].copy()[present], longest + 1)
+
+        def long_word_keys(rows: np.ndarray, present: np.ndarray) -> np.ndarray:
+            in_word = rows > 0x20
+            for back in range(1, longest + 1):
+                present &= in_word[:, _HISTORY - back : -back]
+            at = np.flatnonzero(present)
+            at += at // _BLOCK * _HISTORY
+            history, coded = eight_bytes(rows.ravel())[at], rows.ravel()[_HISTORY:].take(at)
+            return _keys(len(self.orders), _word_begun(history), coded)
+
+        # The distinct strings tell the counts of all orders, and of the words begun within them.
+        grams = _tally(blocks, strings)
+        parts = [_tally(blocks, long_word_keys)]
+        for order in range(longest, 0, -1):
+            history = grams.keys << np.uint64(64 - 8 * order)
+            coded = grams.keys >> np.uint64(8 * order)
+            for number in (number for number, own in enumerate(self.orders) if own == order):
+                parts.append(Counts(_keys(number, _recent(history, order), coded), grams.times))
+            # A word is counted at the order whose earliest byte is its only blank.
+            at = np.flatnonzero(_recent(_blanks(history), order) == 1)
+            words = _keys(len(self.orders), _word_begun(history[at]), coded[at])
+            parts.append(Counts(words, grams.times[at]))
+            grams = Counts.summed(grams.keys >> np.uint64(8), grams.times)
+        keys, times = Counts.merged(parts)
         return Counts(keys, times * copies)
 
-    def _recent(self, history: np.ndarray) -> list[np.ndarray]:
-        return [history >> np.uint64(64 - 8 * order) for order in self.orders]
-
 
-def _tally(blocks: Blocks, value_at: Callable[[np.ndarray], np.ndarray]) -> Counts:
-    """Count the values that ``value_at`` gives for the bytes of the texts."""
-    bounds = bounds_of(blocks.filled)
-    values = np.empty(bounds[-1], np.uint64)
-    for start in range(0, len(blocks.rows), _LANES):
-        part = slice(start, start + _LANES)
-        found = value_at(blocks.rows[part])[_present(blocks.filled[part])]
-        values[bounds[start] : bounds[start] + len(found)] = found
+class _ShortCells:
+    """The cells of all short orders, remembered together for the strings that were read last."""
+
+    def __init__(self, orders: tuple[int, ...], table: Predictions):
+        self._table = table
+        self._orders = {n: order for n, order in enumerate(orders) if order <= _SHORT_ORDER}
+        # A row has the string, which is never negative, and then its cells.
+        self._rows = np.full((_REMEMBERED, 1 + len(self._orders)), -1, np.int64)
+
+    def fill(self, found: np.ndarray, history: np.ndarray, coded: np.ndarray) -> None:
+        """Write the cells at every byte to these predictors' rows of ``found``."""
+        strings = _recent(history, _SHORT_ORDER)
+        strings |= coded << np.uint64(8 * _SHORT_ORDER)
+        slots = _slots(strings, _REMEMBERED)
+        rows = self._rows.take(slots, axis=0, mode="clip")
+        missed = np.flatnonzero(rows[:, 0] != strings.view(np.int64))
+        fresh = np.empty((len(missed), rows.shape[1]), np.int64)
+        fresh[:, 0], history, coded = strings[missed], history[missed], coded[missed]
+        for column, (number, order) in enumerate(self._orders.items(), 1):
+            fresh[:, column] = self._table.get(_keys(number, _recent(history, order), coded))
+            found[number] = rows[:, column]
+            found[number][missed] = fresh[:, column]
+        # Rows are written as single values, so that strings that share a slot cannot get mixed.
+        whole = f"V{rows.strides[0]}"
+        self._rows.view(whole).put(slots[missed], fresh.view(whole))
+
+
+def _tally(blocks: Blocks, values_at: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Counts:
+    """Count what ``values_at`` gives for rows and their present bytes: at most a value a byte."""
+    values, total = np.empty(blocks.filled.sum(), np.uint64), 0
+    for start in range(0, len(blocks.rows), _AHEAD):
+        part = slice(start, start + _AHEAD)
+        found = values_at(blocks.rows[part], _present(blocks.filled[part]))
+        values[total : total + len(found)] = found
+        total += len(found)
+    values = values[:total]
     values.sort()
     firsts = np.flatnonzero(_changes(values))
     return Counts(values[firsts], np.diff(firsts, append=len(values)))
@@ -190,12 +244,28 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return changes
 
 
-def _word_begun(history: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _history(rows: np.ndarray) -> np.ndarray:
+    """The eight bytes before each byte of some blocks, the latest in the highest place."""
+    return eight_bytes(rows)[:, :_BLOCK].copy()
+
+
+def _recent(history: np.ndarray, order: int) -> np.ndarray:
+    return history >> np.uint64(64 - 8 * order)
+
+
+def _blanks(history: np.ndarray) -> np.ndarray:
+    """The same bytes, with one for each blank and zero for the others."""
+    return (history.view(np.uint8) <= 0x20).view(np.uint64)
+
+
+def _word_begun(history: np.ndarray) -> np.ndarray:
     """The bytes of ``history`` after its last blank."""
-    earlier = eight_bytes((rows <= 0x20) * np.uint8(0xFF))[:, :_BLOCK].copy()
-    for shift in (8, 16, 32):
-        earlier |= earlier >> np.uint64(shift)
-    return (history & ~earlier).byteswap(inplace=True)
+    latest_first = history.view(">u8").astype(np.uint64)
+    blanks = _blanks(latest_first)
+    # The two masks leave the bits below the lowest one of ``blanks``.
+    latest_first &= blanks - np.uint64(1)
+    latest_first &= np.invert(blanks, out=blanks)
+    return latest_first
 
 
 def _keys(predictor: int, contexts: np.ndarray, coded: np.ndarray) -> np.ndarray:
@@ -263,11 +333,11 @@ class BitMixer:
         """Read the texts end to end; return their blocks, the weights and the map's outcomes."""
         blocks = cut_blocks(texts)
         total = len(blocks.rows)
-        lanes = np.arange(np.clip(total // _WARM_UP_BLOCKS, 1, _LANES))
+        lanes = np.arange(np.clip(total // _WARM_UP_BLOCKS, 1, _WARM_UP_LANES))
         lengths = total // len(lanes) + (lanes < total % len(lanes))
         blocks = blocks._replace(first=bounds_of(lengths))
-        _, weights, tallies = self._code(table, blocks, lanes, _WARM_UP_RATE, scoring=False)
-        return total, weights.mean(axis=0, dtype=float), (tallies - self.tallies).sum(axis=0)
+        _, weights, outcomes = self._code(table, blocks, lanes, _WARM_UP_RATE, scoring=False)
+        return total, weights.mean(axis=0, dtype=float), outcomes
 
     def starting_from(self, weights: np.ndarray, outcomes: np.ndarray) -> "BitMixer":
         """The mixer with these weights, and a map that has seen these outcomes."""
@@ -280,9 +350,7 @@ class BitMixer:
         blocks = cut_blocks(texts)
         longest_first = np.argsort(-np.diff(blocks.first), kind="stable")
         bits = np.empty(len(texts))
-        for start in range(0, len(texts), _LANES):
-            lanes = longest_first[start : start + _LANES]
-            bits[lanes] = self._code(table, blocks, lanes, _LEARNING_RATE)[0]
+        bits[longest_first] = self._code(table, blocks, longest_first, _LEARNING_RATE)[0]
         return bits
 
     def _code(
@@ -293,78 +361,133 @@ class BitMixer:
         rate: float,
         scoring: bool = True,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Read texts, longest first, side by side; return each one's bits, weights and tallies.
+        """Read texts, longest first; return each one's bits and weights, and the pooled outcomes.
 
-        Nothing is learned from the bits, so they are added up only when ``scoring``.
+        Only the bits are gathered when ``scoring``, and only the other two when not.
         """
-        lengths = np.diff(blocks.first)[texts]
+        short = _ShortCells(self.contexts.orders, table)
+        bits, pooled = np.zeros(len(texts)), np.zeros(self.tallies.shape)
+        learned = np.empty((0 if scoring else len(texts), *self.weights.shape), np.float32)
+        centers = _centers(np.arange(_LANES) if scoring else np.zeros(_LANES))
+        for start in range(0, len(texts), _LANES):
+            part = slice(start, start + _LANES)
+            weights = np.repeat(self.weights[:, None], len(texts[part]), axis=1)
+            tallies = np.repeat(self.tallies[None], len(texts[part]), axis=0)
+            for logits, filled in self._mixed(table, short, blocks, texts[part], weights, rate):
+                outcomes = _outcomes(logits, centers, filled, scoring)
+                if scoring:
+                    bits[start : start + len(filled)] += _spend(tallies[: len(filled)], outcomes)
+                else:
+                    pooled += outcomes[0]
+            if not scoring:
+                learned[part] = weights.swapaxes(0, 1)
+        return bits, learned, pooled
+
+    def _mixed(
+        self,
+        table: Predictions,
+        short: _ShortCells,
+        blocks: Blocks,
+        texts: np.ndarray,
+        weights: np.ndarray,
+        rate: float,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Step through texts side by side; yield their blocks' mixed log-odds and numbers of bytes.
+
+        The ``weights``, by predictor, text and gate, learn in place.
+        """
+        lengths = blocks.first[texts + 1] - blocks.first[texts]
         reading = len(texts) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
         step, lane = enumerate_runs(reading)
         schedule, bounds = blocks.first[texts][lane] + step, bounds_of(reading)
-        bits = np.zeros(len(texts))
-        weights = np.repeat(self.weights[None], len(texts), axis=0)
-        squares = np.full_like(weights, _GRADIENT_DAMPING)
-        tallies = np.repeat(self.tallies[None], len(texts), axis=0)
+        squares, filled = np.full_like(weights, _GRADIENT_DAMPING), blocks.filled[schedule]
         start = end = 0
         for lanes, at in zip(reading.tolist(), bounds.tolist()):
-            # Predictions do not depend on what is learned, so a few texts get several blocks ahead.
+            # Predictions do not depend on what is learned, so they are fetched for several steps.
             if at + lanes > end:
-                start, end = at, at + max(_LANES, lanes)
-                inputs, gates = self._inputs(table, blocks, schedule[start:end], lane[start:end])
+                start, end = at, bounds[np.searchsorted(bounds, at + _AHEAD, side="right") - 1]
+                rows = blocks.rows[schedule[start:end]]
+                found = self.contexts.look_up(table, rows, short).transpose(0, 2, 3, 1)
+                for row in np.flatnonzero(filled[start:end] < _BLOCK):
+                    found[:, row, filled[start + row] :] = 0
+                gates = _gates(found, rows) + lane[start:end, None] * weights.shape[2]
             now = slice(at - start, at - start + lanes)
-            logits, gradient = _mix(inputs[now], gates[now], weights[:lanes])
-            squares[:lanes] += gradient**2
-            weights[:lanes] += rate * gradient / np.sqrt(squares[:lanes])
-
-            outcomes = _outcomes(logits, blocks.filled[schedule[at : at + lanes]])
-            if scoring:
-                costs = np.log2(_refined(tallies[:lanes]))
-                bits[:lanes] -= (outcomes * costs).reshape(lanes, -1).sum(axis=1)
-            tallies[:lanes] += outcomes
-        return bits, weights, tallies
-
-    def _inputs(
-        self, table: Predictions, blocks: Blocks, numbers: np.ndarray, lanes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """By block and predictor: the log-odds of each nibble's bits, and its weight's place."""
-        rows, filled = blocks.rows[numbers], blocks.filled[numbers]
-        found = self.contexts.look_up(table, rows)
-        ending = np.flatnonzero(filled < _BLOCK)
-        found[:, :, ending] *= _present(filled[ending])
-        signed = found.view(np.int8).reshape(*found.shape, 4).transpose(2, 0, 4, 1, 3)
-        inputs = signed.astype(np.float32, order="C").reshape(len(rows), len(found), 4, -1)
-
-        # The gate: how many contexts are known, whether a word begins, and the half of the byte.
-        gate = 4 * (found != 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
-        gate += 2 * (rows[:, _HISTORY - 1 : -1] <= 0x20).view(np.uint8)
-        gate[1] += 1
-        weight_sets = (lanes[:, None] * len(found) + np.arange(len(found))) * self.weights.shape[1]
-        return inputs, weight_sets[:, :, None] + np.hstack(gate).astype(np.intp)[:, None]
+            logits, gradient = _mix(_inputs(found[:, now]), gates[now].ravel(), weights[:, :lanes])
+            squares[:, :lanes] += gradient**2
+            weights[:, :lanes] += rate * gradient / np.sqrt(squares[:, :lanes])
+            yield logits, filled[at : at + lanes]
+
+
+def _gates(found: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """By row and nibble: how many contexts are known, whether a word begins, and which half."""
+    known = (found != 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    # Both halves of a byte are worked on at once, as the two bytes of one number.
+    gates = known.view(np.uint16)[..., 0] * np.uint16(4)
+    gates += (rows[:, _HISTORY - 1 : -1] <= 0x20) * np.uint16(0x0202)
+    gates += 0x0100
+    return gates.view(np.uint8)
+
+
+def _inputs(found: np.ndarray) -> np.ndarray:
+    """The log-odds by bit of the nibble, predictor and nibble."""
+    nibbles = found.reshape(len(found), -1)
+    pairs = np.empty((2, *nibbles.shape), np.int16)
+    signed = np.empty((2, 2, *nibbles.shape), np.int8)
+    # Narrowing whole arrays is several times faster than gathering every fourth byte.
+    pairs[0], pairs[1] = nibbles, nibbles >> 16
+    signed[:, 0], signed[:, 1] = pairs, pairs >> 8
+    return signed.reshape(4, *nibbles.shape).astype(np.float32)
 
 
 def _mix(
     inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mixed log-odds of the bits that came, and the direction in which weights improve them."""
-    chosen = (weights * _LOGIT_STEP).take(gates, mode="clip")
-    logits = np.einsum("lpbn,lpn->lbn", inputs, chosen)
+    scaled = (weights * _LOGIT_STEP).reshape(len(weights), -1)
+    logits = np.einsum("bpn,pn->bn", inputs, scaled.take(gates, axis=1, mode="clip"))
     logits.clip(-_MAP_REACH * _MAP_STEP, _MAP_REACH * _MAP_STEP, out=logits)
-    pulls = np.einsum("lpbn,lbn->lpn", inputs, _LOGIT_STEP / (1 + np.exp(logits)))
-    gradient = np.zeros(weights.size, np.float32)
-    np.add.at(gradient, gates.ravel(), pulls.ravel())
+    errors = np.exp(logits)
+    errors += 1
+    pulls = np.einsum("bpn,bn->pn", inputs, np.divide(_LOGIT_STEP, errors, out=errors))
+    gradient = np.zeros(scaled.shape, np.float32)
+    for sums, pull in zip(gradient, pulls):
+        np.add.at(sums, gates, pull)
     return logits, gradient.reshape(weights.shape)
 
 
-def _outcomes(logits: np.ndarray, filled: np.ndarray) -> np.ndarray:
-    """By lane and bit of the byte, how many log-odds fell in each cell of the map."""
-    centers = np.arange(8 * len(logits), dtype=np.float32) * _MAP_CELLS + _MAP_REACH
-    cells = np.rint(logits / _MAP_STEP).reshape(-1, _BLOCK) + centers[:, None]
-    counts = np.bincount(cells.astype(np.intp).ravel(), minlength=len(centers) * _MAP_CELLS)
-    outcomes = counts.astype(np.float32).reshape(len(logits), 8, _MAP_CELLS)
-    outcomes[:, :, _MAP_REACH] -= (_BLOCK - filled)[:, None]
+def _centers(maps: np.ndarray) -> np.ndarray:
+    """What to add to log-odds so that the sum's last bits tell their cell, given each lane's map.
+
+    A spare cell per row keeps all centers even, so that a tie rounds the same way in every row.
+    """
+    bit, lane, _, half = np.indices((4, len(maps), _BLOCK, 2))
+    cells = (8 * maps[lane] + 2 * bit + half) * (_MAP_CELLS + 1) + _MAP_REACH
+    return (_ROUNDER + cells * _MAP_STEP).astype(np.float32).reshape(4, -1)
+
+
+def _outcomes(
+    logits: np.ndarray, centers: np.ndarray, filled: np.ndarray, by_lane: bool
+) -> np.ndarray:
+    """By map and bit of the byte, how many log-odds fell in each cell."""
+    absent = _BLOCK - filled if by_lane else (_BLOCK - filled).sum(keepdims=True)
+    logits += centers[:, : logits.shape[1]]
+    cells = logits.view(np.int32).ravel()
+    cells -= _ROUNDER.view(np.int32)
+    counts = np.bincount(cells, minlength=len(absent) * 8 * (_MAP_CELLS + 1))
+    outcomes = counts.reshape(len(absent), 8, -1)[..., :_MAP_CELLS].astype(float)
+    outcomes[:, :, _MAP_REACH] -= absent[:, None]
     return outcomes
 
 
+def _spend(tallies: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """The bits that each lane's outcomes cost by its ``tallies``, to which they are then added."""
+    costs = _refined(tallies)
+    np.log2(costs, out=costs)
+    costs *= outcomes
+    tallies += outcomes
+    return -costs.reshape(len(costs), -1).sum(axis=1)
+
+
 def _present(filled: np.ndarray) -> np.ndarray:
     """Which bytes of some blocks belong to their texts."""
     return np.arange(_BLOCK, dtype=np.int16) < filled.astype(np.int16)[:, None]

@@ -5,6 +5,7 @@ stays a table, cut into shards by context hash. A bundle of texts sends each sha
 that it needs, and is scored with the log-odds that come back. ``bit_mixer`` has the arithmetic.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -47,7 +48,7 @@ def train_mixer(docs: DataFrame, orders: tuple[int, ...] = (1, 2, 3, 5)) -> Mixi
     cold = BitMixer.untrained(Contexts(orders))
     bundles = Bundles.of(docs, whole_text(), _BUNDLE_BYTES)
     # With a shard per bundle, a shard has about as many keys to sum as one bundle has counted.
-    requests = _requests(bundles, cold.contexts, bundles.count)
+    requests = _requests(bundles, cold.contexts, bundles.count, with_times=True)
     model = MixingModel(map_groups(requests, _sum_shard, _SHARDS), bundles.count, cold)
     learned = _learned(bundles, cold, _look_up(bundles, model, leave_out=True, requests=requests))
     # Written by one job, counts and weights share the shuffle of the requests.
@@ -67,7 +68,7 @@ def with_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     def score(texts: pa.Array, answers: pa.Table) -> Arrays:
         texts = pc.ascii_lower(texts)
-        bits = mixer.bits(texts, _predictions(texts, mixer.contexts, answers))
+        bits = mixer.bits(texts, _predictions(answers))
         return {"bits": bits, "bits_per_byte": bits / (pc.binary_length(texts).to_numpy() + 1)}
 
     answers = _look_up(bundles, model, leave_out=False)
@@ -82,7 +83,7 @@ def _learned(bundles: Bundles, cold: BitMixer, answers: DataFrame) -> DataFrame:
 
     def learn(batch: pa.RecordBatch, answers: pa.Table) -> Arrays:
         texts = pc.ascii_lower(batch["text"]).sort()
-        blocks, weights, outcomes = cold.learn(texts, _predictions(texts, cold.contexts, answers))
+        blocks, weights, outcomes = cold.learn(texts, _predictions(answers))
         sums = np.hstack([blocks, weights.ravel() * blocks * _WEIGHT_UNITS, outcomes.ravel()])
         return {"place": np.arange(len(sums)), "value": np.rint(sums).astype(np.int64)}
 
@@ -109,14 +110,16 @@ def _count(bundles: Bundles, contexts: Contexts, n_shards: int) -> DataFrame:
         keys, times = Counts.merged(parts) if len(parts) > 1 else parts[0]
         shard = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
         firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-        keys, times = (_packed(part, np.append(firsts, len(part))) for part in (keys, times))
+        bounds = np.append(firsts, len(keys))
+        keys, times = _packed(keys, bounds, _key_bytes), _packed(times, bounds)
         return {"shard": shard[firsts], "keys": keys, "times": times}
 
     return bundles.map(count, _SHARDS)
 
 
 def _sum_shard(batch: pa.RecordBatch) -> Arrays:
-    counts = Counts.merged([_unpacked_counts(batch)[0]])
+    keys, times = _unpacked(batch["keys"], _keys_from)[0], _unpacked(batch["times"])[0]
+    counts = Counts.merged([Counts(keys, times)])
     firsts = np.arange(0, len(counts.keys), _KEYS_PER_ROW)
     return _rows(np.full(len(firsts), batch["shard"][0].as_py()), counts, firsts)
 
@@ -126,60 +129,91 @@ def _replicas(bundles: Bundles, n_shards: int) -> int:
     return -(-bundles.count // n_shards)
 
 
-def _requests(bundles: Bundles, contexts: Contexts, n_shards: int) -> GroupedData:
-    """The counts of all bundles, grouped by the replica of the shard that is to answer them."""
+def _requests(bundles: Bundles, contexts: Contexts, n_shards: int, with_times: bool) -> GroupedData:
+    """The keys of all bundles, grouped by the replica of the shard that is to answer them."""
     replicas = _replicas(bundles, n_shards)
     replica = F.col("shard") * replicas + F.col("bundle") % replicas
     counted = _count(bundles, contexts, n_shards).withColumn("replica", replica)
-    return counted.repartitionById(replicas * n_shards, "replica").groupBy("replica")
+    asked = counted if with_times else counted.drop("times")
+    return asked.repartitionById(replicas * n_shards, "replica").groupBy("replica")
 
 
 def _look_up(
     bundles: Bundles, model: MixingModel, leave_out: bool, requests: GroupedData | None = None
 ) -> DataFrame:
-    """By bundle and shard, the log-odds of the bundle's keys in ascending order."""
+    """By bundle and shard, the bundle's keys and their log-odds.
 
-    def answer(requests: pa.RecordBatch, shard: pa.Table) -> Arrays:
-        asked, bounds = _unpacked_counts(requests)
-        own = asked.kept_apart(bounds[:-1]) if leave_out else None
-        odds = _packed(log_odds(Counts.merged([_counts(shard)]), asked.keys, own), bounds)
-        return {"bundle": requests["bundle"], "shard": requests["shard"], "odds": odds}
+    The keys go back as they came, which spares the bundle a second count of its texts.
+    """
 
-    requests = requests or _requests(bundles, model.mixer.contexts, model.n_shards)
+    def answer(requests: pa.RecordBatch, shard: pa.Table) -> Arrays:
+        keys, bounds = _unpacked(requests["keys"], _keys_from)
+        own = None
+        if leave_out:
+            own = Counts(keys, _unpacked(requests["times"])[0]).kept_apart(bounds[:-1])
+        odds = _packed(log_odds(Counts.merged([_counts(shard)]), keys, own), bounds)
+        return {"bundle": requests["bundle"], "keys": requests["keys"], "odds": odds}
+
+    requests = requests or _requests(bundles, model.mixer.contexts, model.n_shards, leave_out)
     replicas = _replicas(bundles, model.n_shards)
     first = F.col("shard") * replicas
     copied = model.counts.withColumn("replica", F.explode(F.sequence(first, first + replicas - 1)))
     shards = copied.repartitionById(replicas * model.n_shards, "replica").groupBy("replica")
-    return map_cogroups(requests, shards, answer, "bundle int, shard int, odds binary")
+    return map_cogroups(requests, shards, answer, "bundle int, keys binary, odds binary")
+
+
+def _predictions(answers: pa.Table) -> Predictions:
+    return Predictions(_unpacked(answers["keys"], _keys_from)[0], _unpacked(answers["odds"])[0])
+
+
+def _number_bytes(numbers: np.ndarray) -> bytes:
+    """The first bytes of some 64-bit numbers, then their second bytes, and so on."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.copy().tobytes()
 
 
-def _predictions(texts: pa.Array, contexts: Contexts, answers: pa.Table) -> Predictions:
-    """Pair the answers with their keys, which are found again to halve what is shuffled back."""
-    odds, _ = _unpacked(answers.sort_by("shard")["odds"], np.int64)
-    return Predictions(contexts.count(texts).keys, odds)
+def _numbers_from(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.ravel().view(np.int64)
 
 
-def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The 64-bit numbers between each two bounds, as their count and their compressed bytes.
+def _key_bytes(keys: np.ndarray) -> bytes:
+    """Ascending keys as their count, their last bytes, where the context changes, and how far."""
+    steps = keys >> np.uint64(8)
+    steps[1:] -= steps[:-1].copy()
+    marks = keys.astype(np.uint8).tobytes() + np.packbits(steps > 0).tobytes()
+    return len(keys).to_bytes(4) + marks + _number_bytes(steps.compress(steps > 0))
+
+
+def _keys_from(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:4])
+    marks = np.frombuffer(data, np.uint8, count + (count + 7) // 8, offset=4)
+    steps = np.zeros(count, np.uint64)
+    changes = np.flatnonzero(np.unpackbits(marks[count:]).view(bool))
+    steps[changes] = _numbers_from(data[4 + len(marks) :])
+    return steps.cumsum() << np.uint64(8) | marks[:count]
+
+
+def _packed(
+    numbers: np.ndarray, bounds: np.ndarray, encode: Callable[[np.ndarray], bytes] = _number_bytes
+) -> pa.Array:
+    """The 64-bit numbers between each two bounds, as their size and their compressed bytes.
 
     Spark's default shuffle codec only finds repeats, of which hashes and log-odds have few.
     """
-    codec, parts = pa.Codec("zstd"), (numbers[start:end] for start, end in pairwise(bounds))
+    codec, parts = pa.Codec("zstd"), (encode(numbers[start:end]) for start, end in pairwise(bounds))
     values = [len(part).to_bytes(4) + codec.compress(part, asbytes=True) for part in parts]
     return pa.array(values, pa.large_binary())
 
 
-def _unpacked(values: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(
+    values: pa.Array | pa.ChunkedArray, decode: Callable[[bytes], np.ndarray] = _numbers_from
+) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of packed values end to end, and the bounds between the values."""
-    codec, packed = pa.Codec("zstd"), values.to_pylist()
-    sizes = [int.from_bytes(value[:4]) for value in packed]
-    parts = [codec.decompress(value[4:], 8 * n, asbytes=True) for value, n in zip(packed, sizes)]
-    return np.frombuffer(b"".join(parts), kind), bounds_of(sizes)
-
-
-def _unpacked_counts(rows: pa.RecordBatch) -> tuple[Counts, np.ndarray]:
-    keys, bounds = _unpacked(rows["keys"], np.uint64)
-    return Counts(keys, _unpacked(rows["times"], np.int64)[0]), bounds
+    codec = pa.Codec("zstd")
+    parts = [
+        decode(codec.decompress(value[4:], int.from_bytes(value[:4]), asbytes=True))
+        for value in values.to_pylist()
+    ]
+    return np.concatenate(parts), bounds_of([len(part) for part in parts])
 
 
 def _rows(shards: np.ndarray, counts: Counts, firsts: np.ndarray) -> Arrays:

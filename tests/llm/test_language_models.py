@@ -3,14 +3,15 @@
 import math
 import random
 from collections import Counter
+from itertools import takewhile
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from candlemill.llm import context_mixing
-from candlemill.llm.bit_mixer import BitMixer, Counts, Predictions, cut_blocks, log_odds
+from candlemill.llm import bit_mixer, context_mixing
+from candlemill.llm.bit_mixer import BitMixer, Contexts, Counts, Predictions, cut_blocks, log_odds
 from candlemill.llm.bundles import Bundles
 from candlemill.llm.context_mixing import train_mixer, with_bits
 from candlemill.llm.text import whole_text
@@ -114,6 +115,69 @@ def test_training_sends_the_counts_of_each_text_once(spark, monkeypatch):
     assert counted.value == 30
 
 
+def test_texts_are_not_counted_again_when_their_log_odds_arrive(spark, monkeypatch):
+    counted = spark.sparkContext.accumulator(0)
+
+    class Watched(Contexts):
+        def count(self, texts, copies=1):
+            counted.add(len(texts))
+            return super().count(texts, copies)
+
+    monkeypatch.setattr(context_mixing, "Contexts", Watched)
+    model = train_mixer(documents(spark, numbered(TRAINING[:30])))
+    assert counted.value == 30
+    with_bits(documents(spark, numbered(TRAINING[:7])), model).collect()
+    assert counted.value == 37
+
+
+def test_short_contexts_are_not_sought_anew_at_every_byte():
+    cold, texts = BitMixer.untrained(Contexts((1, 2, 3, 5))), pa.array(TRAINING * 5)
+    counts, sought = cold.contexts.count(texts), []
+
+    class Watched(Predictions):
+        def get(self, keys, level=0):
+            sought.append(0 if level else len(keys))
+            return super().get(keys, level)
+
+    cold.bits(texts, Watched(counts.keys, log_odds(counts, counts.keys)))
+    assert sum(sought) < 0.6 * counts.times.sum()
+
+
+@pytest.mark.parametrize("orders", [(1, 2, 3, 5), (1,), (7, 2, 2), (4,)])
+def test_counts_and_lookups_agree_with_reading_byte_by_byte(orders, monkeypatch):
+    monkeypatch.setattr(bit_mixer, "_REMEMBERED", 16)
+    # Made up for the test: random characters, with control bytes and words of all lengths.
+    chance = random.Random(0)
+    sizes = (0, 1, 255, 256, 900)
+    texts = ["".join(chance.choices("aaabbé語 \n\0", k=size)).encode() for size in sizes]
+    keys = []
+    for text in texts:
+        marked = b"\xff" * 8 + text + b"\xff"
+        for at in range(8, len(marked)):
+            word = bytes(takewhile(lambda byte: byte > 0x20, marked[at - 8 : at][::-1]))
+            seen = [*(marked[at - order : at] for order in orders), word]
+            numbers = np.array([[int.from_bytes(part, "little")] for part in seen], np.uint64)
+            keys.append([bit_mixer._keys(*pair, marked[at])[0] for pair in enumerate(numbers)])
+    keys, contexts = np.array(keys), Contexts(orders)
+    counts = contexts.count(pa.array(texts))
+    assert all(map(np.array_equal, counts, np.unique(keys, return_counts=True)))
+
+    table = Predictions(counts.keys, np.arange(len(counts.keys)))
+    blocks = cut_blocks(pa.array(texts))
+    short, present = bit_mixer._ShortCells(orders, table), np.arange(256) < blocks.filled[:, None]
+    for _ in range(3):
+        found = contexts.look_up(table, blocks.rows, short)
+        assert np.array_equal(counts.keys[found[:, 0, present]], keys.T)
+
+
+def test_packed_keys_come_back_unchanged():
+    keys = np.array([0, 7, 255, *range(256, 512), 2**40, 2**63 + 1, 2**64 - 1], np.uint64)
+    bounds = np.array([0, 2, 260, len(keys)])
+    packed = context_mixing._packed(keys, bounds, context_mixing._key_bytes)
+    unpacked = context_mixing._unpacked(packed, context_mixing._keys_from)
+    assert [part.tolist() for part in unpacked] == [keys.tolist(), bounds.tolist()]
+
+
 def test_starting_weights_are_learned_from_long_texts_too(spark):
     texts = [prose(number, 12_000) for number in range(8)]
     assert min(map(len, texts)) > 2**16
