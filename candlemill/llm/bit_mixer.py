@@ -28,6 +28,7 @@ from candlemill.llm.arrays import (
 _BLOCK, _HISTORY = 256, 8
 # Blocks are looked up, and texts mixed side by side, in numbers that fit a processor's cache.
 _AHEAD, _LANES = 512, 32
+_KEYS_AT_ONCE = 2**14
 _PREDICTOR_SALT = 0xC2B2AE3D27D4EB4F
 _BYTE = np.uint64(0xFF)
 # Up to this order, a few strings make up most of any text.
@@ -76,10 +77,10 @@ class Counts(NamedTuple):
     times: np.ndarray
 
     @classmethod
-    def merged(cls, parts: list["Counts"]) -> "Counts":
-        """The sums by key of counts in any order."""
+    def merged(cls, parts: list["Counts"], in_runs: bool = False) -> "Counts":
+        """The sums by key of counts in any order, found sooner if they ascend ``in_runs``."""
         keys, times = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys)
+        order = np.argsort(keys, stable=in_runs)
         return cls.summed(keys[order], times[order])
 
     @classmethod
@@ -97,23 +98,26 @@ class Counts(NamedTuple):
 
     def matches(self, keys: np.ndarray) -> Iterator[np.ndarray]:
         """How often each key's context was followed by the first 0, 1, ... 8 bits of its byte."""
-        below = bounds_of(self.times)
-        low = below[np.searchsorted(self.keys, keys & ~_BYTE)]
-        high = below[np.searchsorted(self.keys, keys | _BYTE, side="right")]
-        yield high - low
-        for bit in np.arange(8, dtype=np.uint64)[::-1]:
-            first_one = (keys >> bit | np.uint64(1)) << bit
-            middle, is_one = below[np.searchsorted(self.keys, first_one)], keys >= first_one
-            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-            yield high - low
+        if np.array_equal(keys, self.keys):
+            return self.own_matches()
+        both = Counts.merged([self, Counts(keys, np.zeros(len(keys), np.int64))], in_runs=True)
+        places = np.searchsorted(both.keys, keys)
+        return (total[places] for total in both.own_matches())
 
     def own_matches(self) -> Iterator[np.ndarray]:
         """The ``matches`` of these very keys. Those that match are neighbors, so none is sought."""
         below = bounds_of(self.times)
-        for free_bits in np.arange(9, dtype=np.uint64)[::-1]:
-            bounds = np.flatnonzero(np.append(_changes(self.keys >> free_bits), True))
+        differing = np.full(len(below), 0x100, np.int16)
+        differing[1:-1] = np.minimum(self.keys[1:] ^ self.keys[:-1], 0x100)
+        for free_bits in range(8, -1, -1):
+            bounds = np.flatnonzero(differing >= 1 << free_bits)
             yield np.repeat(np.diff(below[bounds]), np.diff(bounds))
 
+    def slices(self, size: int) -> list[slice]:
+        """Ranges of about ``size`` keys that cover all keys and cut no context."""
+        firsts = np.unique(np.searchsorted(self.keys, self.keys[::size] & ~_BYTE))
+        return [slice(*ends) for ends in pairwise([*firsts, len(self.keys)])]
+
 
 class Predictions:
     """The cells of all keys of some texts. Keys that clash in one table move on to the next."""
@@ -298,7 +302,13 @@ def log_odds(counts: Counts, keys: np.ndarray, without: Counts | None = None) ->
     matches, places = counts.matches(distinct), np.searchsorted(distinct, keys)
     if without is None:
         return _cells(distinct, matches)[places]
-    return _cells(keys, (total[places] - own for total, own in zip(matches, without.own_matches())))
+    totals, cells = list(matches), np.empty(len(keys), np.int64)
+    # A slice stays in the processor's cache through the many passes that its bits take.
+    for part in without.slices(_KEYS_AT_ONCE):
+        own = Counts(without.keys[part], without.times[part]).own_matches()
+        others = (total[places[part]] - times for total, times in zip(totals, own))
+        cells[part] = _cells(keys[part], others)
+    return cells
 
 
 def _cells(keys: np.ndarray, matches: Iterator[np.ndarray]) -> np.ndarray:

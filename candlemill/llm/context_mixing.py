@@ -119,7 +119,7 @@ def _count(bundles: Bundles, contexts: Contexts, n_shards: int) -> DataFrame:
 
 def _sum_shard(batch: pa.RecordBatch) -> Arrays:
     keys, times = _unpacked(batch["keys"], _keys_from)[0], _unpacked(batch["times"])[0]
-    counts = Counts.merged([Counts(keys, times)])
+    counts = Counts.merged([Counts(keys, times)], in_runs=True)
     firsts = np.arange(0, len(counts.keys), _KEYS_PER_ROW)
     return _rows(np.full(len(firsts), batch["shard"][0].as_py()), counts, firsts)
 
@@ -151,7 +151,7 @@ def _look_up(
         own = None
         if leave_out:
             own = Counts(keys, _unpacked(requests["times"])[0]).kept_apart(bounds[:-1])
-        odds = _packed(log_odds(Counts.merged([_counts(shard)]), keys, own), bounds)
+        odds = _packed(log_odds(Counts.merged([_counts(shard)], in_runs=True), keys, own), bounds)
         return {"bundle": requests["bundle"], "keys": requests["keys"], "odds": odds}
 
     requests = requests or _requests(bundles, model.mixer.contexts, model.n_shards, leave_out)

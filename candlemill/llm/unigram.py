@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import bounds_of, split_words
+from candlemill.llm.arrays import GOLDEN, bounds_of, eight_bytes, flat_bytes, split_words
 from candlemill.llm.batches import Arrays, map_texts, share, with_results
 from candlemill.llm.frames import attach, named, store
 from candlemill.llm.text import document_key, whole_text
@@ -64,12 +64,11 @@ def with_unigram_score(
     A null or empty text has one token, its end.
     """
     mass = vocabulary.n_tokens + smoothing * (vocabulary.n_distinct + 1)
-    frequent = share(docs.sparkSession, vocabulary.frequent.combine_chunks())
+    frequent = share(docs.sparkSession, _FrequentWords(vocabulary.frequent))
 
     def score_frequent(texts: pa.Array) -> Arrays:
         tokens, owner = _tokens(texts)
-        found = pc.index_in(tokens, frequent.value["word"].cast(tokens.type))
-        counts = frequent.value["count"].take(found).fill_null(0).to_numpy()
+        counts = frequent.value.counts_of(tokens)
         known, rows = counts > 0, len(texts)
         rare_bounds = bounds_of(np.bincount(owner[~known], minlength=rows))
         return {
@@ -104,6 +103,41 @@ def with_unigram_score(
     return attach(docs, key, totals)
 
 
+class _FrequentWords:
+    """A hash table of word counts that is built once, where Arrow would build one per search.
+
+    A slot goes to its most frequent word. The few words that lose theirs are sought by Arrow.
+    """
+
+    def __init__(self, frequent: pa.Table):
+        ranked = frequent.sort_by([("count", "descending")])
+        self._words, self._counts = ranked["word"].combine_chunks(), ranked["count"].to_numpy()
+        self._bits = (4 * len(ranked)).bit_length()
+        slots, winners = np.unique(_slots(self._words, self._bits), return_index=True)
+        self._places = np.zeros(2**self._bits, np.int32)
+        self._places[slots] = winners
+        self._losers = ranked.take(np.delete(np.arange(len(ranked)), winners))
+
+    def counts_of(self, tokens: pa.Array) -> np.ndarray:
+        """The count of each token, or zero if it is none of these words."""
+        if not len(self._words):
+            return np.zeros(len(tokens), np.int64)
+        places = self._places[_slots(tokens, self._bits)]
+        counts, differs = self._counts.take(places), pc.not_equal(self._words.take(places), tokens)
+        found = pc.index_in(tokens.filter(differs), self._losers["word"].cast(tokens.type))
+        counts[np.asarray(differs)] = self._losers["count"].take(found).fill_null(0).to_numpy()
+        return counts
+
+
+def _slots(words: pa.Array, bits: int) -> np.ndarray:
+    """A hash of so many ``bits`` of the first and the last eight bytes of each word."""
+    data, bounds = flat_bytes(words)
+    eights, sizes = eight_bytes(np.pad(data, (0, 8))), np.minimum(np.diff(bounds), 8)
+    beyond = (64 - 8 * sizes).astype(np.uint64)
+    first, last = (eights[at] << beyond >> beyond for at in (bounds[:-1], bounds[1:] - sizes))
+    return ((first * GOLDEN ^ last) * GOLDEN >> np.uint64(64 - bits)).view(np.int64)
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, then their ends, with the text that each token is from."""
     words, owner = split_words(pc.ascii_lower(texts))

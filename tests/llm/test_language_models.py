@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import takewhile
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from candlemill.llm import bit_mixer, context_mixing
+from candlemill.llm import bit_mixer, context_mixing, unigram
 from candlemill.llm.bit_mixer import BitMixer, Contexts, Counts, Predictions, cut_blocks, log_odds
 from candlemill.llm.bundles import Bundles
 from candlemill.llm.context_mixing import train_mixer, with_bits
@@ -104,6 +106,31 @@ def test_a_key_that_many_bundles_ask_for_is_sought_once(mixer, monkeypatch):
     assert sought == [len(own.keys)] * 2
 
 
+def test_matches_equal_a_plain_count_and_take_no_search_per_bit(monkeypatch):
+    counts, other = (Contexts((2,)).count(pa.array([prose(1, 60, lang)])) for lang in ("aa", "bb"))
+    searches, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *a, **k: searches.append(a) or search(*a, **k))
+    for keys in (counts.keys, np.concatenate([other.keys, counts.keys[::3] ^ np.uint64(1)])):
+        plain = [(keys[:, None] >> n == counts.keys >> n) @ counts.times for n in range(8, -1, -1)]
+        assert np.array_equal(list(counts.matches(keys)), plain)
+    assert len(searches) <= 1
+
+
+def test_own_counts_are_left_out_a_few_keys_at_a_time():
+    counts, own = (Contexts((1, 2, 3, 5)).count(pa.array(TRAINING[:n])) for n in (20, 5))
+    asked = Counts(*(np.tile(part, 100) for part in own))
+    without = asked.kept_apart(np.arange(100) * len(own.keys))
+    tracemalloc.start()
+    try:
+        cells = log_odds(counts, asked.keys, without)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    others = Contexts((1, 2, 3, 5)).count(pa.array(TRAINING[5:20]))
+    assert np.array_equal(cells, np.tile(log_odds(others, own.keys), 100))
+    assert peak < 6 * asked.keys.nbytes
+
+
 def test_training_sends_the_counts_of_each_text_once(spark, monkeypatch):
     counted, plain_map = spark.sparkContext.accumulator(0), Bundles.map
 
@@ -256,3 +283,32 @@ def test_long_words_are_told_apart_and_a_hot_one_stays_out_of_the_join(spark):
     _, known, scores = zip(*values(scored, "doc_id", "n_known", "unigram_score"))
     assert known == (2, 2, 1)
     assert scores == pytest.approx([math.log10((c + 0.1) * 10.1 / 20.4**2) for c in (9, 1, 0)])
+
+
+def test_frequent_words_are_not_hashed_anew_for_every_slice(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(pc, name)
+
+        def index_in(self, tokens, words):
+            hashed.add(len(words))
+            return pc.index_in(tokens, words)
+
+    docs = documents(spark, numbered(TRAINING)).repartition(4)
+    vocabulary = count_words(docs)
+    monkeypatch.setattr(unigram, "pc", Watched())
+    scored = with_unigram_score(docs, vocabulary).collect()
+    assert all(row.n_known == row.n_tokens for row in scored)
+    assert 0 < hashed.value < len(vocabulary.frequent)
+
+
+def test_frequent_words_that_begin_and_end_alike_keep_their_own_counts(spark):
+    # Made up for the test: words that differ only in their middle, or in trailing zero bytes.
+    words = [*(f"beginning{middle}andending" for middle in "abcd"), "\0", "\0\0", "a", "a\0"]
+    training = " ".join(word for count, word in enumerate(words) for _ in range(count))
+    vocabulary = count_words(documents(spark, numbered([training])))
+    scored = with_unigram_score(documents(spark, numbered(words)), vocabulary)
+    scores = [score for _, score in values(scored, "doc_id", "unigram_score")]
+    assert scores == pytest.approx([math.log10((c + 0.1) * 1.1 / 29.9**2) for c in range(8)])
